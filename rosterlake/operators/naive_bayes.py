@@ -1,0 +1,79 @@
+"""A naive Bayes classifier made of counts and joins, with one independent model per `scope`.
+
+Because the model is nothing but counts, an example's own contribution can be subtracted while it is scored. One pass
+thus gives every example the prediction of a model trained on all the others, where MLlib would need a fit for each
+fold and scope. Token likelihoods use Dirichlet smoothing (Zhai and Lafferty, 2001), which copes with rare labels.
+
+Examples have the columns `scope`, `example` (unique in its scope), `tokens` and `labels`. Both arrays are without
+repeats; `labels` is empty for an example that the model is not trained on.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rosterlake.operators.joins import lookup
+
+# How many tokens' worth of the scope's overall vocabulary is mixed into each label's.
+_SMOOTHING = 200
+
+# Evidence is added up in millionths, as integers, so that the order of addition cannot change a prediction.
+_UNITS = 1_000_000
+
+# Every example holds this token, so that every label is a candidate for it.
+_BIAS_TOKEN = ""
+
+
+class Model(NamedTuple):
+    """`tokens`: scope, token, label, examples, occurrences. `labels`: scope, label, examples, size, scope_size."""
+
+    tokens: DataFrame
+    labels: DataFrame
+
+
+def train(examples: DataFrame) -> Model:
+    """Count tokens by label. `occurrences` and `scope_size` cover all examples, so they give no label away."""
+    examples = _with_bias(examples)
+    labelled = examples.withColumn("label", F.explode("labels"))
+
+    def count_tokens(rows: DataFrame, name: str, *group: str) -> DataFrame:
+        return rows.withColumn("token", F.explode("tokens")).groupBy("scope", "token", *group).agg(F.count("*").alias(name))
+
+    tokens = count_tokens(labelled, "examples", "label").join(count_tokens(examples, "occurrences"), ["scope", "token"])
+    sizes = labelled.groupBy("scope", "label").agg(F.count("*").alias("examples"), F.sum("length").alias("size"))
+    return Model(tokens, sizes.join(examples.groupBy("scope").agg(F.sum("length").alias("scope_size")), "scope"))
+
+
+def predict(examples: DataFrame, model: Model) -> DataFrame:
+    """The `predicted` label of each example and its probability as `confidence`, ignoring the example's own labels.
+
+    An example gives no row if no other in its scope has a label.
+    """
+    terms = _with_bias(examples).withColumn("token", F.explode("tokens"))
+    evidence = (
+        lookup(terms, model.tokens, ["scope", "token"], "inner")
+        .withColumn("own", F.array_contains("labels", F.col("label")).cast("int"))
+        .withColumnRenamed("examples", "token_examples")
+    )
+    weight = f"ln(1 + (token_examples - own) / ({_SMOOTHING} * occurrences / scope_size))"
+    base = f"ln(examples - own) - length * ln(1 + (size - own * length) / {_SMOOTHING})"
+    scores = (
+        lookup(evidence, model.labels, ["scope", "label"], "inner")
+        .where("examples > own")
+        .withColumn("units", F.expr(f"floor({_UNITS} * IF(token = '{_BIAS_TOKEN}', {base} + {weight}, {weight}))"))
+        .groupBy("scope", "example", "label")
+        .agg((F.sum("units") / _UNITS).alias("score"))
+    )
+    ranked = scores.groupBy("scope", "example").agg(F.sort_array(F.collect_list(F.struct("score", "label")), False).alias("ranked"))
+    return ranked.selectExpr(
+        "scope",
+        "example",
+        "ranked[0].label AS predicted",
+        "1 / aggregate(ranked, 0D, (total, other) -> total + exp(other.score - ranked[0].score)) AS confidence",
+    )
+
+
+def _with_bias(examples: DataFrame) -> DataFrame:
+    tokens = F.concat("tokens", F.lit([_BIAS_TOKEN]))
+    return examples.select("scope", "example", "labels", tokens.alias("tokens"), F.size(tokens).alias("length"))
