@@ -3,6 +3,8 @@
 Every function expects each record once, and passes on the columns that it does not work on.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from rosterlake.functions.dates import ANNOUNCED, parse_date
 from rosterlake.functions.text import cut_after_year, drop_remark, null_if_empty
 from rosterlake.model import LISTING_FACTION, RAGGED_LISTING
 from rosterlake.operators.joins import lookup, with_settings
-from rosterlake.operators.ordering import running_totals
+from rosterlake.operators.ordering import cut_groups, running_totals
 
 ACCEPTED = "accepted"
 UNRELEASED = "unreleased"
@@ -18,13 +20,16 @@ UNRELEASED = "unreleased"
 _CORRECTABLE = ("name", "gender", "affiliation")
 
 
-def clean_records(records: DataFrame, games: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Apply each layout's rules to the records of `games`. Layouts without rules pass unchanged."""
-    is_ragged = F.col("layout") == RAGGED_LISTING
-    has_remarks = F.col("layout") == LISTING_FACTION
+def clean_records(records_of: Callable[[DataFrame], DataFrame], games: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Apply each layout's rules to the records of `games`. Layouts without rules pass unchanged.
+
+    `records_of` reads the records of some games. Uneven rosters are read apart, as only they need to be put in order.
+    """
+    is_ragged, has_remarks = F.col("layout") == RAGGED_LISTING, F.col("layout") == LISTING_FACTION
+    ragged = repair_ragged(records_of(games.where(is_ragged)), games, corrections)
     cut = {name: F.when(has_remarks, value).otherwise(F.col(name)) for name, value in _without_remarks().items()}
-    regular = with_settings(records, games.where(~is_ragged), "layout").withColumns(cut).select(records.columns)
-    return regular.unionByName(repair_ragged(records, games.where(is_ragged), corrections))
+    regular = with_settings(records_of(games.where(~is_ragged)), games, "layout").withColumns(cut)
+    return ragged.unionByName(regular.drop("layout"))
 
 
 def cut_remarks(records: DataFrame) -> DataFrame:
@@ -49,9 +54,9 @@ def carry_launch_date(records: DataFrame, games: DataFrame) -> DataFrame:
         F.struct(is_stop.eqNullSafe(True).alias("is_stop"), "record_id", "release_date"),
     )
     walked = running_totals(
-        with_settings(records, games, "anchor_name", "stop_name"),
+        cut_groups(with_settings(records, games, "anchor_name", "stop_name"), ["game_id"], ["record_id"]),
         ["game_id"],
-        "record_id",
+        ["record_id"],
         sums={"ordinal": F.lit(1)},
         maxima={"landmark": landmark},
     )

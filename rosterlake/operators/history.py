@@ -4,39 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY
-from rosterlake.operators.ordering import number_rows, running_totals
-from rosterlake.scratch import materialize
+from rosterlake.operators.ordering import PIECE, cut_groups, running_totals, with_neighbours
 
 _FIELD_KEY = (*PAGE_KEY, "field")
 
 
 def field_versions(sightings: DataFrame) -> DataFrame:
-    """One row per unbroken run of a field's value, from distinct fetches that hold a map `values` of their fields.
-
-    A fetch meets the one before it through a join on its turn, not through a window, so a page that is polled without
-    end is spread over the cluster like any other. Only the changes go further.
-    """
-    turns = number_rows(sightings, PAGE_KEY, FETCH_ORDER, "turn")
-    previous = turns.selectExpr(*PAGE_KEY, "turn + 1 AS turn", "`values` AS previous")
-    # The full join adds a turn after each page's last, without values or a time, which closes its open versions.
-    paired = "map_zip_with(coalesce(`values`, map()), coalesce(previous, map()), (field, now, was) -> struct(now, was))"
-    changes = materialize(
-        turns.join(previous, [*PAGE_KEY, "turn"], "full")
-        .selectExpr(*PAGE_KEY, "turn", "fetched_at", f"explode({paired}) AS (field, value)")
-        .where("value.now IS DISTINCT FROM value.was")
-        .selectExpr(*_FIELD_KEY, "turn", "fetched_at", "value.now AS value", "value.was IS NOT NULL AS closes")
+    """One row per unbroken run of a field's value, from distinct fetches that hold their fields in a map `shown`."""
+    cut = cut_groups(sightings, PAGE_KEY, FETCH_ORDER)
+    values = (
+        with_neighbours(cut, PAGE_KEY, FETCH_ORDER, ["shown", "fetched_at"])
+        .select("*", F.explode("shown").alias("field", "value"))
+        .selectExpr(
+            *_FIELD_KEY,
+            *FETCH_ORDER,
+            PIECE,
+            "value",
+            "int(value IS DISTINCT FROM previous.shown[field]) AS is_new",
+            "next.fetched_at AS next_fetched_at",
+        )
     )
-    opens = F.isnotnull("value")
-    counted = running_totals(changes, _FIELD_KEY, "turn", sums={"opened": opens.cast("int")})
-    touched = F.array(F.when(opens, F.col("opened")), F.when(F.col("closes"), F.col("opened") - opens.cast("int")))
     return (
-        counted.withColumn("version_no", F.explode(touched))
-        .where("version_no IS NOT NULL")
-        .groupBy(*_FIELD_KEY, "version_no")
+        running_totals(values, _FIELD_KEY, FETCH_ORDER, sums={"version_no": F.col("is_new")})
+        .groupBy(*_FIELD_KEY, "version_no", "value")
         .agg(
-            F.min_by("value", "turn").alias("value"),
-            F.min_by("fetched_at", "turn").alias("valid_from"),
-            F.max_by("fetched_at", "turn").alias("valid_to"),
-            (F.max("turn") - F.min("turn")).alias("fetches"),
+            F.min("fetched_at").alias("valid_from"),
+            F.when(F.every(F.isnotnull("next_fetched_at")), F.max("next_fetched_at")).alias("valid_to"),
+            F.count("*").alias("fetches"),
         )
     )

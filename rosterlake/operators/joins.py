@@ -6,27 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.sizing import fits_broadcast
 from rosterlake.scratch import materialize
 
-# Measured in compressed Parquet bytes; the table takes several times as much in memory.
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-
-# Below this much input per core, a scan has too few row groups to keep every core busy.
-_SPREAD_BELOW_BYTES_PER_CORE = 8 * 1024 * 1024
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size for `rows`: file sizes for a scan, with no credit for filters or grouping on top of it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly work on each row. A large one is left where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores)
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table that is usually far smaller, without taking its size on trust.
@@ -35,13 +17,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     and `rows` is not shuffled. Otherwise both sides are shuffled and adaptive execution splits hot keys, which it
     cannot do while one side is an aggregate that is already partitioned by the join key.
     """
-    size = estimated_bytes(table)
-    if size > BROADCAST_LIMIT_BYTES:
+    is_small = fits_broadcast(table)
+    if not is_small:
         table = materialize(table)
-        size = estimated_bytes(table)
-    if size <= BROADCAST_LIMIT_BYTES:
-        table = F.broadcast(table)
-    return rows.join(table, on if isinstance(on, str) else list(on), how)
+        is_small = fits_broadcast(table)
+    return rows.join(F.broadcast(table) if is_small else table, on if isinstance(on, str) else list(on), how)
 
 
 def of_games(rows: DataFrame, games: DataFrame) -> DataFrame:

@@ -1,87 +1,113 @@
-"""Row numbers and running totals within groups that are too large for one task.
+"""Row numbers, running totals and neighbours within groups that may be too large for one task.
 
-A window partitioned by game would send a whole game through a single task. These operators cut each group into
-ordered pieces, work on the pieces in parallel, and pass only one summary row per piece along the group.
+A window partitioned by game would send a whole game through a single task. These operators sort the rows into ranges
+of even size, work on the ranges in parallel, and pass one summary row per range along a group. Only an input that
+is small as a whole gets a plain window.
+
+Keys must not be null, and the order must tell the rows of a group apart.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
+from rosterlake.operators.sizing import fits_one_task
 from rosterlake.scratch import materialize
 
-# A 64-bit position is cut into levels of 16, 24 and the remaining 24 bits. However the positions are spread, no
-# window holds more than 2**16 rows or 2**24 summaries.
-_LEVEL_BITS = (16, 24)
-
-
-class _Total(NamedTuple):
-    aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-_SUM = _Total(F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second))
-_MAXIMUM = _Total(F.max, F.greatest)
+Order = Sequence[Column | str]
 
+# The column in which `cut_groups` numbers the pieces of a group. It is null for a group that was left whole.
+PIECE = "_piece"
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Add column `name`, counting each group's rows from `start` in `order`, without gaps.
 
-    Keys must not be null, and `order` must tell a group's rows apart. The rows are shuffled once, into ranges of even
-    size, and stored, because Spark samples the range bounds anew on every evaluation.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}))
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
+    """Add column `name`, counting each group's rows from `start` without gaps. They are shuffled once and stored."""
+    if fits_one_task(rows):
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+        return materialize(rows.withColumn(name, number + (start - 1)))
+    ranged = _sort_into_ranges(rows, keys, order)
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.zeroifnull(F.sum("_rows").over(earlier_ranges))
     shifts = (
-        placed.groupBy(*keys, "_range")
+        ranged.groupBy(*keys, "_range")
         .agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first_slot"))
         .select(*keys, "_range", (rows_before - F.col("_first_slot") + start).alias("_shift"))
     )
-    numbered = lookup(placed, shifts, [*keys, "_range"])
+    numbered = lookup(ranged, shifts, [*keys, "_range"])
     return numbered.withColumn(name, F.expr("_slot + _shift")).drop("_range", "_slot", "_shift")
 
 
+def cut_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add column `PIECE`, which `running_totals` and `with_neighbours` need.
+
+    Only the first and the last group of a range can reach into another, so only these are cut.
+    """
+    if fits_one_task(rows):
+        return rows.withColumn(PIECE, F.lit(None).cast("int"))
+    ranged = _sort_into_ranges(rows, keys, order)
+    group = F.struct(*keys)
+    outermost = ranged.groupBy("_range").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("groups"))
+    pieces = outermost.select("_range", F.inline("groups"), F.col("_range").alias(PIECE))
+    return lookup(ranged, pieces, [*keys, "_range"]).drop("_range", "_slot")
+
+
 def running_totals(
-    rows: DataFrame,
+    cut: DataFrame,
     keys: Sequence[str],
-    position: str,
+    order: Order,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and maxima over each group's rows, up to and including the current one.
+    """Add sums and maxima over each group's rows up to and including the current one.
 
-    `position` is an integer column that is unique within a group; neither it nor a key may be null. Null values are
-    skipped, so the maximum of `when(condition, struct(position, value))` carries the latest such value forward.
+    `keys` may add further columns to those by which the rows were cut. Null values are skipped, so the maximum of
+    `when(condition, struct(position, value))` carries the latest such value forward.
     """
     sums, maxima = sums or {}, maxima or {}
-    totals = dict.fromkeys(sums, _SUM) | dict.fromkeys(maxima, _MAXIMUM)
-    return _accumulate(rows.withColumns({**sums, **maxima}), keys, position, totals, _LEVEL_BITS, Window.currentRow)
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    totals |= {name: F.max(value) for name, value in maxima.items()}
+    so_far = Window.partitionBy(*keys, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_pieces = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+
+    carried = _summarize_pieces(cut, keys, totals).select(
+        *keys,
+        PIECE,
+        *(F.sum(name).over(earlier_pieces).alias(f"_carried_{name}") for name in sums),
+        *(F.max(name).over(earlier_pieces).alias(f"_carried_{name}") for name in maxima),
+    )
+    within_piece = cut.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in sums}
+    combined |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
+    return lookup(within_piece, carried, [*keys, PIECE]).withColumns(combined).select(within_piece.columns)
+
+
+def with_neighbours(cut: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add structs `previous` and `next` with `columns` of the adjacent rows in the group; null at its ends."""
+    values, place = F.struct(*columns), F.struct(*order)
+    rows_in_order = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    pieces_in_order = Window.partitionBy(*keys).orderBy(PIECE)
+
+    across = _summarize_pieces(cut, keys, {"first": F.min_by(values, place), "last": F.max_by(values, place)}).select(
+        *keys,
+        PIECE,
+        F.lag("last").over(pieces_in_order).alias("_previous"),
+        F.lead("first").over(pieces_in_order).alias("_next"),
+    )
+    within_piece = cut.withColumns(
+        {"previous": F.lag(values).over(rows_in_order), "next": F.lead(values).over(rows_in_order)}
+    )
+    combined = {name: F.coalesce(name, f"_{name}") for name in ("previous", "next")}
+    return lookup(within_piece, across, [*keys, PIECE]).withColumns(combined).select(within_piece.columns)
 
 
-def _accumulate(
-    rows: DataFrame, keys: Sequence[str], position: str, totals: dict[str, _Total], level_bits: Sequence[int], end: int
-) -> DataFrame:
-    """Turn each column of `totals` into its total from the start of the group to `end` rows past the current one."""
-
-    def within(*group: str) -> dict[str, Column]:
-        frame = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, end)
-        return {name: total.aggregate(name).over(frame) for name, total in totals.items()}
-
-    if not level_bits:
-        return rows.withColumns(within(*keys))
-    block = f"_block_{len(level_bits)}"
-    carried = {name: f"_{name}_before_block" for name in totals}
-    rows = rows.withColumn(block, F.shiftright(position, level_bits[0]))
-    summaries = rows.groupBy(*keys, block).agg(*(total.aggregate(name).alias(name) for name, total in totals.items()))
-    before_block = _accumulate(summaries, keys, block, totals, level_bits[1:], -1).withColumnsRenamed(carried)
-    return (
-        rows.withColumns(within(*keys, block))
-        .join(before_block, [*keys, block])
-        .withColumns({name: total.combine(F.col(name), F.col(carried[name])) for name, total in totals.items()})
-        .drop(block, *carried.values())
-    )
+def _sort_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The result has to be stored, because Spark samples the bounds of the ranges anew on every evaluation."""
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}))
+
+
+def _summarize_pieces(cut: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    pieces = cut.where(F.isnotnull(PIECE)).groupBy(*keys, PIECE)
+    return pieces.agg(*(total.alias(name) for name, total in totals.items()))

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from rosterlake.functions import markup
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable
-from rosterlake.operators.joins import last_per_key, lookup, spread
+from rosterlake.operators.joins import last_per_key, lookup
+from rosterlake.operators.sizing import spread
 from rosterlake.scratch import materialize
 
 # Send the helper along with the tasks, so that executors need no installed copy of this package.

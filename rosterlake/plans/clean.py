@@ -34,8 +34,7 @@ def clean_all_records(spark: SparkSession, data_dir: str, output_dir: str | None
     """Clean the records of all games by the rules of their layouts, and store them by game."""
     source = Store(spark, data_dir)
     games = source.games()
-    cleaned = clean_records(source.records(*RECORD_VALUES), games, source.read(CORRECTIONS))
-    return store_cleaned(Store.for_output(spark, output_dir), cleaned, games)
+    return _store_cleaned(Store.for_output(spark, output_dir), _cleaned_records(source, games), games)
 
 
 def clean_faction_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +42,7 @@ def clean_faction_records(spark: SparkSession, data_dir: str, output_dir: str |
     source = Store(spark, data_dir)
     games = source.games(LISTING_FACTION)
     cleaned = cut_remarks(source.records(*RECORD_VALUES, games=games))
-    return store_cleaned(Store.for_output(spark, output_dir), cleaned, games)
+    return _store_cleaned(Store.for_output(spark, output_dir), cleaned, games)
 
 
 def clean_ragged_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +50,7 @@ def clean_ragged_records(spark: SparkSession, data_dir: str, output_dir: str | N
     source = Store(spark, data_dir)
     games = source.games(RAGGED_LISTING)
     cleaned = repair_ragged(source.records(*RECORD_VALUES, games=games), games, source.read(CORRECTIONS))
-    return store_cleaned(Store.for_output(spark, output_dir), cleaned, games)
+    return _store_cleaned(Store.for_output(spark, output_dir), cleaned, games)
 
 
 def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,11 +95,17 @@ def correction_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_records(source: Store, games: DataFrame, *extra_columns: str) -> DataFrame:
     """The collected records of `games`, cleaned and with their verdicts."""
-    records = source.records(*RECORD_VALUES, *extra_columns, games=games)
-    return judge_records(clean_records(records, games, source.read(CORRECTIONS)), games)
+    return judge_records(_cleaned_records(source, games, *extra_columns), games)
 
 
-def store_cleaned(output: Store, cleaned: DataFrame, games: DataFrame) -> DataFrame:
+def _cleaned_records(source: Store, games: DataFrame, *extra_columns: str) -> DataFrame:
+    def records_of(some_games: DataFrame) -> DataFrame:
+        return source.records(*RECORD_VALUES, *extra_columns, games=some_games)
+
+    return clean_records(records_of, games, source.read(CORRECTIONS))
+
+
+def _store_cleaned(output: Store, cleaned: DataFrame, games: DataFrame) -> DataFrame:
     """Store the cleaned records of `games` in place of their earlier ones, and read them back."""
     output.replace_games(CLEANED_RECORDS, cleaned, games)
     return of_games(output.read(CLEANED_RECORDS), games).select(CLEANED_RECORDS.columns)

@@ -11,7 +11,7 @@ from rosterlake.model import LIST_LINES, NAME_LIST_LAYOUTS, PAGE_FETCHES, Table
 from rosterlake.operators.graphs import follow_to_end
 from rosterlake.operators.joins import last_per_key, lookup, of_games
 from rosterlake.operators.name_lists import listed_pages
-from rosterlake.operators.ordering import number_rows, running_totals
+from rosterlake.operators.ordering import cut_groups, running_totals
 from rosterlake.operators.pages import latest_fetches
 from rosterlake.operators.spans import chain_spans, spans_per_period
 from rosterlake.scratch import materialize
@@ -85,17 +85,19 @@ def block_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each refused request, the next time that its page was served: after how long, and after how many tries."""
     fetches = _fetches(spark, data_dir)
     ever_blocked = lookup(fetches, fetches.where(is_blocked()).select(*PAGE_KEY).distinct(), PAGE_KEY, "left_semi")
-    backwards = number_rows(ever_blocked, PAGE_KEY, FETCH_ORDER, "turn").withColumn("countdown", F.negate("turn"))
-    success = F.when(is_served(), F.struct("countdown", "turn", *FETCH_ORDER))
+    backwards = [F.desc(column) for column in FETCH_ORDER]
+    cut = cut_groups(ever_blocked, PAGE_KEY, backwards)
+    counted = running_totals(cut, PAGE_KEY, backwards, sums={"turn": F.lit(1)})
+    success = F.when(is_served(), F.struct("turn", *FETCH_ORDER))
     return (
-        running_totals(backwards, PAGE_KEY, "countdown", maxima={"recovery": success})
+        running_totals(counted, PAGE_KEY, backwards, maxima={"recovery": success})
         .where(is_blocked())
         .selectExpr(
             "fetch_id",
             "game_id",
             "recovery.fetch_id AS recovered_fetch_id",
             "(unix_micros(recovery.fetched_at) - unix_micros(fetched_at)) / 1e6 AS wait_seconds",
-            "recovery.turn - turn AS retries",
+            "turn - recovery.turn AS retries",
         )
     )
 

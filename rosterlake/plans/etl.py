@@ -5,12 +5,14 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.model import CLEANED_RECORDS, CORRECTIONS, EXTRACTED_RECORDS, Table
 from rosterlake.operators.cleaning import clean_records, judge_records
+from rosterlake.operators.joins import of_games
 from rosterlake.operators.star import number_characters, readable_facts
 from rosterlake.plans.extract import Extraction
 from rosterlake.plans.files import kept_records
@@ -54,7 +56,8 @@ class Etl:
 
     def clean(self) -> None:
         games = self.source.games()
-        cleaned = clean_records(self.output.read(EXTRACTED_RECORDS), games, self.source.read(CORRECTIONS))
+        records_of = partial(of_games, self.output.read(EXTRACTED_RECORDS))
+        cleaned = clean_records(records_of, games, self.source.read(CORRECTIONS))
         self.output.replace_games(CLEANED_RECORDS, cleaned, games)
 
     def transform(self) -> None:

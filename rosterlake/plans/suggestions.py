@@ -10,8 +10,9 @@ from rosterlake.functions.text import fold_name
 from rosterlake.model import INFOBOX_REGION, PAGE_FETCHES, Table
 from rosterlake.operators import naive_bayes
 from rosterlake.operators.extractors import UNKNOWN, UNLISTED_GENDER
-from rosterlake.operators.joins import lookup, of_games, spread
+from rosterlake.operators.joins import lookup, of_games
 from rosterlake.operators.pages import current_pages, field_value, usable
+from rosterlake.operators.sizing import spread
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store

@@ -103,7 +103,7 @@ def infobox_field_history(spark: SparkSession, data_dir: str, output_dir: str |
     sightings = (
         read_parts(fetches, "fields")
         .where("size(fields) > 0")
-        .selectExpr(*PAGE_KEY, *FETCH_ORDER, "map_from_arrays(map_keys(fields), map_values(fields).value) AS `values`")
+        .selectExpr(*PAGE_KEY, *FETCH_ORDER, "map_from_arrays(map_keys(fields), map_values(fields).value) AS shown")
         .dropDuplicates(["fetch_id"])
     )
     return Store.for_output(spark, output_dir).overwrite(FIELD_HISTORY, field_versions(sightings))

@@ -17,6 +17,9 @@ SETTINGS = {
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs, loop steps and stream batches share most of their generated code. Compile it once for all of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Listing a few hundred game folders is quicker than starting a Spark job to list them.
@@ -24,6 +27,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every checksum file and every rename on a local disk.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -32,6 +43,7 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("rosterlake").config(map=SETTINGS)
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_SINGLE_MACHINE_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.csv_text import null_if_missing, split_fields, split_records, unquote
 from rosterlake.functions.text import null_if_empty
 from rosterlake.model import RECORD_VALUES
-from rosterlake.operators.joins import spread, with_settings
+from rosterlake.operators.joins import with_settings
 from rosterlake.operators.ordering import number_rows
+from rosterlake.operators.sizing import spread
 from rosterlake.session import run_together
 
 # The header names under which each value may stand, in order of preference.
