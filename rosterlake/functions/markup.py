@@ -2,11 +2,14 @@
 
 This is the only per-row Python in the extraction: pairing nested tags and decoding character references cannot be
 said in Spark SQL. It runs inside Arrow batches (see `operators.pages`), and everything after it is Spark.
+
+No tree is built. One regular expression skips to the next wanted element and takes its content, so Python works per
+wanted element rather than per tag. Only where tags are badly or deeply nested are they paired one by one.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 from rosterlake.functions.text import WHITE_SPACE
@@ -16,132 +19,167 @@ _TITLE_CLASS = "mw-page-title-main"
 _FIELD_ATTRIBUTE = "data-source"
 
 # HTML's void elements, which have no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-_MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | (script|style)(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</\1\s*>|\Z)
-            | (/?)([a-z][^\s/>]*+)({_TAG_REST})>?
-            | [!?/][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_VOID = "area base br col embed hr img input link meta param source track wbr".split()
+
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
+_NAME = r"[a-z][^\s/>]*+"
+_NAME_END = r"(?![^\s/>])"
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
+
+# What follows the '<' of markup that holds neither elements nor text: comments, scripts, styles and declarations.
+_INERT = "|".join(
+    [
+        r"!--.*?(?:-->|\Z)",
+        *(rf"{name}{_NAME_END}{_ATTRIBUTES}(?<!/)>.*?(?:</{name}\s*>|\Z)" for name in ("script", "style")),
+        r"(?:[!?]|/(?![a-z]))[^>]*+>?",
+    ]
 )
+_MARKUP = re.compile(rf"<(?:/\w++>|{_INERT}|/?{_NAME}{_ATTRIBUTES}>?)", _FLAGS)
+_TAG = re.compile(rf"<(?:{_INERT}|(/?)({_NAME})({_ATTRIBUTES})>?)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
-class Page:
-    """A page as alternating text nodes and tags. An element is known by the number of its start tag."""
-
-    def __init__(self, html: str):
-        pieces = _MARKUP.split(html)
-        self._texts, _, slashes, names, self._tag_rests = (pieces[offset::5] for offset in range(5))
-        self._starts = defaultdict(list)
-        self._ends = [len(names)] * len(names)
-        open_elements, open_count = [], defaultdict(int)
-        for number, (slash, name, rest) in enumerate(zip(slashes, names, self._tag_rests)):
-            if name is None:
-                continue
-            name = name.lower()
-            if not slash:
-                self._starts[name].append(number)
-                if name in _VOID or (rest[-1:] == "/" and _ATTRIBUTE.sub("", rest)[-1:] == "/"):
-                    self._ends[number] = number
-                else:
-                    open_elements.append((name, number))
-                    open_count[name] += 1
-            elif open_count[name]:
-                closed = None
-                while closed != name:
-                    closed, element = open_elements.pop()
-                    open_count[closed] -= 1
-                    self._ends[element] = number
-
-    def find(self, name: str, inside: int | None = None) -> list[int]:
-        """The elements of this name, at any depth, in document order."""
-        starts = self._starts[name]
-        if inside is None:
-            return starts
-        return starts[bisect_right(starts, inside) : bisect_left(starts, self._ends[inside])]
-
-    def attribute(self, element: int, name: str, default: str | None = "") -> str | None:
-        rest = self._tag_rests[element]
-        if name in rest.lower():
-            for found, *value in reversed(_ATTRIBUTE.findall(rest)):
-                if found.lower() == name:
-                    return unescape("".join(value))
-        return default
-
-    def text_nodes(self, element: int) -> list[str]:
-        return [unescape(text) for text in self._texts[element + 1 : self._ends[element] + 1] if text]
-
-    def text(self, element: int) -> str:
-        return "".join(self.text_nodes(element))
-
-    def trimmed_text(self, element: int) -> str:
-        return self.text(element).strip(WHITE_SPACE)
-
-
-def heading(page: Page) -> str | None:
-    return next(map(page.trimmed_text, page.find("h1")), None)
-
-
-def main_title(page: Page) -> str | None:
-    titles = (span for span in page.find("span") if _TITLE_CLASS in page.attribute(span, "class").split())
-    return next(map(page.trimmed_text, titles), None)
-
-
-def fields(page: Page) -> list[tuple]:
+def _well_nested(depth: int) -> str:
+    """The pattern of text with elements that are all properly closed, down to `depth` levels."""
+    tag = rf"{_INERT}|(?:{'|'.join(_VOID)}){_NAME_END}{_ATTRIBUTES}>"
+    if depth:
+        tag += rf"|(?P<level{depth}>{_NAME}){_ATTRIBUTES}(?<!/)>{_well_nested(depth - 1)}</(?P=level{depth})>"
+    return rf"[^<]*+(?>(?:<(?!/)(?:{tag})[^<]*+)*)"
+
+
+def _next_element(name: str) -> re.Pattern:
+    """Matches up to the next start tag `name`, or to the end. Its groups are the attributes and well-nested content."""
+    others = rf"[^<]*+(?:(?!<{name}{_NAME_END})(?:{_MARKUP.pattern}|<)[^<]*+)*+"
+    content = rf"(?<!/>)(?=({_well_nested(4)})</{name}>)"
+    return re.compile(rf"{others}(?:<{name}({_ATTRIBUTES})>?(?:{content})?|\Z)", _FLAGS)
+
+
+_NEXT_ELEMENT = {name: _next_element(name) for name in ("a", "div", "h1", "p", "span", "tbody", "td", "th", "tr")}
+
+
+def elements(html: str, name: str, mention: str = "") -> Iterator[tuple[str, str]]:
+    """The attributes and content of each element `name` whose start tag has `mention` in it, in document order."""
+    ends = None
+    for match in _NEXT_ELEMENT[name].finditer(html):
+        attributes, content = match.group(1, 2)
+        if attributes is None:
+            return
+        if mention in attributes.lower():
+            if content is None:
+                ends = ends or _content_ends(html)
+                content = html[match.end() : ends[match.end()]]
+            yield attributes, content
+
+
+def _content_ends(html: str) -> dict[int, int]:
+    """Where each element's content ends, by where it starts. An unclosed element ends with its parent or the page."""
+    ends, open_elements, open_count = {}, [], Counter()
+    for tag in _TAG.finditer(html):
+        slash, name, attributes = tag.groups()
+        if name is None:
+            continue
+        name = name.lower()
+        if slash:
+            closed = None
+            while open_count[name] and closed != name:
+                closed, start = open_elements.pop()
+                open_count[closed] -= 1
+                ends[start] = tag.start()
+        elif name in _VOID or (attributes.endswith("/") and _ATTRIBUTE.sub("_", attributes).endswith("/")):
+            ends[tag.end()] = tag.end()
+        else:
+            open_elements.append((name, tag.end()))
+            open_count[name] += 1
+            ends[tag.end()] = len(html)
+    return ends
+
+
+def attribute(attributes: str, name: str, default: str | None = "") -> str | None:
+    for found, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes)):
+        if found.lower() == name:
+            return unescape(double_quoted or single_quoted or bare)
+    return default
+
+
+def text_nodes(content: str) -> list[str]:
+    return [unescape(node) for node in _MARKUP.split(content) if node]
+
+
+def text(content: str) -> str:
+    return "".join(text_nodes(content)) if "<" in content else unescape(content)
+
+
+def trimmed_text(content: str) -> str:
+    return text(content).strip(WHITE_SPACE)
+
+
+def contents(html: str, name: str) -> list[str]:
+    return [content for _, content in elements(html, name)]
+
+
+def heading(html: str) -> str | None:
+    return next((trimmed_text(content) for _, content in elements(html, "h1")), None)
+
+
+def main_title(html: str) -> str | None:
+    for attributes, content in elements(html, "span", "class"):
+        if _TITLE_CLASS in attribute(attributes, "class").split():
+            return trimmed_text(content)
+    return None
+
+
+def fields(html: str) -> list[tuple]:
     """(field, (value, first line)) from the first box of each name. A box without an inner div is no field."""
-    boxes = {}
-    for div in page.find("div"):
-        boxes.setdefault(page.attribute(div, _FIELD_ATTRIBUTE, None), div)
-    found = []
-    for name, box in boxes.items():
-        if name is not None and (inner := page.find("div", box)):
-            nodes = page.text_nodes(inner[0]) or [""]
-            found.append((name, ("".join(nodes).strip(WHITE_SPACE), nodes[0].partition("\n")[0])))
+    found, seen = [], {None}
+    for attributes, box in elements(html, "div", _FIELD_ATTRIBUTE):
+        field = attribute(attributes, _FIELD_ATTRIBUTE, None)
+        if field not in seen and (inner := next(elements(box, "div"), None)):
+            nodes = text_nodes(inner[1]) or [""]
+            found.append((field, ("".join(nodes).strip(WHITE_SPACE), nodes[0].partition("\n")[0])))
+        seen.add(field)
     return found
 
 
-def table_rows(page: Page) -> list[tuple]:
+def table_rows(html: str) -> list[tuple]:
     """(body number, row number, cell texts) for each row below a header row that has a cell."""
+    if "<tbody" not in html.lower():
+        return []
     return [
-        (body_no, row_no, [page.text(cell) for cell in cells])
-        for body_no, body in enumerate(page.find("tbody"), 1)
-        for row_no, row in enumerate(page.find("tr", body)[1:], 1)
-        if (cells := page.find("td", row))
+        (body_no, row_no, cells)
+        for body_no, body in enumerate(contents(html, "tbody"), 1)
+        for row_no, row in enumerate(contents(body, "tr")[1:], 1)
+        if (cells := [text(cell) for _, cell in elements(row, "td")])
     ]
 
 
-def roster_grid(page: Page) -> list[tuple]:
+def roster_grid(html: str) -> list[tuple]:
     """(row, column, header, text, spanned) for every position that a cell of the second table body covers."""
-    rows = [row for body in page.find("tbody")[1:2] for row in page.find("tr", body)]
-    headers = dict(enumerate(map(page.trimmed_text, page.find("th", rows[0])), 1)) if rows else {}
+    rows = [row for body in contents(html, "tbody")[1:2] for row in contents(body, "tr")]
+    headers = dict(enumerate(map(trimmed_text, contents(rows[0], "th")), 1)) if rows else {}
     covered = {}
     for top, row in enumerate(rows[1:], 1):
         left = 1
-        for cell in page.find("td", row):
+        for attributes, cell in elements(row, "td"):
             while (top, left) in covered:
                 left += 1
-            text = page.trimmed_text(cell)
-            height, width = (_span(page.attribute(cell, name)) for name in ("rowspan", "colspan"))
-            for row_no in range(top, min(top + height, len(rows))):
-                for column_no in range(left, left + width):
-                    covered.setdefault((row_no, column_no), (text, (row_no, column_no) != (top, left)))
+            cell_text = trimmed_text(cell)
+            for row_no in range(top, min(top + _span(attributes, "rowspan"), len(rows))):
+                for column_no in range(left, left + _span(attributes, "colspan")):
+                    covered.setdefault((row_no, column_no), (cell_text, (row_no, column_no) != (top, left)))
     return [(row_no, column_no, headers.get(column_no), *cell) for (row_no, column_no), cell in covered.items()]
 
 
-def _span(attribute: str) -> int:
-    number = re.fullmatch(r"\s*0*([1-9][0-9]{0,8})\s*", attribute)
+def _span(attributes: str, name: str) -> int:
+    number = attributes and re.fullmatch(r"\s*0*([1-9][0-9]{0,17})\s*", attribute(attributes, name))
     return int(number[1]) if number else 1
 
 
-def links(page: Page) -> list[str]:
-    return sorted({page.attribute(anchor, "href") for anchor in page.find("a")} - {""})
+def links(html: str) -> list[str]:
+    return sorted({attribute(attributes, "href") for attributes, _ in elements(html, "a", "href")} - {""})
 
 
-def prose(page: Page) -> str:
-    return "\n".join(map(page.text, page.find("p")))
+def prose(html: str) -> str:
+    return "\n".join(map(text, contents(html, "p")))
 
 
 # Each part that a job can ask for: how it is read, and its Spark type.

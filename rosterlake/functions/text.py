@@ -21,6 +21,11 @@ def single_line(text: Column | str) -> Column:
     return F.replace(trim(text), F.lit("\n"), F.lit(""))
 
 
+def has_content(text: Column | str) -> Column:
+    """Whether there is anything but white space."""
+    return F.regexp_like(text, F.lit(r"\P{IsWhite_Space}"))
+
+
 def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -16,6 +16,10 @@ NAME_LIST_LAYOUTS = (INFOBOX_REGION, INFOBOX_FACTION)
 # What is collected about a character.
 RECORD_VALUES = ("name", "gender", "affiliation", "release_date")
 
+# A character is known by its exact name within a game. Its records are ordered by time; the id breaks ties.
+CHARACTER_KEY = ("name", "game_id")
+COLLECTION_ORDER = ("staged_at", "record_id")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -59,17 +63,19 @@ PAGE_FETCHES = Table(
 )
 RECORD_FILES = Table("record_files", "file_id bigint, game_id bigint, content string")
 
-# Records, all values still text.
-RECORD_SCHEMA = "record_id bigint, game_id bigint, name string, gender string, affiliation string, release_date string"
+# Records, all values still text. Collected ones come with an id; extracted ones are numbered within their game.
+VALUES_SCHEMA = "name string, gender string, affiliation string, release_date string"
+RECORD_SCHEMA = f"record_id bigint, game_id bigint, {VALUES_SCHEMA}"
 CHARACTER_RECORDS = Table("character_records", f"{RECORD_SCHEMA}, staged_at timestamp")
-EXTRACTED_RECORDS = Table("extracted_records", RECORD_SCHEMA, "game_id")
 CLEANED_RECORDS = Table("cleaned_records", RECORD_SCHEMA, "game_id")
-REJECTED_RECORDS = Table("quarantine_records", f"{RECORD_SCHEMA}, verdict string")
+EXTRACTED_RECORDS = Table("extracted_records", f"game_id bigint, ordinal bigint, {VALUES_SCHEMA}", "game_id")
+CLEANED_EXTRACTS = Table("cleaned_extracts", EXTRACTED_RECORDS.schema, "game_id")
+REJECTED_RECORDS = Table("quarantine_records", f"{RECORD_SCHEMA}, verdict string", "game_id")
 
 # Stars waiting to be loaded.
-STAGED_GENDERS = Table("staged_genders", "row_id bigint, game_id bigint, gender_id bigint, gender string")
+STAGED_GENDERS = Table("staged_genders", "row_id bigint, game_id bigint, gender_id bigint, gender string", "game_id")
 STAGED_AFFILIATIONS = Table(
-    "staged_affiliations", "row_id bigint, game_id bigint, affiliation_id bigint, affiliation string"
+    "staged_affiliations", "row_id bigint, game_id bigint, affiliation_id bigint, affiliation string", "game_id"
 )
 STAGED_FACTS = Table(
     "staged_facts",
@@ -112,6 +118,7 @@ FACTS = StarPart("character", "character_id", STAGED_FACTS, CHARACTER_INFO)
 
 DIMENSIONS = (GENDER, AFFILIATION)
 LOAD_ORDER = (GENDER, AFFILIATION, FACTS)
+LOADED_TABLES = tuple(part.loaded for part in LOAD_ORDER)
 
 # The stars of any number of games: the rows of each part.
 Star = dict[StarPart, DataFrame]

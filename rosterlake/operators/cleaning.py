@@ -3,62 +3,59 @@
 Every function expects each record once, and passes on the columns that it does not work on.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import ANNOUNCED, parse_date
 from rosterlake.functions.text import cut_after_year, drop_remark, null_if_empty
+from rosterlake.games import Games
 from rosterlake.model import LISTING_FACTION, RAGGED_LISTING
-from rosterlake.operators.joins import lookup, with_settings
-from rosterlake.operators.ordering import cut_groups, running_totals
+from rosterlake.operators.corrections import apply_corrections
+from rosterlake.operators.ordering import PIECE, cut_numbered, number_rows, running_totals
 
 ACCEPTED = "accepted"
 UNRELEASED = "unreleased"
 
-_CORRECTABLE = ("name", "gender", "affiliation")
+
+def with_ordinals(records: DataFrame) -> DataFrame:
+    """Add `ordinal`, a record's place in its game counted from 1, unless the records already have it."""
+    return records if "ordinal" in records.columns else number_rows(records, ["game_id"], ["record_id"], "ordinal")
 
 
-def clean_records(records_of: Callable[[DataFrame], DataFrame], games: DataFrame, corrections: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, games: Games, corrections: DataFrame) -> DataFrame:
     """Apply each layout's rules to the records of `games`. Layouts without rules pass unchanged.
 
-    `records_of` reads the records of some games. Uneven rosters are read apart, as only they need to be put in order.
+    Only the records of uneven rosters depend on one another, so only they are put in order.
     """
-    is_ragged, has_remarks = F.col("layout") == RAGGED_LISTING, F.col("layout") == LISTING_FACTION
-    ragged = repair_ragged(records_of(games.where(is_ragged)), games, corrections)
-    cut = {name: F.when(has_remarks, value).otherwise(F.col(name)) for name, value in _without_remarks().items()}
-    regular = with_settings(records_of(games.where(~is_ragged)), games, "layout").withColumns(cut)
-    return ragged.unionByName(regular.drop("layout"))
-
+    regular, ragged = games.without_layout(RAGGED_LISTING), games.with_layout(RAGGED_LISTING)
+    cleaned = cut_remarks(regular.rows_of(records), games.with_layout(LISTING_FACTION))
+    if not ragged:
+        return cleaned
+    return apply_corrections(repair_dates(ragged.rows_of(records), ragged), corrections).unionByName(cleaned)
 
-def cut_remarks(records: DataFrame) -> DataFrame:
-    """Remove the notes that follow a faction or a release date."""
-    return records.withColumns(_without_remarks())
 
+def cut_remarks(records: DataFrame, games: Games) -> DataFrame:
+    """Remove the notes that follow a faction or a release date, in the records of `games` only."""
+    cut = {"affiliation": drop_remark("affiliation"), "release_date": cut_after_year("release_date")}
+    has_remarks = games.own_row()
+    return records.withColumns({name: F.when(has_remarks, value).otherwise(F.col(name)) for name, value in cut.items()})
 
-def _without_remarks() -> dict[str, Column]:
-    return {"affiliation": drop_remark("affiliation"), "release_date": cut_after_year("release_date")}
 
-
-def carry_launch_date(records: DataFrame, games: DataFrame) -> DataFrame:
+def carry_launch_date(records: DataFrame, games: Games) -> DataFrame:
     """Give launch characters the date that their roster shows only once, in the anchor character's row.
 
     A game's launch lasts until its first record named `stop_name`. Adds `ordinal`, `at_launch`, and
     `source_record_id`, the record that the date now comes from.
     """
-    is_stop = F.expr("name = stop_name")
+    is_stop = F.col("name") == games.setting("stop_name")
+    is_anchor = F.col("name") == games.setting("anchor_name")
     # A stop sorts after every anchor, so one running maximum yields the nearest anchor and the end of the launch.
-    landmark = F.when(
-        is_stop | F.expr("name = anchor_name"),
-        F.struct(is_stop.eqNullSafe(True).alias("is_stop"), "record_id", "release_date"),
-    )
+    landmark = F.struct(is_stop.eqNullSafe(True).alias("is_stop"), "record_id", "release_date")
     walked = running_totals(
-        cut_groups(with_settings(records, games, "anchor_name", "stop_name"), ["game_id"], ["record_id"]),
+        cut_numbered(with_ordinals(records), "ordinal"),
         ["game_id"],
         ["record_id"],
-        sums={"ordinal": F.lit(1)},
-        maxima={"landmark": landmark},
+        maxima={"landmark": F.when(is_stop | is_anchor, landmark)},
     )
     carried = walked.withColumn("at_launch", F.expr("landmark.is_stop IS NOT TRUE")).withColumns(
         {
@@ -66,69 +63,29 @@ def carry_launch_date(records: DataFrame, games: DataFrame) -> DataFrame:
             "release_date": F.expr("IF(at_launch, landmark.release_date, release_date)"),
         }
     )
-    return carried.select(*records.columns, "ordinal", "at_launch", "source_record_id")
-
+    return carried.drop("landmark", PIECE)
 
-def repair_ragged(records: DataFrame, games: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Fill in launch dates, cut the remarks off dates, and apply each game's corrections in order."""
-    ready = _ready_for_corrections(records, games, corrections)
-    corrected = ready.withColumn("values", F.coalesce(F.aggregate("rules", "values", _apply_rule), "values"))
-    return corrected.drop(*_CORRECTABLE).select("*", "values.*").select(records.columns)
 
+def repair_dates(records: DataFrame, games: Games) -> DataFrame:
+    """Fill in the launch dates of uneven rosters, and cut the remarks off all their dates."""
+    carried = carry_launch_date(records, games)
+    return carried.withColumn("release_date", drop_remark("release_date")).select(records.columns)
 
-def correction_hits(records: DataFrame, games: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per record and rule that it meets in `repair_ragged`, telling whether the rule `changed` it."""
-
-    def take_turn(state: Column, rule: Column) -> Column:
-        after = _apply_rule(state["values"], rule)
-        hit = F.struct(rule["rule_id"].alias("rule_id"), (after != state["values"]).alias("changed"))
-        noted = F.struct(after.alias("values"), F.concat(state["hits"], F.array(hit)).alias("hits"))
-        return F.when(_meets(state["values"], rule), noted).otherwise(state)
-
-    start = F.expr("struct(`values`, CAST(array() AS array<struct<rule_id: bigint, changed: boolean>>) AS hits)")
-    ready = _ready_for_corrections(records, games, corrections)
-    return ready.select("record_id", F.inline(F.aggregate("rules", start, take_turn)["hits"]))
-
-
-def _ready_for_corrections(records: DataFrame, games: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Records with their final date, and their game's hand-written rules in the order of application."""
-    rule = F.struct("rule_id", "match_name", "match_affiliation", "match_year", "set_column", "new_value")
-    rules = corrections.groupBy("game_id").agg(F.sort_array(F.collect_list(rule)).alias("rules"))
-    dated = carry_launch_date(records, games).withColumn("release_date", drop_remark("release_date"))
-    return lookup(dated, rules, "game_id").withColumns(
-        {"release_year": F.year(parse_date("release_date")), "values": F.struct(*_CORRECTABLE)}
-    )
 
+def judge_records(cleaned: DataFrame, games: Games) -> DataFrame:
+    """Give each cleaned record its `verdict`: accepted, unreleased, or the first thing that it lacks.
 
-def _meets(values: Column, rule: Column) -> Column:
-    def holds(condition: str, value: Column) -> Column:
-        return rule[condition].isNull() | (rule[condition] == value)
-
-    return (
-        holds("match_name", values["name"])
-        & holds("match_affiliation", values["affiliation"])
-        & holds("match_year", F.col("release_year"))
-    )
-
-
-def _apply_rule(values: Column, rule: Column) -> Column:
-    replaced = (
-        F.when(rule["set_column"] == name, rule["new_value"]).otherwise(values[name]).alias(name)
-        for name in _CORRECTABLE
-    )
-    return F.when(_meets(values, rule), F.struct(*replaced)).otherwise(values)
-
-
-def judge_records(cleaned: DataFrame, games: DataFrame) -> DataFrame:
-    """Give each cleaned record of `games` its `verdict`: accepted, unreleased, or the first thing it lacks.
-
-    Empty labels become null and `release_date` becomes a date; its text moves to `release_text`.
+    Empty labels become null and `release_date` becomes a date; its text moves to `release_text`. Uneven rosters write
+    their dates day first, and only they list announced characters.
     """
-    is_ragged = F.col("layout") == RAGGED_LISTING
-    date = F.when(is_ragged, parse_date("release_date", "short", "day_first")).otherwise(parse_date("release_date", "long"))
-    typed = with_settings(cleaned, games, "layout").withColumns(
-        {name: null_if_empty(name) for name in _CORRECTABLE}
-        | {"release_date": date, "release_text": F.col("release_date")}
+    is_ragged = games.with_layout(RAGGED_LISTING).own_row()
+    day_first, month_first = parse_date("release_date", "short", "day_first"), parse_date("release_date", "long")
+    typed = cleaned.withColumns(
+        {
+            **{name: null_if_empty(name) for name in ("name", "gender", "affiliation")},
+            "release_date": F.when(is_ragged, day_first).otherwise(month_first),
+            "release_text": F.col("release_date"),
+        }
     )
     verdict = (
         F.when(is_ragged & (F.col("release_text") == ANNOUNCED), UNRELEASED)
@@ -138,7 +95,7 @@ def judge_records(cleaned: DataFrame, games: DataFrame) -> DataFrame:
         .when(F.isnull("release_date"), "bad_date")
         .otherwise(ACCEPTED)
     )
-    return typed.withColumn("verdict", verdict).drop("layout")
+    return typed.withColumn("verdict", verdict)
 
 
 def accepted(judged: DataFrame) -> DataFrame:

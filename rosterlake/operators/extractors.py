@@ -1,7 +1,7 @@
 """One extractor per page layout: from usable pages and lists to records of name, gender, affiliation and date.
 
-An extractor takes the games of its layout, the list lines and the usable pages. Its records carry `place`, which
-orders them as the source does. Throughout, a value that is absent from the page is null and an empty one is not.
+An extractor takes the games of its layout, the list lines and the usable pages. Its records carry the columns of
+`SOURCE_ORDER`. Throughout, a value that is absent from the page is null and an empty one is not.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.text import default_if_empty, first_half, second_word, single_line, trim
 from rosterlake.functions.web import PAGE_KEY, roster_page_url
+from rosterlake.games import Games
 from rosterlake.model import (
     INFOBOX_FACTION,
     INFOBOX_REGION,
@@ -20,7 +21,7 @@ from rosterlake.model import (
     RAGGED_LISTING,
     RECORD_VALUES,
 )
-from rosterlake.operators.joins import lookup, of_games, union_all, with_settings
+from rosterlake.operators.joins import lookup, union_all
 from rosterlake.operators.name_lists import gender_lookup, listed_urls
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.pages import field_first_line, field_value
@@ -31,8 +32,11 @@ ANY_GENDER = "Any"
 UNKNOWN = "Unknown"
 UNLISTED_GENDER = "Male"
 
+# A record's place in its source: a line of the name list, or a row on one of the numbered listing pages.
+SOURCE_ORDER = ("source_no", "listing_url", "row_no")
 
-def infobox_region(games: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+
+def infobox_region(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """A page per listed name. The player's character may lack a gender; for the others, birthplace backs up nation."""
     found = _listed_pages(
         games,
@@ -44,7 +48,7 @@ def infobox_region(games: DataFrame, lines: DataFrame, pages: DataFrame) -> Data
         birthplace=field_value("birthplace"),
         release_date=default_if_empty(field_first_line("releaseDate"), UNKNOWN),
     )
-    is_player = F.expr("line <=> player_name")
+    is_player = F.col("line").eqNullSafe(games.setting("player_name"))
     return found.withColumns(
         {
             "gender": F.coalesce(default_if_empty(F.col("gender"), ANY_GENDER), F.when(is_player, ANY_GENDER)),
@@ -53,7 +57,7 @@ def infobox_region(games: DataFrame, lines: DataFrame, pages: DataFrame) -> Data
     )
 
 
-def infobox_faction(games: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+def infobox_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """A page per listed name, on which the faction stands twice: as an emblem's caption and as a link."""
     faction = field_value("faction")
     return _listed_pages(
@@ -67,27 +71,31 @@ def infobox_faction(games: DataFrame, lines: DataFrame, pages: DataFrame) -> Dat
     )
 
 
-def listing_region(games: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+def listing_region(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """One roster table that has all four values. Gender is the second word of a body type such as 'Tall Female'."""
     name, region = trim(_cell(2)), trim(_cell(-4))
     return _roster_rows(games, pages, body_no=1).withColumns(
         {
             "name": name,
-            "gender": _roster_gender(name, _cell(-3)),
+            "gender": _roster_gender(games, name, _cell(-3)),
             "affiliation": F.when(region == "None", UNKNOWN).otherwise(region),
             "release_date": trim(default_if_empty(_cell(-2), UNKNOWN)),
         }
     )
 
 
-def listing_faction(games: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+def listing_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """A roster table of names and genders, completed from each character's page. A row without a page stays.
 
     The records also carry that page's `url` and `page_gender`.
     """
     name = trim(_cell(1))
     roster = _roster_rows(games, pages, body_no=1).withColumns(
-        {"name": name, "gender": _roster_gender(name, _cell(3)), "url": roster_page_url("wiki_url", name)}
+        {
+            "name": name,
+            "gender": _roster_gender(games, name, _cell(3)),
+            "url": roster_page_url(games.setting("wiki_url"), name),
+        }
     )
     details = _page_values(
         games,
@@ -99,7 +107,7 @@ def listing_faction(games: DataFrame, lines: DataFrame, pages: DataFrame) -> Dat
     return roster.join(details, list(PAGE_KEY), "left")
 
 
-def ragged_listing(games: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+def ragged_listing(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """A roster table whose merged cells shift the region about, with genders from the hand-kept list.
 
     The records also carry `gender_defaulted`, for names that neither the list nor the game's marker decides.
@@ -113,15 +121,15 @@ def ragged_listing(games: DataFrame, lines: DataFrame, pages: DataFrame) -> Data
             "release_date": trim(default_if_empty(_cell(-1), UNKNOWN)),
         }
     )
-    genders = gender_lookup(of_games(lines, games)).drop("line_id")
-    decided = F.when(F.contains("name", "male_marker"), "Male").otherwise(F.col("gender"))
+    genders = gender_lookup(games.rows_of(lines)).drop("line_id")
+    decided = F.when(F.contains("name", games.setting("male_marker")), "Male").otherwise(F.col("gender"))
     return lookup(roster, genders, ["game_id", "name"]).withColumns(
         {"gender": F.coalesce(decided, F.lit(UNLISTED_GENDER)), "gender_defaulted": decided.isNull()}
     )
 
 
 class Extractor(NamedTuple):
-    extract: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    extract: Callable[[Games, DataFrame, DataFrame], DataFrame]
     page_parts: tuple[str, ...]
 
 
@@ -140,31 +148,33 @@ def page_parts(layouts: Sequence[str]) -> list[str]:
 
 
 def extract_records(
-    games: DataFrame, lines: DataFrame, pages: DataFrame, layouts: Sequence[str], columns: Sequence[str] = RECORD_VALUES
+    games: Games, lines: DataFrame, pages: DataFrame, layouts: Sequence[str], columns: Sequence[str] = RECORD_VALUES
 ) -> DataFrame:
     """Send each game through the extractor of its layout, and number its records in source order as `ordinal`."""
-    records = union_all(
-        EXTRACTORS[layout].extract(games.where(F.col("layout") == layout), lines, pages).select("game_id", "place", *columns)
-        for layout in layouts
-    )
-    return number_rows(records, ["game_id"], ["place"], "ordinal").select("game_id", "ordinal", *columns)
+
+    def extract(layout: str) -> DataFrame:
+        records = EXTRACTORS[layout].extract(games.with_layout(layout), lines, pages)
+        return records.select("game_id", *SOURCE_ORDER, *columns)
+
+    numbered = number_rows(union_all(map(extract, layouts)), ["game_id"], SOURCE_ORDER, "ordinal")
+    return numbered.select("game_id", "ordinal", *columns)
 
 
-def _page_values(games: DataFrame, pages: DataFrame, **values: Column) -> DataFrame:
-    return of_games(pages, games).select(*PAGE_KEY, *(value.alias(name) for name, value in values.items()))
+def _page_values(games: Games, pages: DataFrame, **values: Column) -> DataFrame:
+    return games.rows_of(pages).select(*PAGE_KEY, *(value.alias(name) for name, value in values.items()))
 
 
-def _listed_pages(games: DataFrame, lines: DataFrame, pages: DataFrame, **values: Column) -> DataFrame:
+def _listed_pages(games: Games, lines: DataFrame, pages: DataFrame, **values: Column) -> DataFrame:
     """Each list line that names a usable page, with values read off that page."""
-    found = listed_urls(lines, games, "player_name").join(_page_values(games, pages, **values), list(PAGE_KEY))
-    return found.withColumn("place", F.expr("struct(line_id AS source_no, '' AS url, 0 AS row_no)"))
+    found = listed_urls(lines, games).join(_page_values(games, pages, **values), list(PAGE_KEY))
+    return found.selectExpr("*", "line_id AS source_no", "'' AS listing_url", "0 AS row_no")
 
 
-def _roster_rows(games: DataFrame, pages: DataFrame, body_no: int) -> DataFrame:
+def _roster_rows(games: Games, pages: DataFrame, body_no: int) -> DataFrame:
     """The rows of one table body on the games' listing pages."""
-    listings = with_settings(pages.where("listing_no IS NOT NULL"), games, "wiki_url", "player_name", "male_marker")
-    rows = listings.select("*", F.inline("table_rows")).where(F.col("body_no") == body_no)
-    return rows.withColumn("place", F.expr("struct(listing_no AS source_no, url, row_no)"))
+    listings = games.rows_of(pages).where("listing_no IS NOT NULL")
+    rows = listings.selectExpr("game_id", "listing_no AS source_no", "url AS listing_url", "inline(table_rows)")
+    return rows.where(F.col("body_no") == body_no)
 
 
 def _cell(number: int) -> Column:
@@ -172,5 +182,5 @@ def _cell(number: int) -> Column:
     return F.try_element_at("cells", F.lit(number))
 
 
-def _roster_gender(name: Column, cell: Column) -> Column:
-    return F.when(name == F.col("player_name"), ANY_GENDER).otherwise(second_word(cell))
+def _roster_gender(games: Games, name: Column, cell: Column) -> Column:
+    return F.when(name == games.setting("player_name"), ANY_GENDER).otherwise(second_word(cell))

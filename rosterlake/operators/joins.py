@@ -10,32 +10,23 @@ from rosterlake.operators.sizing import fits_broadcast
 from rosterlake.scratch import materialize
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Join `rows` to a table that is usually far smaller, without taking its size on trust.
 
-    A table that cannot be shown to be small from its inputs is stored and measured. If it is small, it is broadcast
-    and `rows` is not shuffled. Otherwise both sides are shuffled and adaptive execution splits hot keys, which it
-    cannot do while one side is an aggregate that is already partitioned by the join key.
+    A table that cannot be shown to be small from its inputs is stored and measured, at once. If it is small, it is
+    broadcast and `rows` is not shuffled. Otherwise both sides are shuffled and adaptive execution splits hot keys,
+    which it could not do while one side was an aggregate that is already partitioned by the join key.
     """
     is_small = fits_broadcast(table)
     if not is_small:
         table = materialize(table)
         is_small = fits_broadcast(table)
-    return rows.join(F.broadcast(table) if is_small else table, on if isinstance(on, str) else list(on), how)
-
-
-def of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
-    """The rows that belong to one of `games`."""
-    return lookup(rows, games.select("game_id"), "game_id", "left_semi")
-
-
-def with_settings(rows: DataFrame, games: DataFrame, *settings: str) -> DataFrame:
-    """The rows that belong to one of `games`, with the named settings of their game."""
-    return lookup(rows, games.select("game_id", *settings), "game_id", "inner")
+    return rows.join(F.broadcast(table) if is_small else table, list(on) if isinstance(on, tuple) else on, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """The rows of all frames, matched by column name. A column is null in the rows of a frame that lacks it."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:

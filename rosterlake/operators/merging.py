@@ -3,48 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.model import CHARACTER_INFO, FACTS, Star
+from rosterlake.model import CHARACTER_KEY, COLLECTION_ORDER, FACTS, Star
 from rosterlake.operators.joins import first_per_key, last_per_key, lookup
 from rosterlake.operators.ordering import number_rows
-from rosterlake.operators.star import with_labels, with_member_ids
+from rosterlake.operators.star import with_labels
 from rosterlake.scratch import materialize
 
-CHARACTER_KEY = ("game_id", "name")
-COLLECTION_ORDER = ("staged_at", "record_id")
-
 _COMPARED = ("gender", "affiliation", "release_date")
 
 
 def compare_rosters(records: DataFrame, star: Star) -> DataFrame:
     """Compare each character's latest record with its first fact, giving `change_kind` and `changed_columns`.
 
-    The compared columns hold the record's values.
+    The compared columns hold the record's values. Both sides are cut down to a row per character before they meet,
+    so the join reuses their partitioning and a much repeated name does not skew it.
     """
-    incoming = last_per_key(records.select(*CHARACTER_KEY, *COLLECTION_ORDER, *_COMPARED), CHARACTER_KEY, COLLECTION_ORDER)
+    records = records.select(*CHARACTER_KEY, *COLLECTION_ORDER, *_COMPARED)
+    incoming = last_per_key(records, CHARACTER_KEY, COLLECTION_ORDER)
     loaded = with_labels(first_per_key(star[FACTS], CHARACTER_KEY, ["character_id"]), star)
-    paired = incoming.join(
-        loaded.select(*CHARACTER_KEY, "character_id", F.struct(*_COMPARED).alias("loaded")), list(CHARACTER_KEY), "full"
-    )
-    differing = F.concat_ws(",", *(F.when(F.expr(f"{name} IS DISTINCT FROM loaded.{name}"), name) for name in _COMPARED))
+    loaded = loaded.select(*CHARACTER_KEY, "character_id", F.struct(*_COMPARED).alias("loaded"))
+
+    differing = F.concat_ws(",", *(F.expr(f"IF({name} <=> loaded.{name}, NULL, '{name}')") for name in _COMPARED))
     kind = (
         F.when(F.isnull("character_id"), "new")
         .when(F.isnull("record_id"), "missing")
         .when(differing != "", "changed")
         .otherwise("unchanged")
     )
-    return paired.withColumns({"change_kind": kind, "changed_columns": F.when(kind == "changed", differing)}).drop("loaded")
+    return (
+        incoming.join(loaded, list(CHARACTER_KEY), "full")
+        .withColumns({"change_kind": kind, "changed_columns": F.when(kind == "changed", differing)})
+        .drop("loaded")
+    )
 
 
-def changed_facts(records: DataFrame, star: Star) -> DataFrame:
-    """The facts that a merge has to write, with their `action`. The dimensions must hold all the records' labels.
+def characters_to_merge(records: DataFrame, star: Star) -> DataFrame:
+    """The new and the changed characters, with the `character_id` to store them under and the `action` to take.
 
     A changed character keeps its id. New ones are numbered on from their game's greatest id, in source order.
     """
     changes = materialize(compare_rosters(records, star).where("change_kind IN ('new', 'changed')"))
-    updated = changes.where("change_kind = 'changed'").withColumn("action", F.lit("updated"))
+    numbered = number_rows(changes, ["game_id", "change_kind"], ["record_id"], "place")
     last_ids = star[FACTS].groupBy("game_id").agg(F.max("character_id").alias("last_id"))
-    newcomers = number_rows(changes.where("change_kind = 'new'"), ["game_id"], ["record_id"], "character_id")
-    inserted = lookup(newcomers, last_ids, "game_id").withColumns(
-        {"character_id": F.expr("character_id + coalesce(last_id, 0)"), "action": F.lit("inserted")}
+    return lookup(numbered, last_ids, "game_id").selectExpr(
+        *CHARACTER_KEY,
+        *_COMPARED,
+        "coalesce(character_id, coalesce(last_id, 0) + place) AS character_id",
+        "IF(change_kind = 'new', 'inserted', 'updated') AS action",
     )
-    return with_member_ids(updated.unionByName(inserted.drop("last_id")), star).select(*CHARACTER_INFO.columns, "action")

@@ -10,10 +10,11 @@ repeats; `labels` is empty for an example that the model is not trained on.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
+from rosterlake.operators.sizing import spread
 
 # How many tokens' worth of the scope's overall vocabulary is mixed into each label's.
 _SMOOTHING = 200
@@ -35,14 +36,24 @@ class Model(NamedTuple):
 def train(examples: DataFrame) -> Model:
     """Count tokens by label. `occurrences` and `scope_size` cover all examples, so they give no label away."""
     examples = _with_bias(examples)
-    labelled = examples.withColumn("label", F.explode("labels"))
-
-    def count_tokens(rows: DataFrame, name: str, *group: str) -> DataFrame:
-        return rows.withColumn("token", F.explode("tokens")).groupBy("scope", "token", *group).agg(F.count("*").alias(name))
-
-    tokens = count_tokens(labelled, "examples", "label").join(count_tokens(examples, "occurrences"), ["scope", "token"])
-    sizes = labelled.groupBy("scope", "label").agg(F.count("*").alias("examples"), F.sum("length").alias("size"))
-    return Model(tokens, sizes.join(examples.groupBy("scope").agg(F.sum("length").alias("scope_size")), "scope"))
+    tokens = (
+        examples.withColumn("token", F.explode("tokens"))
+        .groupBy("scope", "token", "labels")
+        .count()
+        .withColumn("occurrences", F.sum("count").over(Window.partitionBy("scope", "token")))
+        .withColumn("label", F.explode("labels"))
+        .groupBy("scope", "token", "label", "occurrences")
+        .agg(F.sum("count").alias("examples"))
+    )
+    labels = (
+        examples.groupBy("scope", "labels")
+        .agg(F.count("*").alias("examples"), F.sum("length").alias("size"))
+        .withColumn("scope_size", F.sum("size").over(Window.partitionBy("scope")))
+        .withColumn("label", F.explode("labels"))
+        .groupBy("scope", "label", "scope_size")
+        .agg(F.sum("examples").alias("examples"), F.sum("size").alias("size"))
+    )
+    return Model(tokens, labels)
 
 
 def predict(examples: DataFrame, model: Model) -> DataFrame:
@@ -50,27 +61,28 @@ def predict(examples: DataFrame, model: Model) -> DataFrame:
 
     An example gives no row if no other in its scope has a label.
     """
-    terms = _with_bias(examples).withColumn("token", F.explode("tokens"))
+    terms = _with_bias(spread(examples, "example")).withColumn("token", F.explode("tokens"))
     evidence = (
         lookup(terms, model.tokens, ["scope", "token"], "inner")
         .withColumn("own", F.array_contains("labels", F.col("label")).cast("int"))
         .withColumnRenamed("examples", "token_examples")
     )
+    # A label's log likelihood is a base, which the bias token brings in, plus a weight for each token seen with it.
     weight = f"ln(1 + (token_examples - own) / ({_SMOOTHING} * occurrences / scope_size))"
     base = f"ln(examples - own) - length * ln(1 + (size - own * length) / {_SMOOTHING})"
-    scores = (
-        lookup(evidence, model.labels, ["scope", "label"], "inner")
-        .where("examples > own")
-        .withColumn("units", F.expr(f"floor({_UNITS} * IF(token = '{_BIAS_TOKEN}', {base} + {weight}, {weight}))"))
-        .groupBy("scope", "example", "label")
+    return (
+        lookup(evidence.where("token_examples > own"), model.labels, ["scope", "label"], "inner")
+        .withColumn("units", F.expr(f"floor({_UNITS} * ({weight} + IF(token = '{_BIAS_TOKEN}', {base}, 0)))"))
+        .groupBy("example", "scope", "label")
         .agg((F.sum("units") / _UNITS).alias("score"))
-    )
-    ranked = scores.groupBy("scope", "example").agg(F.sort_array(F.collect_list(F.struct("score", "label")), False).alias("ranked"))
-    return ranked.selectExpr(
-        "scope",
-        "example",
-        "ranked[0].label AS predicted",
-        "1 / aggregate(ranked, 0D, (total, other) -> total + exp(other.score - ranked[0].score)) AS confidence",
+        .groupBy("example", "scope")
+        .agg(F.sort_array(F.collect_list(F.struct("score", "label")), asc=False).alias("ranked"))
+        .selectExpr(
+            "scope",
+            "example",
+            "ranked[0].label AS predicted",
+            "1 / aggregate(ranked, 0D, (total, other) -> total + exp(other.score - ranked[0].score)) AS confidence",
+        )
     )
 
 

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.text import trim
 from rosterlake.functions.web import page_url
-from rosterlake.operators.joins import last_per_key, lookup, with_settings
+from rosterlake.games import Games
+from rosterlake.operators.joins import last_per_key, lookup
 
 _SEPARATOR = "-"
 
 
-def listed_urls(lines: DataFrame, games: DataFrame, *settings: str) -> DataFrame:
+def listed_urls(lines: DataFrame, games: Games) -> DataFrame:
     """Every line of the games' name lists, with the url that it names."""
-    listed = with_settings(lines, games, "wiki_url", *settings)
-    return listed.withColumn("url", page_url("wiki_url", "line")).drop("wiki_url")
+    return games.rows_of(lines).withColumn("url", page_url(games.setting("wiki_url"), "line"))
 
 
-def listed_pages(lines: DataFrame, games: DataFrame) -> DataFrame:
+def listed_pages(lines: DataFrame, games: Games) -> DataFrame:
     """Each page that a non-empty line names, once, with the first line that names it."""
     listed = listed_urls(lines.where("line != ''"), games)
     return listed.groupBy("game_id", "url").agg(F.min("line_id").alias("first_line_id"))

@@ -18,25 +18,33 @@ from rosterlake.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# The column in which `cut_groups` numbers the pieces of a group. It is null for a group that was left whole.
+# The column that numbers the consecutive pieces into which a group was cut. It is null for a group left whole.
 PIECE = "_piece"
+ROWS_PER_PIECE = 16_384
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add column `name`, counting each group's rows from `start` without gaps. They are shuffled once and stored."""
+    """Add column `name`, counting each group's rows from `start` without gaps.
+
+    A large input is shuffled once and stored in order, so the result is cheap to read again.
+    """
     if fits_one_task(rows):
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-        return materialize(rows.withColumn(name, number + (start - 1)))
+        return rows.withColumn(name, number + (start - 1))
     ranged = _sort_into_ranges(rows, keys, order)
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.zeroifnull(F.sum("_rows").over(earlier_ranges))
     shifts = (
         ranged.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first_slot"))
-        .select(*keys, "_range", (rows_before - F.col("_first_slot") + start).alias("_shift"))
+        .agg(F.expr("count(*) AS _rows"), F.expr("min(_slot) AS _first_slot"))
+        .withColumn("_rows_before", F.sum("_rows").over(earlier_ranges))
+        .selectExpr(*keys, "_range", f"coalesce(_rows_before, 0) - _first_slot + {start} AS _shift")
     )
-    numbered = lookup(ranged, shifts, [*keys, "_range"])
-    return numbered.withColumn(name, F.expr("_slot + _shift")).drop("_range", "_slot", "_shift")
+    return lookup(ranged, shifts, [*keys, "_range"]).selectExpr(*rows.columns, f"_slot + _shift AS {name}")
+
+
+def cut_numbered(rows: DataFrame, number: str) -> DataFrame:
+    """Add column `PIECE` to rows that are already numbered within their groups. This takes no pass over them."""
+    return _left_whole(rows) if fits_one_task(rows) else rows.withColumn(PIECE, F.expr(f"{number} DIV {ROWS_PER_PIECE}"))
 
 
 def cut_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -45,7 +53,7 @@ def cut_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     Only the first and the last group of a range can reach into another, so only these are cut.
     """
     if fits_one_task(rows):
-        return rows.withColumn(PIECE, F.lit(None).cast("int"))
+        return _left_whole(rows)
     ranged = _sort_into_ranges(rows, keys, order)
     group = F.struct(*keys)
     outermost = ranged.groupBy("_range").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("groups"))
@@ -102,10 +110,18 @@ def with_neighbours(cut: DataFrame, keys: Sequence[str], order: Sequence[str], c
     return lookup(within_piece, across, [*keys, PIECE]).withColumns(combined).select(within_piece.columns)
 
 
+def _left_whole(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PIECE, F.lit(None).cast("int"))
+
+
 def _sort_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The result has to be stored, because Spark samples the bounds of the ranges anew on every evaluation."""
+    """Add `_range`, and `_slot`, which goes up by one from row to row within a range.
+
+    The result has to be stored, because Spark samples the bounds of the ranges anew on every evaluation.
+    """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(places))
 
 
 def _summarize_pieces(cut: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:

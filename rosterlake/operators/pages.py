@@ -1,10 +1,11 @@
 """From the crawl log to the parts of pages.
 
-Markup is by far the largest column, so it is read in the task that scans it and never shuffled. Repeated and outdated
-fetches are dropped afterwards, when only the few extracted values are left to move.
+Markup is by far the largest column, so it is read in the task that scans it. Repeated and outdated fetches are dropped
+afterwards, when only the few extracted values are left to shuffle.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rosterlake.functions import markup
-from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable
-from rosterlake.operators.joins import last_per_key, lookup
+from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable, route
+from rosterlake.games import Games
+from rosterlake.operators.joins import last_per_key
 from rosterlake.operators.sizing import spread
 from rosterlake.scratch import materialize
 
@@ -24,22 +26,20 @@ cloudpickle.register_pickle_by_value(markup)
 
 
 def read_parts(pages: DataFrame, *parts: str) -> DataFrame:
-    """Replace column `html` with the named `markup.PARTS`, going through each page once. Null html gives nulls."""
+    """Replace column `html` with the named `markup.PARTS`. Null html gives nulls."""
     others = pages.drop("html").schema
     added = StructType.fromDDL(", ".join(f"{part} {markup.PARTS[part][1]}" for part in parts))
-    added_type, names = to_arrow_type(added), others.names + added.names
-    readers = [markup.PARTS[part][0] for part in parts]
-
-    def read_page(html: str | None) -> tuple | None:
-        if html is None:
-            return None
-        page = markup.Page(html)
-        return tuple(read(page) for read in readers)
+    readers = [(field.name, markup.PARTS[field.name][0], to_arrow_type(field.dataType)) for field in added]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([read_page(html.as_py()) for html in batch["html"]], added_type)
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns("html").columns, *found.flatten()], names)
+            # A body that a batch holds many times is read only once.
+            bodies = batch["html"].dictionary_encode()
+            distinct = bodies.dictionary.to_numpy(zero_copy_only=False)
+            batch = batch.drop_columns("html")
+            for name, read, kind in readers:
+                batch = batch.append_column(name, pa.array(map(read, distinct), kind).take(bodies.indices))
+            yield batch
 
     return spread(pages).mapInArrow(read_batches, StructType(others.fields + added.fields))
 
@@ -59,23 +59,34 @@ def latest_fetches(fetches: DataFrame, *columns: str | Column) -> DataFrame:
     return last_per_key(fetches.select(*PAGE_KEY, *FETCH_ORDER, "status", *columns), PAGE_KEY, FETCH_ORDER)
 
 
-def current_pages(fetches: DataFrame, *parts: str) -> DataFrame:
-    """The latest fetch of every page, stored, with the named parts where it is `readable`."""
-    columns = [*PAGE_KEY, *FETCH_ORDER, "listing_no", "status", "reason", is_readable().alias("readable")]
-    bodies = fetches.select(*columns, F.when(is_readable(), F.col("html")).alias("html"))
-    return materialize(last_per_key(read_parts(bodies, *parts), PAGE_KEY, FETCH_ORDER))
+class CurrentPages(NamedTuple):
+    """The latest fetch of every page, and the games that are not blocked.
 
+    A game is blocked while its site refuses the latest request for any of its pages: its crawl is incomplete.
+    """
 
-def blocked_games(latest: DataFrame) -> DataFrame:
-    """Games whose site refused the latest request for some page. Their crawl is incomplete."""
-    return latest.where(is_blocked()).select("game_id").distinct()
+    latest: DataFrame
+    open_games: Games
 
+    def usable(self) -> DataFrame:
+        """The pages that extraction may read. An older success never stands in for a later failure."""
+        return self.open_games.rows_of(self.latest).where("readable")
 
-def unblocked(rows: DataFrame, latest: DataFrame) -> DataFrame:
-    """The rows of games that are not blocked."""
-    return lookup(rows, blocked_games(latest), "game_id", "left_anti")
+    def missed(self) -> DataFrame:
+        """The pages that were not served, with their `route`: 'blocked' or 'skipped'."""
+        return self.latest.withColumn("route", route()).where("route != 'ok'")
 
 
-def usable(current: DataFrame) -> DataFrame:
-    """The current pages that extraction may read. An older success never stands in for a later failure."""
-    return unblocked(current.where("readable"), current)
+def current_pages(fetches: DataFrame, games: Games, *parts: str) -> CurrentPages:
+    """Go through the fetches of `games` once, and store each page's latest with the named parts of its markup."""
+    bodies = games.rows_of(fetches).select(
+        *PAGE_KEY,
+        *FETCH_ORDER,
+        "listing_no",
+        "status",
+        "reason",
+        is_readable().alias("readable"),
+        F.when(is_readable(), F.col("html")).alias("html"),
+    )
+    latest = materialize(last_per_key(read_parts(bodies, *parts), PAGE_KEY, FETCH_ORDER))
+    return CurrentPages(latest, games.not_found_in(latest.where(is_blocked())))

@@ -1,12 +1,16 @@
-"""Size checks that choose between two ways to the same result. They read file sizes and start no Spark job.
+"""Size checks that choose between two ways to the same result. They go by file sizes and start no Spark job.
 
-All limits are in compressed Parquet bytes; rows take several times as much in memory.
+All limits are in compressed Parquet bytes; rows take several times as much in memory. PySpark has no public way to
+ask for a size, so this is the one module that looks at a DataFrame's plan statistics.
 """
 
 from pyspark.sql import DataFrame
 
 BROADCAST_BYTES = 10 * 1024 * 1024
-ONE_TASK_BYTES = 16 * 1024 * 1024
+ONE_TASK_BYTES = 1024 * 1024
+
+# Spark gives a scan task no less than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -19,12 +23,18 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= ONE_TASK_BYTES
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan with too few row groups to keep all cores busy. A larger one is left where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _input_bytes(rows) > cores * ONE_TASK_BYTES // 2:
-        return rows
-    return rows.repartition(cores)
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether `rows` is made from so little that Spark would give it fewer tasks than there are cores."""
+    return not rows.isStreaming and _input_bytes(rows) < _cores(rows) * SMALLEST_SPLIT_BYTES
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores, ahead of work that is heavy per row. A large one is left where it is."""
+    return rows.repartition(_cores(rows), *keys) if leaves_cores_idle(rows) else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _input_bytes(rows: DataFrame) -> int:

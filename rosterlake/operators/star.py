@@ -25,8 +25,11 @@ def count_labels(records: DataFrame) -> DataFrame:
 
 
 def number_labels(labels: DataFrame) -> DataFrame:
-    """Add `member_id`, counting each dimension's labels from 1 in code point order."""
-    return number_rows(labels, DIMENSION_KEY, ["label"], "member_id")
+    """Add `member_id`, counting each dimension's labels from 1 in code point order.
+
+    The labels are stored first. That shows how few they are as a rule, whatever the size of the records behind them.
+    """
+    return number_rows(materialize(labels), DIMENSION_KEY, ["label"], "member_id")
 
 
 def new_members(records: DataFrame, members: DataFrame) -> DataFrame:
@@ -77,12 +80,11 @@ def readable_facts(star: Star) -> DataFrame:
     )
 
 
-def number_characters(judged: DataFrame, order: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Add `character_id`, a record's place in its game whatever its verdict. Repairing one record renumbers none."""
-    return number_rows(judged, ["game_id"], order, "character_id")
-
+def split_into_star(judged: DataFrame) -> Star:
+    """The stars of judged records that have an `ordinal`: a fact per accepted record, with ids in place of labels.
 
-def split_into_star(numbered: DataFrame) -> Star:
-    """The stars of judged and numbered records: a fact per accepted record, holding ids in place of labels."""
-    dimensions = dimensions_of(materialize(number_labels(count_labels(released(numbered)))))
-    return {**dimensions, FACTS: CHARACTER_INFO.conform(with_member_ids(accepted(numbered), dimensions))}
+    A fact's character_id is that ordinal, so repairing a rejected record later renumbers no other.
+    """
+    dimensions = dimensions_of(number_labels(count_labels(released(judged))))
+    facts = with_member_ids(accepted(judged), dimensions).withColumnRenamed("ordinal", "character_id")
+    return {**dimensions, FACTS: CHARACTER_INFO.conform(facts)}

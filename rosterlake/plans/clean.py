@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import date_form, parse_date
+from rosterlake.games import Games
 from rosterlake.model import (
     CLEANED_RECORDS,
     CORRECTIONS,
@@ -16,16 +17,8 @@ from rosterlake.model import (
     RECORD_VALUES,
     REJECTED_RECORDS,
 )
-from rosterlake.operators.cleaning import (
-    carry_launch_date,
-    clean_records,
-    correction_hits,
-    cut_remarks,
-    judge_records,
-    rejected,
-    repair_ragged,
-)
-from rosterlake.operators.joins import of_games
+from rosterlake.operators.cleaning import carry_launch_date, clean_records, judge_records, rejected, repair_dates
+from rosterlake.operators.corrections import correction_hits
 from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
 
@@ -33,31 +26,26 @@ from rosterlake.sources.store import Store
 def clean_all_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the records of all games by the rules of their layouts, and store them by game."""
     source = Store(spark, data_dir)
-    games = source.games()
-    return _store_cleaned(Store.for_output(spark, output_dir), _cleaned_records(source, games), games)
+    return _clean_and_store(source, Store.for_output(spark, output_dir), source.games())
 
 
 def clean_faction_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the remarks off the factions and release dates that were read from character pages, and store the result."""
     source = Store(spark, data_dir)
-    games = source.games(LISTING_FACTION)
-    cleaned = cut_remarks(source.records(*RECORD_VALUES, games=games))
-    return _store_cleaned(Store.for_output(spark, output_dir), cleaned, games)
+    return _clean_and_store(source, Store.for_output(spark, output_dir), source.games().with_layout(LISTING_FACTION))
 
 
 def clean_ragged_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair the records of uneven rosters (launch dates, date remarks, hand-written corrections) and store them."""
     source = Store(spark, data_dir)
-    games = source.games(RAGGED_LISTING)
-    cleaned = repair_ragged(source.records(*RECORD_VALUES, games=games), games, source.read(CORRECTIONS))
-    return _store_cleaned(Store.for_output(spark, output_dir), cleaned, games)
+    return _clean_and_store(source, Store.for_output(spark, output_dir), source.games().with_layout(RAGGED_LISTING))
 
 
 def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every cleaned record its verdict, and quarantine those that lack a name, a label or a readable date."""
     source = Store(spark, data_dir)
     games = source.games()
-    judged = materialize(judged_records(source, games))
+    judged = materialize(clean_and_judge(source, source.records(*RECORD_VALUES), games))
     Store.for_output(spark, output_dir).replace_games(REJECTED_RECORDS, rejected(judged), games)
     return judged.select("record_id", "game_id", *RECORD_VALUES, "verdict")
 
@@ -72,17 +60,18 @@ def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_forward_launch_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each record of an uneven roster whether it belongs to the launch, and whose date it takes."""
     source = Store(spark, data_dir)
-    games = source.games(RAGGED_LISTING)
-    carried = carry_launch_date(source.records("name", "release_date", games=games), games)
+    games = source.games().with_layout(RAGGED_LISTING)
+    carried = carry_launch_date(games.rows_of(source.records("name", "release_date")), games)
     return carried.select("record_id", "game_id", "ordinal", "at_launch", "source_record_id", "release_date")
 
 
 def correction_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that each hand-written correction meets and alters, to spot dead or overreaching rules."""
     source = Store(spark, data_dir)
-    games, corrections = source.games(RAGGED_LISTING), source.read(CORRECTIONS)
+    games, corrections = source.games().with_layout(RAGGED_LISTING), source.read(CORRECTIONS)
+    records = repair_dates(games.rows_of(source.records(*RECORD_VALUES)), games)
     effects = (
-        correction_hits(source.records(*RECORD_VALUES, games=games), games, corrections)
+        correction_hits(records, corrections)
         .groupBy("rule_id")
         .agg(
             F.count("*").alias("matched"),
@@ -93,19 +82,13 @@ def correction_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.select("rule_id", "game_id").join(effects, "rule_id", "left").fillna(0, ["matched", "changed"])
 
 
-def judged_records(source: Store, games: DataFrame, *extra_columns: str) -> DataFrame:
-    """The collected records of `games`, cleaned and with their verdicts."""
-    return judge_records(_cleaned_records(source, games, *extra_columns), games)
-
-
-def _cleaned_records(source: Store, games: DataFrame, *extra_columns: str) -> DataFrame:
-    def records_of(some_games: DataFrame) -> DataFrame:
-        return source.records(*RECORD_VALUES, *extra_columns, games=some_games)
-
-    return clean_records(records_of, games, source.read(CORRECTIONS))
+def clean_and_judge(source: Store, records: DataFrame, games: Games) -> DataFrame:
+    """The records of `games`, cleaned with the corrections kept in `source`, and with their verdicts."""
+    return judge_records(clean_records(records, games, source.read(CORRECTIONS)), games)
 
 
-def _store_cleaned(output: Store, cleaned: DataFrame, games: DataFrame) -> DataFrame:
+def _clean_and_store(source: Store, output: Store, games: Games) -> DataFrame:
     """Store the cleaned records of `games` in place of their earlier ones, and read them back."""
+    cleaned = clean_records(source.records(*RECORD_VALUES), games, source.read(CORRECTIONS))
     output.replace_games(CLEANED_RECORDS, cleaned, games)
-    return of_games(output.read(CLEANED_RECORDS), games).select(CLEANED_RECORDS.columns)
+    return games.rows_of(output.read(CLEANED_RECORDS))

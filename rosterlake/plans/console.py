@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.games import Game
 from rosterlake.model import AFFILIATION, FACTS, GENDER, StarPart, published_name
 from rosterlake.plans.reports import count_characters
 from rosterlake.sources.console import SqlConsole, quote, table_name
@@ -17,7 +18,7 @@ class QueryError(Exception):
     """The console could not answer a query."""
 
 
-def predefined_queries(game: Row) -> dict[str, str]:
+def predefined_queries(game: Game) -> dict[str, str]:
     """SQL text for a game's characters per gender, per region or faction, and in total."""
 
     def per_member(dimension: StarPart) -> str:
@@ -77,7 +78,7 @@ def sql_console_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(transcript, "statement_no int, game_id bigint, succeeded boolean, answer bigint")
 
 
-def _overview(game: Row) -> str:
+def _overview(game: Game) -> str:
     return f"""
         SELECT {game.game_id}L AS game_id, gender, COUNT(*) AS characters,
                COUNT(DISTINCT {quote(game.second_dim)}) AS affiliations, MAX(release_date) AS last_release

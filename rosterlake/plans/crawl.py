@@ -9,7 +9,7 @@ from rosterlake.functions.dates import micros
 from rosterlake.functions.web import FETCH_ORDER, MOVED, NOT_FOUND, PAGE_KEY, is_blocked, is_served, route
 from rosterlake.model import LIST_LINES, NAME_LIST_LAYOUTS, PAGE_FETCHES, Table
 from rosterlake.operators.graphs import follow_to_end
-from rosterlake.operators.joins import last_per_key, lookup, of_games
+from rosterlake.operators.joins import last_per_key, lookup
 from rosterlake.operators.name_lists import listed_pages
 from rosterlake.operators.ordering import cut_groups, running_totals
 from rosterlake.operators.pages import latest_fetches
@@ -39,7 +39,8 @@ def fetch_wiki_pages(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def pages_to_request(source: Store) -> DataFrame:
-    return listed_pages(source.read(LIST_LINES), source.games(*NAME_LIST_LAYOUTS))
+    """Each page that a name list names, once."""
+    return listed_pages(source.read(LIST_LINES), source.games().with_layout(*NAME_LIST_LAYOUTS))
 
 
 def route_fetches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,7 +111,8 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = materialize(latest_fetches(Store(spark, data_dir).read(PAGE_FETCHES), "redirect_url"))
     moves = latest.where(F.col("status").isin(*MOVED) & F.isnotnull("redirect_url"))
     ends = follow_to_end(moves.selectExpr("game_id", "url AS source", "redirect_url AS target"))
-    found = latest.select("game_id", F.col("url").alias("target"), F.when(is_served(), "page").otherwise("failed").alias("found"))
+    answer = F.when(is_served(), "page").otherwise("failed")
+    found = latest.select("game_id", F.col("url").alias("target"), answer.alias("found"))
     return ends.join(found, ["game_id", "target"], "left").selectExpr(
         "game_id",
         "source AS url",
@@ -123,9 +125,11 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, by game, the listed pages without a good current copy: why, and how many tries have failed since one."""
     source = Store(spark, data_dir)
-    games = source.games(*NAME_LIST_LAYOUTS)
+    games = source.games().with_layout(*NAME_LIST_LAYOUTS)
     good = (is_served() & (F.col("html") != "")).eqNullSafe(True)
-    fetches = materialize(of_games(_fetches(spark, data_dir, good.alias("good")), games))
+    # Stored without their bodies, so that those are read only once.
+    log = games.rows_of(source.read(PAGE_FETCHES))
+    fetches = materialize(log.select(*PAGE_KEY, *FETCH_ORDER, "status", good.alias("good")))
     turn = F.struct(*FETCH_ORDER)
     latest = last_per_key(fetches, PAGE_KEY, FETCH_ORDER, F.max(F.when(F.col("good"), turn)).alias("last_good"))
     cause = (
@@ -137,7 +141,7 @@ def refetch_worklist(spark: SparkSession, data_dir: str, output_dir: str | None
         .otherwise("error")
     )
     due = materialize(
-        pages_to_request(source)
+        listed_pages(source.read(LIST_LINES), games)
         .join(latest, list(PAGE_KEY), "left")
         .where("good IS NOT TRUE")
         .select(*PAGE_KEY, "first_line_id", "last_good", cause.alias("cause"))
@@ -147,7 +151,7 @@ def refetch_worklist(spark: SparkSession, data_dir: str, output_dir: str | None
         .join(due, list(PAGE_KEY))
         .where(F.isnull("last_good") | (turn > F.col("last_good")))
         .groupBy("first_line_id")
-        .agg(F.count("*").alias("failed_attempts"))
+        .agg(F.count_distinct("fetch_id").alias("failed_attempts"))
     )
     output = Store.for_output(spark, output_dir)
     return output.overwrite(WORKLIST, due.join(failures, "first_line_id", "left").fillna(0, "failed_attempts"))

@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 from rosterlake.model import (
     AFFILIATION,
     CHARACTER_INFO,
-    CLEANED_RECORDS,
+    CLEANED_EXTRACTS,
     EXTRACTED_RECORDS,
     LOAD_ORDER,
+    RECORD_VALUES,
     STAGED_FACTS,
     StarPart,
 )
 from rosterlake.operators.joins import union_all
 from rosterlake.plans.clean import clean_all_records
 from rosterlake.plans.etl import Etl, ResumableRun
-from rosterlake.plans.files import write_record_files
+from rosterlake.plans.files import RECORD_FOLDER
 from rosterlake.plans.load import consume_staged, summarize_tables
+from rosterlake.sources.record_files import index_records, read_record_folders, write_record_folders
 from rosterlake.sources.store import Store
 
 _TASK_OUTPUTS = {
     "extract": EXTRACTED_RECORDS,
-    "clean": CLEANED_RECORDS,
+    "clean": CLEANED_EXTRACTS,
     "transform": STAGED_FACTS,
     "load": CHARACTER_INFO,
 }
@@ -45,22 +47,23 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, output_dir: str |
     """
     source, output = Store(spark, data_dir), Store.for_output(spark, output_dir)
     etl = Etl(source, output)
-    run = ResumableRun(output, f"drill-{uuid.uuid4().hex}", retry_delay=timedelta(0))
+    run_id = f"drill-{uuid.uuid4().hex}"
+    run = ResumableRun(output, run_id, retry_delay=timedelta(0))
 
     def clean_failing_once() -> None:
         etl.clean()
         if run.attempts("clean") == 1:
             raise PlannedFailure("clean has written its output")
 
-    run.run({"extract": etl.extract, "clean": clean_failing_once, "transform": etl.transform})
-    run.run(etl.tasks())
+    run.run({**etl.tasks(), "clean": clean_failing_once}, stop_after="transform")
+    ResumableRun(output, run_id, retry_delay=timedelta(0)).run(etl.tasks())
 
     delivered = union_all(
         output.read(table).groupBy("game_id").agg(F.count("*").alias("rows_out"), F.lit(task).alias("task"))
         for task, table in _TASK_OUTPUTS.items()
     )
     attempts = F.map_from_arrays(F.lit(list(_TASK_OUTPUTS)), F.lit([run.attempts(task) for task in _TASK_OUTPUTS]))
-    tasks = source.games().select("game_id", F.explode(attempts).alias("task", "attempts"))
+    tasks = source.games().to_frame().select("game_id", F.explode(attempts).alias("task", "attempts"))
     report = tasks.join(delivered, ["game_id", "task"], "left").fillna(0, "rows_out")
     return report.select("game_id", "task", "rows_out", "attempts")
 
@@ -94,6 +97,9 @@ def clean_all_records_twice(spark: SparkSession, data_dir: str, output_dir: str
 
 def write_record_files_twice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the CSV record files over themselves. Every record must read back once and intact."""
-    output_dir = Store.for_output(spark, output_dir).root
-    write_record_files(spark, data_dir, output_dir)
-    return write_record_files(spark, data_dir, output_dir)
+    source = Store(spark, data_dir)
+    games, path = source.games(), f"{Store.for_output(spark, output_dir).root}/{RECORD_FOLDER}"
+    indexed = index_records(source.records(*RECORD_VALUES), games)
+    write_record_folders(indexed, games, path)
+    write_record_folders(indexed, games, path)
+    return read_record_folders(spark, path)

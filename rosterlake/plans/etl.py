@@ -5,15 +5,15 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.model import CLEANED_RECORDS, CORRECTIONS, EXTRACTED_RECORDS, Table
+from rosterlake.model import CLEANED_EXTRACTS, CORRECTIONS, EXTRACTED_RECORDS, VALUES_SCHEMA, Table
 from rosterlake.operators.cleaning import clean_records, judge_records
-from rosterlake.operators.joins import of_games
-from rosterlake.operators.star import number_characters, readable_facts
+from rosterlake.operators.ordering import number_rows
+from rosterlake.operators.star import readable_facts
 from rosterlake.plans.extract import Extraction
 from rosterlake.plans.files import kept_records
 from rosterlake.plans.load import replace_stars
@@ -25,8 +25,8 @@ log = logging.getLogger(__name__)
 
 REJECTED_FILE_RECORDS = Table(
     "quarantine_file_records",
-    "file_id bigint, record_no bigint, game_id bigint, name string, gender string, affiliation string, "
-    "release_date string, verdict string",
+    f"file_id bigint, record_no bigint, game_id bigint, {VALUES_SCHEMA}, verdict string",
+    "game_id",
 )
 
 # How often a scheduled task is tried again, and how long after its failure.
@@ -52,26 +52,30 @@ class Etl:
         return {**collecting, "transform": self.transform, "load": self.load}
 
     def extract(self) -> None:
-        Extraction(self.source, games=self.source.games()).stage(self.output)
+        Extraction(self.source).stage(self.output)
 
     def clean(self) -> None:
         games = self.source.games()
-        records_of = partial(of_games, self.output.read(EXTRACTED_RECORDS))
-        cleaned = clean_records(records_of, games, self.source.read(CORRECTIONS))
-        self.output.replace_games(CLEANED_RECORDS, cleaned, games)
+        cleaned = clean_records(self._records(EXTRACTED_RECORDS), games, self.source.read(CORRECTIONS))
+        self.output.replace_games(CLEANED_EXTRACTS, cleaned, games, clustered=True)
 
     def transform(self) -> None:
         games = self.source.games()
         if self.from_record_files:
-            judged = judge_records(kept_records(self.source, self.output).where("well_formed"), games)
-            stage_stars(self.output, number_characters(judged, ["file_id", "record_no"]), games, REJECTED_FILE_RECORDS)
+            records = games.rows_of(kept_records(self.source, self.output).where("well_formed"))
+            numbered = number_rows(records, ["game_id"], ["file_id", "record_no"], "ordinal")
+            stage_stars(self.output, judge_records(numbered, games), games, REJECTED_FILE_RECORDS)
         else:
-            stage_stars(self.output, number_characters(judge_records(self.output.read(CLEANED_RECORDS), games)), games)
+            stage_stars(self.output, judge_records(games.rows_of(self._records(CLEANED_EXTRACTS)), games), games)
 
     def load(self) -> None:
         games = self.source.games()
         replace_stars(self.output, read_staged_stars(self.output, games), games)
 
+    def _records(self, table: Table) -> DataFrame:
+        """An extracted record's id within its game is its ordinal, so later stages need not number it again."""
+        return self.output.read(table).withColumn("record_id", F.col("ordinal"))
+
 
 def etl_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, from_record_files: bool = False
@@ -99,14 +103,18 @@ class ResumableRun:
     run_id: str
     retry_delay: timedelta = RETRY_DELAY
 
-    def run(self, tasks: Tasks) -> None:
+    def run(self, tasks: Tasks, stop_after: str | None = None) -> None:
         """Run the unfinished tasks in order. One that still fails after `RETRIES` retries ends the run."""
+        if stop_after is not None and stop_after not in tasks:
+            raise ValueError(f"This run has no task {stop_after!r} to stop after.")
         for name, task in tasks.items():
             if self.store.is_marked(f"{self.run_id}/{name}-done"):
                 log.info("task %s has finished before", name)
             else:
                 self._run_with_retries(name, task)
                 self.store.mark(f"{self.run_id}/{name}-done")
+            if name == stop_after:
+                return
 
     def attempts(self, name: str) -> int:
         """How often a task has been started, restarts of the run included."""

@@ -1,11 +1,13 @@
 """The extract stage: from the crawl log and the hand-kept lists to each game's records."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.web import is_blocked, route
+from rosterlake.games import Games
 from rosterlake.model import (
     EXTRACTED_RECORDS,
     INFOBOX_FACTION,
@@ -19,45 +21,44 @@ from rosterlake.model import (
     Table,
 )
 from rosterlake.operators.extractors import EXTRACTORS, extract_records, page_parts
-from rosterlake.operators.joins import of_games, with_settings
 from rosterlake.operators.name_lists import gender_lookup, judge_gender_lines, malformed_gender_lines
-from rosterlake.operators.pages import current_pages, unblocked, usable
+from rosterlake.operators.pages import current_pages
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store
 
-MISSED_PAGES = Table("missed_pages", "game_id bigint, url string, route string, status int, reason string")
-MALFORMED_LINES = Table("quarantine_list_lines", LIST_LINES.schema)
+log = logging.getLogger(__name__)
+
+MISSED_PAGES = Table("missed_pages", "game_id bigint, url string, route string, status int, reason string", "game_id")
+MALFORMED_LINES = Table("quarantine_list_lines", LIST_LINES.schema, "game_id")
 
 
 class Extraction:
-    """One pass over the pages of all games with the given layouts. Creating it reads their markup, once."""
+    """One pass over the pages of some games. Creating it reads their markup, once."""
 
-    def __init__(self, source: Store, layouts: Sequence[str] = tuple(EXTRACTORS), games: DataFrame | None = None):
-        self.layouts = layouts
-        self.games = source.games(*layouts) if games is None else games
+    def __init__(self, source: Store, layout: str | None = None):
+        self.layouts = [layout] if layout else list(EXTRACTORS)
+        self.games = source.games().with_layout(layout) if layout else source.games()
         self.lines = source.read(LIST_LINES)
-        self.pages = current_pages(of_games(source.read(PAGE_FETCHES), self.games), *page_parts(layouts))
+        self.pages = current_pages(source.read(PAGE_FETCHES), self.games, *page_parts(self.layouts))
 
     def records(self, columns: Sequence[str] = RECORD_VALUES) -> DataFrame:
-        return extract_records(self.games, self.lines, usable(self.pages), self.layouts, columns)
+        return extract_records(self.pages.open_games, self.lines, self.pages.usable(), self.layouts, columns)
 
     def stage(self, output: Store) -> DataFrame:
         """Store the records, and report blocked and skipped pages and malformed lines. Returns what was staged.
 
         A game's records replace its earlier ones. A blocked game keeps those, since its crawl is incomplete.
         """
-        open_games = unblocked(self.games, self.pages)
-        missed = self.pages.withColumn("route", route()).where("route != 'ok'")
-        writes = [
-            lambda: output.replace_games(EXTRACTED_RECORDS, self.records().withColumnRenamed("ordinal", "record_id"), open_games),
-            lambda: output.replace_games(MISSED_PAGES, missed, self.games),
-        ]
-        if RAGGED_LISTING in self.layouts:
-            ragged = self.games.where(F.col("layout") == RAGGED_LISTING)
-            writes.append(lambda: _quarantine_lines(output, of_games(self.lines, ragged)))
-        run_together(output.spark, *writes)
-        staged = of_games(output.read(EXTRACTED_RECORDS), open_games)
-        return staged.selectExpr("game_id", "record_id AS ordinal", *RECORD_VALUES)
+        open_games = self.pages.open_games
+        for game in sorted(set(self.games) - set(open_games)):
+            log.info("game %d (%s) is blocked and keeps its earlier records", game.game_id, game.schema_name)
+        run_together(
+            output.spark,
+            lambda: output.replace_games(EXTRACTED_RECORDS, self.records(), open_games, clustered=True),
+            lambda: output.replace_games(MISSED_PAGES, self.pages.missed(), self.games),
+            lambda: _quarantine_lines(output, self.lines, self.games.with_layout(RAGGED_LISTING)),
+        )
+        return open_games.rows_of(output.read(EXTRACTED_RECORDS))
 
 
 def extract_all_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,20 +67,24 @@ def extract_all_games(spark: SparkSession, data_dir: str, output_dir: str | None
     A game is 'staged' or 'blocked'. `incomplete_records` lack a value; `skipped_pages` are pages whose latest fetch
     failed for another reason than a block.
     """
-    source = Store(spark, data_dir)
-    extraction = Extraction(source, games=source.games())
+    extraction = Extraction(Store(spark, data_dir))
     incomplete = F.expr(" OR ".join(f"{value} IS NULL" for value in RECORD_VALUES))
     records = (
         extraction.stage(Store.for_output(spark, output_dir))
         .groupBy("game_id")
         .agg(F.count("*").alias("records"), F.count_if(incomplete).alias("incomplete_records"))
     )
-    pages = extraction.pages.groupBy("game_id").agg(
+    pages = extraction.pages.latest.groupBy("game_id").agg(
         F.bool_or(is_blocked()).alias("blocked"), F.count_if(route() == "skipped").alias("skipped_pages")
     )
     counts = ["records", "incomplete_records", "skipped_pages"]
-    games = extraction.games.join(records, "game_id", "left").join(pages, "game_id", "left").fillna(0, counts)
-    return games.selectExpr("game_id", "IF(blocked, 'blocked', 'staged') AS outcome", *counts)
+    return (
+        extraction.games.to_frame()
+        .join(records, "game_id", "left")
+        .join(pages, "game_id", "left")
+        .fillna(0, counts)
+        .selectExpr("game_id", "IF(blocked, 'blocked', 'staged') AS outcome", *counts)
+    )
 
 
 def extract_infobox_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,9 +115,9 @@ def extract_ragged_listing(spark: SparkSession, data_dir: str, output_dir: str |
 def read_gender_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the 'name - gender' lists, tell which line counts for each name, and quarantine the malformed ones."""
     source = Store(spark, data_dir)
-    lines = of_games(source.read(LIST_LINES), source.games(RAGGED_LISTING))
-    _quarantine_lines(Store.for_output(spark, output_dir), lines)
-    return judge_gender_lines(lines)
+    games, lines = source.games().with_layout(RAGGED_LISTING), source.read(LIST_LINES)
+    _quarantine_lines(Store.for_output(spark, output_dir), lines, games)
+    return judge_gender_lines(games.rows_of(lines))
 
 
 def default_gender_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +125,7 @@ def default_gender_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where the list has the name in another case, that line's gender is suggested.
     """
-    extraction = Extraction(Store(spark, data_dir), [RAGGED_LISTING])
+    extraction = Extraction(Store(spark, data_dir), RAGGED_LISTING)
     defaulted = (
         extraction.records(["name", "gender_defaulted"])
         .where("gender_defaulted AND name IS NOT NULL")
@@ -129,7 +134,7 @@ def default_gender_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("lower_name", F.lower("name"))
     )
     suggestions = (
-        gender_lookup(of_games(extraction.lines, extraction.games))
+        gender_lookup(extraction.games.rows_of(extraction.lines))
         .groupBy("game_id", F.lower("name").alias("lower_name"))
         .agg(F.max_by("gender", "line_id").alias("suggested_gender"))
     )
@@ -138,19 +143,20 @@ def default_gender_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_infobox_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters whose roster row and own page give different genders, case aside. The player's is left out."""
-    extraction = Extraction(Store(spark, data_dir), [LISTING_FACTION])
-    records = extraction.records(["name", "url", "gender", "page_gender"])
-    conflicts = records.where("gender != '' AND page_gender != '' AND lower(gender) != lower(page_gender)")
+    extraction = Extraction(Store(spark, data_dir), LISTING_FACTION)
     return (
-        with_settings(conflicts, extraction.games, "player_name")
-        .where("name IS DISTINCT FROM player_name")
+        extraction.records(["name", "url", "gender", "page_gender"])
+        .where("gender != '' AND page_gender != '' AND lower(gender) != lower(page_gender)")
+        .where(~F.col("name").eqNullSafe(extraction.games.setting("player_name")))
         .selectExpr("game_id", "ordinal", "name", "url", "gender AS listing_gender", "page_gender")
     )
 
 
 def _stage_layout(spark: SparkSession, data_dir: str, output_dir: str | None, layout: str) -> DataFrame:
-    return Extraction(Store(spark, data_dir), [layout]).stage(Store.for_output(spark, output_dir))
+    return Extraction(Store(spark, data_dir), layout).stage(Store.for_output(spark, output_dir))
 
 
-def _quarantine_lines(output: Store, gender_lines: DataFrame) -> None:
-    output.overwrite(MALFORMED_LINES, malformed_gender_lines(gender_lines))
+def _quarantine_lines(output: Store, lines: DataFrame, games_with_gender_lists: Games) -> None:
+    if games_with_gender_lists:
+        malformed = malformed_gender_lines(games_with_gender_lists.rows_of(lines))
+        output.replace_games(MALFORMED_LINES, malformed, games_with_gender_lists)

@@ -1,20 +1,22 @@
 """Records and rosters as files for other runs and other tools."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.model import FACTS, RECORD_FILES, RECORD_VALUES, Table
+from rosterlake.model import FACTS, GAMES, RECORD_FILES, RECORD_VALUES, Table
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.star import with_labels
 from rosterlake.scratch import materialize
-from rosterlake.sources.record_files import parse_record_files, read_record_folders, write_record_folders
+from rosterlake.sources.record_files import index_records, parse_record_files, read_record_folders, write_record_folders
 from rosterlake.sources.store import Store
 
+RECORD_FOLDER = "records.csv"
 MALFORMED_CSV = Table("quarantine_csv_records", "file_id bigint, record_no bigint, game_id bigint, text string")
 FLAT_ROSTER = Table(
     "flat_roster",
     "game_id bigint, character_id bigint, database_name string, schema_name string, second_dim string, "
-    "name string, gender string, affiliation string, release_date date",
-    "database_name",
+    "name string, gender string, affiliation string, release_date date, database string",
+    "database",
 )
 
 
@@ -26,8 +28,8 @@ def read_record_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def write_record_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each game's records as CSV under `records.csv`, with a row index from 0, and return them as read back."""
     source = Store(spark, data_dir)
-    path = f"{Store.for_output(spark, output_dir).root}/records.csv"
-    write_record_folders(source.records(*RECORD_VALUES), source.games(), path)
+    games, path = source.games(), f"{Store.for_output(spark, output_dir).root}/{RECORD_FOLDER}"
+    write_record_folders(index_records(source.records(*RECORD_VALUES), games), games, path)
     return read_record_folders(spark, path)
 
 
@@ -35,8 +37,10 @@ def export_flat_roster(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Export all loaded characters with labels in place of ids, one folder per database. No fact is dropped."""
     source = Store(spark, data_dir)
     star = source.loaded_star()
-    roster = lookup(with_labels(star[FACTS], star), source.games(), "game_id")
-    return Store.for_output(spark, output_dir).overwrite(FLAT_ROSTER, roster)
+    roster = lookup(with_labels(star[FACTS], star), source.read(GAMES), "game_id")
+    # The folders get a column of their own, so that each one is complete when it is handed on alone.
+    roster = roster.withColumn("database", F.col("database_name"))
+    return Store.for_output(spark, output_dir).overwrite(FLAT_ROSTER, roster).drop("database")
 
 
 def kept_records(source: Store, output: Store) -> DataFrame:

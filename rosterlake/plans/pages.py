@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.web import is_readable, is_served
+from rosterlake.functions.web import is_blocked, is_readable, is_served
 from rosterlake.model import PAGE_FETCHES, RAGGED_LISTING, Table
-from rosterlake.operators.joins import of_games
-from rosterlake.operators.pages import latest_fetches, read_parts, unblocked
+from rosterlake.operators.joins import lookup
+from rosterlake.operators.pages import latest_fetches, read_parts
 from rosterlake.sources.store import Store
 
 USABLE_PAGES = Table(
@@ -22,7 +22,8 @@ def usable_pages(spark: SparkSession, data_dir: str, output_dir: str | None = No
     A page counts if its latest fetch brought a body. A game with a page that is currently refused gives none.
     """
     fetches = Store(spark, data_dir).read(PAGE_FETCHES)
-    latest = latest_fetches(unblocked(fetches, latest_fetches(fetches)), "listing_no", "html")
+    blocked_games = latest_fetches(fetches).where(is_blocked()).select("game_id").distinct()
+    latest = latest_fetches(lookup(fetches, blocked_games, "game_id", "left_anti"), "listing_no", "html")
     pages = latest.where(is_readable()).withColumn("html_length", F.length("html"))
     return Store.for_output(spark, output_dir).overwrite(USABLE_PAGES, pages).drop("html")
 
@@ -52,7 +53,7 @@ def listing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uneven roster tables as a browser shows them: a merged cell is repeated wherever it reaches, under its header."""
     source = Store(spark, data_dir)
-    rosters = of_games(_listings(source), source.games(RAGGED_LISTING))
+    rosters = source.games().with_layout(RAGGED_LISTING).rows_of(_listings(source))
     return _parts_per_fetch(rosters, "roster_grid").select("fetch_id", F.inline("roster_grid"))
 
 

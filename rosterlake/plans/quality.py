@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import ANNOUNCED, parse_date, utc_day
-from rosterlake.functions.text import drop_remark, fold_name, trim
-from rosterlake.model import CHARACTER_RECORDS, RECORD_VALUES
+from rosterlake.functions.text import drop_remark, fold_name, has_content, trim
+from rosterlake.model import CHARACTER_KEY, CHARACTER_RECORDS, COLLECTION_ORDER, RECORD_VALUES
 from rosterlake.operators.graphs import connected_components
 from rosterlake.operators.joins import last_per_key, lookup
-from rosterlake.operators.merging import CHARACTER_KEY, COLLECTION_ORDER
 from rosterlake.operators.spelling import one_edit_links
 from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
@@ -28,12 +27,13 @@ def record_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "placeholder_count": F.col("value").isin(*PLACEHOLDERS),
         "untrimmed_count": trim("value") != F.col("value"),
     }
+    counts = (F.sum(F.when(met, F.col("count")).otherwise(0)).alias(name) for name, met in conditions.items())
     return (
         values.groupBy("game_id", "column_name", "value")
         .count()
         .groupBy("game_id", "column_name")
         .agg(
-            *(F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name) for name, condition in conditions.items()),
+            *counts,
             F.count("value").alias("distinct_count"),
             F.max(F.length("value")).cast("bigint").alias("max_length"),
         )
@@ -45,23 +45,25 @@ def duplicate_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Store(spark, data_dir).records("name", "gender", "affiliation", "staged_at")
     differs = F.expr("min(gender) != max(gender) OR min(affiliation) != max(affiliation)")
     return (
-        records.groupBy("game_id", fold_name("name").alias("name_key"))
+        records.where(has_content("name"))
+        .groupBy(fold_name("name").alias("name_key"), "game_id")
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("name").alias("spellings"),
             F.max_by("record_id", F.struct(*COLLECTION_ORDER)).alias("latest_record_id"),
             differs.eqNullSafe(True).alias("conflicting"),
         )
-        .where("name_key != '' AND records > 1")
+        .where("records > 1")
+        .select("game_id", "name_key", "records", "spellings", "latest_record_id", "conflicting")
     )
 
 
 def upcoming_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters whose latest record says 'TBA', or names a day that was still to come when it was collected."""
-    records = Store(spark, data_dir).read(CHARACTER_RECORDS).where("name != ''")
-    latest = last_per_key(records.select(*CHARACTER_KEY, *COLLECTION_ORDER, "release_date"), CHARACTER_KEY, COLLECTION_ORDER)
+    records = Store(spark, data_dir).read(CHARACTER_RECORDS).select(*CHARACTER_KEY, *COLLECTION_ORDER, "release_date")
     return (
-        latest.withColumn("release_date", drop_remark("release_date"))
+        last_per_key(records.where("name != ''"), CHARACTER_KEY, COLLECTION_ORDER)
+        .withColumn("release_date", drop_remark("release_date"))
         .withColumn("expected_date", parse_date("release_date"))
         .withColumn("days_ahead", F.datediff("expected_date", utc_day("staged_at")))
         .where((F.col("release_date") == ANNOUNCED) | (F.col("days_ahead") > 0))

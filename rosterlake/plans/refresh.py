@@ -8,23 +8,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import CHARACTER_INFO, DIMENSIONS, FACTS, LOAD_ORDER, REJECTED_RECORDS, Star, StarPart
+from rosterlake.games import Games
+from rosterlake.model import (
+    AFFILIATION_DIM,
+    CHARACTER_INFO,
+    DIMENSIONS,
+    FACTS,
+    GENDER_DIM,
+    LOAD_ORDER,
+    LOADED_TABLES,
+    RECORD_VALUES,
+    REJECTED_RECORDS,
+    Star,
+    StarPart,
+)
 from rosterlake.operators.cleaning import accepted, rejected, released
 from rosterlake.operators.constraints import require_valid
 from rosterlake.operators.joins import lookup, union_all
-from rosterlake.operators.merging import changed_facts, compare_rosters
+from rosterlake.operators.merging import characters_to_merge, compare_rosters
 from rosterlake.operators.star import (
     LABEL_KEY,
     count_labels,
     dimensions_of,
     members_of,
     new_members,
-    number_characters,
     number_labels,
     split_into_star,
+    with_member_ids,
 )
-from rosterlake.plans.clean import judged_records
-from rosterlake.plans.load import replace_stars
+from rosterlake.plans.clean import clean_and_judge
+from rosterlake.plans.load import TABLE_KEY, replace_stars, tables_of
+from rosterlake.plans.transform import numbered_records
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store
@@ -38,15 +52,20 @@ def etl_drop_and_reload(spark: SparkSession, data_dir: str, output_dir: str | No
     Tells for each game and table how many rows the input had, how many there are now, and how many are the same.
     """
     source, warehouse = Store(spark, data_dir), Store.for_output(spark, output_dir)
+    games = source.games()
+    before = source.loaded_star()
+    if warehouse == source:
+        before = {part: materialize(rows) for part, rows in before.items()}
     numbered, _ = run_together(
+        spark, partial(numbered_records, source, games), partial(warehouse.copy_absent, source, *LOADED_TABLES)
+    )
+    reloaded = games.found_in(numbered)
+    run_together(
         spark,
-        lambda: number_characters(judged_records(source, source.games())),
-        lambda: warehouse.copy_absent(source, *(part.loaded for part in LOAD_ORDER)),
+        lambda: replace_stars(warehouse, split_into_star(numbered), reloaded),
+        lambda: warehouse.replace_games(REJECTED_RECORDS, rejected(numbered), reloaded, clustered=True),
     )
-    reloaded = materialize(numbered.select("game_id").distinct())
-    warehouse.replace_games(REJECTED_RECORDS, rejected(numbered), reloaded)
-    replace_stars(warehouse, split_into_star(numbered), reloaded)
-    return _compare_tables(source.games(), source.loaded_star(), warehouse.loaded_star())
+    return _compare_tables(games, before, warehouse.loaded_star())
 
 
 def dimension_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +75,8 @@ def dimension_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = Store(spark, data_dir)
     star = source.loaded_star()
-    rebuilt = number_labels(count_labels(released(judged_records(source, source.games()))))
+    judged = clean_and_judge(source, source.records(*RECORD_VALUES), source.games())
+    rebuilt = number_labels(count_labels(released(judged)))
     ids = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
     uses = star[FACTS].unpivot("game_id", ids, "dim_name", "member_id").groupBy(*_MEMBER_KEY).count()
     return (
@@ -78,8 +98,7 @@ def dimension_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each character whether the latest records show it as 'new', 'changed', 'unchanged' or 'missing'."""
     source = Store(spark, data_dir)
-    judged = materialize(judged_records(source, source.games(), "staged_at"))
-    changes = compare_rosters(accepted(judged), source.loaded_star())
+    changes = compare_rosters(accepted(_judged_records(source, source.games())), source.loaded_star())
     return changes.select("game_id", "name", "change_kind", "record_id", "character_id", "changed_columns")
 
 
@@ -88,11 +107,11 @@ def upsert_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None
     source, warehouse = Store(spark, data_dir), Store.for_output(spark, output_dir)
     judged, _ = run_together(
         spark,
-        lambda: materialize(judged_records(source, source.games()).select("game_id", "gender", "affiliation", "verdict")),
-        lambda: warehouse.copy_absent(source, *(dimension.loaded for dimension in DIMENSIONS)),
+        partial(clean_and_judge, source, source.records(*RECORD_VALUES), source.games()),
+        partial(warehouse.copy_absent, source, GENDER_DIM, AFFILIATION_DIM),
     )
     added = _merge_dimensions(warehouse, accepted(judged)).selectExpr(*_MEMBER_KEY, "true AS is_new")
-    return lookup(members_of(_dimensions(warehouse)), added, _MEMBER_KEY).fillna(False, "is_new")
+    return lookup(members_of(warehouse.loaded_star(DIMENSIONS)), added, _MEMBER_KEY).fillna(False, "is_new")
 
 
 def upsert_characters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,46 +123,52 @@ def upsert_characters(spark: SparkSession, data_dir: str, output_dir: str | None
     source, warehouse = Store(spark, data_dir), Store.for_output(spark, output_dir)
     games = source.games()
     judged, _ = run_together(
+        spark, partial(_judged_records, source, games), partial(warehouse.copy_absent, source, *LOADED_TABLES)
+    )
+    # A scan keeps to the files that it was made from, so records are compared with the dimensions before the merge.
+    characters, *_ = run_together(
         spark,
-        lambda: materialize(judged_records(source, games, "staged_at")),
-        lambda: warehouse.copy_absent(source, *(part.loaded for part in LOAD_ORDER)),
+        partial(characters_to_merge, accepted(judged), warehouse.loaded_star()),
+        partial(_merge_dimensions, warehouse, accepted(judged)),
+        partial(warehouse.replace_games, REJECTED_RECORDS, rejected(judged), games),
     )
-    warehouse.replace_games(REJECTED_RECORDS, rejected(judged), games)
-    _merge_dimensions(warehouse, accepted(judged))
-
-    star = {**dimensions_of(materialize(members_of(_dimensions(warehouse)))), FACTS: warehouse.read(CHARACTER_INFO)}
-    changes = materialize(changed_facts(accepted(judged), star))
-    require_valid({**star, FACTS: changes})
+    dimensions = warehouse.loaded_star(DIMENSIONS)
+    changes = materialize(with_member_ids(characters, dimensions).select(*CHARACTER_INFO.columns, "action"))
+    require_valid({FACTS: changes}, dimensions)
     warehouse.upsert(CHARACTER_INFO, changes, FACTS.primary_key)
+
     actions = changes.select(*FACTS.primary_key, "action")
     return warehouse.read(CHARACTER_INFO).join(actions, FACTS.primary_key, "left").fillna("kept", "action")
 
 
-def _dimensions(warehouse: Store) -> Star:
-    return {dimension: warehouse.read(dimension.loaded) for dimension in DIMENSIONS}
+def _judged_records(source: Store, games: Games) -> DataFrame:
+    """Stored, since a filter on the verdict would otherwise have Spark work it out a second time."""
+    return materialize(clean_and_judge(source, source.records(*RECORD_VALUES, "staged_at"), games))
 
 
 def _merge_dimensions(warehouse: Store, records: DataFrame) -> DataFrame:
     """Append members for the records' new labels, once it is clear that ids stay unique, and return them."""
-    members = materialize(members_of(_dimensions(warehouse)))
+    members = members_of(warehouse.loaded_star(DIMENSIONS))
     added = materialize(new_members(records, members))
     require_valid(dimensions_of(members.unionByName(added)))
-    run_together(
-        warehouse.spark, *(partial(warehouse.append, part.loaded, rows) for part, rows in dimensions_of(added).items())
-    )
+    appends = (partial(warehouse.append, part.loaded, rows) for part, rows in dimensions_of(added).items())
+    run_together(warehouse.spark, *appends)
     return added
 
 
-def _compare_tables(games: DataFrame, before: Star, after: Star) -> DataFrame:
-    def paired(part: StarPart) -> DataFrame:
+def _compare_tables(games: Games, before: Star, after: Star) -> DataFrame:
+    def compare(part: StarPart) -> DataFrame:
         old = before[part].select(*part.primary_key, F.struct(*part.values).alias("old"))
         new = after[part].select(*part.primary_key, F.struct(*part.values).alias("new"))
-        return old.join(new, part.primary_key, "full").groupBy("game_id").agg(
-            F.lit(part.loaded.name).alias("table_name"),
-            F.count("old").alias("rows_before"),
-            F.count("new").alias("rows_after"),
-            F.count_if(F.col("old") == F.col("new")).alias("rows_same"),
+        return (
+            old.join(new, part.primary_key, "full")
+            .groupBy("game_id")
+            .agg(
+                F.lit(part.loaded.name).alias("table_name"),
+                F.count("old").alias("rows_before"),
+                F.count("new").alias("rows_after"),
+                F.count_if(F.col("old") == F.col("new")).alias("rows_same"),
+            )
         )
 
-    tables = games.select("game_id", F.explode(F.lit([part.loaded.name for part in LOAD_ORDER])).alias("table_name"))
-    return tables.join(union_all(map(paired, LOAD_ORDER)), ["game_id", "table_name"], "left").fillna(0)
+    return tables_of(games).select(*TABLE_KEY).join(union_all(map(compare, LOAD_ORDER)), TABLE_KEY, "left").fillna(0)

@@ -7,8 +7,17 @@ limited by its dimensions or by the calendar, however many characters it has.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlake.model import AFFILIATION, AFFILIATION_DIM, CHARACTER_INFO, GENDER, GENDER_DIM, LOAD_ORDER, StarPart
-from rosterlake.operators.joins import lookup, union_all, with_settings
+from rosterlake.model import (
+    AFFILIATION,
+    AFFILIATION_DIM,
+    CHARACTER_INFO,
+    GAMES,
+    GENDER,
+    GENDER_DIM,
+    LOAD_ORDER,
+    StarPart,
+)
+from rosterlake.operators.joins import lookup, union_all
 from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
 
@@ -31,7 +40,7 @@ def count_per_affiliation(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _count_facts(source, "affiliation_count", "affiliation_id")
     labelled = counts.join(source.read(AFFILIATION_DIM), AFFILIATION.primary_key)
     rank = F.rank().over(Window.partitionBy("game_id").orderBy(F.desc("affiliation_count"))).cast("bigint")
-    return with_settings(labelled, source.games(), "second_dim").select(
+    return labelled.join(source.read(GAMES), "game_id").select(
         "game_id", "affiliation_id", "second_dim", "affiliation", "affiliation_count", rank.alias("count_rank")
     )
 
@@ -39,14 +48,14 @@ def count_per_affiliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of characters of every game, including games that have none yet."""
     source = Store(spark, data_dir)
-    games = source.games().select("game_id", "database_name", "schema_name")
+    games = source.read(GAMES).select("game_id", "database_name", "schema_name")
     return games.join(_count_facts(source, "character_number"), "game_id", "left").fillna(0)
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table that the SQL console offers, with its database, schema and number of rows."""
     source = Store(spark, data_dir)
-    games = source.games()
+    games = source.read(GAMES)
 
     def tables(part: StarPart) -> DataFrame:
         name = "concat(second_dim, '_dim')" if part == AFFILIATION else f"'{part.loaded.name}'"
@@ -96,12 +105,15 @@ def gender_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum("characters").over(year)
 
     return by_label.withColumns(
-        {"share": F.col("characters") / released(0), "previous_share": F.zeroifnull(released(1, "gender")) / released(1)}
+        {
+            "share": F.col("characters") / released(0),
+            "previous_share": F.zeroifnull(released(1, "gender")) / released(1),
+        }
     )
 
 
 def roster_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's releases, roster size and trailing twelve months, for every month from its first release to its last."""
+    """Each game's releases, roster size and trailing twelve months, from its first release's month to its last's."""
     month = F.expr("year(release_date) * 12 + month(release_date) - 1").alias("month")
     in_order = Window.partitionBy("game_id").orderBy("month")
     busy_months = _count_facts(Store(spark, data_dir), "characters", month).withColumn(
@@ -123,7 +135,7 @@ def roster_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters, distinct names and first and last release per game, per database and overall."""
     source = Store(spark, data_dir)
     totals = (
-        with_settings(source.read(CHARACTER_INFO), source.games(), "database_name")
+        lookup(source.read(CHARACTER_INFO), source.read(GAMES), "game_id", "inner")
         .rollup("database_name", "game_id")
         .agg(
             F.count("*").alias("characters"),

@@ -10,9 +10,8 @@ from rosterlake.functions.text import fold_name
 from rosterlake.model import INFOBOX_REGION, PAGE_FETCHES, Table
 from rosterlake.operators import naive_bayes
 from rosterlake.operators.extractors import UNKNOWN, UNLISTED_GENDER
-from rosterlake.operators.joins import lookup, of_games
-from rosterlake.operators.pages import current_pages, field_value, usable
-from rosterlake.operators.sizing import spread
+from rosterlake.operators.joins import lookup
+from rosterlake.operators.pages import current_pages, field_value
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store
@@ -23,6 +22,11 @@ _ACCURACY_SCHEMA = "labelled bigint, accuracy double, baseline_accuracy double"
 GENDER_ACCURACY = Table("gender_model_accuracy", _ACCURACY_SCHEMA)
 AFFILIATION_ACCURACY = Table("affiliation_model_accuracy", _ACCURACY_SCHEMA)
 
+_TOKENS_SCHEMA = "scope bigint, token string, label string, examples bigint, occurrences bigint"
+_LABELS_SCHEMA = "scope bigint, label string, examples bigint, size bigint, scope_size bigint"
+
+_ENDING_SIZES = (1, 2, 3)
+
 
 def predict_missing_gender(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest 'Female' or 'Male' for named records that have one of these genders or none, from the name's spelling.
@@ -37,7 +41,8 @@ def predict_missing_gender(spark: SparkSession, data_dir: str, output_dir: str |
         .where(f"name != '' AND coalesce(gender, '') IN ('Female', 'Male', '', '{UNKNOWN}')")
         .selectExpr("record_id", "game_id", "name", "IF(gender IN ('Female', 'Male'), gender, NULL) AS known_gender")
     )
-    examples = materialize(_name_examples(spread(records.groupBy("name").agg(F.collect_set("known_gender").alias("labels")))))
+    names = records.groupBy("name").agg(F.collect_set("known_gender").alias("labels"))
+    examples = materialize(_name_examples(names))
     model = _store_model(output, "gender", naive_bayes.train(examples))
     scored = _with_gender_prediction(records, materialize(naive_bayes.predict(examples, model)))
     accuracy = scored.agg(
@@ -64,20 +69,21 @@ def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir:
     of always guessing each game's commonest region.
     """
     source, output = Store(spark, data_dir), Store.for_output(spark, output_dir)
-    fetches = of_games(source.read(PAGE_FETCHES), source.games(INFOBOX_REGION))
-    pages = usable(current_pages(fetches, "fields", "prose")).where("listing_no IS NULL")
+    games = source.games().with_layout(INFOBOX_REGION)
+    pages = current_pages(source.read(PAGE_FETCHES), games, "fields", "prose").usable().where("listing_no IS NULL")
+    words = F.regexp_extract_all(F.lower("prose"), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
     region = field_value("nation", "birthplace")
     examples = materialize(
         pages.select(
             F.col("game_id").alias("scope"),
             F.col("url").alias("example"),
             F.array_compact(F.array(F.when(~region.isin("", UNKNOWN, "None"), region))).alias("labels"),
-            F.array_distinct(F.regexp_extract_all(F.lower("prose"), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)).alias("tokens"),
+            F.array_distinct(words).alias("tokens"),
         )
     )
     model = _store_model(output, "affiliation", naive_bayes.train(examples))
     scored = materialize(
-        examples.join(naive_bayes.predict(spread(examples), model), ["scope", "example"], "left").selectExpr(
+        examples.join(naive_bayes.predict(examples, model), ["scope", "example"], "left").selectExpr(
             "scope AS game_id",
             "example AS url",
             "get(labels, 0) AS known_affiliation",
@@ -85,10 +91,11 @@ def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir:
             "confidence",
         )
     )
+    is_hit = F.expr("predicted_affiliation = known_affiliation")
     accuracy = (
         scored.where("known_affiliation IS NOT NULL")
         .groupBy("game_id", "known_affiliation")
-        .agg(F.count("*").alias("pages"), F.count_if(F.expr("predicted_affiliation = known_affiliation")).alias("hits"))
+        .agg(F.count("*").alias("pages"), F.count_if(is_hit).alias("hits"))
         .groupBy("game_id")
         .agg(F.sum("pages").alias("labelled"), F.sum("hits").alias("hits"), F.max("pages").alias("commonest"))
         .selectExpr(
@@ -102,19 +109,20 @@ def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _name_examples(names: DataFrame) -> DataFrame:
-    """Each word of a name, its first letters and its endings, marked by whether it is the given name."""
+    """The endings of each word of a name, marked by whether the word is the given name. All games share one scope."""
 
-    def features(word: Column, place: Column) -> Column:
-        role = F.when(place == 0, "given ").otherwise("other ")
-        endings = (F.concat(role, F.lit("-"), F.substring(word, -size, size)) for size in (1, 2, 3, 4))
-        return F.array(F.concat(role, word), F.concat(role, F.substring(word, 1, 2), F.lit("-")), *endings)
+    def endings(word: Column, place: Column) -> Column:
+        role = F.when(place == 0, "given -").otherwise("other -")
+        return F.array(*(F.concat(role, F.substring(word, -size, size)) for size in _ENDING_SIZES))
 
-    tokens = F.array_distinct(F.flatten(F.transform(F.split(fold_name("name"), "[ ,-]+"), features)))
-    return names.select(F.lit(0).cast("bigint").alias("scope"), F.col("name").alias("example"), "labels", tokens.alias("tokens"))
+    tokens = F.array_distinct(F.flatten(F.transform(F.split(fold_name("name"), "[ ,-]+"), endings)))
+    return names.select(F.expr("0L AS scope"), F.col("name").alias("example"), "labels", tokens.alias("tokens"))
 
 
 def _with_gender_prediction(records: DataFrame, predictions: DataFrame) -> DataFrame:
-    chances = predictions.selectExpr("example AS name", "IF(predicted = 'Female', confidence, 1 - confidence) AS chance")
+    chances = predictions.selectExpr(
+        "example AS name", "IF(predicted = 'Female', confidence, 1 - confidence) AS chance"
+    )
     chance = F.coalesce("chance", F.lit(0.5))
     return lookup(records, chances, "name").select(
         *records.columns,
@@ -124,10 +132,7 @@ def _with_gender_prediction(records: DataFrame, predictions: DataFrame) -> DataF
 
 
 def _model_tables(subject: str) -> tuple[Table, Table]:
-    return (
-        Table(f"{subject}_model_tokens", "scope bigint, token string, label string, examples bigint, occurrences bigint"),
-        Table(f"{subject}_model_labels", "scope bigint, label string, examples bigint, size bigint, scope_size bigint"),
-    )
+    return Table(f"{subject}_model_tokens", _TOKENS_SCHEMA), Table(f"{subject}_model_labels", _LABELS_SCHEMA)
 
 
 def _store_model(output: Store, subject: str, model: naive_bayes.Model) -> naive_bayes.Model:

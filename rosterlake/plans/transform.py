@@ -5,18 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import DIMENSIONS, RAGGED_LISTING, REJECTED_RECORDS, Star, Table
-from rosterlake.operators.cleaning import rejected
-from rosterlake.operators.joins import of_games
-from rosterlake.operators.star import (
-    count_labels,
-    number_characters,
-    number_labels,
-    readable_facts,
-    split_into_star,
-    with_member_ids,
-)
-from rosterlake.plans.clean import judged_records
+from rosterlake.games import Games
+from rosterlake.model import DIMENSIONS, RAGGED_LISTING, RECORD_VALUES, REJECTED_RECORDS, Star, Table
+from rosterlake.operators.cleaning import rejected, with_ordinals
+from rosterlake.operators.star import count_labels, number_labels, readable_facts, split_into_star, with_member_ids
+from rosterlake.plans.clean import clean_and_judge
+from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store
 
@@ -30,8 +24,7 @@ DIMENSION_MEMBERS = Table(
 def star_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the stars of games whose sources list released characters only, and return the facts with their labels."""
     source = Store(spark, data_dir)
-    games = source.games().where(F.col("layout") != RAGGED_LISTING)
-    return _build_stars(source, Store.for_output(spark, output_dir), games)
+    return _build_stars(source, Store.for_output(spark, output_dir), source.games().without_layout(RAGGED_LISTING))
 
 
 def star_build_released(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +33,7 @@ def star_build_released(spark: SparkSession, data_dir: str, output_dir: str | No
     An announced character makes neither a fact nor a member, but its character_id is kept free.
     """
     source = Store(spark, data_dir)
-    return _build_stars(source, Store.for_output(spark, output_dir), source.games(RAGGED_LISTING))
+    return _build_stars(source, Store.for_output(spark, output_dir), source.games().with_layout(RAGGED_LISTING))
 
 
 def build_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,8 +45,7 @@ def build_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None
 def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loaded ids of each record's labels. Every record gives exactly one row, resolved or not."""
     source = Store(spark, data_dir)
-    dimensions = {dimension: source.read(dimension.loaded) for dimension in DIMENSIONS}
-    return with_member_ids(source.records("gender", "affiliation"), dimensions).selectExpr(
+    return with_member_ids(source.records("gender", "affiliation"), source.loaded_star(DIMENSIONS)).selectExpr(
         "record_id",
         "game_id",
         "gender_id",
@@ -62,20 +54,29 @@ def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_stars(output: Store, numbered: DataFrame, games: DataFrame, quarantine: Table = REJECTED_RECORDS) -> None:
-    """Stage the stars of judged and numbered records in place of the games' earlier ones; quarantine the rejected."""
-    writes = [
-        partial(output.replace_games, part.staged, rows.withColumn("row_id", F.col(part.key)), games)
-        for part, rows in split_into_star(numbered).items()
-    ]
-    run_together(output.spark, *writes, partial(output.replace_games, quarantine, rejected(numbered), games))
+def numbered_records(source: Store, games: Games) -> DataFrame:
+    """The collected records of `games`, numbered, cleaned, judged and stored. Cleaning reuses the numbering."""
+    records = with_ordinals(games.rows_of(source.records(*RECORD_VALUES)))
+    return materialize(clean_and_judge(source, records, games))
+
+
+def stage_stars(output: Store, numbered: DataFrame, games: Games, quarantine: Table = REJECTED_RECORDS) -> None:
+    """Stage the stars of numbered and judged records in place of the games' earlier ones; quarantine the rejected."""
+    write = partial(output.replace_games, games=games, clustered=True)
+
+    def write_star() -> None:
+        star = split_into_star(numbered)
+        staged = {part.staged: rows.withColumn("row_id", F.col(part.key)) for part, rows in star.items()}
+        run_together(output.spark, *(partial(write, table, rows) for table, rows in staged.items()))
+
+    run_together(output.spark, write_star, partial(write, quarantine, rejected(numbered)))
 
 
-def read_staged_stars(store: Store, games: DataFrame) -> Star:
+def read_staged_stars(store: Store, games: Games) -> Star:
     """What `stage_stars` stored for `games`, in the columns and types of the loaded tables."""
-    return {part: part.loaded.conform(of_games(rows, games)) for part, rows in store.staged_star().items()}
+    return {part: part.loaded.conform(games.rows_of(rows)) for part, rows in store.staged_star().items()}
 
 
-def _build_stars(source: Store, output: Store, games: DataFrame) -> DataFrame:
-    stage_stars(output, number_characters(judged_records(source, games)), games)
+def _build_stars(source: Store, output: Store, games: Games) -> DataFrame:
+    stage_stars(output, numbered_records(source, games), games)
     return readable_facts(read_staged_stars(output, games))

@@ -1,26 +1,16 @@
-"""Keep up with the wikis: characters that the lists miss, values that change, and layouts that change."""
+"""Keep up with the wikis: characters that the lists miss, and values that change from crawl to crawl."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.dates import date_form, utc_monday
-from rosterlake.functions.text import cut_after_year, drop_remark
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_readable, link_target, page_name
-from rosterlake.model import (
-    INFOBOX_FACTION,
-    INFOBOX_REGION,
-    LIST_LINES,
-    LISTING_FACTION,
-    NAME_LIST_LAYOUTS,
-    PAGE_FETCHES,
-    Table,
-)
+from rosterlake.model import LIST_LINES, NAME_LIST_LAYOUTS, PAGE_FETCHES, Table
 from rosterlake.operators.graphs import breadth_first
 from rosterlake.operators.history import field_versions
-from rosterlake.operators.joins import last_per_key, of_games, with_settings
+from rosterlake.operators.joins import union_all
 from rosterlake.operators.name_lists import listed_pages
 from rosterlake.operators.ordering import number_rows
-from rosterlake.operators.pages import current_pages, field_value, read_parts, usable
+from rosterlake.operators.pages import current_pages, field_value, read_parts
 from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
 from rosterlake.sources.text_files import write_name_lists
@@ -31,28 +21,6 @@ FIELD_HISTORY = Table(
     "valid_to timestamp, fetches bigint",
 )
 
-# Where each layout's extractor looks on a character's page, fallbacks included. A place is an infobox field or,
-# in angle brackets, one of the two titles.
-_HEADING, _MAIN_TITLE = "<heading>", "<main_title>"
-PLACES = {
-    INFOBOX_REGION: {
-        "name": [_HEADING],
-        "gender": ["gender"],
-        "affiliation": ["nation", "birthplace"],
-        "release_date": ["releaseDate"],
-    },
-    INFOBOX_FACTION: {
-        "name": [_MAIN_TITLE],
-        "gender": ["gender"],
-        "affiliation": ["faction"],
-        "release_date": ["releaseDate"],
-    },
-    LISTING_FACTION: {"affiliation": ["faction"], "release_date": ["release_date"]},
-}
-
-# A place is proposed only if more than this share of its values look like what the broken rule used to find.
-_LEAST_CONFIDENCE = 0.5
-
 
 def refresh_name_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add a line for each character page that was fetched but is not listed, and return the added lines.
@@ -61,17 +29,18 @@ def refresh_name_lists(spark: SparkSession, data_dir: str, output_dir: str | Non
     character's if its infobox has a release date field.
     """
     source = Store(spark, data_dir)
-    games = source.games(*NAME_LIST_LAYOUTS)
-    lines = of_games(source.read(LIST_LINES), games)
+    games = source.games().with_layout(*NAME_LIST_LAYOUTS)
+    lines = games.rows_of(source.read(LIST_LINES))
     unlisted = (
-        _usable_pages(source, games, "fields")
+        current_pages(source.read(PAGE_FETCHES), games, "fields")
+        .usable()
         .where(F.isnull("listing_no") & field_value("releaseDate").isNotNull())
-        .select(*PAGE_KEY, page_name("wiki_url", "url").alias("line"))
+        .select(*PAGE_KEY, page_name(games.setting("wiki_url"), "url").alias("line"))
         .where("line != ''")
         .join(listed_pages(lines, games), list(PAGE_KEY), "left_anti")
     )
     # The existing lines have no url, and null sorts first.
-    refreshed = number_rows(lines.unionByName(unlisted, allowMissingColumns=True), ["game_id"], ["url", "line_id"], "line_no")
+    refreshed = number_rows(union_all([lines, materialize(unlisted)]), ["game_id"], ["url", "line_id"], "line_no")
     write_name_lists(refreshed, f"{Store.for_output(spark, output_dir).root}/name_lists")
     return refreshed.where("url IS NOT NULL").select("game_id", "url", "line", "line_no")
 
@@ -82,11 +51,12 @@ def discover_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     `usable` tells whether the crawl already has a current copy.
     """
     source = Store(spark, data_dir)
-    games = source.games(*NAME_LIST_LAYOUTS)
-    pages = _usable_pages(source, games, "links")
+    games = source.games().with_layout(*NAME_LIST_LAYOUTS)
+    pages = current_pages(source.read(PAGE_FETCHES), games, "links").usable()
+    target = link_target(games.setting("wiki_url"), F.col("href"))
     edges = (
         pages.withColumn("href", F.explode("links"))
-        .select("game_id", F.col("url").alias("source"), link_target("wiki_url", F.col("href")).alias("target"))
+        .select("game_id", F.col("url").alias("source"), target.alias("target"))
         .where("target IS NOT NULL")
     )
     starts = listed_pages(source.read(LIST_LINES), games).withColumnRenamed("url", "node")
@@ -107,92 +77,3 @@ def infobox_field_history(spark: SparkSession, data_dir: str, output_dir: str |
         .dropDuplicates(["fetch_id"])
     )
     return Store.for_output(spark, output_dir).overwrite(FIELD_HISTORY, field_versions(sightings))
-
-
-def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per game, UTC week and field that its extractor needs: the share of fetched character pages that lack it.
-
-    The layout has `drifted` when that is more than half. An empty field or its fallback counts as present.
-    """
-    source = Store(spark, data_dir)
-    pages = _character_pages(source, "fields").select(
-        "fetch_id", "game_id", utc_monday("fetched_at").alias("week_start"), F.map_keys("fields").alias("present")
-    )
-    return (
-        _with_rules(pages.distinct(), source)
-        .where("column_name != 'name'")
-        .groupBy("game_id", "week_start", F.col("places")[0].alias("field"))
-        .agg(F.count("*").alias("fetches"), F.count_if(~F.arrays_overlap("present", "places")).alias("missing"))
-        .selectExpr("*", "missing / fetches AS missing_share", "2 * missing > fetches AS drifted")
-    )
-
-
-def learn_extraction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each game and extracted column: on how many pages its rule finds nothing, and where to look instead.
-
-    Pages on which a rule works teach what its values look like. On the other pages every place that no rule reads
-    is held against that, and the one with the most familiar values is proposed. `confidence` is the familiar share of
-    its values, `recovered_pages` the number of broken pages that have it, and `proposed_since` the first of those.
-    """
-    source = Store(spark, data_dir)
-    pages = with_settings(_character_pages(source, "heading", "main_title", "fields"), source.games(), "wiki_url")
-    titles = F.expr(f"array(('{_HEADING}' AS place, heading AS text), ('{_MAIN_TITLE}' AS place, main_title AS text))")
-    fields = F.expr("transform(map_entries(fields), field -> (field.key AS place, field.value.value AS text))")
-    looks = F.transform(
-        F.filter(F.concat(titles, fields), lambda found: found["text"].isNotNull()),
-        lambda found: F.struct(found["place"].alias("place"), _look_of(found["text"]).alias("look")),
-    )
-    seen = materialize(pages.select("fetch_id", "game_id", "fetched_at", looks.alias("looks")).distinct())
-    rule = ["game_id", "column_name"]
-    readings = _with_rules(seen, source).withColumn("broken", ~F.arrays_overlap("looks.place", "places"))
-    found = readings.select("*", F.inline("looks"))
-    familiar = found.where("array_contains(places, place)").selectExpr(*rule, "look", "true AS familiar").distinct()
-    candidates = (
-        found.where("broken AND NOT array_contains(places_in_use, place)")
-        .groupBy(*rule, "place", "look")
-        .agg(F.count("*").alias("pages"), F.min("fetched_at").alias("since"))
-        .join(familiar, [*rule, "look"], "left")
-        .groupBy(*rule, F.col("place").alias("proposed_rule"))
-        .agg(
-            F.sum("pages").alias("recovered_pages"),
-            F.sum(F.expr("IF(familiar, pages, 0)")).alias("familiar_pages"),
-            F.min("since").alias("proposed_since"),
-        )
-        .withColumn("confidence", F.expr("familiar_pages / recovered_pages"))
-        .where(F.col("confidence") > _LEAST_CONFIDENCE)
-    )
-    health = readings.groupBy(*rule, F.array_join("places", " or ").alias("current_rule")).agg(
-        F.count("*").alias("pages"), F.count_if("broken").alias("broken_pages")
-    )
-    best = last_per_key(candidates, rule, ["familiar_pages", "proposed_rule"])
-    return health.join(best, rule, "left").drop("familiar_pages")
-
-
-def _look_of(text: Column) -> Column:
-    """What a value has in common with others of its column. Labels recur as they are; names and dates do not."""
-    date = F.coalesce(date_form(cut_after_year(text)), date_form(drop_remark(text)))
-    title = F.when(text == page_name("wiki_url", "url"), "<title of the page>")
-    return F.coalesce(title, F.concat(F.lit("<date> "), date), drop_remark(text))
-
-
-def _usable_pages(source: Store, games: DataFrame, part: str) -> DataFrame:
-    return with_settings(usable(current_pages(of_games(source.read(PAGE_FETCHES), games), part)), games, "wiki_url")
-
-
-def _character_pages(source: Store, *parts: str) -> DataFrame:
-    """Every fetched character page of the games whose extractor reads such pages, repeated rows included."""
-    fetches = source.read(PAGE_FETCHES).where(is_readable() & F.isnull("listing_no"))
-    return read_parts(of_games(fetches, source.games(*PLACES)).select(*PAGE_KEY, *FETCH_ORDER, "html"), *parts)
-
-
-def _with_rules(pages: DataFrame, source: Store) -> DataFrame:
-    """Each page once per extracted column, with that column's `places` and the `places_in_use` by all columns."""
-
-    def rules_of(layout: str) -> Column:
-        rules = (F.struct(F.lit(name).alias("column_name"), F.lit(places).alias("places")) for name, places in PLACES[layout].items())
-        return F.when(F.col("layout") == layout, F.array(*rules))
-
-    games = source.games(*PLACES).withColumn("rules", F.coalesce(*map(rules_of, PLACES)))
-    return with_settings(pages, games, "rules").select(
-        *pages.columns, F.flatten("rules.places").alias("places_in_use"), F.inline("rules")
-    )

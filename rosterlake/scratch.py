@@ -4,7 +4,6 @@ They are written as Parquet rather than cached: a written table outlives any exe
 reader prune columns, and tells the planner its true size.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +13,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.session import is_single_process
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
 
 
@@ -23,11 +24,6 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-process session may go without naming one."""
     context = spark.sparkContext

@@ -1,5 +1,6 @@
-"""Spark session settings, and helpers for running work on a session."""
+"""Spark session settings, and helpers for running work on a session. No result depends on any of the settings."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,25 +12,24 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only affect speed.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next step would have reused the join's partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+# These only take effect when a session is made.
+STARTUP_SETTINGS = {
     # Jobs, loop steps and stream batches share most of their generated code. Compile it once for all of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression costs several JVM round trips each.
+    # Recording the Python call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Listing a few hundred game folders is quicker than starting a Spark job to list them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
-# Without its native library, Hadoop starts a process for every checksum file and every rename on a local disk.
-_SINGLE_MACHINE_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+# Split a hot join key even where the next step would have reused the join's partitioning.
+_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+_SINGLE_PROCESS_DEFAULTS = {
+    # With no other machine to help, listing the game folders is quicker than starting a Spark job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Without its native library, Hadoop's usual way to rename a local file starts several processes.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -40,18 +40,25 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that spark-submit names, or on `cores` threads of this machine."""
-    builder = SparkSession.builder.appName("rosterlake").config(map=SETTINGS)
+    builder = SparkSession.builder.appName("rosterlake").config(map=STARTUP_SETTINGS)
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-        builder = builder.config(map=_SINGLE_MACHINE_SETTINGS)
+        # Hadoop would otherwise write a checksum file beside every local file.
+        builder = builder.config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions side by side. Waits for all of them, then raises the first failure."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def fill_in_defaults(spark: SparkSession) -> None:
+    """Give the settings that the jobs are tuned for to a session that leaves them unset. A set value always stays."""
+    defaults = _DEFAULTS | (_SINGLE_PROCESS_DEFAULTS if is_single_process(spark) else {})
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager
@@ -68,3 +75,10 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark actions side by side. Waits for all of them, then raises the first failure."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -3,15 +3,17 @@
 import json
 import time
 from collections import Counter
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from rosterlake.games import Game
 from rosterlake.model import LOAD_ORDER, StarPart, published_name
 from rosterlake.scratch import checkpoint, materialize, scratch_path
+from rosterlake.session import fill_in_defaults, run_together
 from rosterlake.sources.store import Store
 
 # Plan nodes that run outside code and so could change anything: TRANSFORM ... USING, reflect and java_method.
@@ -22,7 +24,7 @@ _SCANS = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation")
 
 
 class Refusal(Exception):
-    """A statement is valid SQL, but more than the console allows."""
+    """A statement is more than the console allows."""
 
 
 class Answer(NamedTuple):
@@ -37,19 +39,19 @@ class SqlConsole:
     """Opening a console publishes the database's games in Spark's catalog, as views that copy no data."""
 
     def __init__(self, warehouse: Store, database: str):
-        self.games = sorted(warehouse.games().where(F.col("database_name") == database).collect())
+        self.games = warehouse.games().where(lambda game: game.database_name == database)
         if not self.games:
             raise ValueError(f"No game belongs to a database named {database!r}.")
         self.database = database
         self._session = warehouse.spark.newSession()
+        fill_in_defaults(self._session)
         self._session.conf.set("spark.sql.variable.substitute", "false")
         self._session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
         for game in self.games:
             # A schema of views keeps nothing in its folder, but Spark insists on one.
             location = scratch_path(warehouse.spark)
             self._session.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(game.schema_name)} LOCATION '{location}'")
-        for part in LOAD_ORDER:
-            self._publish(warehouse, part)
+        run_together(warehouse.spark, *(partial(self._publish, warehouse, part) for part in LOAD_ORDER))
 
     def run(self, text: str) -> Answer:
         """Run any text to its end. A failure is part of the answer, and the console stays usable."""
@@ -78,16 +80,13 @@ class SqlConsole:
             )
 
     def _checked_query(self, text: str) -> DataFrame:
-        """Spark runs a command as soon as it is submitted, so its parser is asked first whether this is a query."""
         text = text.rstrip("; \t\r\n")
-        parser = self._session._jsparkSession.sessionState().sqlParser()
-        parser.parsePlan(text)
         try:
-            parser.parseQuery(text)
-        except ParseException:
-            raise Refusal("Only queries are allowed; this console cannot change anything.") from None
+            # Spark runs a command as soon as it is submitted. Its grammar lets only a query stand in parentheses.
+            query = self._session.sql(f"({text}\n)")
+        except ParseException as error:
+            raise Refusal(f"Only a single query is allowed, and this text is not one. {str(error).strip()}") from None
 
-        query = self._session.sql(text)
         nodes = []
         json.loads(query._jdf.queryExecution().analyzed().toJSON(), object_hook=nodes.append)
         kinds = Counter(node["class"].rpartition(".")[2] for node in nodes if "class" in node)
@@ -95,7 +94,8 @@ class SqlConsole:
         if any(kinds[kind] for kind in _OUTSIDE_CODE):
             raise Refusal("Queries may not run scripts or Java methods.")
         # Each published view holds exactly one scan, so a further scan reads something else.
-        if sum(kinds[kind] for kind in _SCANS) > kinds["View"] or schemas - {g.schema_name.lower() for g in self.games}:
+        has_other_scan = sum(kinds[kind] for kind in _SCANS) > kinds["View"]
+        if has_other_scan or schemas - {game.schema_name.lower() for game in self.games}:
             raise Refusal(f"Only the tables of database {self.database} can be read.")
         return query
 
@@ -104,6 +104,6 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def table_name(game: Row, part: StarPart) -> str:
+def table_name(game: Game, part: StarPart) -> str:
     """The name under which the console offers one of a game's tables."""
     return f"{quote(game.schema_name)}.{quote(published_name(part.loaded.name, game.second_dim))}"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.csv_text import null_if_missing, split_fields, split_records, unquote
 from rosterlake.functions.text import null_if_empty
-from rosterlake.model import RECORD_VALUES
-from rosterlake.operators.joins import with_settings
+from rosterlake.games import Games
+from rosterlake.model import RECORD_VALUES, VALUES_SCHEMA
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.sizing import spread
 from rosterlake.session import run_together
+from rosterlake.sources.store import replace_game_folders
 
 # The header names under which each value may stand, in order of preference.
 _HEADER_NAMES = {
@@ -31,7 +32,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
 }
-_FILE_SCHEMA = "row_index bigint, name string, gender string, affiliation string, release_date string"
+_FILE_SCHEMA = f"row_index bigint, {VALUES_SCHEMA}"
 
 
 def parse_record_files(files: DataFrame) -> DataFrame:
@@ -66,22 +67,29 @@ def _position(names: tuple[str, ...]) -> Column:
     return (F.coalesce(*(F.nullifzero(F.array_position("header", name)) for name in names)) - 1).cast("int")
 
 
-def write_record_folders(records: DataFrame, games: DataFrame, path: str) -> None:
-    """Write a folder of CSV files for each game that has records, in place of its earlier folder.
+def index_records(records: DataFrame, games: Games) -> DataFrame:
+    """The records of `games` with their `row_index`, which counts from 0 within a game."""
+    return number_rows(games.rows_of(records), ["game_id"], ["record_id"], "row_index", start=0)
+
+
+def write_record_folders(indexed: DataFrame, games: Games, path: str) -> None:
+    """Write a folder of CSV files for each game that has records, in place of the game's earlier files.
 
     Each file starts with a header: a nameless row index, name, gender, the game's second dimension, release_date.
     """
-    spark = records.sparkSession
-    indexed = number_rows(with_settings(records, games, "second_dim"), ["game_id"], ["record_id"], "row_index", start=0)
 
     def write(second_dim: str) -> None:
-        rows = indexed.where(F.col("second_dim") == second_dim)
-        rows = rows.select("game_id", "row_index", *RECORD_VALUES).sortWithinPartitions("game_id", "row_index")
-        writer = rows.withColumnsRenamed({"row_index": "", "affiliation": second_dim}).write.partitionBy("game_id")
-        writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_DIALECT).csv(path)
-
-    second_dims = games.select("second_dim").distinct().collect()
-    run_together(spark, *(partial(write, row.second_dim) for row in second_dims))
+        its_games = games.where(lambda game: game.second_dim == second_dim)
+        rows = (
+            its_games.rows_of(indexed)
+            .select("game_id", "row_index", *RECORD_VALUES)
+            .sortWithinPartitions("game_id", "row_index")
+            .withColumnsRenamed({"row_index": "", "affiliation": second_dim})
+        )
+        replace_game_folders(rows, its_games, path, "csv", **_DIALECT)
+
+    second_dims = {*_HEADER_NAMES["affiliation"], *(game.second_dim for game in games)}
+    run_together(indexed.sparkSession, *(partial(write, second_dim) for second_dim in second_dims))
 
 
 def read_record_folders(spark: SparkSession, path: str) -> DataFrame:

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from rosterlake.model import CHARACTER_RECORDS, GAMES, LOAD_ORDER, Star, Table
-from rosterlake.operators.joins import lookup, of_games
-from rosterlake.scratch import hadoop_path, materialize, shared_folder
-from rosterlake.session import run_together
+from rosterlake.games import Games
+from rosterlake.model import CHARACTER_RECORDS, GAMES, LOAD_ORDER, Star, StarPart, Table
+from rosterlake.operators.joins import lookup
+from rosterlake.operators.sizing import leaves_cores_idle, spread
+from rosterlake.scratch import hadoop_path, shared_folder
+from rosterlake.session import fill_in_defaults, run_together
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,9 @@ class Store:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        fill_in_defaults(self.spark)
+
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None) -> "Store":
         """The store at `root`, or without one a new store in the cluster's shared folder."""
@@ -46,27 +50,24 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
 
-    def games(self, *layouts: str) -> DataFrame:
-        """The settings of all games, or of those with one of the given layouts."""
-        games = self.read(GAMES)
-        return games.where(F.col("layout").isin(*layouts)) if layouts else games
+    def games(self) -> Games:
+        return Games.from_table(self.read(GAMES))
 
-    def records(self, *columns: str, games: DataFrame | None = None) -> DataFrame:
-        """Each collected record once, with its ids and the given columns; only those of `games`, if given."""
-        records = self.read(CHARACTER_RECORDS).select("record_id", "game_id", *columns)
-        return (records if games is None else of_games(records, games)).distinct()
+    def records(self, *columns: str) -> DataFrame:
+        """Each collected record once, with its ids and the given columns. Copies collapse before the shuffle."""
+        return self.read(CHARACTER_RECORDS).select("record_id", "game_id", *columns).distinct()
 
     def staged_star(self) -> Star:
         return {part: self.read(part.staged) for part in LOAD_ORDER}
 
-    def loaded_star(self) -> Star:
-        return {part: self.read(part.loaded) for part in LOAD_ORDER}
+    def loaded_star(self, parts: Sequence[StarPart] = LOAD_ORDER) -> Star:
+        return {part: self.read(part.loaded) for part in parts}
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, so that they read as empty. Existing tables stay as they are."""
         for table in tables:
-            if not self.exists(table):
-                file_system, location = hadoop_path(self.spark, self.path(table))
+            file_system, location = hadoop_path(self.spark, self.path(table))
+            if not file_system.exists(location):
                 file_system.mkdirs(location)
 
     def copy_absent(self, source: "Store", *tables: Table) -> None:
@@ -75,11 +76,11 @@ class Store:
         run_together(self.spark, *(partial(self.append, table, source.read(table)) for table in absent))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        _writer(table, rows).mode("append").parquet(self.path(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return a scan of it."""
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -88,25 +89,18 @@ class Store:
         Spark writes the new folders aside and swaps them in once every task has succeeded, so a partition appears
         whole, and a failed write leaves the earlier rows readable.
         """
-        writer = self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
-    def replace_games(self, table: Table, rows: DataFrame, games: DataFrame) -> None:
-        """Make `rows` the only rows of `games`, also of those among them that have none. Other games keep theirs.
+    def replace_games(self, table: Table, rows: DataFrame, games: Games, clustered: bool = False) -> None:
+        """Make `rows` the only rows of `games` in a table with a folder per game. Other games keep theirs.
 
-        Large tables have a folder per game, and only those of `games` are touched. Any other table is written anew.
+        Rows that are `clustered`, lying in long runs of one game, are written without another shuffle.
         """
-        if table.partition != "game_id":
-            if self.has_files(table):
-                kept = lookup(self.read(table), games.select("game_id"), "game_id", "left_anti")
-                rows = materialize(kept.unionByName(table.conform(rows)))
-            self.overwrite(table, rows)
-            return
-        emptied = self._games_left_empty(table, rows, games)
-        self.replace_partitions(table, rows)
-        for game_id in emptied:
-            nothing = self.read(table).drop("game_id").limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/game_id={game_id}")
+        replace_game_folders(_arranged(table, rows, clustered), games, self.path(table), "parquet")
+
+    def rows_beside(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of those partitions in which `rows` fall."""
+        return lookup(self.read(table), rows.select(table.partition).distinct(), table.partition, "left_semi")
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add `rows` to a partitioned table, in place of stored rows with the same keys. Safe to repeat.
@@ -115,8 +109,7 @@ class Store:
         """
         rows = table.conform(rows)
         if self.has_files(table):
-            touched = lookup(self.read(table), rows.select(table.partition).distinct(), table.partition, "left_semi")
-            rows = touched.join(rows, list(keys), "left_anti").unionByName(rows)
+            rows = self.rows_beside(table, rows).join(rows, list(keys), "left_anti").unionByName(rows)
         self.replace_partitions(table, rows)
 
     def mark(self, event: str) -> None:
@@ -128,16 +121,36 @@ class Store:
         file_system, location = hadoop_path(self.spark, f"{self.root}/_marks/{event}")
         return file_system.exists(location)
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = table.conform(rows)
-        if table.partition is None:
-            return rows.write
-        # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
-        return rows.hint("rebalance", table.partition).write.partitionBy(table.partition)
-
-    def _games_left_empty(self, table: Table, rows: DataFrame, games: DataFrame) -> list[int]:
-        """Games with stored rows but no new ones, whose folders a swap would leave behind."""
-        if not self.has_files(table):
-            return []
-        stored = of_games(self.read(table), games).select("game_id").distinct()
-        return [game.game_id for game in stored.subtract(rows.select("game_id").distinct()).collect()]
+
+def replace_game_folders(rows: DataFrame, games: Games, path: str, file_format: str, **options: str | bool) -> None:
+    """Swap in a new folder under `path` for each game in `rows`, and empty the folders of the rest of `games`."""
+    spark = rows.sparkSession
+    file_system, pattern = hadoop_path(spark, f"{path}/game_id=*")
+    folder_names = {f"game_id={game.game_id}" for game in games}
+    # Spark names the files of each write anew, so a file that survives marks a folder which received no rows.
+    old_files = {}
+    for folder in (status.getPath() for status in file_system.globStatus(pattern) or ()):
+        if (name := folder.getName()) in folder_names and (files := file_system.listStatus(folder)):
+            old_files[name] = files[0].getPath()
+
+    rows.write.save(path, file_format, "overwrite", partitionBy="game_id", partitionOverwriteMode="dynamic", **options)
+    for name, old_file in old_files.items():
+        if file_system.exists(old_file):
+            rows.drop("game_id").limit(0).write.save(f"{path}/{name}", file_format, "overwrite", **options)
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    writer = _arranged(table, rows).write
+    return writer.partitionBy(table.partition) if table.partition else writer
+
+
+def _arranged(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
+    """The table's columns of `rows`, divided among tasks so that no folder gets a sliver from each of them."""
+    rows = table.conform(rows)
+    if table.partition is None:
+        return rows
+    if leaves_cores_idle(rows):
+        # With few rows the time goes into making the folders, which all cores can share.
+        return spread(rows, table.partition)
+    # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
+    return rows if clustered else rows.hint("rebalance", table.partition)

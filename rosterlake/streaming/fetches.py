@@ -65,12 +65,13 @@ def block_alerts_job(output: Store) -> StreamJob:
 
 
 def infobox_upsert_job(output: Store) -> StreamJob:
-    """The state holds each page's newest fetch, so a late or repeated older one never reaches the table."""
+    """The table is its own state: of a stored row and an arriving one, the newer fetch stays."""
     output.create(PAGE_FIELDS)
 
-    def newest_fields(fetches: DataFrame) -> DataFrame:
+    def read_values(fetches: DataFrame) -> DataFrame:
         pages = fetches.where(is_readable() & F.isnull("listing_no")).select(*PAGE_KEY, *FETCH_ORDER, "html")
-        values = read_parts(pages, "heading", "fields").where("size(fields) > 0").select(
+        with_infobox = read_parts(pages, "heading", "fields").where("size(fields) > 0")
+        return with_infobox.select(
             *PAGE_KEY,
             *FETCH_ORDER,
             F.col("heading").alias("name"),
@@ -78,13 +79,13 @@ def infobox_upsert_job(output: Store) -> StreamJob:
             field_value("nation", "birthplace", "faction").alias("affiliation"),
             field_first_line("releaseDate", "release_date").alias("release_date"),
         )
-        return last_per_key(values, PAGE_KEY, FETCH_ORDER)
 
     def store(pages: DataFrame, batch_id: int) -> None:
-        output.upsert(PAGE_FIELDS, pages, PAGE_KEY)
+        stored_and_new = output.rows_beside(PAGE_FIELDS, pages).unionByName(pages)
+        output.replace_partitions(PAGE_FIELDS, last_per_key(stored_and_new, PAGE_KEY, FETCH_ORDER))
 
     columns = (*_STATUS_COLUMNS, "url", "listing_no", "html")
-    return StreamJob("infobox_upsert", output, PAGE_FETCHES, columns, newest_fields, "update", store)
+    return StreamJob("infobox_upsert", output, PAGE_FETCHES, columns, read_values, "append", store)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

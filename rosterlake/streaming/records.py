@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import (
     CHARACTER_INFO,
+    CHARACTER_KEY,
     CHARACTER_RECORDS,
+    COLLECTION_ORDER,
     DIMENSIONS,
     INFOBOX_FACTION,
     INFOBOX_REGION,
     LISTING_REGION,
-    LOAD_ORDER,
+    LOADED_TABLES,
     RECORD_VALUES,
     REJECTED_RECORDS,
     Table,
 )
 from rosterlake.operators.cleaning import accepted, judge_records, rejected
-from rosterlake.operators.joins import first_per_key, of_games
-from rosterlake.operators.merging import CHARACTER_KEY, COLLECTION_ORDER
+from rosterlake.operators.joins import first_per_key
 from rosterlake.operators.star import dimensions_of, members_of, new_members, readable_facts, with_member_ids
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
@@ -60,24 +61,25 @@ def star_load_job(source: Store, output: Store) -> StreamJob:
     Members are only ever appended, so a repeated batch finds its labels there already. Facts and rejected records go
     to a folder per batch, which a repeated batch replaces.
     """
-    games = source.games(*STREAMED_LAYOUTS)
-    output.create(*(part.loaded for part in LOAD_ORDER), REJECTED_RECORDS)
+    games = source.games().with_layout(*STREAMED_LAYOUTS)
+    output.create(*LOADED_TABLES, REJECTED_RECORDS)
 
     def judge(records: DataFrame) -> DataFrame:
-        return judge_records(of_games(records, games).dropDuplicates(["record_id"]), games)
+        return judge_records(games.rows_of(records).dropDuplicates(["record_id"]), games)
+
+    def store_star(records: DataFrame) -> None:
+        members = members_of(output.loaded_star(DIMENSIONS))
+        added = materialize(new_members(records, members))
+        appends = (partial(output.append, _flat(part.loaded), rows) for part, rows in dimensions_of(added).items())
+        run_together(output.spark, *appends)
+        facts = with_member_ids(records, dimensions_of(members.unionByName(added)))
+        output.replace_partitions(_by_batch(CHARACTER_INFO), facts.withColumnRenamed("record_id", "character_id"))
 
     def store(judged: DataFrame, batch_id: int) -> None:
-        members = members_of({dimension: output.read(dimension.loaded) for dimension in DIMENSIONS})
-        added = materialize(new_members(accepted(judged), members))
-        run_together(
-            output.spark,
-            *(partial(output.append, replace(part.loaded, partition=None), rows) for part, rows in dimensions_of(added).items()),
-        )
-        judged = judged.withColumns({"character_id": F.col("record_id"), "batch_id": F.lit(batch_id)})
-        facts = with_member_ids(accepted(judged), dimensions_of(members.unionByName(added)))
+        judged = judged.withColumn("batch_id", F.lit(batch_id))
         run_together(
             output.spark,
-            partial(output.replace_partitions, _by_batch(CHARACTER_INFO), facts),
+            partial(store_star, accepted(judged)),
             partial(output.replace_partitions, _by_batch(REJECTED_RECORDS), rejected(judged)),
         )
 
@@ -100,5 +102,10 @@ def stream_star_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return facts.selectExpr("character_id AS record_id", "* EXCEPT (character_id)")
 
 
+def _flat(table: Table) -> Table:
+    """A batch adds few members, so it gets one file for them rather than one in each game's folder."""
+    return replace(table, partition=None)
+
+
 def _by_batch(table: Table) -> Table:
     return Table(table.name, f"{table.schema}, batch_id bigint", "batch_id")

@@ -1,7 +1,8 @@
 """Start a streaming job on a folder of arriving files, or replay a stored table through it.
 
-Rows may arrive twice and arbitrarily late, so no job sets a watermark and its state keeps every id it has seen. That
-state lives in RocksDB, on disk, and is saved with the job's progress under its output folder.
+Rows may arrive twice and arbitrarily late, and none may be lost, so no job sets a watermark. A job that must count
+each row once keeps every id that it has seen. That state lives in RocksDB, on disk, and is saved with the job's
+progress under its output folder.
 """
 
 import uuid
@@ -18,8 +19,12 @@ from rosterlake.session import using_settings
 from rosterlake.sources.store import Store
 
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,14 +43,18 @@ class StreamJob:
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
 
-    def start(self, landing_dir: str, **trigger) -> StreamingQuery:
-        """Follow the Parquet files under `landing_dir`, from where this job last stopped. Takes Spark's triggers."""
+    def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Follow the Parquet files under `landing_dir`, from where this job last stopped.
+
+        With an `interval` such as '5 minutes' the job keeps running. Without one it ends when it has caught up.
+        """
         spark = self.output.spark
         stream = spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True).parquet(landing_dir)
         writer = self.transform(stream.select(*self.columns)).writeStream.outputMode(self.output_mode)
-        writer = writer.foreachBatch(self._handle_batch).trigger(**(trigger or {"availableNow": True}))
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        progress_dir = f"{self.output.root}/_progress/{self.name}"
         with using_settings(spark, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.output.root}/_progress/{self.name}")
+            return writer.foreachBatch(self._handle_batch).start(checkpointLocation=progress_dir)
 
     def replay(self, source: Store, deliveries: int = 3) -> None:
         """Feed a whole stored table through the job in several deliveries, stopping the job after each.
@@ -55,18 +64,18 @@ class StreamJob:
         spark = self.output.spark
         pending = f"{self.output.root}/_pending/{uuid.uuid4().hex}"
         landing = f"{self.output.root}/landing/{self.name}"
-        dealt = source.read(self.table).select(*self.columns)
-        dealt.withColumn("delivery", F.monotonically_increasing_id() % deliveries).write.partitionBy("delivery").parquet(pending)
+        turn = F.monotonically_increasing_id() % deliveries
+        source.read(self.table).select(*self.columns, turn.alias("turn")).write.partitionBy("turn").parquet(pending)
 
         file_system, landing_path = hadoop_path(spark, landing)
         file_system.mkdirs(landing_path)
-        for delivery in file_system.globStatus(hadoop_path(spark, f"{pending}/delivery=*")[1]):
+        for delivery in file_system.globStatus(hadoop_path(spark, f"{pending}/turn=*")[1]):
             if not file_system.rename(delivery.getPath(), hadoop_path(spark, f"{landing}/{uuid.uuid4().hex}")[1]):
                 raise OSError(f"Could not move {delivery.getPath()} to {landing}.")
             self.start(landing).awaitTermination()
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Evaluate the stateful plan once, and go on in the ordinary session, which has adaptive execution."""
+        """Evaluate the stream's plan once, and go on in the ordinary session, which has adaptive execution."""
         spark = self.output.spark
         with scratch_scope(spark):
             path = scratch_path(spark)

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from rosterlake.plans import drills, etl, extract, files, pages, wikis
+from rosterlake.plans import drills, etl, extract, files, layouts, pages, wikis
 from rosterlake.streaming import fetches
 from tests import brute_force
 from tests.support import assert_rows, bag
@@ -25,7 +25,7 @@ EXPECTED = {
     wikis.refresh_name_lists: brute_force.added_list_lines,
     wikis.discover_linked_pages: brute_force.linked_pages,
     wikis.infobox_field_history: brute_force.field_history,
-    wikis.layout_drift_report: brute_force.layout_drift,
+    layouts.layout_drift_report: brute_force.layout_drift,
     fetches.stream_infobox_upsert: brute_force.newest_page_fields,
     files.read_record_files: brute_force.file_records,
     etl.etl_full_run: brute_force.facts_from_pages,
