@@ -56,6 +56,12 @@ def first_half(text: Column | str) -> Column:
     return trim(F.left(text, F.shiftright(F.length(text), 1) + 1))
 
 
+def text_shape(text: Column | str) -> Column:
+    """'Sept 5, 2023' becomes 'a 9, 9': one sign for each run of letters, of digits and of white space."""
+    shape = F.regexp_replace(text, r"[\p{L}\p{M}]++", "a")
+    return F.regexp_replace(F.regexp_replace(shape, r"\p{Nd}++", "9"), WHITE_SPACE_RUN, " ")
+
+
 def fold_name(text: Column | str) -> Column:
     """A name without its differences of case and spacing. Accents stay."""
     return F.trim(F.regexp_replace(F.lower(text), WHITE_SPACE_RUN, " "))

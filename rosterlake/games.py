@@ -9,9 +9,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.model import GAMES
+from rosterlake.session import small_frame
+
 MAX_GAMES = 10_000
 
 
@@ -32,7 +35,7 @@ class Game(NamedTuple):
 class Games:
     """Some or all of the games in a settings table, in the order of their ids."""
 
-    table: DataFrame
+    spark: SparkSession
     chosen: tuple[Game, ...]
 
     @classmethod
@@ -42,7 +45,7 @@ class Games:
             raise ValueError(f"The settings list more than {MAX_GAMES} games; split them over several runs.")
         if len({row.game_id for row in rows} - {None}) < len(rows):
             raise ValueError("Every game in the settings needs a game_id of its own.")
-        return cls(table, tuple(sorted(Game(*row) for row in rows)))
+        return cls(table.sparkSession, tuple(sorted(Game(*row) for row in rows)))
 
     def __iter__(self) -> Iterator[Game]:
         return iter(self.chosen)
@@ -51,7 +54,7 @@ class Games:
         return len(self.chosen)
 
     def where(self, condition: Callable[[Game], bool]) -> "Games":
-        return Games(self.table, tuple(filter(condition, self)))
+        return Games(self.spark, tuple(filter(condition, self)))
 
     def with_layout(self, *layouts: str) -> "Games":
         return self.where(lambda game: game.layout in layouts)
@@ -82,7 +85,7 @@ class Games:
         return F.try_element_at(F.map_from_arrays(ids, values), "game_id")
 
     def to_frame(self) -> DataFrame:
-        return self.rows_of(self.table)
+        return small_frame(self.spark, self, GAMES.schema)
 
     def _id_list(self) -> str:
         return ", ".join(f"{game.game_id}L" for game in self)

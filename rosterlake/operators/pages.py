@@ -15,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rosterlake.functions import markup
-from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable, route
+from rosterlake.functions.web import FETCH_ORDER, MOVED, PAGE_KEY, is_blocked, is_readable, route
 from rosterlake.games import Games
+from rosterlake.operators.graphs import follow_to_end
 from rosterlake.operators.joins import last_per_key
 from rosterlake.operators.sizing import spread
 from rosterlake.scratch import materialize
@@ -59,6 +60,12 @@ def latest_fetches(fetches: DataFrame, *columns: str | Column) -> DataFrame:
     return last_per_key(fetches.select(*PAGE_KEY, *FETCH_ORDER, "status", *columns), PAGE_KEY, FETCH_ORDER)
 
 
+def redirect_ends(latest: DataFrame) -> DataFrame:
+    """Each url that now redirects, as `source`, with the `target` that it ends at and the `hops`; nulls for a loop."""
+    moves = latest.where(F.col("status").isin(*MOVED) & F.isnotnull("redirect_url"))
+    return follow_to_end(moves.selectExpr("game_id", "url AS source", "redirect_url AS target"))
+
+
 class CurrentPages(NamedTuple):
     """The latest fetch of every page, and the games that are not blocked.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlake.games import Game
 from rosterlake.model import AFFILIATION, FACTS, GENDER, StarPart, published_name
 from rosterlake.plans.reports import count_characters
+from rosterlake.session import small_frame
 from rosterlake.sources.console import SqlConsole, quote, table_name
 from rosterlake.sources.store import Store
 
@@ -75,7 +76,7 @@ def sql_console_session(spark: SparkSession, data_dir: str) -> DataFrame:
         if error is not None:
             log.warning("statement %d failed: %s", number, error.splitlines()[0])
         transcript.append((number, game.game_id, error is None, rows.first()[0] if error is None else None))
-    return spark.createDataFrame(transcript, "statement_no int, game_id bigint, succeeded boolean, answer bigint")
+    return small_frame(spark, transcript, "statement_no int, game_id bigint, succeeded boolean, answer bigint")
 
 
 def _overview(game: Game) -> str:

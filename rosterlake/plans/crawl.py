@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import micros
 from rosterlake.functions.web import FETCH_ORDER, MOVED, NOT_FOUND, PAGE_KEY, is_blocked, is_served, route
 from rosterlake.model import LIST_LINES, NAME_LIST_LAYOUTS, PAGE_FETCHES, Table
-from rosterlake.operators.graphs import follow_to_end
 from rosterlake.operators.joins import last_per_key, lookup
 from rosterlake.operators.name_lists import listed_pages
 from rosterlake.operators.ordering import cut_groups, running_totals
-from rosterlake.operators.pages import latest_fetches
+from rosterlake.operators.pages import latest_fetches, redirect_ends
 from rosterlake.operators.spans import chain_spans, spans_per_period
 from rosterlake.scratch import materialize
 from rosterlake.sources.crawler import LEAST_PAUSE, crawl, schedule_requests
@@ -109,11 +108,10 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     The `outcome` tells what is there: a 'page', an address that is 'unfetched' or has 'failed', or an endless 'loop'.
     """
     latest = materialize(latest_fetches(Store(spark, data_dir).read(PAGE_FETCHES), "redirect_url"))
-    moves = latest.where(F.col("status").isin(*MOVED) & F.isnotnull("redirect_url"))
-    ends = follow_to_end(moves.selectExpr("game_id", "url AS source", "redirect_url AS target"))
     answer = F.when(is_served(), "page").otherwise("failed")
     found = latest.select("game_id", F.col("url").alias("target"), answer.alias("found"))
-    return ends.join(found, ["game_id", "target"], "left").selectExpr(
+    ends = redirect_ends(latest).join(found, ["game_id", "target"], "left")
+    return ends.selectExpr(
         "game_id",
         "source AS url",
         "target AS final_url",

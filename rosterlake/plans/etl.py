@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import CLEANED_EXTRACTS, CORRECTIONS, EXTRACTED_RECORDS, VALUES_SCHEMA, Table
+from rosterlake.model import CLEANED_EXTRACTS, CORRECTIONS, EXTRACTED_RECORDS, GAMES, VALUES_SCHEMA, Table
 from rosterlake.operators.cleaning import clean_records, judge_records
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.star import readable_facts
@@ -69,8 +69,11 @@ class Etl:
             stage_stars(self.output, judge_records(games.rows_of(self._records(CLEANED_EXTRACTS)), games), games)
 
     def load(self) -> None:
+        """The settings go along, so that reports and the SQL console can work from the output folder alone."""
         games = self.source.games()
         replace_stars(self.output, read_staged_stars(self.output, games), games)
+        if self.output != self.source:
+            self.output.overwrite(GAMES, games.to_frame())
 
     def _records(self, table: Table) -> DataFrame:
         """An extracted record's id within its game is its ordinal, so later stages need not number it again."""

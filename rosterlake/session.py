@@ -1,14 +1,18 @@
 """Spark session settings, and helpers for running work on a session. No result depends on any of the settings."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -37,6 +41,8 @@ _SINGLE_PROCESS_DEFAULTS = {
 
 _MAX_CONCURRENT_ACTIONS = 8
 
+_settings_lock = RLock()
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that spark-submit names, or on `cores` threads of this machine."""
@@ -64,17 +70,25 @@ def fill_in_defaults(spark: SparkSession) -> None:
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block and put the session's own back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow makes them constants of the plan and starts no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -1,6 +1,7 @@
 """Read-only SQL over the stars of one database, with each game's tables under its own schema."""
 
 import json
+import re
 import time
 from collections import Counter
 from functools import partial
@@ -22,6 +23,9 @@ _OUTSIDE_CODE = ("ScriptTransformation", "CallMethodViaReflection", "TryReflect"
 # Plan nodes that read stored data.
 _SCANS = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation")
 
+# A closing semicolon, with any blank lines and comments after it.
+_STATEMENT_END = re.compile(r";(?:[;\s]|--[^\n'\"`]*+)*+\Z")
+
 
 class Refusal(Exception):
     """A statement is more than the console allows."""
@@ -80,7 +84,7 @@ class SqlConsole:
             )
 
     def _checked_query(self, text: str) -> DataFrame:
-        text = text.rstrip("; \t\r\n")
+        text = _STATEMENT_END.sub("", text)
         try:
             # Spark runs a command as soon as it is submitted. Its grammar lets only a query stand in parentheses.
             query = self._session.sql(f"({text}\n)")

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import LIST_LINES, RECORD_FILES, Table
+from rosterlake.games import Games
+from rosterlake.model import CORRECTIONS, GAMES, LIST_LINES, RECORD_FILES, Table
 from rosterlake.operators.ordering import number_rows
+from rosterlake.scratch import materialize
 
 
-def read_settings(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A JSON array of objects as rows of `table`. Keys that are left out are null; a value of a wrong type fails."""
-    return spark.read.schema(table.schema).options(multiLine=True, mode="FAILFAST").json(path)
+def read_games(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON array of objects as the table `games`."""
+    required = ["game_id", "database_name", "schema_name", "layout", "second_dim", "wiki_url"]
+    return Games.from_table(_read_json(spark, path, GAMES, required)).to_frame()
+
+
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON array of objects as the table `corrections`."""
+    return _read_json(spark, path, CORRECTIONS, ["rule_id", "game_id", "set_column", "new_value"])
 
 
 def read_name_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +40,14 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return RECORD_FILES.conform(number_rows(_whole_files(spark, path, "csv"), [], ["game_id", "file"], "file_id"))
 
 
+def _read_json(spark: SparkSession, path: str, table: Table, required: list[str]) -> DataFrame:
+    """Read and check the whole file now, so that a faulty one fails before it has replaced anything."""
+    rows = materialize(spark.read.schema(table.schema).options(multiLine=True, mode="FAILFAST").json(path))
+    if incomplete := rows.where(" OR ".join(f"{column} IS NULL" for column in required)).first():
+        raise ValueError(f"An entry in {path} lacks one of {', '.join(required)}: {incomplete.asDict()}")
+    return rows
+
+
 def _whole_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
     reader = spark.read.schema("value string, game_id bigint").option("pathGlobFilter", f"*.{extension}")
     return reader.text(path, wholetext=True).selectExpr("game_id", "_metadata.file_name AS file", "value AS content")

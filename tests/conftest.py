@@ -1,27 +1,32 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from rosterlake.session import build_session
 from tests import odd_rows
-from tests.support import write_tables
+from tests.support import as_if_large, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Far from UTC and with tiny shuffle partitions, so that a dependence on either shows."""
+    """Far from UTC and with tiny shuffle partitions, so that a dependence on either shows. Tasks get a second try."""
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         cores=4,
         settings={
-            "spark.checkpoint.dir": str(home / "shared"),
+            "spark.master": "local[4,2]",
+            "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(home / "shared"))
     yield session
     session.stop()
 
@@ -36,11 +41,24 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.make_tables(seed=1))
 
 
-@pytest.fixture(scope="session", params=["odd_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, odd_dir):
+    """Gives a job's result, or raises its error. The jobs of a module's selected tests are run side by side.
+
+    The odd rows go the way of a large input, and the sample that of a small one.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with as_if_large() if data_dir == odd_dir else nullcontext(), ThreadPoolExecutor(6) as pool:
+        futures = {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+    return lambda job: futures[job].result()
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Makes an input folder from lists of rows. Tables that are not named are empty."""

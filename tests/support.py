@@ -1,13 +1,16 @@
 """Writing small input tables, and comparing results regardless of row order."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rosterlake import model
+from rosterlake.operators import ordering, sizing
 
 INPUT_TABLES = (
     model.GAMES,
@@ -29,6 +32,13 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def as_if_large():
+    """Make the smallest input go the way of a large one."""
+    with patch.multiple(sizing, ONE_TASK_BYTES=-1, SMALLEST_SPLIT_BYTES=0), patch.object(ordering, "ROWS_PER_PIECE", 7):
+        yield
+
+
 def at(seconds):
     """An instant counted from an hour before a UTC week ends."""
     return datetime(2025, 1, 12, 23, tzinfo=UTC) + timedelta(seconds=seconds)
@@ -45,13 +55,31 @@ def game(game_id, layout=model.INFOBOX_REGION, **settings):
     } | settings
 
 
-def write_tables(folder, **rows_by_table):
+def fetch(fetch_id, game_id, title, seconds=None, **answer):
+    """A fetch that was served, at as many seconds as its id unless told otherwise."""
+    url = f"https://wiki{game_id}.example/wiki/{title}"
+    fetched_at = at(fetch_id if seconds is None else seconds)
+    return {"fetch_id": fetch_id, "game_id": game_id, "url": url, "fetched_at": fetched_at, "status": 200} | answer
+
+
+def character_page(name, **fields):
+    """A made-up page with a complete infobox. A field that is given as None is left out."""
+    fields = {"gender": "Female", "nation": "North", "releaseDate": "May 2, 2021"} | fields
+    boxes = (f'<div data-source="{key}"><div>{value}</div></div>' for key, value in fields.items() if value is not None)
+    return f"<h1>{name}</h1>{''.join(boxes)}"
+
+
+def write_table(path, table, rows):
     """Rows are tuples in column order or dicts; what they leave out is null."""
+    rows = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def write_tables(folder, **rows_by_table):
     assert set(rows_by_table) <= {table.name for table in INPUT_TABLES}
     for table in INPUT_TABLES:
-        rows = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows_by_table.get(table.name, [])]
-        schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])
-        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{table.name}.parquet")
+        write_table(f"{folder}/{table.name}.parquet", table, rows_by_table.get(table.name, []))
     return str(folder)
 
 
@@ -62,8 +90,9 @@ def read_table(folder, name):
 def run_sql(folder, sql, **replacements):
     """Run DuckDB SQL on the tables in `folder`, or on Arrow tables given in their place."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.register(table.name, replacements.get(table.name, pq.read_table(f"{folder}/{table.name}.parquet")))
+        stored = {table.name: pq.read_table(f"{folder}/{table.name}.parquet") for table in INPUT_TABLES}
+        for name, rows in (stored | replacements).items():
+            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -35,7 +35,7 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_equals_brute_force(spark, data_dir, job):
+def test_job_equals_brute_force(result_of, data_dir, job):
     expected = bag(EXPECTED[job](data_dir))
     assert expected
-    assert_rows(job(spark, data_dir), expected.elements())
+    assert_rows(result_of(job), expected.elements())

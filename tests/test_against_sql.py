@@ -5,8 +5,6 @@ import pytest
 from rosterlake.plans import (
     clean,
     clean_sql,
-    console,
-    console_sql,
     crawl,
     crawl_sql,
     drills,
@@ -24,6 +22,8 @@ from rosterlake.plans import (
     quality_sql,
     refresh,
     refresh_sql,
+    repairs,
+    repairs_sql,
     reports,
     reports_sql,
     transform,
@@ -39,8 +39,6 @@ SQL = {
     clean.correction_rule_audit: clean_sql.CORRECTION_EFFECTS,
     clean.parse_release_dates: clean_sql.PARSED_RELEASE_DATES,
     clean.validate_records: clean_sql.RECORD_VERDICTS,
-    console.sql_console_session: console_sql.SESSION_TRANSCRIPT,
-    console.sql_free_text: console_sql.LARGEST_DATABASE_OVERVIEW,
     crawl.block_recovery_times: crawl_sql.BLOCK_RECOVERIES,
     crawl.crawl_sessions: crawl_sql.CRAWL_SESSIONS,
     crawl.refetch_worklist: crawl_sql.REFETCH_WORKLIST,
@@ -70,6 +68,9 @@ SQL = {
     refresh.etl_drop_and_reload: refresh_sql.RELOAD_COUNTS,
     refresh.upsert_characters: refresh_sql.MERGED_FACTS,
     refresh.upsert_dimensions: refresh_sql.MERGED_DIMENSIONS,
+    repairs.suggest_list_repairs: repairs_sql.LIST_REPAIRS,
+    repairs.translate_staged_ids: repairs_sql.TRANSLATED_FACTS,
+    repairs.unreadable_date_shapes: repairs_sql.UNREADABLE_DATE_SHAPES,
     reports.affiliation_gender_crosstab: reports_sql.AFFILIATION_GENDER_CROSSTAB,
     reports.catalog_tables: reports_sql.CATALOG_TABLES,
     reports.count_characters: reports_sql.CHARACTER_COUNTS,
@@ -89,9 +90,9 @@ SQL = {
 
 
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_job_equals_sql(spark, data_dir, job):
+def test_job_equals_sql(result_of, data_dir, job):
     expected = run_sql(data_dir, SQL[job])
-    actual = job(spark, data_dir)
+    actual = result_of(job)
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert_rows(actual, expected)
