@@ -11,16 +11,16 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from rosterlake.jobs import find_jobs, stores_output
-from rosterlake.model import CORRECTIONS, GAMES, LIST_LINES, LOAD_ORDER, RECORD_FILES
+from rosterlake.model import CORRECTIONS, GAMES, LIST_LINES, LOAD_ORDER, RECORD_FILES, ROSTER_ADDRESSES
 from rosterlake.plans.console import predefined_queries
 from rosterlake.plans.etl import RETRY_DELAY, Etl, ResumableRun
 from rosterlake.plans.publish import load_to_database_server
 from rosterlake.plans.reports import count_characters
 from rosterlake.session import build_session
+from rosterlake.sources import text_files
 from rosterlake.sources.console import SqlConsole, table_name
 from rosterlake.sources.database import DatabaseServer
 from rosterlake.sources.store import Store
-from rosterlake.sources.text_files import read_corrections, read_csv_files, read_games, read_name_lists
 from rosterlake.streaming import fetches, records
 
 PASSWORD_VARIABLE = "ROSTERLAKE_DB_PASSWORD"
@@ -51,10 +51,11 @@ def import_files(spark: SparkSession, args: Namespace) -> None:
     """Turn hand-kept files into input tables, in place of the earlier ones."""
     lake = Store(spark, args.data_dir)
     inputs = [
-        (GAMES, read_games, args.games),
-        (CORRECTIONS, read_corrections, args.corrections),
-        (LIST_LINES, read_name_lists, args.name_lists),
-        (RECORD_FILES, read_csv_files, args.record_files),
+        (GAMES, text_files.read_games, args.games),
+        (CORRECTIONS, text_files.read_corrections, args.corrections),
+        (ROSTER_ADDRESSES, text_files.read_roster_addresses, args.rosters),
+        (LIST_LINES, text_files.read_name_lists, args.name_lists),
+        (RECORD_FILES, text_files.read_csv_files, args.record_files),
     ]
     for table, read, path in inputs:
         lake.create(table)
@@ -149,6 +150,7 @@ def _parser() -> ArgumentParser:
     options = add_command("import", import_files)
     options.add_argument("--games", help="a JSON array of game settings")
     options.add_argument("--corrections", help="a JSON array of correction rules")
+    options.add_argument("--rosters", help="a JSON array of roster pages: game_id, listing_no and url")
     options.add_argument("--name-lists", help="a folder of game_id=<id>/*.txt")
     options.add_argument("--record-files", help="a folder of game_id=<id>/*.csv")
 
@@ -168,7 +170,7 @@ def _parser() -> ArgumentParser:
     options = add_command("sql", run_sql)
     options.add_argument("database", metavar="DATABASE")
     options.add_argument("statement", metavar="STATEMENT", nargs="?")
-    options.add_argument("--predefined", choices=["gender", "affiliation", "total"], help="count each game's characters")
+    options.add_argument("--predefined", choices=["gender", "affiliation", "total"], help="count characters per game")
 
     options = add_command("publish", publish)
     options.add_argument("--url", required=True, help="a JDBC url with {database} in place of the database's name")

@@ -32,6 +32,11 @@ def route() -> Column:
     return F.when(is_served(), "ok").when(is_blocked(), "blocked").otherwise("skipped")
 
 
+def site_of(url: Column | str) -> Column:
+    """The host in an address. Spark's parse_url would refuse the unescaped characters that page titles bring in."""
+    return F.regexp_extract(url, "^[^/]*//([^/]*)", 1)
+
+
 def page_url(wiki_url: Column | str, name: Column | str) -> Column:
     """The address of the page with this title. Nothing is trimmed or escaped."""
     return F.concat(wiki_url, F.replace(name, F.lit(" "), F.lit("_")))

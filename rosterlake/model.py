@@ -53,6 +53,7 @@ CORRECTIONS = Table(
     "rule_id bigint, game_id bigint, match_name string, match_affiliation string, match_year int, "
     "set_column string, new_value string",
 )
+ROSTER_ADDRESSES = Table("roster_addresses", "game_id bigint, listing_no bigint, url string")
 
 # Raw material.
 LIST_LINES = Table("list_lines", "line_id bigint, game_id bigint, line string")

@@ -89,14 +89,6 @@ def listing_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFra
 
     The records also carry that page's `url` and `page_gender`.
     """
-    name = trim(_cell(1))
-    roster = _roster_rows(games, pages, body_no=1).withColumns(
-        {
-            "name": name,
-            "gender": _roster_gender(games, name, _cell(3)),
-            "url": roster_page_url(games.setting("wiki_url"), name),
-        }
-    )
     details = _page_values(
         games,
         pages,
@@ -104,7 +96,19 @@ def listing_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFra
         release_date=field_value("release_date"),
         page_gender=field_value("gender"),
     )
-    return roster.join(details, list(PAGE_KEY), "left")
+    return roster_characters(games, pages).join(details, list(PAGE_KEY), "left")
+
+
+def roster_characters(games: Games, pages: DataFrame) -> DataFrame:
+    """The rows of rosters that give only `name` and `gender`, each with the `url` of the character's own page."""
+    name = trim(_cell(1))
+    return _roster_rows(games, pages, body_no=1).withColumns(
+        {
+            "name": name,
+            "gender": _roster_gender(games, name, _cell(3)),
+            "url": roster_page_url(games.setting("wiki_url"), name),
+        }
+    )
 
 
 def ragged_listing(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:

@@ -63,12 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges)
     while not merges or not edges.isEmpty():
-        ranked = (F.struct(F.xxhash64(end, F.lit(len(merges))).alias("rank"), F.col(end).alias("node")) for end in _ENDS)
-        merged = materialize(
-            edges.select("game_id", F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("first_end"))
-            .groupBy("game_id", "node")
-            .agg(F.min("first_end")["node"].alias("component"))
-        )
+        merged = materialize(_first_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         between = _rename(_rename(edges, "source", merged), "target", merged).where("source != target")
         ordered = between.select("game_id", F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target"))
@@ -79,6 +74,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the first of itself and its neighbours in a random order, as `component`."""
+    ranked = (F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in _ENDS)
+    return (
+        edges.select("game_id", F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("first_end"))
+        .groupBy("game_id", "node")
+        .agg(F.min("first_end")["node"].alias("component"))
+    )
+
+
 def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in `column` with their components, where they have one."""
     names = components.selectExpr("game_id", f"node AS {column}", "component AS new_name")

@@ -44,7 +44,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, s
 
 def cut_numbered(rows: DataFrame, number: str) -> DataFrame:
     """Add column `PIECE` to rows that are already numbered within their groups. This takes no pass over them."""
-    return _left_whole(rows) if fits_one_task(rows) else rows.withColumn(PIECE, F.expr(f"{number} DIV {ROWS_PER_PIECE}"))
+    if fits_one_task(rows):
+        return _left_whole(rows)
+    return rows.withColumn(PIECE, F.expr(f"{number} DIV {ROWS_PER_PIECE}"))
 
 
 def cut_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

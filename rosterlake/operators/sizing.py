@@ -25,15 +25,15 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether `rows` is made from so little that Spark would give it fewer tasks than there are cores."""
-    return not rows.isStreaming and _input_bytes(rows) < _cores(rows) * SMALLEST_SPLIT_BYTES
+    return not rows.isStreaming and _input_bytes(rows) < core_count(rows) * SMALLEST_SPLIT_BYTES
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that is heavy per row. A large one is left where it is."""
-    return rows.repartition(_cores(rows), *keys) if leaves_cores_idle(rows) else rows
+    return rows.repartition(core_count(rows), *keys) if leaves_cores_idle(rows) else rows
 
 
-def _cores(rows: DataFrame) -> int:
+def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 

@@ -39,12 +39,13 @@ def _chain(
     in_order = Window.partitionBy("game_id", *within).orderBy("started_at")
     gap = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
     bridged = F.col("gap") <= micros(max_gap)
+    with_gaps = {
+        name: F.col(name) + F.when(bridged & meets(F.col("gap")), 1).otherwise(0) for name, meets in gap_counts.items()
+    }
     return (
         spans.withColumn("gap", gap)
         .withColumn("chain", F.sum(F.when(bridged, 0).otherwise(1)).over(in_order))
-        .withColumns(
-            {name: F.col(name) + F.when(bridged & meets(F.col("gap")), 1).otherwise(0) for name, meets in gap_counts.items()}
-        )
+        .withColumns(with_gaps)
         .groupBy("game_id", *within, "chain")
         .agg(
             F.min("started_at").alias("started_at"),

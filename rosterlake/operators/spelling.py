@@ -13,24 +13,41 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
 
     Two spellings are that close exactly if both consist of the same head, at most one code point, and the same tail.
     Each spelling is filed under all its (head, tail) pairs and linked to the first spelling of each, which connects a
-    group of n with n - 1 edges. Heads and tails are hashed by a running XOR over their code points, so the work is
-    linear in the length of a spelling. A group has at most one spelling per code point.
+    group of n with n - 1 edges. A group has at most one spelling per code point. Heads and tails are compared by their
+    hashes, so each edge is checked against the spellings themselves in the end.
+    """
+    first_of_group = F.min("node").over(Window.partitionBy("game_id", "head", "tail"))
+    edges = (
+        _heads_and_tails(spellings)
+        .select("game_id", first_of_group.alias("source"), F.col("node").alias("target"))
+        .where("source != target")
+        .distinct()
+    )
+    for end in ("source", "target"):
+        edges = lookup(edges, spellings.selectExpr(f"node AS {end}", f"spelling AS {end}_spelling"), end, "inner")
+    return edges.where("levenshtein(source_spelling, target_spelling, 1) = 1").select("game_id", "source", "target")
+
+
+def _heads_and_tails(spellings: DataFrame) -> DataFrame:
+    """For each place in a spelling, the hash of the `head` before it, with those of the `tail` from it and after it.
+
+    A hash is the XOR of its letters' hashes, each taken with its distance from the start or from the end. Running XORs
+    thus give them all in time that is linear in the length of a spelling.
     """
     # The extra letter stands for the place behind the end, where a code point may be inserted.
     letters = spellings.repartition("node").selectExpr(
         "game_id", "node", "length(spelling) AS size", "posexplode(split(concat(spelling, '$'), '')) AS (place, letter)"
     )
-    from_start = Window.partitionBy("node").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_head, in_tail = F.xxhash64("letter", "place"), F.expr("xxhash64(letter, size - place)")
-    head = F.bit_xor(in_head).over(from_start).bitwiseXOR(in_head)
-    tail_after = F.bit_xor(in_tail).over(from_start).bitwiseXOR(
-        F.bit_xor(in_tail).over(from_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    )
-    filed = letters.withColumns({"head": head, "after": tail_after}).select(
-        "game_id", "node", "head", F.explode(F.array("after", F.col("after").bitwiseXOR(in_tail))).alias("tail")
+    in_order = Window.partitionBy("node").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    in_head, in_tail = F.expr("xxhash64(letter, place)"), F.expr("xxhash64(letter, size - place)")
+    hashed = letters.withColumns(
+        {
+            "head": F.bit_xor(in_head).over(so_far).bitwiseXOR(in_head),
+            "tail_after": F.bit_xor(in_tail).over(whole).bitwiseXOR(F.bit_xor(in_tail).over(so_far)),
+        }
     )
-    first = F.min("node").over(Window.partitionBy("game_id", "head", "tail"))
-    edges = filed.select("game_id", first.alias("source"), F.col("node").alias("target")).where("source != target").distinct()
-    for end in ("source", "target"):
-        edges = lookup(edges, spellings.selectExpr(f"node AS {end}", f"spelling AS {end}_spelling"), end, "inner")
-    return edges.where("levenshtein(source_spelling, target_spelling, 1) = 1").select("game_id", "source", "target")
+    tails = F.array("tail_after", F.col("tail_after").bitwiseXOR(in_tail))
+    return hashed.select("game_id", "node", "head", F.explode(tails).alias("tail"))

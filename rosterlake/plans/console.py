@@ -37,7 +37,9 @@ def predefined_queries(game: Game) -> dict[str, str]:
     }
 
 
-def sql_free_text(spark: SparkSession, data_dir: str, database: str | None = None, text: str | None = None) -> DataFrame:
+def sql_free_text(
+    spark: SparkSession, data_dir: str, database: str | None = None, text: str | None = None
+) -> DataFrame:
     """Answer a typed query over the stars of one database, or raise `QueryError` with the reason.
 
     The database defaults to the one with the most characters, and the query to an overview of all its schemas.

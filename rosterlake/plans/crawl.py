@@ -1,6 +1,6 @@
 """How the crawl went, and what it has to ask for next."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from rosterlake.operators.ordering import cut_groups, running_totals
 from rosterlake.operators.pages import latest_fetches, redirect_ends
 from rosterlake.operators.spans import chain_spans, spans_per_period
 from rosterlake.scratch import materialize
-from rosterlake.sources.crawler import LEAST_PAUSE, crawl, schedule_requests
-from rosterlake.sources.http_client import fetch_over_http
+from rosterlake.sources.crawler import LEAST_PAUSE
 from rosterlake.sources.store import Store
 
 FAILED_FETCHES = Table(
@@ -31,17 +30,6 @@ WORKLIST = Table(
 SESSION_GAP = timedelta(minutes=5)
 
 
-def fetch_wiki_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Request every page on the name lists over HTTP and add the answers to the crawl log in `output_dir`."""
-    requests = schedule_requests(pages_to_request(Store(spark, data_dir)))
-    return crawl(requests, Store.for_output(spark, output_dir), fetch_over_http, datetime.now(UTC))
-
-
-def pages_to_request(source: Store) -> DataFrame:
-    """Each page that a name list names, once."""
-    return listed_pages(source.read(LIST_LINES), source.games().with_layout(*NAME_LIST_LAYOUTS))
-
-
 def route_fetches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each game's ok, blocked and skipped fetches, and store the last two kinds in a report.
 

@@ -29,7 +29,8 @@ def approx_distinct_values(spark: SparkSession, data_dir: str, output_dir: str |
     the new records, and records that are seen twice add nothing.
     """
     output = Store.for_output(spark, output_dir)
-    values = Store(spark, data_dir).read(CHARACTER_RECORDS).unpivot("game_id", ["name", "affiliation"], "column_name", "value")
+    records = Store(spark, data_dir).read(CHARACTER_RECORDS)
+    values = records.unpivot("game_id", ["name", "affiliation"], "column_name", "value")
     # The sketch skips empty text, so every value gets a mark in front. Null stays null.
     sketch = F.hll_sketch_agg(F.concat(F.lit("="), "value"), _REGISTER_BITS)
     output.append(DISTINCT_SKETCHES, values.groupBy("game_id", "column_name").agg(sketch.alias("sketch")))

@@ -27,7 +27,7 @@ FROM (SELECT *, {any_date("date_text")} AS expected_date
             QUALIFY row_number() OVER (PARTITION BY game_id, name ORDER BY staged_at DESC, record_id DESC) = 1))
 WHERE date_text = 'TBA' OR days_ahead > 0"""
 
-# DuckDB measures edit distance in bytes, so that only narrows the pairs down; code points are then compared by position.
+# DuckDB measures edit distance in bytes, which only narrows the pairs down; code points are then compared one by one.
 LABEL_VARIANTS = f"""
 WITH RECURSIVE labels AS MATERIALIZED (
     SELECT game_id, {without_remark("affiliation")} AS label, count(*) AS records

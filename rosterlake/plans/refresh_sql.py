@@ -78,7 +78,8 @@ MERGED_FACTS = f"""{_MERGE},
 written AS (
     SELECT game_id,
            coalesce(character_id, row_number() OVER (PARTITION BY game_id, change_kind ORDER BY record_id) + (
-               SELECT coalesce(max(character_id), 0) FROM character_info f WHERE f.game_id = c.game_id)) AS character_id,
+               SELECT coalesce(max(character_id), 0) FROM character_info f
+               WHERE f.game_id = c.game_id)) AS character_id,
            name,
            (SELECT min(member_id) FROM members m
             WHERE m.game_id = c.game_id AND dim_name = 'gender' AND label = c.gender) AS gender_id,

@@ -4,7 +4,7 @@ Requests go out in waves. A task handles one site's share of a wave, and each wa
 begins, so a lost executor repeats at most that share however long a site's list is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterlake.functions.web import BLOCKED, is_blocked
+from rosterlake.functions.web import BLOCKED, is_blocked, site_of
 from rosterlake.model import PAGE_FETCHES
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.ordering import number_rows
@@ -30,16 +30,16 @@ LONGEST_PAUSE = timedelta(seconds=15)
 Fetcher = Callable[[dict, datetime], http_client.Answer]
 
 
-def schedule_requests(pages: DataFrame) -> DataFrame:
-    """Queue the pages of each `site` in list order, as `request_no`, each with a random-looking `pause_seconds`."""
+def schedule_requests(pages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Queue the pages of each `site` in this order, as `request_no`, each with a random-looking `pause_seconds`."""
     spread_millis = (LONGEST_PAUSE - LEAST_PAUSE) // timedelta(milliseconds=1)
     requests = pages.withColumns(
         {
-            "site": F.regexp_extract("url", "^[^/]*//([^/]*)", 1),
+            "site": site_of("url"),
             "pause_seconds": LEAST_PAUSE.total_seconds() + F.pmod(F.xxhash64("url"), spread_millis + 1) / 1000,
         }
     )
-    return number_rows(requests, ["site"], ["first_line_id"], "request_no")
+    return number_rows(requests, ["site"], order, "request_no")
 
 
 def crawl(requests: DataFrame, output: Store, fetch: Fetcher, start: datetime, wave_size: int = 360) -> DataFrame:
@@ -59,8 +59,12 @@ def crawl(requests: DataFrame, output: Store, fetch: Fetcher, start: datetime, w
             return output.read(PAGE_FETCHES).where(F.col("fetch_id") >= first_id)
         answers = materialize(_fetch_wave(wave, fetch))
         output.append(PAGE_FETCHES, answers)
-        sites = answers.groupBy("site").agg(F.max("fetched_at").alias("last_at"), F.count_if(is_blocked()).alias("blocks"))
-        open_sites = sites.where("blocks = 0").drop("blocks")
+        open_sites = (
+            answers.groupBy("site")
+            .agg(F.max("fetched_at").alias("last_at"), F.count_if(is_blocked()).alias("refusals"))
+            .where("refusals = 0")
+            .drop("refusals")
+        )
         requested += wave_size
 
 

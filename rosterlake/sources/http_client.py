@@ -27,7 +27,8 @@ def fetch_over_http(request: dict, not_before: datetime) -> Answer:
         with _open(Request(quote(url, safe="%/:?&=+,;@'()!*"), headers={"User-Agent": USER_AGENT})) as response:
             body = response.read().decode(response.headers.get_content_charset("utf-8"), errors="replace")
             location = response.headers.get("Location")
-            return Answer(datetime.now(UTC), response.status, response.reason, location and urljoin(url, location), body)
+            redirect_url = urljoin(url, location) if location else None
+            return Answer(datetime.now(UTC), response.status, response.reason, redirect_url, body)
     except (OSError, HTTPException, LookupError, ValueError) as error:
         return Answer(datetime.now(UTC), None, str(error))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from rosterlake.games import Games
 from rosterlake.model import CHARACTER_RECORDS, GAMES, LOAD_ORDER, Star, StarPart, Table
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.sizing import leaves_cores_idle, spread
+from rosterlake.operators.sizing import fits_one_task, leaves_cores_idle, spread
 from rosterlake.scratch import hadoop_path, shared_folder
 from rosterlake.session import fill_in_defaults, run_together
 
@@ -39,13 +39,11 @@ class Store:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
 
-    def exists(self, table: Table) -> bool:
-        file_system, location = hadoop_path(self.spark, self.path(table))
-        return file_system.exists(location)
-
     def has_files(self, table: Table) -> bool:
-        """Whether any data file was committed. A failed first write leaves the table's folder but no such file."""
-        return self.exists(table) and bool(self.read(table).inputFiles())
+        """Whether any data was committed. A failed first write leaves the table's folder, but only hidden files."""
+        file_system, location = hadoop_path(self.spark, self.path(table))
+        entries = file_system.listStatus(location) if file_system.exists(location) else ()
+        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
@@ -83,19 +81,18 @@ class Store:
         _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions in which `rows` fall.
 
         Spark writes the new folders aside and swaps them in once every task has succeeded, so a partition appears
-        whole, and a failed write leaves the earlier rows readable.
+        whole, and a failed write leaves the earlier rows readable. Rows that are `clustered`, lying in long runs of one
+        partition, are written without another shuffle.
         """
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        writer = _writer(table, rows, clustered).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
     def replace_games(self, table: Table, rows: DataFrame, games: Games, clustered: bool = False) -> None:
-        """Make `rows` the only rows of `games` in a table with a folder per game. Other games keep theirs.
-
-        Rows that are `clustered`, lying in long runs of one game, are written without another shuffle.
-        """
+        """Like `replace_partitions` on a table with a folder per game, but any of `games` without rows is emptied."""
         replace_game_folders(_arranged(table, rows, clustered), games, self.path(table), "parquet")
 
     def rows_beside(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -139,18 +136,18 @@ def replace_game_folders(rows: DataFrame, games: Games, path: str, file_format:
             rows.drop("game_id").limit(0).write.save(f"{path}/{name}", file_format, "overwrite", **options)
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    writer = _arranged(table, rows).write
+def _writer(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+    writer = _arranged(table, rows, clustered).write
     return writer.partitionBy(table.partition) if table.partition else writer
 
 
-def _arranged(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, clustered: bool) -> DataFrame:
     """The table's columns of `rows`, divided among tasks so that no folder gets a sliver from each of them."""
     rows = table.conform(rows)
-    if table.partition is None:
+    if table.partition is None or (clustered and not fits_one_task(rows)):
         return rows
     if leaves_cores_idle(rows):
         # With few rows the time goes into making the folders, which all cores can share.
         return spread(rows, table.partition)
     # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
-    return rows if clustered else rows.hint("rebalance", table.partition)
+    return rows.hint("rebalance", table.partition)

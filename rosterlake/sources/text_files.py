@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.games import Games
-from rosterlake.model import CORRECTIONS, GAMES, LIST_LINES, RECORD_FILES, Table
+from rosterlake.model import CORRECTIONS, GAMES, LIST_LINES, RECORD_FILES, ROSTER_ADDRESSES, Table
 from rosterlake.operators.ordering import number_rows
 from rosterlake.scratch import materialize
 
@@ -20,6 +20,11 @@ def read_corrections(spark: SparkSession, path: str) -> DataFrame:
     return _read_json(spark, path, CORRECTIONS, ["rule_id", "game_id", "set_column", "new_value"])
 
 
+def read_roster_addresses(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON array of objects as the table `roster_addresses`."""
+    return _read_json(spark, path, ROSTER_ADDRESSES, ROSTER_ADDRESSES.columns)
+
+
 def read_name_lists(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files `<path>/game_id=<id>/*.txt`, as `list_lines`, in the order of file name and position."""
     files = _whole_files(spark, path, "txt").where("content != ''")

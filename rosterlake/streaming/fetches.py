@@ -5,19 +5,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.dates import period_start
+from rosterlake.functions.dates import period_start, utc_day
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable, route
 from rosterlake.model import PAGE_FETCHES, Table
 from rosterlake.operators.joins import last_per_key
 from rosterlake.operators.pages import field_first_line, field_value, read_parts
 from rosterlake.operators.spans import chain_spans, spans_per_period
 from rosterlake.sources.store import Store
+from rosterlake.streaming.copies import drop_copies
 from rosterlake.streaming.runner import StreamJob
 
 FETCH_HEALTH = Table(
-    "fetch_health", "game_id bigint, hour_start timestamp, ok_count bigint, blocked_count bigint, skipped_count bigint"
+    "fetch_health",
+    "game_id bigint, hour_start timestamp, ok_count bigint, blocked_count bigint, skipped_count bigint, month date",
+    "month",
+)
+BLOCK_ALERTS = Table(
+    "block_alerts", "game_id bigint, started_at timestamp, ended_at timestamp, blocked_count bigint", "game_id"
 )
-BLOCK_ALERTS = Table("block_alerts", "game_id bigint, started_at timestamp, ended_at timestamp, blocked_count bigint")
 PAGE_FIELDS = Table(
     "current_page_fields",
     "game_id bigint, url string, fetch_id bigint, fetched_at timestamp, name string, gender string, "
@@ -33,16 +38,16 @@ _STATUS_COLUMNS = ("fetch_id", "game_id", "fetched_at", "status")
 
 
 def fetch_health_job(output: Store) -> StreamJob:
-    """The table has a row per game and hour at most, so each batch simply writes it anew."""
+    """The table has a row per game and hour at most, so each batch simply swaps in all of it anew."""
     output.create(FETCH_HEALTH)
 
     def count_hours(fetches: DataFrame) -> DataFrame:
         hour = period_start("fetched_at", timedelta(hours=1)).alias("hour_start")
         counts = (F.count_if(route() == name).alias(f"{name}_count") for name in ("ok", "blocked", "skipped"))
-        return fetches.dropDuplicates(["fetch_id"]).groupBy("game_id", hour).agg(*counts)
+        return drop_copies(fetches, "fetch_id").groupBy("game_id", hour).agg(*counts)
 
     def store(hours: DataFrame, batch_id: int) -> None:
-        output.overwrite(FETCH_HEALTH, hours)
+        output.replace_partitions(FETCH_HEALTH, hours.withColumn("month", F.trunc(utc_day("hour_start"), "month")))
 
     return StreamJob("fetch_health", output, PAGE_FETCHES, _STATUS_COLUMNS, count_hours, "complete", store)
 
@@ -55,11 +60,12 @@ def block_alerts_job(output: Store) -> StreamJob:
     output.create(BLOCK_ALERTS)
 
     def count_refusals(fetches: DataFrame) -> DataFrame:
-        refusals = fetches.where(is_blocked()).dropDuplicates(["fetch_id"])
+        refusals = drop_copies(fetches.where(is_blocked()), "fetch_id")
         return spans_per_period(refusals, "fetched_at", BURST_GAP, F.count("*").alias("blocked_count"))
 
     def store(spans: DataFrame, batch_id: int) -> None:
-        output.overwrite(BLOCK_ALERTS, chain_spans(spans, BURST_GAP).where(F.col("blocked_count") >= BURST_SIZE))
+        bursts = chain_spans(spans, BURST_GAP)
+        output.replace_partitions(BLOCK_ALERTS, bursts.where(F.col("blocked_count") >= BURST_SIZE))
 
     return StreamJob("block_alerts", output, PAGE_FETCHES, _STATUS_COLUMNS, count_refusals, "complete", store)
 
@@ -92,7 +98,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | No
     """Replay the crawl log into hourly counts of each game's ok, blocked and skipped requests."""
     output = Store.for_output(spark, output_dir)
     fetch_health_job(output).replay(Store(spark, data_dir))
-    return output.read(FETCH_HEALTH)
+    return output.read(FETCH_HEALTH).drop("month")
 
 
 def stream_block_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from rosterlake.operators.star import dimensions_of, members_of, new_members, re
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store
+from rosterlake.streaming.copies import drop_copies
 from rosterlake.streaming.runner import StreamJob
 
 NEW_CHARACTERS = Table(
@@ -43,7 +44,7 @@ def new_characters_job(source: Store, output: Store) -> StreamJob:
     output.create(NEW_CHARACTERS)
 
     def tally_names(records: DataFrame) -> DataFrame:
-        named = records.where("name != ''").dropDuplicates(["record_id"])
+        named = drop_copies(records.where("name != ''"), "record_id")
         first = first_per_key(named, CHARACTER_KEY, COLLECTION_ORDER, F.count("*").alias("sightings"))
         return first.withColumnsRenamed({"staged_at": "first_seen_at", "record_id": "first_record_id"})
 
@@ -65,7 +66,11 @@ def star_load_job(source: Store, output: Store) -> StreamJob:
     output.create(*LOADED_TABLES, REJECTED_RECORDS)
 
     def judge(records: DataFrame) -> DataFrame:
-        return judge_records(games.rows_of(records).dropDuplicates(["record_id"]), games)
+        return judge_records(drop_copies(games.rows_of(records), "record_id"), games)
+
+    def store_by_batch(table: Table, rows: DataFrame) -> None:
+        by_batch = Table(table.name, f"{table.schema}, batch_id bigint", "batch_id")
+        output.replace_partitions(by_batch, rows, clustered=True)
 
     def store_star(records: DataFrame) -> None:
         members = members_of(output.loaded_star(DIMENSIONS))
@@ -73,14 +78,14 @@ def star_load_job(source: Store, output: Store) -> StreamJob:
         appends = (partial(output.append, _flat(part.loaded), rows) for part, rows in dimensions_of(added).items())
         run_together(output.spark, *appends)
         facts = with_member_ids(records, dimensions_of(members.unionByName(added)))
-        output.replace_partitions(_by_batch(CHARACTER_INFO), facts.withColumnRenamed("record_id", "character_id"))
+        store_by_batch(CHARACTER_INFO, facts.withColumnRenamed("record_id", "character_id"))
 
     def store(judged: DataFrame, batch_id: int) -> None:
         judged = judged.withColumn("batch_id", F.lit(batch_id))
         run_together(
             output.spark,
             partial(store_star, accepted(judged)),
-            partial(output.replace_partitions, _by_batch(REJECTED_RECORDS), rejected(judged)),
+            partial(store_by_batch, REJECTED_RECORDS, rejected(judged)),
         )
 
     columns = ("record_id", "game_id", *RECORD_VALUES)
@@ -105,7 +110,3 @@ def stream_star_load(spark: SparkSession, data_dir: str, output_dir: str | None
 def _flat(table: Table) -> Table:
     """A batch adds few members, so it gets one file for them rather than one in each game's folder."""
     return replace(table, partition=None)
-
-
-def _by_batch(table: Table) -> Table:
-    return Table(table.name, f"{table.schema}, batch_id bigint", "batch_id")

@@ -1,8 +1,6 @@
 """Start a streaming job on a folder of arriving files, or replay a stored table through it.
 
-Rows may arrive twice and arbitrarily late, and none may be lost, so no job sets a watermark. A job that must count
-each row once keeps every id that it has seen. That state lives in RocksDB, on disk, and is saved with the job's
-progress under its output folder.
+A job's state lives in RocksDB, on disk, and is saved with its progress under its output folder.
 """
 
 import uuid
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.model import Table
+from rosterlake.operators.sizing import core_count, leaves_cores_idle
 from rosterlake.scratch import hadoop_path, scratch_path, scratch_scope
 from rosterlake.session import using_settings
 from rosterlake.sources.store import Store
@@ -43,17 +42,19 @@ class StreamJob:
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
 
-    def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
+    def start(self, landing_dir: str, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Follow the Parquet files under `landing_dir`, from where this job last stopped.
 
         With an `interval` such as '5 minutes' the job keeps running. Without one it ends when it has caught up.
+        Its first start fixes the number of `partitions` of its state, by default the session's shuffle partitions.
         """
         spark = self.output.spark
         stream = spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True).parquet(landing_dir)
         writer = self.transform(stream.select(*self.columns)).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         progress_dir = f"{self.output.root}/_progress/{self.name}"
-        with using_settings(spark, _STATE_SETTINGS):
+        settings = _STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+        with using_settings(spark, settings):
             return writer.foreachBatch(self._handle_batch).start(checkpointLocation=progress_dir)
 
     def replay(self, source: Store, deliveries: int = 3) -> None:
@@ -64,15 +65,16 @@ class StreamJob:
         spark = self.output.spark
         pending = f"{self.output.root}/_pending/{uuid.uuid4().hex}"
         landing = f"{self.output.root}/landing/{self.name}"
-        turn = F.monotonically_increasing_id() % deliveries
-        source.read(self.table).select(*self.columns, turn.alias("turn")).write.partitionBy("turn").parquet(pending)
+        rows = source.read(self.table).select(*self.columns)
+        rows.withColumn("turn", F.monotonically_increasing_id() % deliveries).write.partitionBy("turn").parquet(pending)
+        partitions = core_count(rows) if leaves_cores_idle(rows) else None
 
         file_system, landing_path = hadoop_path(spark, landing)
         file_system.mkdirs(landing_path)
         for delivery in file_system.globStatus(hadoop_path(spark, f"{pending}/turn=*")[1]):
             if not file_system.rename(delivery.getPath(), hadoop_path(spark, f"{landing}/{uuid.uuid4().hex}")[1]):
                 raise OSError(f"Could not move {delivery.getPath()} to {landing}.")
-            self.start(landing).awaitTermination()
+            self.start(landing, partitions=partitions).awaitTermination()
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Evaluate the stream's plan once, and go on in the ordinary session, which has adaptive execution."""

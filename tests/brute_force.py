@@ -2,7 +2,7 @@
 
 import csv
 import io
-from collections import defaultdict
+from collections import defaultdict, namedtuple
 from datetime import timedelta
 from functools import cache
 from html.parser import HTMLParser
@@ -18,6 +18,8 @@ from tests.support import read_table, run_sql
 SPACES = "".join(letter for letter in map(chr, range(0x3001)) if letter.isspace() and letter not in "\x1c\x1d\x1e\x1f")
 VOID = {"br", "img", "meta", "hr", "input", "link"}
 
+Area = namedtuple("Area", ["cell", "rows", "columns"])
+
 
 def strip(text):
     return None if text is None else text.strip(SPACES)
@@ -79,12 +81,14 @@ class Document(HTMLParser):
         return first(*(strip(element.text()) for element in self.root.all("h1")))
 
     def main_title(self):
-        spans = [span for span in self.root.all("span") if "mw-page-title-main" in span.attributes.get("class", "").split()]
-        return strip(spans[0].text()) if spans else None
+        for span in self.root.all("span"):
+            if "mw-page-title-main" in span.attributes.get("class", "").split():
+                return strip(span.text())
+        return None
 
     def fields(self):
-        boxes = {div.attributes["data-source"]: div for div in reversed(self.root.all("div")) if "data-source" in div.attributes}
-        contents = {name: box.all("div")[0] for name, box in boxes.items() if box.all("div")}
+        boxes = {div.attributes.get("data-source"): div for div in reversed(self.root.all("div"))}
+        contents = {name: box.all("div")[0] for name, box in boxes.items() if name is not None and box.all("div")}
         return {name: (strip(div.text()), "\n".join(div.texts()).split("\n")[0]) for name, div in contents.items()}
 
     def table_rows(self):
@@ -168,19 +172,22 @@ class World:
     def _listing_region(self, game):
         for _, cell in self.roster(game, 1):
             name, region = strip(cell(1)), strip(cell(-4))
-            yield name, roster_gender(game, name, cell(-3)), "Unknown" if region == "None" else region, strip(fill(cell(-2)))
+            region = "Unknown" if region == "None" else region
+            yield name, roster_gender(game, name, cell(-3)), region, strip(fill(cell(-2)))
 
     def _listing_faction(self, game):
         pages = self.usable(game)
         for _, cell in self.roster(game, 1):
             name = strip(cell(0))
             page = pages.get(own_url(game, name))
-            yield name, roster_gender(game, name, cell(2)), page and page.value("faction"), page and page.value("release_date")
+            faction, release_date = (page and page.value(field) for field in ("faction", "release_date"))
+            yield name, roster_gender(game, name, cell(2)), faction, release_date
 
     def _ragged_listing(self, game):
         genders = dict(self.gender_list(game))
         for width, cell in self.roster(game, 2):
-            name, region = (text and strip(text).replace("\n", "") for text in (cell(2), cell({5: -1, 6: -1, 7: -2}.get(width, -3))))
+            texts = cell(2), cell({5: -1, 6: -1, 7: -2}.get(width, -3))
+            name, region = (text and strip(text).replace("\n", "") for text in texts)
             yield name, "Male" if is_marked(game, name) else genders.get(name, "Male"), region, strip(fill(cell(-1)))
 
 
@@ -203,7 +210,8 @@ def is_marked(game, name):
 
 
 def page_titles(folder):
-    return [(f.fetch_id, f.document.heading(), f.document.main_title()) for f in World(folder).fetches if f.status == 200]
+    served = [fetch for fetch in World(folder).fetches if fetch.status == 200]
+    return [(fetch.fetch_id, fetch.document.heading(), fetch.document.main_title()) for fetch in served]
 
 
 def infobox_fields(folder):
@@ -236,7 +244,7 @@ def listing_grid(folder):
                 left = next(column for column in count(1) if not any(column in area.columns for area in placed))
                 spans = [cell.attributes.get(name, "") for name in ("rowspan", "colspan")]
                 height, width = (max(int(span), 1) if span.isdigit() else 1 for span in spans)
-                placed.append(SimpleNamespace(rows=range(row_no, row_no + height), columns=range(left, left + width), cell=cell))
+                placed.append(Area(cell, range(row_no, row_no + height), range(left, left + width)))
             for column in {column for area in placed for column in area.columns}:
                 area = next(area for area in placed if column in area.columns)
                 spanned = (row_no, column) != (area.rows[0], area.columns[0])
@@ -245,7 +253,11 @@ def listing_grid(folder):
 
 def extracted_records(folder, layout=""):
     world = World(folder)
-    return [(game.game_id, n, *record) for game in world.with_layout(layout) for n, record in enumerate(world.records(game), 1)]
+    return [
+        (game.game_id, ordinal, *record)
+        for game in world.with_layout(layout)
+        for ordinal, record in enumerate(world.records(game), 1)
+    ]
 
 
 def extraction_outcomes(folder):
@@ -282,7 +294,8 @@ def added_list_lines(folder):
     world = World(folder)
     for game in world.with_layout("infobox"):
         known = {url for _, url in world.listed(game)} | {game.wiki_url}
-        pages = [page for page in world.usable(game).values() if page.listing_no is None and "releaseDate" in page.fields]
+        pages = [page for page in world.usable(game).values() if page.listing_no is None]
+        pages = [page for page in pages if "releaseDate" in page.fields]
         urls = sorted(page.url for page in pages if page.url.startswith(game.wiki_url) and page.url not in known)
         for line_no, url in enumerate(urls, len(world.listed(game)) + 1):
             yield game.game_id, url, url.removeprefix(game.wiki_url).replace("_", " "), line_no
@@ -313,7 +326,8 @@ def field_history(folder):
         for field in {name for fetch in fetches for name in fetch.fields}:
             runs = [(value, list(run)) for value, run in groupby(fetches, lambda fetch: fetch.value(field))]
             ends = [run[0].fetched_at for _, run in runs[1:]] + [None]
-            versions = [(value, run[0].fetched_at, end, len(run)) for (value, run), end in zip(runs, ends) if value is not None]
+            spans = [(value, run[0].fetched_at, end, len(run)) for (value, run), end in zip(runs, ends)]
+            versions = [span for span in spans if span[0] is not None]
             yield from ((*page, field, number, *version) for number, version in enumerate(versions, 1))
 
 
@@ -330,14 +344,17 @@ def layout_drift(folder):
             present = {"nation" if name == "birthplace" else name for name in fetch.fields}
             for field in needed.get(world.games[fetch.game_id].layout, []):
                 lacking[fetch.game_id, monday, field].append(field not in present)
-    return [(*key, len(flags), sum(flags), sum(flags) / len(flags), sum(flags) / len(flags) > 0.5) for key, flags in lacking.items()]
+    for key, flags in lacking.items():
+        share = sum(flags) / len(flags)
+        yield *key, len(flags), sum(flags), share, share > 0.5
 
 
 def newest_page_fields(folder):
     newest = {(f.game_id, f.url): f for f in World(folder).fetches if f.fields and f.listing_no is None}
     for page, fetch in newest.items():
         labels = fetch.value("gender"), fetch.value("nation", "birthplace", "faction")
-        yield *page, fetch.fetch_id, fetch.fetched_at, fetch.document.heading(), *labels, fetch.line("releaseDate", "release_date")
+        release_date = fetch.line("releaseDate", "release_date")
+        yield *page, fetch.fetch_id, fetch.fetched_at, fetch.document.heading(), *labels, release_date
 
 
 def file_records(folder):
@@ -371,6 +388,7 @@ def _facts(folder, records, verdicts):
 def task_deliveries(folder):
     extracted = [record[0] for record in extracted_records(folder)]
     loaded = facts_from_pages(folder)["game_id"].to_pylist()
+    tasks = [("extract", extracted, 1), ("clean", extracted, 2), ("transform", loaded, 1), ("load", loaded, 1)]
     for game_id in World(folder).games:
-        for task, games, attempts in [("extract", extracted, 1), ("clean", extracted, 2), ("transform", loaded, 1), ("load", loaded, 1)]:
+        for task, games, attempts in tasks:
             yield game_id, task, games.count(game_id), attempts

@@ -26,8 +26,10 @@ GAMES = [
 BLOCKED_GAME, UNKNOWN_GAME = 7, 99
 GAME_IDS = [settings["game_id"] for settings in GAMES[:-1]] + [UNKNOWN_GAME]
 
-PAGE_NAMES = ["Ada", "ada", "Hero", "Zed", "Bo and Cy", "Sandy", "Sir Öd", "Kit-Kat", "ミカ", *(f"Extra {n}" for n in range(9))]
-NAMES = [*PAGE_NAMES, "Ada", "Ada", " Ada", "ADA\xa0", "Bo  and\tCy", 'Jo, the "Bold"', "two\nlines", "cr\r\nlf\r", "\\", "None", "", None]
+PAGE_NAMES = ["Ada", "ada", "Hero", "Zed", "Bo and Cy", "Sandy", "Sir Öd", "Kit-Kat", "ミカ"]
+PAGE_NAMES += [f"Extra {n}" for n in range(9)]
+NAMES = [*PAGE_NAMES, "Ada", "Ada", " Ada", "ADA\xa0", "Bo  and\tCy"]
+NAMES += ['Jo, the "Bold"', "two\nlines", "cr\r\nlf\r", "\\", "None", "", None]
 GENDERS = ["Female", "Female", "Female", "Male", "Male", "Male", "female", "Male ", "Any", "Unknown", "", None]
 AFFILIATIONS = [
     *["North Reach", "North Reach", "north reach", "North Reac", "Norh Reac", "North Reach (old)", "South Reach"],
@@ -106,10 +108,12 @@ def _corrections(rng):
 
 
 def _list_lines(rng):
-    names = [(game_id, name) for game_id in (1, 2, 7, 8, UNKNOWN_GAME) for name in [*PAGE_NAMES[:9], "Ada", "", "Zed ", "Nobody"]]
+    listed = [*PAGE_NAMES[:9], "Ada", "", "Zed ", "Nobody"]
+    names = [(game_id, name) for game_id in (1, 2, 7, 8, UNKNOWN_GAME) for name in listed]
     shapes = ["{0} - {1}", "{0} - {1}", "\xa0{0}-{1}\t", "{0} – {1}", "{0} -", "- {1}", ""]
+    gendered = [*PAGE_NAMES[:9], "EXTRA 1"]
     genders = [
-        (rng.choice([5, 2**40]), rng.choice(shapes).format(rng.choice([*PAGE_NAMES[:9], "EXTRA 1"]), rng.choice(GENDERS[:8])))
+        (rng.choice([5, 2**40]), rng.choice(shapes).format(rng.choice(gendered), rng.choice(GENDERS[:8])))
         for _ in range(70)
     ]
     return names + genders
@@ -120,13 +124,15 @@ def _fetches(rng):
     for game_id in GAME_IDS:
         wiki = f"https://wiki{game_id}.example/wiki/"
         pages = [(wiki + name.replace(" ", "_"), None) for name in [*PAGE_NAMES, "Bo %26 Cy", ""]]
-        pages += [(wiki + "Roster?b", 1), (wiki + "Roster?a", 1), (wiki + "Roster?c", -2), ("https://elsewhere.example/x", None)]
+        pages += [(wiki + "Roster?b", 1), (wiki + "Roster?a", 1), (wiki + "Roster?c", -2)]
+        pages += [("https://elsewhere.example/x", None)]
         for url, listing_no in pages:
             for status in rng.choices([200, 200, 200, 403, 429, 500, None], k=rng.randrange(5)):
                 early = rng.choice([0, 4.999999, 5, 300, 600, 600.000001, 1200.000001, 3400, 3599, 3600, 3603])
                 fetches.append((game_id, url, listing_no, at(early), status, "Reason", None, _body(rng, listing_no)))
             status = rng.choice([200] * 12 + [404, 302, None] + [429] * 5 * (game_id == BLOCKED_GAME))
-            fetches.append((game_id, url, listing_no, at(3604 + rng.randrange(4000)), status, None, None, _body(rng, listing_no)))
+            latest = at(3604 + rng.randrange(4000))
+            fetches.append((game_id, url, listing_no, latest, status, None, None, _body(rng, listing_no)))
         stops = [f"{wiki}Moved_{n}" for n in range(12)]
         for n, url in enumerate(stops):
             target = rng.choice([stops[n - 1]] * 9 + [url, wiki + "Ada", wiki + "Zed", wiki + "Nowhere"])
@@ -140,10 +146,13 @@ def _body(rng, listing_no):
     name = rng.choice(PAGE_NAMES)
     title = rng.choice(
         [f'<h1>\n<span class="big mw-page-title-main">{name}</span></h1>'] * 6
-        + [f"<H1><span class='mw-page-title-main-hint'>d&#39;</span>{name}</H1>", "<h1></h1>", "<style><h1>no</h1></style>"]
+        + [f"<H1><span class='mw-page-title-main-hint'>d&#39;</span>{name}</H1>"]
+        + ["<h1></h1>", "<style><h1>no</h1></style>"]
     )
     values = [GENDERS, AFFILIATIONS, AFFILIATIONS, AFFILIATIONS, DATES[:6] + [""], DATES[:6] + [""]]
-    fields = "".join(rng.choice(FIELD_SHAPES).format(field, rng.choice(texts) or "") for field, texts in zip(FIELDS, values))
+    fields = "".join(
+        rng.choice(FIELD_SHAPES).format(field, rng.choice(texts) or "") for field, texts in zip(FIELDS, values)
+    )
     targets = rng.sample([*PAGE_NAMES[8:], "Sir &#xD6;d", "Unwritten#Story", "100%25"], rng.randrange(3))
     links = "".join(f'<a href="/wiki/{target.replace(" ", "_")}">link</a>' for target in targets)
     page = f"<!DOCTYPE html><html>{title}<aside>{fields}</aside><p>Some prose.</p>{links}<a href='//wiki/x'></a></html>"
@@ -151,19 +160,26 @@ def _body(rng, listing_no):
 
 
 def _table(rng):
+    texts = [PAGE_NAMES[:11], ["Tall Female", "* Male", "a  b", "None", "", " "], DATES[:12] + ["TBA"]]
+    spans = [""] * 12 + [" colspan=2", ' ROWSPAN="3"', " rowspan='99' colspan=2", " colspan=0", " rowspan=x"]
+    shapes = ["{0}", "{0}", " <b>{0}</b>&nbsp;\n", "<img src=x>{0}<!-- <td> -->"]
+
     def cell():
-        text = rng.choice(rng.choice([PAGE_NAMES[:11], ["Tall Female", "* Male", "a  b", "None", "", " "], DATES[:12] + ["TBA"]]))
-        span = rng.choice([""] * 12 + [" colspan=2", ' ROWSPAN="3"', " rowspan='99' colspan=2", " colspan=0", " rowspan=x"])
-        return f"<td{span}>" + rng.choice(["{0}", "{0}", " <b>{0}</b>&nbsp;\n", "<img src=x>{0}<!-- <td> -->"]).format(text) + "</td>"
+        text = rng.choice(rng.choice(texts))
+        return f"<td{rng.choice(spans)}>{rng.choice(shapes).format(text)}</td>"
+
+    def row():
+        return "<tr><th>side</th>" + "".join(cell() for _ in range(rng.choice([0, 2, 3, 4, 5, 6, 7, 8]))) + "</tr>"
 
-    rows = ["<tr><th>side</th>" + "".join(cell() for _ in range(rng.choice([0, 2, 3, 4, 5, 6, 7, 8]))) + "</tr>" for _ in range(25)]
-    return "<table><TBODY><tr><th> One</th><th colspan=2>Two</th><td rowspan=2>x</td></tr>" + "".join(rows) + "</table>"
+    header = "<tr><th> One</th><th colspan=2>Two</th><td rowspan=2>x</td></tr>"
+    return f"<table><TBODY>{header}{''.join(row() for _ in range(25))}</table>"
 
 
 def _record_file(rng):
     header = rng.choice(
         [["", "name", "gender", "region", "release_date"]] * 3
-        + [["", "Unnamed: 0", "release_date", "faction", "gender", "name"], ["faction", "name", "region", "name"], ["name"]]
+        + [["", "Unnamed: 0", "release_date", "faction", "gender", "name"]]
+        + [["faction", "name", "region", "name"], ["name"]]
     )
     choices = {"name": NAMES + ["N/A"], "gender": GENDERS + ["nan"], "release_date": DATES + DATES[:13]}
     content = io.StringIO()
@@ -177,9 +193,11 @@ def _record_file(rng):
 
 
 def _loaded_facts(rng):
-    days = [date(2021, 5, 2), date(2021, 5, 2), date(2020, 2, 29), date(2019, 12, 31), date(2017, 1, 1), date(2021, 5, 9)]
+    days = [date(2021, 5, 2), date(2021, 5, 2), date(2020, 2, 29), date(2019, 12, 31)]
+    days += [date(2017, 1, 1), date(2021, 5, 9)]
+    choices = (NAMES[:-1], [1, 2, 3, 77], [-1, 1, 2, 77], days)
     return [
-        (game_id, number * 3 - 9, rng.choice(NAMES[:-1]), rng.choice([1, 2, 3, 77]), rng.choice([-1, 1, 2, 77]), rng.choice(days))
+        (game_id, number * 3 - 9, *map(rng.choice, choices))
         for game_id in GAME_IDS[1:]
         for number in range(1 if game_id == 8 else 25)
     ] + [(2, 1000, "Twin", 1, 1, date(2021, 5, 2))]
@@ -187,10 +205,11 @@ def _loaded_facts(rng):
 
 def _staged_facts(rng):
     sound = [(game_id, number, "Ada", 1, 1, "2021-05-02") for game_id in (1, 2, -3, 2**40) for number in range(9)]
-    dates = ["2021-05-02"] * 12 + ["2021-02-30", "2021-5-2", "2021-05-02 ", "2021-05", "0000-01-01", "0001-01-01", "", None]
+    dates = ["2021-05-02"] * 12 + ["2021-02-30", "2021-5-2", "2021-05-02 ", "2021-05"]
+    dates += ["0000-01-01", "0001-01-01", "", None]
     ids = [1, 1, 1, 2, 2, 2**35, 77, None]
     faulty = [
-        (game_id, rng.choice([*range(12), None]), rng.choice(NAMES), rng.choice(ids), rng.choice(ids), rng.choice(dates))
+        (game_id, *map(rng.choice, ([*range(12), None], NAMES, ids, ids, dates)))
         for game_id in (4, 5, UNKNOWN_GAME)
         for _ in range(50)
     ]

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -15,6 +16,7 @@ from rosterlake.operators import ordering, sizing
 INPUT_TABLES = (
     model.GAMES,
     model.CORRECTIONS,
+    model.ROSTER_ADDRESSES,
     model.LIST_LINES,
     model.PAGE_FETCHES,
     model.CHARACTER_RECORDS,
@@ -90,7 +92,8 @@ def read_table(folder, name):
 def run_sql(folder, sql, **replacements):
     """Run DuckDB SQL on the tables in `folder`, or on Arrow tables given in their place."""
     with duckdb.connect() as connection:
-        stored = {table.name: pq.read_table(f"{folder}/{table.name}.parquet") for table in INPUT_TABLES}
+        files = (Path(folder, f"{table.name}.parquet") for table in INPUT_TABLES)
+        stored = {file.stem: pq.read_table(file) for file in files if file.exists()}
         for name, rows in (stored | replacements).items():
             connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()

@@ -5,12 +5,14 @@ from datetime import UTC, datetime
 from email import message_from_string
 from itertools import pairwise
 
-from rosterlake.model import PAGE_FETCHES
-from rosterlake.plans.crawl import FAILED_FETCHES, pages_to_request, route_fetches
+from rosterlake.model import LISTING_FACTION, LISTING_REGION, PAGE_FETCHES
+from rosterlake.plans.crawl import FAILED_FETCHES, route_fetches
+from rosterlake.plans.extract import extract_listing_faction
+from rosterlake.plans.fetch import fetch_roster_pages, name_list_requests
 from rosterlake.sources import http_client
-from rosterlake.sources.crawler import LEAST_PAUSE, LONGEST_PAUSE, crawl, schedule_requests
+from rosterlake.sources.crawler import LEAST_PAUSE, LONGEST_PAUSE, crawl
 from rosterlake.sources.store import Store
-from tests.support import assert_rows, at, fetch, game
+from tests.support import assert_rows, at, character_page, fetch, game
 
 
 def test_each_site_is_paced_and_left_alone_once_it_refuses(spark, tables, output_dir):
@@ -24,7 +26,7 @@ def test_each_site_is_paced_and_left_alone_once_it_refuses(spark, tables, output
         games=[game(1), game(2, wiki_url="https://wiki1.example/second/"), game(3)],
         list_lines=[(number, *line) for number, line in enumerate(lines)],
     )
-    requests, output = schedule_requests(pages_to_request(Store(spark, data_dir))), Store(spark, output_dir)
+    requests, output = name_list_requests(Store(spark, data_dir)), Store(spark, output_dir)
     log = crawl(requests, output, answer, at(0), wave_size=2).orderBy("fetched_at").collect()
 
     expected = {"wiki1": ["Ada", "Missing", "Silent", "Bo_Lee", "Cy"], "wiki3": ["Di", "Ed", "Refused"]}
@@ -37,6 +39,27 @@ def test_each_site_is_paced_and_left_alone_once_it_refuses(spark, tables, output
     assert output.read(PAGE_FETCHES).select("fetch_id").distinct().count() == 16
 
 
+def test_a_roster_leads_to_its_characters_unless_their_site_has_refused(spark, tables, output_dir):
+    roster = "<tbody><tr></tr><tr><td>Bo and Cy</td><td></td><td>Tall Male</td></tr></tbody>"
+    own_page = character_page("Bo & Cy", faction="Guild", release_date="May 2, 2021")
+
+    def answer(request, not_before):
+        title = request["url"].rpartition("/")[2]
+        html = {"Roster": roster, "Bo_%26_Cy": own_page}.get(title)
+        return http_client.Answer(not_before, 200 if html else 403, None, html=html)
+
+    games = [game(1, LISTING_FACTION), game(2, LISTING_FACTION), game(3, LISTING_REGION)]
+    urls = ["https://press.example/Roster", "https://press.example/2/Roster", "https://wiki2.example/Refused"]
+    data_dir = tables(games=games, roster_addresses=[(game_id, 1, url) for game_id, url in enumerate(urls, 1)])
+    log = fetch_roster_pages(spark, data_dir, output_dir, answer).toArrow().to_pylist()
+
+    assert sorted(row["url"] for row in log) == sorted([*urls, "https://wiki1.example/wiki/Bo_%26_Cy"])
+    assert_rows(
+        extract_listing_faction(spark, tables(games=games, page_fetches=log)),
+        [(1, 1, "Bo and Cy", "Male", "Guild", "May 2, 2021"), (2, 1, "Bo and Cy", "Male", None, None)],
+    )
+
+
 def test_redirects_and_failures_are_answers(monkeypatch):
     class Moved(io.BytesIO):
         status, reason = 301, "Moved"

@@ -46,11 +46,14 @@ def test_one_edit_links_connect_what_comparing_all_pairs_would(spark):
         return [word[:place] + word[place + 1 :] for place in range(len(word))]
 
     def is_one_edit(one, other):
+        if abs(len(one) - len(other)) > 1:
+            return False
         replaced = any(left == right for left, right in zip(shortened(one), shortened(other)))
         return replaced or one in shortened(other) or other in shortened(one)
 
     rng = random.Random(4)
-    words = sorted({"".join(rng.choices("ab$ 🜁", k=rng.choice([1, 4, 5, 6]))) for _ in range(300)} | {"a" * 3000, "a" * 3001})
-    close = [(i, j) for (i, one), (j, other) in combinations(enumerate(words), 2) if abs(len(one) - len(other)) < 2 and is_one_edit(one, other)]
-    spellings = small_frame(spark, [(1, *entry) for entry in enumerate(words)], "game_id int, node int, spelling string")
+    short_words = {"".join(rng.choices("ab$ 🜁", k=rng.choice([1, 4, 5, 6]))) for _ in range(300)}
+    words = list(enumerate([*sorted(short_words), "a" * 3000, "a" * 3001]))
+    close = [(i, j) for (i, one), (j, other) in combinations(words, 2) if is_one_edit(one, other)]
+    spellings = small_frame(spark, [(1, *word) for word in words], "game_id int, node int, spelling string")
     assert groups_of((row.source, row.target) for row in one_edit_links(spellings).collect()) == groups_of(close)

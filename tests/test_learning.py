@@ -28,7 +28,8 @@ def test_genders_beat_the_commoner_label_and_the_model_is_kept(spark, sample_dir
     assert stored_accuracy(spark, output_dir, suggestions.GENDER_ACCURACY) == pytest.approx((len(labelled), hits, male))
 
     unlabelled = scored.join(scored.where("known_gender IS NOT NULL"), "name", "left_anti")
-    assert_rows(suggestions.suggest_genders(unlabelled.select(scored.columns[:4]), output_dir), unlabelled[scored.columns])
+    later = unlabelled.select("record_id", "game_id", "name", "known_gender")
+    assert_rows(suggestions.suggest_genders(later, output_dir), unlabelled.select(scored.columns))
 
 
 def test_a_name_s_own_labels_do_not_move_its_score(spark, tables):

@@ -9,9 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from rosterlake.model import DIMENSIONS, REJECTED_RECORDS
 from rosterlake.operators.star import readable_facts
-from rosterlake.plans.clean_sql import RECORD_VERDICTS
 from rosterlake.sources.store import Store
-from rosterlake.streaming import fetches, records
+from rosterlake.streaming import fetches, records, records_sql
 from tests.support import assert_rows, at, bag, character_page, fetch, game, run_sql, write_table
 
 
@@ -39,7 +38,8 @@ def deliver_with_a_crash(job, first_rows, second_rows):
 def test_hourly_counts_take_late_rows_and_no_repeats(output):
     first = [fetch(1, 1, "A", seconds=10**7), fetch(2, 1, "A", seconds=10**7, status=None)]
     deliver_with_a_crash(fetches.fetch_health_job(output), first, [first[0], fetch(3, 1, "A", seconds=1, status=403)])
-    assert_rows(output.read(fetches.FETCH_HEALTH), [(1, at(0), 0, 1, 0), (1, at(10**7 // 3600 * 3600), 1, 0, 1)])
+    hours = output.read(fetches.FETCH_HEALTH).drop("month")
+    assert_rows(hours, [(1, at(0), 0, 1, 0), (1, at(10**7 // 3600 * 3600), 1, 0, 1)])
 
 
 def test_a_late_refusal_unites_two_alerts(output):
@@ -61,9 +61,7 @@ def test_only_a_newer_page_with_fields_replaces_a_stored_one(output):
 
 def test_a_late_record_becomes_the_first_sighting(spark, tables, output):
     source = Store(spark, tables(character_info=[(1, 1, "Known", 1, 1, date(2021, 5, 2))]))
-    first, known, late = (
-        {"record_id": n, "game_id": 1, "name": name, "staged_at": at(-n)} for n, name in enumerate(["Bo", "Known", "Bo"])
-    )
+    first, known, late = ((n, 1, name, None, None, None, at(-n)) for n, name in enumerate(["Bo", "Known", "Bo"]))
     deliver_with_a_crash(records.new_characters_job(source, output), [first, known], [first, late])
     assert_rows(output.read(records.NEW_CHARACTERS), [(1, "Bo", at(-2), 2, 2)])
 
@@ -79,11 +77,7 @@ def test_members_keep_their_ids_and_each_record_is_stored_once(spark, tables, ou
 
 def test_streamed_stars_hold_the_accepted_records(spark, data_dir):
     facts = records.stream_star_load(spark, data_dir)
-    expected = f"""
-        SELECT record_id, game_id, name, gender, affiliation, release_date
-        FROM ({RECORD_VERDICTS}) JOIN games USING (game_id)
-        WHERE verdict = 'accepted' AND layout IN {records.STREAMED_LAYOUTS}"""
-    assert_rows(facts.drop("gender_id", "affiliation_id"), run_sql(data_dir, expected))
+    assert_rows(facts.drop("gender_id", "affiliation_id"), run_sql(data_dir, records_sql.STREAMED_FACTS))
     for dimension in DIMENSIONS:
         members = bag(facts.select("game_id", dimension.key, dimension.name))
         assert len(members) == len({(game_id, member_id) for game_id, member_id, _ in members if member_id > 0})
