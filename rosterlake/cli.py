@@ -25,6 +25,8 @@ from rosterlake.streaming import fetches, records
 
 PASSWORD_VARIABLE = "ROSTERLAKE_DB_PASSWORD"
 
+TASKS = ("extract", "clean", "transform", "load")
+
 STREAMS = {
     "fetch_health": lambda source, output: fetches.fetch_health_job(output),
     "block_alerts": lambda source, output: fetches.block_alerts_job(output),
@@ -69,8 +71,8 @@ def run_etl(spark: SparkSession, args: Namespace) -> None:
     etl = Etl(Store(spark, args.data_dir), output, args.from_record_files)
     run = ResumableRun(output, args.run_id or uuid.uuid4().hex, timedelta(seconds=args.retry_seconds))
     print(f"run id: {run.run_id}")
-    run.run(etl.tasks(), args.stop_after)
-    if args.stop_after is None:
+    run.run({name: task for name, task in etl.tasks().items() if name in args.tasks})
+    if "load" in args.tasks:
         count_characters(spark, output.root).orderBy("game_id").show(args.rows, truncate=False)
 
 
@@ -158,7 +160,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--output", help="where stages and stars are stored (default: DATA_DIR)")
     options.add_argument("--from-record-files", action="store_true", help="skip extract and clean; use the kept CSV")
     options.add_argument("--run-id", help="give an earlier run's id to skip the tasks that it finished")
-    options.add_argument("--stop-after", choices=["extract", "clean", "transform"])
+    options.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS, help="run only these, from stored input")
     options.add_argument("--retry-seconds", type=float, default=RETRY_DELAY.total_seconds(), help="wait before a retry")
 
     add_command("jobs", list_jobs)

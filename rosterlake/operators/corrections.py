@@ -65,7 +65,7 @@ def _with_corrected(records: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def _rules_by_game(corrections: DataFrame) -> DataFrame:
-    """Each game's rules in order, and the names and affiliations that they ask for."""
+    """Each game's few hand-written rules in order, and the names and affiliations that they ask for."""
 
     def new_value(column: str) -> Column:
         return F.expr(f"IF(set_column = '{column}', new_value, NULL) AS {column}")

@@ -24,6 +24,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column,
     return rows.join(F.broadcast(table) if is_small else table, list(on) if isinstance(on, tuple) else on, how)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`table`, ready to be joined to `rows`. If it is large and they are few, only their keys get past its scan.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so it would shuffle a whole warehouse table to meet
+    one small delivery.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column is null in the rows of a frame that lacks it."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 BROADCAST_BYTES = 10 * 1024 * 1024
 ONE_TASK_BYTES = 1024 * 1024
+ONE_FILE_BYTES = 16 * 1024 * 1024
 
 # Spark gives a scan task no less than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -23,6 +24,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= ONE_TASK_BYTES
 
 
+def fits_one_file(rows: DataFrame) -> bool:
+    """Whether everything that `rows` is made from is so little that no output folder needs a second file."""
+    return _input_bytes(rows) <= ONE_FILE_BYTES
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether `rows` is made from so little that Spark would give it fewer tasks than there are cores."""
     return not rows.isStreaming and _input_bytes(rows) < core_count(rows) * SMALLEST_SPLIT_BYTES

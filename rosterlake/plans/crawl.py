@@ -65,6 +65,7 @@ def crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     spans = spans_per_period(_fetches(spark, data_dir), "fetched_at", LEAST_PAUSE, *counts)
     sessions = chain_spans(spans, SESSION_GAP, {"hasty_fetches": lambda gap: gap < micros(LEAST_PAUSE)})
+    # A game has one session per five minutes at most, however many fetches it has.
     session_no = F.row_number().over(Window.partitionBy("game_id").orderBy("started_at")).cast("bigint")
     return sessions.select("game_id", session_no.alias("session_no"), *sessions.drop("game_id").columns)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import CLEANED_EXTRACTS, CORRECTIONS, EXTRACTED_RECORDS, GAMES, VALUES_SCHEMA, Table
 from rosterlake.operators.cleaning import clean_records, judge_records
+from rosterlake.operators.joins import union_all
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.star import readable_facts
 from rosterlake.plans.extract import Extraction
@@ -69,9 +70,13 @@ class Etl:
             stage_stars(self.output, judge_records(games.rows_of(self._records(CLEANED_EXTRACTS)), games), games)
 
     def load(self) -> None:
-        """The settings go along, so that reports and the SQL console can work from the output folder alone."""
+        """A game for which nothing was staged keeps its loaded star.
+
+        The settings go along, so that reports and the SQL console can work from the output folder alone.
+        """
         games = self.source.games()
-        replace_stars(self.output, read_staged_stars(self.output, games), games)
+        star = read_staged_stars(self.output, games)
+        replace_stars(self.output, star, games.found_in(union_all(rows.select("game_id") for rows in star.values())))
         if self.output != self.source:
             self.output.overwrite(GAMES, games.to_frame())
 
@@ -106,18 +111,14 @@ class ResumableRun:
     run_id: str
     retry_delay: timedelta = RETRY_DELAY
 
-    def run(self, tasks: Tasks, stop_after: str | None = None) -> None:
+    def run(self, tasks: Tasks) -> None:
         """Run the unfinished tasks in order. One that still fails after `RETRIES` retries ends the run."""
-        if stop_after is not None and stop_after not in tasks:
-            raise ValueError(f"This run has no task {stop_after!r} to stop after.")
         for name, task in tasks.items():
             if self.store.is_marked(f"{self.run_id}/{name}-done"):
                 log.info("task %s has finished before", name)
             else:
                 self._run_with_retries(name, task)
                 self.store.mark(f"{self.run_id}/{name}-done")
-            if name == stop_after:
-                return
 
     def attempts(self, name: str) -> int:
         """How often a task has been started, restarts of the run included."""

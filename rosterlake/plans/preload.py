@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import DIMENSIONS, FACTS, LOAD_ORDER, STAGED_FACTS, StarPart
 from rosterlake.operators.constraints import REQUIRED_FACT_COLUMNS, with_known_members
-from rosterlake.operators.joins import union_all
+from rosterlake.operators.joins import narrowed_to, union_all
 from rosterlake.sources.store import Store
 
 
@@ -14,13 +14,14 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Store(spark, data_dir)
 
     def violations(part: StarPart) -> DataFrame:
+        staged = source.read(part.staged)
         claims = (
-            source.read(part.staged)
-            .where(F.isnotnull(part.key))
+            staged.where(F.isnotnull(part.key))
             .groupBy(*part.primary_key)
             .agg(F.count("*").alias("staged_rows"), F.min("row_id").alias("first_row_id"))
         )
-        taken = source.read(part.loaded).selectExpr(*part.primary_key, "true AS in_target")
+        loaded = narrowed_to(source.read(part.loaded), staged, part.primary_key)
+        taken = loaded.selectExpr(*part.primary_key, "true AS in_target")
         return (
             claims.join(taken, part.primary_key, "left")
             .where("staged_rows > 1 OR in_target")

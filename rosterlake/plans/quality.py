@@ -41,20 +41,27 @@ def record_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Characters collected more than once, case and spacing aside, and whether their records contradict each other."""
-    records = Store(spark, data_dir).records("name", "gender", "affiliation", "staged_at")
+    """Characters collected more than once, case and spacing aside, and whether their records contradict each other.
+
+    Most characters have a single record. A cheap pass over names and ids finds the others, and only their records
+    go through the costlier comparison.
+    """
+    key = ["game_id", "name_key"]
+    rows = Store(spark, data_dir).read(CHARACTER_RECORDS).where(has_content("name"))
+    # Never null, so that the join does not work the key out a second time just to check it for null.
+    rows = rows.withColumn("name_key", F.coalesce(fold_name("name"), F.lit("")))
+    repeated = rows.groupBy(*key).agg(F.expr("min(record_id) < max(record_id) AS repeated")).where("repeated")
     differs = F.expr("min(gender) != max(gender) OR min(affiliation) != max(affiliation)")
     return (
-        records.where(has_content("name"))
-        .groupBy(fold_name("name").alias("name_key"), "game_id")
+        lookup(rows, repeated.select(*key), key, "inner")
+        .distinct()
+        .groupBy(*key)
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("name").alias("spellings"),
             F.max_by("record_id", F.struct(*COLLECTION_ORDER)).alias("latest_record_id"),
             differs.eqNullSafe(True).alias("conflicting"),
         )
-        .where("records > 1")
-        .select("game_id", "name_key", "records", "spellings", "latest_record_id", "conflicting")
     )
 
 
@@ -99,13 +106,17 @@ def cluster_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:
     """A random sample of `size` records per game, to check by hand. The same records and seed give the same sample."""
-    records = Store(spark, data_dir).records(*RECORD_VALUES)
+    source = Store(spark, data_dir)
+    ids = source.records()
     by_lot = Window.partitionBy("game_id").orderBy("lot", "record_id")
     # Spark applies a limit on a row number ahead of the shuffle too, so each task sends `size` rows per game.
     drawn = (
-        records.withColumn("lot", F.xxhash64(F.lit(seed), "record_id"))
+        ids.withColumn("lot", F.xxhash64(F.lit(seed), "record_id"))
         .withColumn("draw", F.row_number().over(by_lot))
         .where(F.col("draw") <= size)
+        .join(ids.groupBy("game_id").agg(F.count("*").alias("game_records")), "game_id")
+        .select("record_id", "game_records")
     )
-    totals = records.groupBy("game_id").agg(F.count("*").alias("game_records"))
-    return drawn.join(totals, "game_id").select(*records.columns, "game_records")
+    # Only the ids were shuffled for the draw. The values are read afterwards, for the drawn records alone.
+    records = lookup(source.read(CHARACTER_RECORDS), drawn, "record_id", "inner")
+    return records.select("record_id", "game_id", *RECORD_VALUES, "game_records").distinct()

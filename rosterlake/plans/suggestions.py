@@ -1,30 +1,28 @@
 """Learned suggestions for values that the sources lack, as an alternative to a fixed default."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.text import fold_name
 from rosterlake.model import INFOBOX_REGION, PAGE_FETCHES, Table
-from rosterlake.operators import naive_bayes
+from rosterlake.operators import token_votes
 from rosterlake.operators.extractors import UNKNOWN, UNLISTED_GENDER
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.pages import current_pages, field_value
 from rosterlake.scratch import materialize
-from rosterlake.session import run_together
 from rosterlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+GENDER_MODEL = Table("gender_model", token_votes.MODEL_SCHEMA)
+AFFILIATION_MODEL = Table("affiliation_model", token_votes.MODEL_SCHEMA)
+
 _ACCURACY_SCHEMA = "labelled bigint, accuracy double, baseline_accuracy double"
 GENDER_ACCURACY = Table("gender_model_accuracy", _ACCURACY_SCHEMA)
 AFFILIATION_ACCURACY = Table("affiliation_model_accuracy", _ACCURACY_SCHEMA)
 
-_TOKENS_SCHEMA = "scope bigint, token string, label string, examples bigint, occurrences bigint"
-_LABELS_SCHEMA = "scope bigint, label string, examples bigint, size bigint, scope_size bigint"
-
 _ENDING_SIZES = (1, 2, 3)
 
 
@@ -43,12 +41,12 @@ def predict_missing_gender(spark: SparkSession, data_dir: str, output_dir: str |
     )
     names = records.groupBy("name").agg(F.collect_set("known_gender").alias("labels"))
     examples = materialize(_name_examples(names))
-    model = _store_model(output, "gender", naive_bayes.train(examples))
-    scored = _with_gender_prediction(records, materialize(naive_bayes.predict(examples, model)))
-    accuracy = scored.agg(
-        F.count("known_gender").alias("labelled"),
-        F.avg(F.expr("int(known_gender = predicted_gender)")).alias("accuracy"),
-        F.avg(F.expr(f"int(known_gender = '{UNLISTED_GENDER}')")).alias("baseline_accuracy"),
+    model = output.overwrite(GENDER_MODEL, token_votes.train(examples))
+    scored = _with_gender_prediction(records, token_votes.predict(examples, model))
+    accuracy = scored.selectExpr(
+        "count(known_gender) AS labelled",
+        "avg(int(known_gender = predicted_gender)) AS accuracy",
+        f"avg(int(known_gender = '{UNLISTED_GENDER}')) AS baseline_accuracy",
     )
     _report(output, GENDER_ACCURACY, accuracy)
     return scored
@@ -56,10 +54,9 @@ def predict_missing_gender(spark: SparkSession, data_dir: str, output_dir: str |
 
 def suggest_genders(records: DataFrame, model_dir: str) -> DataFrame:
     """Add `predicted_gender` and `female_probability` to any rows with a `name`, by a stored model."""
-    store = Store(records.sparkSession, model_dir)
-    model = naive_bayes.Model(*map(store.read, _model_tables("gender")))
+    model = Store(records.sparkSession, model_dir).read(GENDER_MODEL)
     names = records.select("name").distinct().withColumn("labels", F.array().cast("array<string>"))
-    return _with_gender_prediction(records, naive_bayes.predict(_name_examples(names), model))
+    return _with_gender_prediction(records, token_votes.predict(_name_examples(names), model))
 
 
 def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,19 +68,10 @@ def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir:
     source, output = Store(spark, data_dir), Store.for_output(spark, output_dir)
     games = source.games().with_layout(INFOBOX_REGION)
     pages = current_pages(source.read(PAGE_FETCHES), games, "fields", "prose").usable().where("listing_no IS NULL")
-    words = F.regexp_extract_all(F.lower("prose"), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
-    region = field_value("nation", "birthplace")
-    examples = materialize(
-        pages.select(
-            F.col("game_id").alias("scope"),
-            F.col("url").alias("example"),
-            F.array_compact(F.array(F.when(~region.isin("", UNKNOWN, "None"), region))).alias("labels"),
-            F.array_distinct(words).alias("tokens"),
-        )
-    )
-    model = _store_model(output, "affiliation", naive_bayes.train(examples))
+    examples = materialize(_page_examples(pages))
+    model = output.overwrite(AFFILIATION_MODEL, token_votes.train(examples))
     scored = materialize(
-        examples.join(naive_bayes.predict(examples, model), ["scope", "example"], "left").selectExpr(
+        examples.join(token_votes.predict(examples, model), ["scope", "example"], "left").selectExpr(
             "scope AS game_id",
             "example AS url",
             "get(labels, 0) AS known_affiliation",
@@ -91,20 +79,7 @@ def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir:
             "confidence",
         )
     )
-    is_hit = F.expr("predicted_affiliation = known_affiliation")
-    accuracy = (
-        scored.where("known_affiliation IS NOT NULL")
-        .groupBy("game_id", "known_affiliation")
-        .agg(F.count("*").alias("pages"), F.count_if(is_hit).alias("hits"))
-        .groupBy("game_id")
-        .agg(F.sum("pages").alias("labelled"), F.sum("hits").alias("hits"), F.max("pages").alias("commonest"))
-        .selectExpr(
-            "coalesce(sum(labelled), 0) AS labelled",
-            "sum(hits) / sum(labelled) AS accuracy",
-            "sum(commonest) / sum(labelled) AS baseline_accuracy",
-        )
-    )
-    _report(output, AFFILIATION_ACCURACY, accuracy)
+    _report(output, AFFILIATION_ACCURACY, _affiliation_accuracy(scored))
     return scored
 
 
@@ -119,6 +94,18 @@ def _name_examples(names: DataFrame) -> DataFrame:
     return names.select(F.expr("0L AS scope"), F.col("name").alias("example"), "labels", tokens.alias("tokens"))
 
 
+def _page_examples(pages: DataFrame) -> DataFrame:
+    """The words of each page's prose, labelled with its region unless that is missing or a placeholder."""
+    region = field_value("nation", "birthplace")
+    words = F.regexp_extract_all(F.lower("prose"), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    return pages.select(
+        F.col("game_id").alias("scope"),
+        F.col("url").alias("example"),
+        F.array_compact(F.array(F.when(~region.isin("", UNKNOWN, "None"), region))).alias("labels"),
+        F.array_distinct(words).alias("tokens"),
+    )
+
+
 def _with_gender_prediction(records: DataFrame, predictions: DataFrame) -> DataFrame:
     chances = predictions.selectExpr(
         "example AS name", "IF(predicted = 'Female', confidence, 1 - confidence) AS chance"
@@ -131,13 +118,20 @@ def _with_gender_prediction(records: DataFrame, predictions: DataFrame) -> DataF
     )
 
 
-def _model_tables(subject: str) -> tuple[Table, Table]:
-    return Table(f"{subject}_model_tokens", _TOKENS_SCHEMA), Table(f"{subject}_model_labels", _LABELS_SCHEMA)
-
-
-def _store_model(output: Store, subject: str, model: naive_bayes.Model) -> naive_bayes.Model:
-    writes = (partial(output.overwrite, table, rows) for table, rows in zip(_model_tables(subject), model))
-    return naive_bayes.Model(*run_together(output.spark, *writes))
+def _affiliation_accuracy(scored: DataFrame) -> DataFrame:
+    is_hit = F.expr("predicted_affiliation = known_affiliation")
+    return (
+        scored.where("known_affiliation IS NOT NULL")
+        .groupBy("game_id", "known_affiliation")
+        .agg(F.count("*").alias("pages"), F.count_if(is_hit).alias("hits"))
+        .groupBy("game_id")
+        .agg(F.sum("pages").alias("labelled"), F.sum("hits").alias("hits"), F.max("pages").alias("commonest"))
+        .selectExpr(
+            "coalesce(sum(labelled), 0) AS labelled",
+            "sum(hits) / sum(labelled) AS accuracy",
+            "sum(commonest) / sum(labelled) AS baseline_accuracy",
+        )
+    )
 
 
 def _report(output: Store, table: Table, accuracy: DataFrame) -> None:

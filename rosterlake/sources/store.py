@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from rosterlake.games import Games
 from rosterlake.model import CHARACTER_RECORDS, GAMES, LOAD_ORDER, Star, StarPart, Table
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.sizing import fits_one_task, leaves_cores_idle, spread
+from rosterlake.operators.sizing import core_count, fits_one_file, fits_one_task
 from rosterlake.scratch import hadoop_path, shared_folder
 from rosterlake.session import fill_in_defaults, run_together
 
@@ -41,9 +41,7 @@ class Store:
 
     def has_files(self, table: Table) -> bool:
         """Whether any data was committed. A failed first write leaves the table's folder, but only hidden files."""
-        file_system, location = hadoop_path(self.spark, self.path(table))
-        entries = file_system.listStatus(location) if file_system.exists(location) else ()
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+        return self._first_entry(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
@@ -74,7 +72,7 @@ class Store:
         run_together(self.spark, *(partial(self.append, table, source.read(table)) for table in absent))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        _writer(table, rows).mode("append").parquet(self.path(table))
+        _writer(table, rows).mode("append").parquet(self._path_to_add_to(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return a scan of it."""
@@ -89,11 +87,11 @@ class Store:
         partition, are written without another shuffle.
         """
         writer = _writer(table, rows, clustered).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path_to_add_to(table))
 
     def replace_games(self, table: Table, rows: DataFrame, games: Games, clustered: bool = False) -> None:
         """Like `replace_partitions` on a table with a folder per game, but any of `games` without rows is emptied."""
-        replace_game_folders(_arranged(table, rows, clustered), games, self.path(table), "parquet")
+        replace_game_folders(_arranged(table, rows, clustered), games, self._path_to_add_to(table), "parquet")
 
     def rows_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions in which `rows` fall."""
@@ -118,6 +116,20 @@ class Store:
         file_system, location = hadoop_path(self.spark, f"{self.root}/_marks/{event}")
         return file_system.exists(location)
 
+    def _first_entry(self, table: Table) -> str | None:
+        """The name of one of the table's data files or partition folders."""
+        file_system, location = hadoop_path(self.spark, self.path(table))
+        entries = file_system.listStatus(location) if file_system.exists(location) else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return next((name for name in names if not name.startswith(("_", "."))), None)
+
+    def _path_to_add_to(self, table: Table) -> str:
+        """Spark would write partitions beside files that are laid out otherwise, and then silently read only some."""
+        entry = self._first_entry(table)
+        if entry is not None and (entry.rpartition("=")[0] or None) != table.partition:
+            raise ValueError(f"{self.path(table)} is not laid out as this job writes it; use another output folder.")
+        return self.path(table)
+
 
 def replace_game_folders(rows: DataFrame, games: Games, path: str, file_format: str, **options: str | bool) -> None:
     """Swap in a new folder under `path` for each game in `rows`, and empty the folders of the rest of `games`."""
@@ -146,8 +158,8 @@ def _arranged(table: Table, rows: DataFrame, clustered: bool) -> DataFrame:
     rows = table.conform(rows)
     if table.partition is None or (clustered and not fits_one_task(rows)):
         return rows
-    if leaves_cores_idle(rows):
+    if fits_one_file(rows):
         # With few rows the time goes into making the folders, which all cores can share.
-        return spread(rows, table.partition)
+        return rows.repartition(core_count(rows), table.partition)
     # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
     return rows.hint("rebalance", table.partition)

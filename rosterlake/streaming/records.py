@@ -21,7 +21,7 @@ from rosterlake.model import (
     Table,
 )
 from rosterlake.operators.cleaning import accepted, judge_records, rejected
-from rosterlake.operators.joins import first_per_key
+from rosterlake.operators.joins import first_per_key, narrowed_to
 from rosterlake.operators.star import dimensions_of, members_of, new_members, readable_facts, with_member_ids
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
@@ -49,7 +49,7 @@ def new_characters_job(source: Store, output: Store) -> StreamJob:
         return first.withColumnsRenamed({"staged_at": "first_seen_at", "record_id": "first_record_id"})
 
     def store(names: DataFrame, batch_id: int) -> None:
-        known = source.read(CHARACTER_INFO).select(*CHARACTER_KEY).distinct()
+        known = narrowed_to(source.read(CHARACTER_INFO), names, CHARACTER_KEY).select(*CHARACTER_KEY).distinct()
         output.upsert(NEW_CHARACTERS, materialize(names.join(known, list(CHARACTER_KEY), "left_anti")), CHARACTER_KEY)
 
     columns = (*CHARACTER_KEY, *COLLECTION_ORDER)

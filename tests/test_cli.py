@@ -25,7 +25,7 @@ def test_import_run_in_two_parts_and_query(spark, tmp_path, capsys, monkeypatch)
     (kept / "records.csv").write_text(RECORDS)
 
     assert main(["import", lake, "--games", str(settings), "--record-files", str(kept.parent)]) == 0
-    assert main(["run", lake, "--from-record-files", "--run-id", "first", "--stop-after", "transform"]) == 0
+    assert main(["run", lake, "--from-record-files", "--run-id", "first", "--tasks", "transform"]) == 0
     assert not (tmp_path / "lake" / "character_info.parquet").exists()
     assert main(["run", lake, "--from-record-files", "--run-id", "first"]) == 0
     assert "|star_saga  |2 " in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Properties of query plans that small data would not show in a result, and jobs on tables without rows."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +8,8 @@ import pytest
 
 from rosterlake.jobs import find_jobs
 from rosterlake.operators import sizing
-from rosterlake.plans import clean, pages, quality, reports, transform
+from rosterlake.plans import clean, pages, preload, quality, reports, transform
+from rosterlake.plans.preload_sql import PRIMARY_KEY_VIOLATIONS
 from rosterlake.plans.transform_sql import RELEASED_STAR_FACTS
 from rosterlake.session import using_settings
 from tests import odd_rows
@@ -52,6 +54,13 @@ def test_tables_too_large_to_broadcast_are_shuffled_to_the_same_result(spark, od
         assert_rows(facts, run_sql(odd_dir, RELEASED_STAR_FACTS))
 
 
+def test_a_small_delivery_filters_a_large_table_before_the_join(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", os.path.getsize(f"{sample_dir}/staged_facts.parquet"))
+    violations = preload.primary_key_violations(spark, sample_dir)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(violations)
+    assert_rows(violations, run_sql(sample_dir, PRIMARY_KEY_VIOLATIONS))
+
+
 def test_every_job_runs_before_any_data_has_come(spark, tables):
     data_dir = tables(games=odd_rows.GAMES)
     with ThreadPoolExecutor(6) as pool:

@@ -1,6 +1,7 @@
 """Stored tables, intermediate results and settings, also when something goes wrong."""
 
 import os
+from dataclasses import replace
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -67,6 +68,13 @@ def test_upsert_rewrites_only_touched_games_and_can_be_repeated(spark, store):
     assert untouched < set(store.read(GENDER_DIM).inputFiles())
 
 
+def test_layouts_are_never_mixed_in_one_table(spark, store, games, tables):
+    with pytest.raises(ValueError, match="not laid out"):
+        store.append(replace(GENDER_DIM, partition=None), genders(spark, (1, 9, "x")))
+    with pytest.raises(ValueError, match="not laid out"):
+        Store(spark, tables(gender_dim=FIRST_ROWS)).replace_games(GENDER_DIM, genders(spark), games)
+
+
 def test_settings_are_looked_up_by_game(spark, games):
     rows = genders(spark, *FIRST_ROWS[1:])
     assert_rows(rows.select("game_id", games.setting("player_name")), [(1, "It's \\ me"), (2, None), (3, None)])
