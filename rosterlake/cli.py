@@ -8,10 +8,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rosterlake.jobs import find_jobs, stores_output
 from rosterlake.model import CORRECTIONS, GAMES, LIST_LINES, LOAD_ORDER, RECORD_FILES, ROSTER_ADDRESSES
+from rosterlake.operators.constraints import ConstraintError
 from rosterlake.plans.console import predefined_queries
 from rosterlake.plans.etl import RETRY_DELAY, Etl, ResumableRun
 from rosterlake.plans.publish import load_to_database_server
@@ -46,7 +48,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     # PySpark logs every SQL error with its whole stack trace. The console reports these errors itself.
     logging.getLogger("SQLQueryContextLogger").disabled = True
     spark = SparkSession.getActiveSession() or build_session(args.cores, dict(args.conf))
-    return args.command(spark, args) or 0
+    try:
+        return args.command(spark, args) or 0
+    except (AnalysisException, ConstraintError, ValueError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
 
 
 def import_files(spark: SparkSession, args: Namespace) -> None:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.sizing import fits_broadcast
+from rosterlake.operators.sizing import estimated_bytes, fits_broadcast
 from rosterlake.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     Spark cannot broadcast the kept side of an outer or anti join, so it would shuffle a whole warehouse table to meet
     one small delivery.
     """
-    if fits_broadcast(table) or not fits_broadcast(rows):
+    if fits_broadcast(table) or not fits_broadcast(rows) or estimated_bytes(table) < 10 * estimated_bytes(rows):
         return table
     return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
 

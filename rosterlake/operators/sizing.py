@@ -14,9 +14,13 @@ ONE_FILE_BYTES = 16 * 1024 * 1024
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which gives no credit for filters or grouping and multiplies across joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Goes by the planner's estimate, which gives no credit for filters or grouping and multiplies across joins."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
+    return estimated_bytes(table) <= BROADCAST_BYTES
 
 
 def fits_one_task(rows: DataFrame) -> bool:

@@ -27,10 +27,21 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SINGLE_PROCESS_STARTUP_SETTINGS = {
+    # Batch work wants throughput rather than short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Hadoop would otherwise write a checksum file beside every local file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Spark describes the plan anew after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
+}
+
 # Split a hot join key even where the next step would have reused the join's partitioning.
 _DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _SINGLE_PROCESS_DEFAULTS = {
+    # A task is cheap to start here, so a shuffle of a few megabytes is still worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # With no other machine to help, listing the game folders is quicker than starting a Spark job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Without its native library, Hadoop's usual way to rename a local file starts several processes.
@@ -49,8 +60,7 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("rosterlake").config(map=STARTUP_SETTINGS)
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-        # Hadoop would otherwise write a checksum file beside every local file.
-        builder = builder.config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        builder = builder.config(map=_SINGLE_PROCESS_STARTUP_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

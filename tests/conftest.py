@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             # The tests' many short queries end before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",

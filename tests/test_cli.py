@@ -3,8 +3,6 @@
 import io
 import json
 
-import pytest
-
 from rosterlake.cli import main
 from rosterlake.jobs import find_jobs
 from rosterlake.model import PAGE_FETCHES
@@ -42,13 +40,13 @@ def test_import_run_in_two_parts_and_query(spark, tmp_path, capsys, monkeypatch)
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 2
 
 
-def test_faulty_settings_replace_nothing(spark, tmp_path):
+def test_faulty_settings_replace_nothing(spark, tmp_path, capsys):
     lake, settings = str(tmp_path / "lake"), tmp_path / "games.json"
     settings.write_text(json.dumps([game(1)]))
     main(["import", lake, "--games", str(settings)])
     settings.write_text(json.dumps([game(2, wiki_url=None)]))
-    with pytest.raises(ValueError, match="lacks one of"):
-        main(["import", lake, "--games", str(settings)])
+    assert main(["import", lake, "--games", str(settings)]) == 1
+    assert "lacks one of" in capsys.readouterr().err
     assert spark.read.parquet(f"{lake}/games.parquet").first().game_id == 1
 
 

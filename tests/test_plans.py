@@ -1,8 +1,8 @@
 """Properties of query plans that small data would not show in a result, and jobs on tables without rows."""
 
-import os
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -54,11 +54,15 @@ def test_tables_too_large_to_broadcast_are_shuffled_to_the_same_result(spark, od
         assert_rows(facts, run_sql(odd_dir, RELEASED_STAR_FACTS))
 
 
-def test_a_small_delivery_filters_a_large_table_before_the_join(spark, sample_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", os.path.getsize(f"{sample_dir}/staged_facts.parquet"))
-    violations = preload.primary_key_violations(spark, sample_dir)
+def test_a_small_delivery_filters_a_large_table_before_the_join(spark, tables, plan_of, monkeypatch):
+    data_dir = tables(
+        character_info=[(1, n, f"Extra {n}", 1, 1, date(2021, 5, 2)) for n in range(20_000)],
+        staged_facts=[(1, 1, 7), (2, 1, -1), (3, 1, -1), (4, 2, 7), (5, 1, None)],
+    )
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 20_000)
+    violations = preload.primary_key_violations(spark, data_dir)
     assert "BroadcastHashJoin LeftSemi" in plan_of(violations)
-    assert_rows(violations, run_sql(sample_dir, PRIMARY_KEY_VIOLATIONS))
+    assert_rows(violations, run_sql(data_dir, PRIMARY_KEY_VIOLATIONS))
 
 
 def test_every_job_runs_before_any_data_has_come(spark, tables):
