@@ -89,7 +89,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def clean_all_records_twice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the clean stage over its own finished output, as a retry would. The result is that of a single run."""
+    """Run the clean stage again after it has stored its output, as a retry would. The result is that of one run."""
     output_dir = Store.for_output(spark, output_dir).root
     clean_all_records(spark, data_dir, output_dir)
     return clean_all_records(spark, data_dir, output_dir)

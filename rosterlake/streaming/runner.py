@@ -4,7 +4,7 @@ A job's state lives in RocksDB, on disk, and is saved with its progress under it
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark ignores a file that was written over a week before the newest one that it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,39 +45,57 @@ class StreamJob:
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
 
-    def start(self, landing_dir: str, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self,
+        landing_dir: str,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
         """Follow the Parquet files under `landing_dir`, from where this job last stopped.
 
         With an `interval` such as '5 minutes' the job keeps running. Without one it ends when it has caught up.
         Its first start fixes the number of `partitions` of its state, by default the session's shuffle partitions.
         """
         spark = self.output.spark
-        stream = spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True).parquet(landing_dir)
-        writer = self.transform(stream.select(*self.columns)).writeStream.outputMode(self.output_mode)
+        reader = spark.readStream.schema(self.table.schema).option("maxFileAge", _MAX_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        rows = self.transform(reader.parquet(landing_dir).select(*self.columns))
+
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._handle_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        progress_dir = f"{self.output.root}/_progress/{self.name}"
         settings = _STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
         with using_settings(spark, settings):
-            return writer.foreachBatch(self._handle_batch).start(checkpointLocation=progress_dir)
+            return writer.start(checkpointLocation=f"{self.output.root}/_progress/{self.name}")
 
-    def replay(self, source: Store, deliveries: int = 3) -> None:
-        """Feed a whole stored table through the job in several deliveries, stopping the job after each.
+    def replay(self, source: Store, batches: int = 3) -> None:
+        """Feed a whole stored table through the job in several batches.
 
-        Rows are dealt out in turn, so every delivery holds rows that are late for the one before.
+        A table of many files is read where it lies. A batch cannot take part of a file, so a table of fewer files
+        than batches is split into deliveries, and the job is started anew for each.
         """
+        rows = source.read(self.table).select(*self.columns)
+        partitions = core_count(rows) if leaves_cores_idle(rows) else None
+        files_per_batch = len(rows.inputFiles()) // batches
+        folders = [source.path(self.table)] if files_per_batch else self._deliver(rows, batches)
+        for folder in folders:
+            self.start(folder, files_per_batch=files_per_batch, partitions=partitions).awaitTermination()
+
+    def _deliver(self, rows: DataFrame, deliveries: int) -> Iterator[str]:
+        """Move one share of `rows` after another into the job's landing folder, yielding that folder each time."""
         spark = self.output.spark
         pending = f"{self.output.root}/_pending/{uuid.uuid4().hex}"
-        landing = f"{self.output.root}/landing/{self.name}"
-        rows = source.read(self.table).select(*self.columns)
+        landing = f"{self.output.root}/_landing/{self.name}"
         rows.withColumn("turn", F.monotonically_increasing_id() % deliveries).write.partitionBy("turn").parquet(pending)
-        partitions = core_count(rows) if leaves_cores_idle(rows) else None
 
         file_system, landing_path = hadoop_path(spark, landing)
         file_system.mkdirs(landing_path)
         for delivery in file_system.globStatus(hadoop_path(spark, f"{pending}/turn=*")[1]):
-            if not file_system.rename(delivery.getPath(), hadoop_path(spark, f"{landing}/{uuid.uuid4().hex}")[1]):
+            _, destination = hadoop_path(spark, f"{landing}/delivery={uuid.uuid4()}")
+            if not file_system.rename(delivery.getPath(), destination):
                 raise OSError(f"Could not move {delivery.getPath()} to {landing}.")
-            self.start(landing, partitions=partitions).awaitTermination()
+            yield landing
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Evaluate the stream's plan once, and go on in the ordinary session, which has adaptive execution."""

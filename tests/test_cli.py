@@ -2,6 +2,7 @@
 
 import io
 import json
+from pathlib import Path
 
 from rosterlake.cli import main
 from rosterlake.jobs import find_jobs
@@ -62,3 +63,8 @@ def test_every_job_is_listed_with_a_sentence(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(find_jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in find_jobs() if f"`{name}`" not in guide] == []

@@ -1,5 +1,6 @@
 """Streams under late rows, repeated rows and a crash between storing a batch and recording it as done."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterlake.model import DIMENSIONS, REJECTED_RECORDS
+from rosterlake.model import DIMENSIONS, PAGE_FETCHES, REJECTED_RECORDS
 from rosterlake.operators.star import readable_facts
 from rosterlake.sources.store import Store
 from rosterlake.streaming import fetches, records, records_sql
@@ -42,6 +43,20 @@ def test_hourly_counts_take_late_rows_and_no_repeats(output):
     assert_rows(hours, [(1, at(0), 0, 1, 0), (1, at(10**7 // 3600 * 3600), 1, 0, 1)])
 
 
+def test_a_table_of_many_files_is_replayed_in_place_and_an_old_file_still_counts(spark, tmp_path, output_dir):
+    table = tmp_path / "page_fetches.parquet"
+    table.mkdir()
+    for number in range(3):
+        write_table(table / f"{number}.parquet", PAGE_FETCHES, [fetch(0, 1, "A"), fetch(number, 1, "A")])
+    assert_rows(fetches.stream_fetch_health(spark, str(tmp_path), output_dir), [(1, at(0), 3, 0, 0)])
+    assert len(list(Path(output_dir).glob("_progress/*/commits/[0-9]"))) == 3
+    assert not Path(output_dir, "_landing").exists()
+
+    write_table(table / "old.parquet", PAGE_FETCHES, [fetch(9, 1, "A")])
+    os.utime(table / "old.parquet", (10**9, 10**9))
+    assert_rows(fetches.stream_fetch_health(spark, str(tmp_path), output_dir), [(1, at(0), 4, 0, 0)])
+
+
 def test_a_late_refusal_unites_two_alerts(output):
     first = [fetch(seconds, 1, "A", status=429) for seconds in (0, 1, 2, 1202, 1203, 1204)]
     deliver_with_a_crash(fetches.block_alerts_job(output), first, [first[0], fetch(602, 1, "A", status=403)])
