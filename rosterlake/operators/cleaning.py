@@ -11,21 +11,21 @@ from rosterlake.functions.text import cut_after_year, drop_remark, null_if_empty
 from rosterlake.games import Games
 from rosterlake.model import LISTING_FACTION, RAGGED_LISTING
 from rosterlake.operators.corrections import apply_corrections
-from rosterlake.operators.ordering import PIECE, cut_numbered, number_rows, running_totals
+from rosterlake.operators.ordering import number_rows, with_greatest_mark
 
 ACCEPTED = "accepted"
 UNRELEASED = "unreleased"
 
 
 def with_ordinals(records: DataFrame) -> DataFrame:
-    """Add `ordinal`, a record's place in its game counted from 1, unless the records already have it."""
-    return records if "ordinal" in records.columns else number_rows(records, ["game_id"], ["record_id"], "ordinal")
+    """Add `ordinal`, a record's place in its game counted from 1."""
+    return number_rows(records, ["game_id"], ["record_id"], "ordinal")
 
 
 def clean_records(records: DataFrame, games: Games, corrections: DataFrame) -> DataFrame:
     """Apply each layout's rules to the records of `games`. Layouts without rules pass unchanged.
 
-    Only the records of uneven rosters depend on one another, so only they are put in order.
+    Only the records of uneven rosters depend on one another, so these take a way of their own.
     """
     regular, ragged = games.without_layout(RAGGED_LISTING), games.with_layout(RAGGED_LISTING)
     cleaned = cut_remarks(regular.rows_of(records), games.with_layout(LISTING_FACTION))
@@ -44,26 +44,21 @@ def cut_remarks(records: DataFrame, games: Games) -> DataFrame:
 def carry_launch_date(records: DataFrame, games: Games) -> DataFrame:
     """Give launch characters the date that their roster shows only once, in the anchor character's row.
 
-    A game's launch lasts until its first record named `stop_name`. Adds `ordinal`, `at_launch`, and
-    `source_record_id`, the record that the date now comes from.
+    A game's launch lasts until its first record named `stop_name`. Adds `at_launch`, and `source_record_id`, the record
+    that the date now comes from.
     """
     is_stop = F.col("name") == games.setting("stop_name")
     is_anchor = F.col("name") == games.setting("anchor_name")
     # A stop sorts after every anchor, so one running maximum yields the nearest anchor and the end of the launch.
     landmark = F.struct(is_stop.eqNullSafe(True).alias("is_stop"), "record_id", "release_date")
-    walked = running_totals(
-        cut_numbered(with_ordinals(records), "ordinal"),
-        ["game_id"],
-        ["record_id"],
-        maxima={"landmark": F.when(is_stop | is_anchor, landmark)},
-    )
+    walked = with_greatest_mark(records, ["game_id"], "record_id", F.when(is_stop | is_anchor, landmark), "landmark")
     carried = walked.withColumn("at_launch", F.expr("landmark.is_stop IS NOT TRUE")).withColumns(
         {
             "source_record_id": F.expr("IF(at_launch, landmark.record_id, record_id)"),
             "release_date": F.expr("IF(at_launch, landmark.release_date, release_date)"),
         }
     )
-    return carried.drop("landmark", PIECE)
+    return carried.drop("landmark")
 
 
 def repair_dates(records: DataFrame, games: Games) -> DataFrame:

@@ -20,7 +20,9 @@ Order = Sequence[Column | str]
 
 # The column that numbers the consecutive pieces into which a group was cut. It is null for a group left whole.
 PIECE = "_piece"
-ROWS_PER_PIECE = 16_384
+
+# Comparing each row with this many others of its group still costs less than sorting the rows.
+FEW_MARKS = 64
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
@@ -42,13 +44,6 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, s
     return lookup(ranged, shifts, [*keys, "_range"]).selectExpr(*rows.columns, f"_slot + _shift AS {name}")
 
 
-def cut_numbered(rows: DataFrame, number: str) -> DataFrame:
-    """Add column `PIECE` to rows that are already numbered within their groups. This takes no pass over them."""
-    if fits_one_task(rows):
-        return _left_whole(rows)
-    return rows.withColumn(PIECE, F.expr(f"{number} DIV {ROWS_PER_PIECE}"))
-
-
 def cut_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add column `PIECE`, which `running_totals` and `with_neighbours` need.
 
@@ -93,6 +88,34 @@ def running_totals(
     return lookup(within_piece, carried, [*keys, PIECE]).withColumns(combined).select(within_piece.columns)
 
 
+def with_greatest_mark(rows: DataFrame, keys: Sequence[str], position: str, mark: Column, name: str) -> DataFrame:
+    """Add column `name`: the greatest `mark` in the group up to and including each row. Most rows should have none.
+
+    While no group has more than `FEW_MARKS`, each row is joined to the stretch between two marks in which it lies, and
+    the rows are not sorted. Beyond that the join would grow quadratic, and this is an ordinary running maximum.
+    """
+
+    def by_sorting() -> DataFrame:
+        return running_totals(cut_groups(rows, keys, [position]), keys, [position], maxima={name: mark}).drop(PIECE)
+
+    if fits_one_task(rows):
+        return by_sorting()
+    marks = materialize(rows.select(*keys, position, mark.alias(name)).where(F.isnotnull(name)))
+    if not marks.groupBy(*keys).count().where(F.col("count") > FEW_MARKS).isEmpty():
+        return by_sorting()
+
+    in_order = Window.partitionBy(*keys).orderBy(position)
+    stretches = marks.select(
+        *(F.col(key).alias(f"_{key}") for key in keys),
+        F.col(position).alias("_from"),
+        F.lead(position).over(in_order).alias("_until"),
+        F.max(name).over(in_order).alias(name),
+    )
+    same_group = " AND ".join(f"{key} = _{key}" for key in keys)
+    in_stretch = F.expr(f"{same_group} AND {position} >= _from AND ({position} < _until OR _until IS NULL)")
+    return lookup(rows, stretches, in_stretch).select(*rows.columns, name)
+
+
 def with_neighbours(cut: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add structs `previous` and `next` with `columns` of the adjacent rows in the group; null at its ends."""
     values, place = F.struct(*columns), F.struct(*order)

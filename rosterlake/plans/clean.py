@@ -17,7 +17,14 @@ from rosterlake.model import (
     RECORD_VALUES,
     REJECTED_RECORDS,
 )
-from rosterlake.operators.cleaning import carry_launch_date, clean_records, judge_records, rejected, repair_dates
+from rosterlake.operators.cleaning import (
+    carry_launch_date,
+    clean_records,
+    judge_records,
+    rejected,
+    repair_dates,
+    with_ordinals,
+)
 from rosterlake.operators.corrections import correction_hits
 from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
@@ -61,7 +68,7 @@ def carry_forward_launch_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each record of an uneven roster whether it belongs to the launch, and whose date it takes."""
     source = Store(spark, data_dir)
     games = source.games().with_layout(RAGGED_LISTING)
-    carried = carry_launch_date(games.rows_of(source.records("name", "release_date")), games)
+    carried = carry_launch_date(with_ordinals(games.rows_of(source.records("name", "release_date"))), games)
     return carried.select("record_id", "game_id", "ordinal", "at_launch", "source_record_id", "release_date")
 
 

@@ -55,7 +55,7 @@ def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_records(source: Store, games: Games) -> DataFrame:
-    """The collected records of `games`, numbered, cleaned, judged and stored. Cleaning reuses the numbering."""
+    """The collected records of `games`, numbered, cleaned, judged and stored."""
     records = with_ordinals(games.rows_of(source.records(*RECORD_VALUES)))
     return materialize(clean_and_judge(source, records, games))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rosterlake import model
-from rosterlake.operators import ordering, sizing
+from rosterlake.operators import sizing
 
 INPUT_TABLES = (
     model.GAMES,
@@ -37,8 +37,7 @@ _ARROW_TYPES = {
 @contextmanager
 def as_if_large():
     """Make the smallest input go the way of a large one."""
-    limits = {"ONE_TASK_BYTES": -1, "ONE_FILE_BYTES": -1, "SMALLEST_SPLIT_BYTES": 0}
-    with patch.multiple(sizing, **limits), patch.object(ordering, "ROWS_PER_PIECE", 7):
+    with patch.multiple(sizing, ONE_TASK_BYTES=-1, ONE_FILE_BYTES=-1, SMALLEST_SPLIT_BYTES=0):
         yield
 
 

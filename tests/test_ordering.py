@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.ordering import PIECE, cut_groups, cut_numbered, number_rows, running_totals, with_neighbours
+from rosterlake.operators.ordering import (
+    FEW_MARKS,
+    PIECE,
+    cut_groups,
+    number_rows,
+    running_totals,
+    with_greatest_mark,
+    with_neighbours,
+)
 from rosterlake.session import small_frame
 from tests.support import as_if_large, assert_rows
 
@@ -35,21 +43,22 @@ def test_a_hot_group_is_cut_into_pieces(rows):
     assert largest < rows.count() / 3
 
 
-@pytest.mark.parametrize(
-    "cut",
-    [
-        lambda rows: cut_groups(rows, ["key"], ["id"]),
-        lambda rows: cut_numbered(number_rows(rows, ["key"], ["id"], "n"), "n"),
-    ],
-    ids=["by_range", "by_number"],
-)
-def test_running_totals_cross_the_cuts(rows, cut):
+def test_running_totals_cross_the_cuts(rows):
     value = F.col("value")
-    totals = running_totals(cut(rows), ["key"], ["id"], sums={"total": value}, maxima={"most": value})
+    cut = cut_groups(rows, ["key"], ["id"])
+    totals = running_totals(cut, ["key"], ["id"], sums={"total": value}, maxima={"most": value})
     expected = rows.select("id", F.zeroifnull(over_group(F.sum(value))), over_group(F.max(value)))
     assert_rows(totals.select("id", "total", "most"), expected)
 
 
+@pytest.mark.parametrize(("one_in", "are_few"), [(40, True), (1, False)])
+def test_marks_are_carried_whether_they_are_few_or_many(rows, one_in, are_few):
+    mark = F.when(F.col("value") % one_in == 0, F.col("value"))
+    assert (rows.where("key = 7").select(F.count(mark)).first()[0] <= FEW_MARKS) == are_few
+    carried = with_greatest_mark(rows, ["key"], "id", mark, "mark")
+    assert_rows(carried, rows.withColumn("mark", over_group(F.max(mark))))
+
+
 def test_neighbours_cross_the_cuts(rows):
     found = with_neighbours(cut_groups(rows, ["key"], ["id"]), ["key"], ["id"], ["value"])
     expected = rows.select("id", over_group(F.lag("value")), over_group(F.lead("value")))
