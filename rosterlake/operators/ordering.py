@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.sizing import fits_one_task
+from rosterlake.operators.sizing import fits_one_task, task_count
 from rosterlake.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -142,9 +142,10 @@ def _left_whole(rows: DataFrame) -> DataFrame:
 def _sort_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `_range`, and `_slot`, which goes up by one from row to row within a range.
 
-    The result has to be stored, because Spark samples the bounds of the ranges anew on every evaluation.
+    The result has to be stored, because Spark samples the bounds of the ranges anew on every evaluation. Their number
+    is fixed, since adaptive execution would merge the ranges of a hot group, whose rows are alike and so look small.
     """
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    in_order = rows.repartitionByRange(task_count(rows), *keys, *order).sortWithinPartitions(*keys, *order)
     places = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(places))
 

@@ -43,6 +43,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(core_count(rows), *keys) if leaves_cores_idle(rows) else rows
 
 
+def task_count(rows: DataFrame) -> int:
+    """A task per core, and more for a larger input, up to the session's number of shuffle partitions."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(core_count(rows), _input_bytes(rows) // SMALLEST_SPLIT_BYTES))
+
+
 def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

@@ -37,7 +37,7 @@ _ARROW_TYPES = {
 @contextmanager
 def as_if_large():
     """Make the smallest input go the way of a large one."""
-    with patch.multiple(sizing, ONE_TASK_BYTES=-1, ONE_FILE_BYTES=-1, SMALLEST_SPLIT_BYTES=0):
+    with patch.multiple(sizing, ONE_TASK_BYTES=-1, ONE_FILE_BYTES=-1, SMALLEST_SPLIT_BYTES=1):
         yield
 
 
