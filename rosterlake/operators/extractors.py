@@ -26,6 +26,14 @@ from rosterlake.operators.name_lists import gender_lookup, listed_urls
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.pages import field_first_line, field_value
 
+# The infobox fields in which each layout's wikis keep a value. Later names are fallbacks, so when a wiki renames a
+# field, its new name is added here.
+INFOBOX_FIELDS = {
+    INFOBOX_REGION: {"gender": ["gender"], "affiliation": ["nation", "birthplace"], "release_date": ["releaseDate"]},
+    INFOBOX_FACTION: {"gender": ["gender"], "affiliation": ["faction"], "release_date": ["releaseDate"]},
+    LISTING_FACTION: {"affiliation": ["faction"], "release_date": ["release_date"]},
+}
+
 # Labels given where the source has none: for a gender that the player picks, for any other empty value,
 # and for a character whom the gender list lacks.
 ANY_GENDER = "Any"
@@ -37,37 +45,40 @@ SOURCE_ORDER = ("source_no", "listing_url", "row_no")
 
 
 def infobox_region(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """A page per listed name. The player's character may lack a gender; for the others, birthplace backs up nation."""
+    """A page per listed name. The player's character may lack a gender, and its region has no fallback."""
+    fields = INFOBOX_FIELDS[INFOBOX_REGION]
     found = _listed_pages(
         games,
         lines,
         pages,
         name=F.col("heading"),
-        gender=field_value("gender"),
-        nation=field_value("nation"),
-        birthplace=field_value("birthplace"),
-        release_date=default_if_empty(field_first_line("releaseDate"), UNKNOWN),
+        gender=default_if_empty(field_value(*fields["gender"]), ANY_GENDER),
+        region=field_value(*fields["affiliation"]),
+        player_region=field_value(fields["affiliation"][0]),
+        release_date=default_if_empty(field_first_line(*fields["release_date"]), UNKNOWN),
     )
     is_player = F.col("line").eqNullSafe(games.setting("player_name"))
+    region = F.when(is_player, F.col("player_region")).otherwise(F.col("region"))
     return found.withColumns(
         {
-            "gender": F.coalesce(default_if_empty(F.col("gender"), ANY_GENDER), F.when(is_player, ANY_GENDER)),
-            "affiliation": default_if_empty(F.coalesce("nation", F.when(~is_player, F.col("birthplace"))), UNKNOWN),
+            "gender": F.coalesce("gender", F.when(is_player, ANY_GENDER)),
+            "affiliation": default_if_empty(region, UNKNOWN),
         }
     )
 
 
 def infobox_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """A page per listed name, on which the faction stands twice: as an emblem's caption and as a link."""
-    faction = field_value("faction")
+    fields = INFOBOX_FIELDS[INFOBOX_FACTION]
+    faction = field_value(*fields["affiliation"])
     return _listed_pages(
         games,
         lines,
         pages,
         name=F.col("main_title"),
-        gender=default_if_empty(field_value("gender"), ANY_GENDER),
+        gender=default_if_empty(field_value(*fields["gender"]), ANY_GENDER),
         affiliation=F.when(faction == "", UNKNOWN).otherwise(first_half(faction)),
-        release_date=default_if_empty(field_first_line("releaseDate"), UNKNOWN),
+        release_date=default_if_empty(field_first_line(*fields["release_date"]), UNKNOWN),
     )
 
 
@@ -89,11 +100,12 @@ def listing_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFra
 
     The records also carry that page's `url` and `page_gender`.
     """
+    fields = INFOBOX_FIELDS[LISTING_FACTION]
     details = _page_values(
         games,
         pages,
-        affiliation=field_value("faction"),
-        release_date=field_value("release_date"),
+        affiliation=field_value(*fields["affiliation"]),
+        release_date=field_value(*fields["release_date"]),
         page_gender=field_value("gender"),
     )
     return roster_characters(games, pages).join(details, list(PAGE_KEY), "left")

@@ -8,6 +8,7 @@ from rosterlake.functions.text import cut_after_year, drop_remark
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_readable, page_name
 from rosterlake.games import Games
 from rosterlake.model import INFOBOX_FACTION, INFOBOX_REGION, LISTING_FACTION, PAGE_FETCHES
+from rosterlake.operators.extractors import INFOBOX_FIELDS
 from rosterlake.operators.joins import last_per_key
 from rosterlake.operators.pages import read_parts
 from rosterlake.scratch import materialize
@@ -17,19 +18,9 @@ from rosterlake.sources.store import Store
 # in angle brackets, one of the two titles.
 _HEADING, _MAIN_TITLE = "<heading>", "<main_title>"
 PLACES = {
-    INFOBOX_REGION: {
-        "name": [_HEADING],
-        "gender": ["gender"],
-        "affiliation": ["nation", "birthplace"],
-        "release_date": ["releaseDate"],
-    },
-    INFOBOX_FACTION: {
-        "name": [_MAIN_TITLE],
-        "gender": ["gender"],
-        "affiliation": ["faction"],
-        "release_date": ["releaseDate"],
-    },
-    LISTING_FACTION: {"affiliation": ["faction"], "release_date": ["release_date"]},
+    INFOBOX_REGION: {"name": [_HEADING], **INFOBOX_FIELDS[INFOBOX_REGION]},
+    INFOBOX_FACTION: {"name": [_MAIN_TITLE], **INFOBOX_FIELDS[INFOBOX_FACTION]},
+    LISTING_FACTION: INFOBOX_FIELDS[LISTING_FACTION],
 }
 
 # A place is proposed only if more than this share of its values look like what the broken rule used to find.
@@ -63,6 +54,7 @@ def learn_extraction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages on which a rule works teach what its values look like. On the other pages every place that no rule reads
     is held against that, and the one with the most familiar values is proposed. `confidence` is the familiar share of
     its values, `recovered_pages` the number of broken pages that have it, and `proposed_since` the first of those.
+    To adopt a proposed field, add it to `INFOBOX_FIELDS`.
     """
     source = Store(spark, data_dir)
     games = source.games().with_layout(*PLACES)

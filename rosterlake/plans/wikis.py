@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_readable, link_target, page_name
 from rosterlake.model import LIST_LINES, NAME_LIST_LAYOUTS, PAGE_FETCHES, Table
+from rosterlake.operators.extractors import INFOBOX_FIELDS
 from rosterlake.operators.graphs import breadth_first
 from rosterlake.operators.history import field_versions
 from rosterlake.operators.joins import union_all
@@ -31,10 +32,11 @@ def refresh_name_lists(spark: SparkSession, data_dir: str, output_dir: str | Non
     source = Store(spark, data_dir)
     games = source.games().with_layout(*NAME_LIST_LAYOUTS)
     lines = games.rows_of(source.read(LIST_LINES))
+    date_fields = {field for layout in NAME_LIST_LAYOUTS for field in INFOBOX_FIELDS[layout]["release_date"]}
     unlisted = (
         current_pages(source.read(PAGE_FETCHES), games, "fields")
         .usable()
-        .where(F.isnull("listing_no") & field_value("releaseDate").isNotNull())
+        .where(F.isnull("listing_no") & field_value(*date_fields).isNotNull())
         .select(*PAGE_KEY, page_name(games.setting("wiki_url"), "url").alias("line"))
         .where("line != ''")
         .join(listed_pages(lines, games), list(PAGE_KEY), "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import period_start, utc_day
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable, route
 from rosterlake.model import PAGE_FETCHES, Table
+from rosterlake.operators.extractors import INFOBOX_FIELDS
 from rosterlake.operators.joins import last_per_key
 from rosterlake.operators.pages import field_first_line, field_value, read_parts
 from rosterlake.operators.spans import chain_spans, spans_per_period
@@ -81,9 +82,9 @@ def infobox_upsert_job(output: Store) -> StreamJob:
             *PAGE_KEY,
             *FETCH_ORDER,
             F.col("heading").alias("name"),
-            field_value("gender").alias("gender"),
-            field_value("nation", "birthplace", "faction").alias("affiliation"),
-            field_first_line("releaseDate", "release_date").alias("release_date"),
+            field_value(*_fields_for("gender")).alias("gender"),
+            field_value(*_fields_for("affiliation")).alias("affiliation"),
+            field_first_line(*_fields_for("release_date")).alias("release_date"),
         )
 
     def store(pages: DataFrame, batch_id: int) -> None:
@@ -113,3 +114,8 @@ def stream_infobox_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     output = Store.for_output(spark, output_dir)
     infobox_upsert_job(output).replay(Store(spark, data_dir))
     return output.read(PAGE_FIELDS)
+
+
+def _fields_for(value: str) -> list[str]:
+    """The fields in which any layout keeps this value, in order of preference. The stream needs no game settings."""
+    return list(dict.fromkeys(field for fields in INFOBOX_FIELDS.values() for field in fields.get(value, [])))

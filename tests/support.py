@@ -92,10 +92,11 @@ def read_table(folder, name):
 def run_sql(folder, sql, **replacements):
     """Run DuckDB SQL on the tables in `folder`, or on Arrow tables given in their place."""
     with duckdb.connect() as connection:
-        files = (Path(folder, f"{table.name}.parquet") for table in INPUT_TABLES)
-        stored = {file.stem: pq.read_table(file) for file in files if file.exists()}
-        for name, rows in (stored | replacements).items():
+        for name, rows in replacements.items():
             connection.register(name, rows)
+        for file in Path(folder).glob("*.parquet"):
+            if file.stem not in replacements:
+                connection.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(sql).to_arrow_table()
 
 
