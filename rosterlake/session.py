@@ -28,8 +28,6 @@ STARTUP_SETTINGS = {
 }
 
 _SINGLE_PROCESS_STARTUP_SETTINGS = {
-    # Batch work wants throughput rather than short pauses.
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     # Hadoop would otherwise write a checksum file beside every local file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Spark describes the plan anew after every stage, even with its web page off.

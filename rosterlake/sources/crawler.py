@@ -1,10 +1,12 @@
 """Fetch pages politely: all sites side by side, but each one request at a time, and none after it has refused one.
 
-Requests go out in waves. A task handles one site's share of a wave, and each wave is in the crawl log before the next
-begins, so a lost executor repeats at most that share however long a site's list is.
+Requests go out in waves of a fixed number per site. Each wave is in the crawl log before the next begins, so a lost
+executor repeats at most its part of one wave, however long a site's list is.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from rosterlake.functions.web import BLOCKED, is_blocked, site_of
 from rosterlake.model import PAGE_FETCHES
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.ordering import number_rows
+from rosterlake.operators.sizing import core_count
 from rosterlake.scratch import materialize
 from rosterlake.sources import http_client
 from rosterlake.sources.store import Store
@@ -27,6 +30,9 @@ cloudpickle.register_pickle_by_value(http_client)
 LEAST_PAUSE = timedelta(seconds=5)
 LONGEST_PAUSE = timedelta(seconds=15)
 
+# A task mostly waits, so it can visit this many sites at a time.
+_SITES_AT_ONCE = 32
+
 Fetcher = Callable[[dict, datetime], http_client.Answer]
 
 
@@ -72,17 +78,24 @@ def _fetch_wave(wave: DataFrame, fetch: Fetcher) -> DataFrame:
     schema = StructType.fromDDL(f"{PAGE_FETCHES.schema}, site string")
     arrow_schema = to_arrow_schema(schema)
 
-    def visit_site(requests: pa.Table) -> pa.Table:
-        log, last_at = [], requests["last_at"][0].as_py()
-        for request in requests.sort_by("request_no").to_pylist():
-            pause = timedelta(seconds=request["pause_seconds"])
-            answer = fetch(request, last_at.astimezone(UTC) + pause)
+    def visit_site(requests: list[dict]) -> pa.RecordBatch:
+        log, last_at = [], requests[0]["last_at"]
+        for request in requests:
+            answer = fetch(request, last_at.astimezone(UTC) + timedelta(seconds=request["pause_seconds"]))
             log.append(request | answer._asdict())
             last_at = answer.fetched_at
             if answer.status in BLOCKED:
                 break
-        return pa.Table.from_pylist(log, arrow_schema)
+        return pa.RecordBatch.from_pylist(log, arrow_schema)
+
+    def visit_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queues = defaultdict(list)
+        for batch in batches:
+            for request in batch.to_pylist():
+                queues[request["site"]].append(request)
+        with ThreadPoolExecutor(_SITES_AT_ONCE) as pool:
+            yield from pool.map(visit_site, queues.values())
 
     # A wave is tiny in bytes but slow, so the partitions are fixed; adaptive execution would merge them into one.
-    tasks = wave.sparkSession.sparkContext.defaultParallelism
-    return wave.repartition(tasks, "site").groupBy("site").applyInArrow(visit_site, schema)
+    by_site = wave.repartition(core_count(wave), "site").sortWithinPartitions("request_no")
+    return by_site.mapInArrow(visit_sites, schema)

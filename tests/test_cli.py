@@ -7,6 +7,7 @@ from pathlib import Path
 from rosterlake.cli import main
 from rosterlake.jobs import find_jobs
 from rosterlake.model import PAGE_FETCHES
+from rosterlake.sources.database import rehearsal_server
 from tests.support import fetch, game, write_table
 
 RECORDS = """\
@@ -37,6 +38,10 @@ def test_import_run_in_two_parts_and_query(spark, tmp_path, capsys, monkeypatch)
     shown = capsys.readouterr()
     assert "region_dim" in shown.out and "|3   |" in shown.out and "Only a single query" in shown.err
 
+    with rehearsal_server(spark, ["studio"]) as server:
+        assert main(["publish", lake, "--url", server.url, "--text-type", server.text_type]) == 0
+        assert spark.read.jdbc(server.url.format(database="studio"), '"star_saga"."character_info"').count() == 2
+
     assert main(["job", "count_per_gender", lake, "--save", str(tmp_path / "saved")]) == 0
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 2
 

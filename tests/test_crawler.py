@@ -1,14 +1,18 @@
 """The crawler, with made-up sites in place of the network."""
 
 import io
-from datetime import UTC, datetime
+import time
+from datetime import UTC, datetime, timedelta
 from email import message_from_string
 from itertools import pairwise
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from rosterlake.model import LISTING_FACTION, LISTING_REGION, PAGE_FETCHES
 from rosterlake.plans.crawl import FAILED_FETCHES, route_fetches
 from rosterlake.plans.extract import extract_listing_faction
-from rosterlake.plans.fetch import fetch_roster_pages, name_list_requests
+from rosterlake.plans.fetch import fetch_roster_pages, fetch_wiki_pages, name_list_requests
 from rosterlake.sources import http_client
 from rosterlake.sources.crawler import LEAST_PAUSE, LONGEST_PAUSE, crawl
 from rosterlake.sources.store import Store
@@ -39,6 +43,19 @@ def test_each_site_is_paced_and_left_alone_once_it_refuses(spark, tables, output
     assert output.read(PAGE_FETCHES).select("fetch_id").distinct().count() == 16
 
 
+def test_sites_do_not_wait_for_one_another(spark, tables, output_dir):
+    def answer(request, not_before):
+        asked_at = datetime.now(UTC)
+        time.sleep(2)
+        return http_client.Answer(asked_at, 200, str(TaskContext.get().partitionId()))
+
+    data_dir = tables(games=[game(n) for n in range(20)], list_lines=[(n, n, "Ada") for n in range(20)])
+    log = fetch_wiki_pages(spark, data_dir, output_dir, answer)
+    per_task = log.groupBy("reason").agg(F.count("*"), F.max("fetched_at") - F.min("fetched_at")).collect()
+    assert sum(sites for _, sites, _ in per_task) == 20
+    assert all(between_first_and_last < timedelta(seconds=2) for _, _, between_first_and_last in per_task)
+
+
 def test_a_roster_leads_to_its_characters_unless_their_site_has_refused(spark, tables, output_dir):
     roster = "<tbody><tr></tr><tr><td>Bo and Cy</td><td></td><td>Tall Male</td></tr></tbody>"
     own_page = character_page("Bo & Cy", faction="Guild", release_date="May 2, 2021")

@@ -57,6 +57,16 @@ def test_a_table_of_many_files_is_replayed_in_place_and_an_old_file_still_counts
     assert_rows(fetches.stream_fetch_health(spark, str(tmp_path), output_dir), [(1, at(0), 4, 0, 0)])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(output, tmp_path_factory):
+    landing = tmp_path_factory.mktemp("landing")
+    write_table(landing / "1.parquet", PAGE_FETCHES, [fetch(1, 1, "A")] * 30_000 + [fetch(2, 1, "A")])
+    query = fetches.fetch_health_job(output).start(str(landing))
+    query.awaitTermination()
+    [state] = [operator for operator in query.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert output.read(fetches.FETCH_HEALTH).first().ok_count == 2
+
+
 def test_a_late_refusal_unites_two_alerts(output):
     first = [fetch(seconds, 1, "A", status=429) for seconds in (0, 1, 2, 1202, 1203, 1204)]
     deliver_with_a_crash(fetches.block_alerts_job(output), first, [first[0], fetch(602, 1, "A", status=403)])
