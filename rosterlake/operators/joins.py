@@ -6,22 +6,55 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.sizing import estimated_bytes, fits_broadcast
+from rosterlake.operators.sizing import estimated_bytes, fits_broadcast, looks_small, shuffle_partitions
 from rosterlake.scratch import materialize
 
+# A key is split into one more part for every so many of its rows.
+ROWS_PER_SALT = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
     """Join `rows` to a table that is usually far smaller, without taking its size on trust.
 
-    A table that cannot be shown to be small from its inputs is stored and measured, at once. If it is small, it is
-    broadcast and `rows` is not shuffled. Otherwise both sides are shuffled and adaptive execution splits hot keys,
-    which it could not do while one side was an aggregate that is already partitioned by the join key.
+    The table is measured at once; one that is made from large inputs is stored first. If its decoded rows are within
+    the session's broadcast threshold, it is broadcast and `rows` is not shuffled. Otherwise both sides are shuffled and
+    adaptive execution splits hot keys.
     """
-    is_small = fits_broadcast(table)
-    if not is_small:
+    if not looks_small(table):
         table = materialize(table)
-        is_small = fits_broadcast(table)
-    return rows.join(F.broadcast(table) if is_small else table, list(on) if isinstance(on, tuple) else on, how)
+    strategy = "broadcast" if fits_broadcast(table) else "merge"
+    return rows.join(table.hint(strategy), list(on) if isinstance(on, tuple) else on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a table of any size that has few rows per key, dealing the rows of a hot key out to many tasks.
+
+    `how` is "inner", "left", "left_semi" or "left_anti". `counts` holds the keys and the `count` of their `rows`;
+    without it `rows` is read once more. All that is broadcast is the hashes of the busiest keys, two per shuffle
+    partition, so any other key has less than half the rows of an average task.
+    """
+    keys, partitions = list(keys), shuffle_partitions(rows)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    key_hash = F.xxhash64(*keys)
+    busiest = (
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .select(key_hash.alias("_key_hash"), "count")
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(2 * partitions)
+        .groupBy("_key_hash")
+        .agg(F.least(F.ceil(F.max("count") / ROWS_PER_SALT), F.lit(4 * partitions)).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(busiest), "_key_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*_hashable_columns(rows)), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,9 +63,10 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     Spark cannot broadcast the kept side of an outer or anti join, so it would shuffle a whole warehouse table to meet
     one small delivery.
     """
-    if fits_broadcast(table) or not fits_broadcast(rows) or estimated_bytes(table) < 10 * estimated_bytes(rows):
+    wanted = rows.select(*keys).distinct()
+    if looks_small(table) or estimated_bytes(table) < 10 * estimated_bytes(rows) or not fits_broadcast(wanted):
         return table
-    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,3 +90,7 @@ def _one_per_key(
     values = F.struct(*(column for column in rows.columns if column not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_picked"), *totals)
     return picked.select("*", "_picked.*").drop("_picked")
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

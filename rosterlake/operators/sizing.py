@@ -1,12 +1,14 @@
-"""Size checks that choose between two ways to the same result. They go by file sizes and start no Spark job.
+"""Size checks that choose between two ways to the same result.
 
-All limits are in compressed Parquet bytes; rows take several times as much in memory. PySpark has no public way to
-ask for a size, so this is the one module that looks at a DataFrame's plan statistics.
+Most go by compressed file sizes and start no Spark job; if they err, a task spills. A broadcast cannot spill, so
+`fits_broadcast` measures the decoded rows. PySpark has no public way to ask for a size, so this is the one module that
+looks at a DataFrame's plan statistics.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-BROADCAST_BYTES = 10 * 1024 * 1024
 ONE_TASK_BYTES = 1024 * 1024
 ONE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -19,8 +21,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def looks_small(table: DataFrame) -> bool:
+    """Whether the files behind `table` are within the broadcast limit. Its rows may still be far larger."""
+    return estimated_bytes(table) <= broadcast_limit(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= BROADCAST_BYTES
+    """Whether the decoded rows are within the broadcast limit. Only a table that `looks_small` is read to find out."""
+    return looks_small(table) and decoded_bytes(table) <= broadcast_limit(table)
+
+
+def decoded_bytes(rows: DataFrame) -> int:
+    """What `rows` take in memory: a slot per value, and the contents of texts and collections. Runs a Spark job."""
+    row_bytes = sum((_value_bytes(rows[field.name], field.dataType) for field in rows.schema), _slot())
+    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -45,8 +64,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def task_count(rows: DataFrame) -> int:
     """A task per core, and more for a larger input, up to the session's number of shuffle partitions."""
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(most, max(core_count(rows), _input_bytes(rows) // SMALLEST_SPLIT_BYTES))
+    return min(shuffle_partitions(rows), max(core_count(rows), _input_bytes(rows) // SMALLEST_SPLIT_BYTES))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def core_count(rows: DataFrame) -> int:
@@ -56,3 +78,22 @@ def core_count(rows: DataFrame) -> int:
 def _input_bytes(rows: DataFrame) -> int:
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(scans.apply(index).computeStats().sizeInBytes()) for index in range(scans.size()))
+
+
+def _slot() -> Column:
+    return F.expr("8L")
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        contents = sum((_value_bytes(value[field.name], field.dataType) for field in kind), _slot())
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(value, _slot(), lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        contents = _value_bytes(F.map_entries(value), ArrayType(entry))
+    else:
+        return _slot()
+    return _slot() + F.coalesce(contents, F.lit(0))

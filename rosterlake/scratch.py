@@ -41,11 +41,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once, now, and return a scan of the stored result."""
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Compute `rows` once, now, and return a scan of the stored result. `options` go to the Parquet writer."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
