@@ -57,10 +57,9 @@ def packed(rows: DataFrame, *columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The columns that were `packed`, and `outputs`, which replace any of the same name."""
-    row = F.col("row")
-    for name, value in outputs.items():
-        row = row.withField(name, value)
-    return rows.select(F.inline(F.array(row)))
+    names = rows.schema["row"].dataType.names
+    own = {name.lower() if name.lower() in outputs else name: F.col("row")[name] for name in names}
+    return rows.select(*(value.alias(name) for name, value in (own | outputs).items()))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -21,10 +21,10 @@ from rosterlake.llm.frames import WORD, bind, per_text, store, whole_text, with_
 from rosterlake.operators.joins import lookup, union_all
 from rosterlake.operators.sizing import spread
 
-STEM_CHARS = 4
+STEM_SIZES = (3, 4, 5)
 
-# A word's features as slices of it: none of it (the bias), all of it, three beginnings and an ending.
-_FEATURE_SLICES = ((0, 0), (0, None), (0, 3), (0, STEM_CHARS), (0, 5), (-3, None))
+# A word's features as slices of it: none of it (the bias), all of it, its stems and its ending.
+_FEATURE_SLICES = ((0, 0), (0, None), *((0, size) for size in STEM_SIZES), (-3, None))
 # A document's score rests on this many tokens, so that faint suspicions cannot add up in a long text.
 _DECIDING_TOKENS = 3
 _SPAN_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}))
@@ -43,7 +43,7 @@ def label_tokens(
 ) -> DataFrame:
     """Examples for `fit_tagger`, from `labels` that mark a `doc_id` as `toxic` (1) or clean (0).
 
-    At most `docs_per_class` ids of each class are drawn by hash, and near copies among them count once. A word or its
+    At most `docs_per_class` ids of each class are drawn by hash, and near copies among them count once. A word or a
     stem is a cue if `min_purity` of the texts that have it are toxic, with a log likelihood ratio of `min_evidence`
     against chance. The cues in a toxic text are labelled, but for those that a five times stronger one explains away.
     A toxic text without a cue is left out, since nobody knows where it offends.
@@ -63,7 +63,7 @@ def label_tokens(
 
     toxic = sample.where("toxic")
     tokens = toxic.select("family", F.posexplode(_plain_words()).alias("position", "word"))
-    hits = lookup(tokens.withColumn("cue", F.explode(_word_and_stem(F.col("word")))), cues, "cue", "inner")
+    hits = lookup(tokens.withColumn("cue", F.explode(_word_and_stems(F.col("word")))), cues, "cue", "inner")
     positions = (
         hits.withColumn("strongest", F.max("evidence").over(Window.partitionBy("family")))
         .where("5 * evidence >= strongest")
@@ -117,9 +117,9 @@ def _plain_words() -> Column:
     return F.transform(words, lambda word: F.btrim(F.lower(word), F.lit(string.punctuation)))
 
 
-def _word_and_stem(word: Column) -> Column:
-    """A blank marks the stem, as no word has one."""
-    return F.array(word, F.concat(F.left(word, F.lit(STEM_CHARS)), F.lit(" ")))
+def _word_and_stems(word: Column) -> Column:
+    """A blank marks a stem, as no word has one."""
+    return F.array(word, *(F.concat(F.substring(word, 1, size), F.lit(" ")) for size in STEM_SIZES))
 
 
 def _least_shingle(words: Column) -> Column:
@@ -129,7 +129,7 @@ def _least_shingle(words: Column) -> Column:
 
 
 def _cues(sample: DataFrame, min_purity: float, min_evidence: float) -> DataFrame:
-    occurring = F.array_distinct(F.flatten(F.transform(_plain_words(), _word_and_stem)))
+    occurring = F.array_distinct(F.flatten(F.transform(_plain_words(), _word_and_stems)))
     counts = store(
         spread(sample)
         .select("toxic", F.explode(occurring).alias("cue"))
