@@ -13,17 +13,21 @@ from rosterlake.scratch import materialize
 ROWS_PER_SALT = 64
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left", hot_keys: bool = False
+) -> DataFrame:
     """Join `rows` to a table that is usually far smaller, without taking its size on trust.
 
     The table is measured at once; one that is made from large inputs is stored first. If its decoded rows are within
-    the session's broadcast threshold, it is broadcast and `rows` is not shuffled. Otherwise both sides are shuffled and
-    adaptive execution splits hot keys.
+    the session's broadcast threshold, it is broadcast and `rows` is not shuffled. Otherwise both sides are shuffled:
+    with `hot_keys` in a `salted_join`, which reads `rows` twice, and else with adaptive execution splitting them.
     """
     if not looks_small(table):
         table = materialize(table)
-    strategy = "broadcast" if fits_broadcast(table) else "merge"
-    return rows.join(table.hint(strategy), list(on) if isinstance(on, tuple) else on, how)
+    on = list(on) if isinstance(on, tuple) else on
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how) if hot_keys else rows.join(table.hint("merge"), on, how)
 
 
 def salted_join(

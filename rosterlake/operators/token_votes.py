@@ -1,7 +1,7 @@
 """A classifier made of counts and one join, with an independent model per `scope`.
 
-Each token of an example votes for the labels that it has been seen with, by the cube of the share of its examples
-that have the label. One telling word thus outweighs dozens of common ones, which drown it out under naive Bayes.
+Each token of an example votes for the labels that it has been seen with, by the cube of the share of its labelled
+examples that have the label. One telling word thus outweighs the common ones that drown it out under naive Bayes.
 
 Because the model is nothing but counts, an example's own labels can be subtracted while it is scored. One pass gives
 every example the prediction of a model that never saw them, where MLlib would need a fit for each fold and scope.
@@ -16,50 +16,63 @@ from pyspark.sql import functions as F
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.sizing import spread
 
-# A model tells how many examples have a token and a label, and how many have the token at all.
+# A model tells how many examples have a token and a label, and how many have the token and any label.
 MODEL_SCHEMA = "scope bigint, token string, label string, with_label bigint, with_token bigint"
 
-# Votes are whole numbers, so that the order of addition cannot change a prediction. A share of less than one percent
-# comes to no vote, which leaves a token a hundred labels at most to vote for.
-_VOTES = "floor(pow(100 * with_label / (with_token + 1), 3))"
+# Votes are whole billionths, rounded up, so that the order of addition cannot change a prediction.
+_VOTES = "ceil(pow(1000 * with_label / (with_token + 1), 3))"
 
-# Every example holds this token. It speaks for the common labels, and gives every label at least one vote.
-_SHARED_TOKEN = ""
+# Under this token a model counts all labelled examples.
+_ANY_TOKEN = ""
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Count tokens by label. `with_token` covers all examples, labelled or not, so it gives no label away."""
+    """Count tokens by label. Examples without a label have no effect, however many there are."""
     return (
-        _by_token(examples)
+        examples.where("size(labels) > 0")
+        .select("scope", "labels", F.explode(F.array_append("tokens", _ANY_TOKEN)).alias("token"))
         .groupBy("scope", "token", "labels")
         .count()
         .withColumn("with_token", F.sum("count").over(Window.partitionBy("scope", "token")))
         .withColumn("label", F.explode("labels"))
         .groupBy("scope", "token", "label", "with_token")
         .agg(F.sum("count").alias("with_label"))
-        .where(f"{_VOTES} > 0 OR token = '{_SHARED_TOKEN}'")
     )
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The `predicted` label of each example and its share of the votes as `confidence`, ignoring the example's own.
 
-    An example gives no row if no other in its scope has a label.
+    An example whose tokens no other labelled one has gets its scope's commonest label, and that label's share. Both
+    are null if no other example in its scope has a label.
     """
-    return (
-        lookup(_by_token(spread(examples, "example")), model, ["scope", "token"], "inner")
+    tokens = spread(examples, "example").select("scope", "example", "labels", F.explode("tokens").alias("token"))
+    tallies = (
+        lookup(tokens, model, ["scope", "token"], "inner", hot_keys=True)
         .withColumn("with_label", F.expr("with_label - int(array_contains(labels, label))"))
+        .withColumn("with_token", F.expr("with_token - int(size(labels) > 0)"))
         .where("with_label > 0")
         .groupBy("example", "scope", "label")
-        .agg(F.expr(f"sum({_VOTES} + int(token = '{_SHARED_TOKEN}')) AS votes"))
+        .agg(F.expr(f"sum({_VOTES}) AS votes"))
         .groupBy("example", "scope")
-        .agg(
-            F.max_by("label", F.struct("votes", "label")).alias("predicted"),
-            (F.max("votes") / F.sum("votes")).alias("confidence"),
-        )
+        .agg(F.expr("max(struct(votes, label)) AS winner"), F.expr("sum(votes) AS all_votes"))
+    )
+    label_counts = (
+        model.where(F.col("token") == _ANY_TOKEN)
+        .groupBy("scope")
+        .agg(F.expr("collect_list(struct(with_label, label)) AS counts"))
+    )
+    others = "transform(counts, n -> (n.with_label - int(array_contains(labels, n.label)) AS votes, n.label AS label))"
+    everyone = lookup(examples.select("scope", "example", "labels"), label_counts, ["scope"], hot_keys=True)
+    commonest = everyone.withColumn("others", F.expr(f"filter({others}, other -> other.votes > 0)")).selectExpr(
+        "scope",
+        "example",
+        "array_max(others) AS commonest",
+        "aggregate(others, 0L, (total, other) -> total + other.votes) AS all_others",
+    )
+    return commonest.join(tallies, ["example", "scope"], "left").selectExpr(
+        "example",
+        "scope",
+        "coalesce(winner.label, commonest.label) AS predicted",
+        "coalesce(winner.votes / all_votes, try_divide(commonest.votes, all_others)) AS confidence",
     )
-
-
-def _by_token(examples: DataFrame) -> DataFrame:
-    token = F.explode(F.concat("tokens", F.lit([_SHARED_TOKEN])))
-    return examples.select("scope", "example", "labels", token.alias("token"))

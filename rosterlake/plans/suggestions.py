@@ -111,7 +111,7 @@ def _with_gender_prediction(records: DataFrame, predictions: DataFrame) -> DataF
         "example AS name", "IF(predicted = 'Female', confidence, 1 - confidence) AS chance"
     )
     chance = F.coalesce("chance", F.lit(0.5))
-    return lookup(records, chances, "name").select(
+    return lookup(records, chances, ["name"], hot_keys=True).select(
         *records.columns,
         F.when(chance >= 0.5, "Female").otherwise("Male").alias("predicted_gender"),
         chance.alias("female_probability"),

@@ -45,6 +45,24 @@ def test_a_name_s_own_labels_do_not_move_its_score(spark, tables):
     assert gender == "Female" and scores_of_twin("Male", "Male", "Unknown") == {(gender, probability)}
 
 
+def test_genders_are_learned_when_few_names_have_one(spark, tables):
+    rng = random.Random(2)
+    kinds = [("lia", "Female"), ("rok", "Male")]
+    records = [(n, 1, made_up_word(rng) + kinds[n % 2][0], kinds[n % 2][1] if n < 100 else None) for n in range(20_000)]
+    scored = suggestions.predict_missing_gender(spark, tables(character_records=records))
+    assert scored.where("known_gender = predicted_gender").count() == 100
+
+
+def test_regions_are_learned_when_few_pages_have_one(spark, tables):
+    def page(number):
+        nation, prose = [("North", "snow and ice"), ("South", "sand and sun")][number % 2]
+        return fetch(number, 1, number, html=character_page("P", nation=nation if number < 30 else "") + f"<p>{prose}")
+
+    data_dir = tables(games=[game(1)], page_fetches=map(page, range(6000)))
+    scored = suggestions.predict_missing_affiliation(spark, data_dir)
+    assert scored.where("known_affiliation = predicted_affiliation").count() == 30
+
+
 def test_every_named_record_gets_a_gender_even_from_odd_rows(spark, odd_dir, output_dir):
     scored = suggestions.predict_missing_gender(spark, odd_dir, output_dir)
     expected = """
