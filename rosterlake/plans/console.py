@@ -61,7 +61,7 @@ def sql_console_session(spark: SparkSession, data_dir: str) -> DataFrame:
     The statements are a count, a DELETE, a DROP, a count of an unknown table, a join, and the first count again.
     """
     game = count_characters(spark, data_dir).orderBy(F.desc("character_number"), "game_id").first()
-    console = SqlConsole(Store(spark, data_dir), game.database_name)
+    console = SqlConsole(Store(spark, data_dir), game.database_name, game.game_id)
     schema = quote(game.schema_name)
     statements = [
         f"SELECT COUNT(*) FROM {schema}.character_info",

@@ -62,6 +62,16 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def session_with_own_catalog(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark` and an empty catalog in memory. `newSession` would share the catalog."""
+    context = spark._jsc.sc()
+    settings = spark.conf.getAll | {"spark.sql.catalogImplementation": "in-memory"}
+    session = spark._jvm.org.apache.spark.sql.classic.SparkSession(context, settings)
+    # A catalog comes with a listener that records every query of the application, which is being done already.
+    context.removeSparkListener(session.sharedState().statusStore().listener().get())
+    return SparkSession(spark.sparkContext, session)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -4,6 +4,7 @@ import json
 import re
 import time
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -11,10 +12,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame
 
-from rosterlake.games import Game
+from rosterlake.games import Game, Games
 from rosterlake.model import LOAD_ORDER, StarPart, published_name
 from rosterlake.scratch import checkpoint, materialize, scratch_path
-from rosterlake.session import fill_in_defaults, run_together
+from rosterlake.session import run_together, session_with_own_catalog
 from rosterlake.sources.store import Store
 
 # Plan nodes that run outside code and so could change anything: TRANSFORM ... USING, reflect and java_method.
@@ -40,15 +41,19 @@ class Answer(NamedTuple):
 
 
 class SqlConsole:
-    """Opening a console publishes the database's games in Spark's catalog, as views that copy no data."""
+    """The database's games are views that copy no data, in a catalog that only this console sees.
 
-    def __init__(self, warehouse: Store, database: str):
-        self.games = warehouse.games().where(lambda game: game.database_name == database)
-        if not self.games:
+    Games that share a schema name are told apart by `<name>_<game_id>`; the name itself goes to `first_game_id`, or
+    else to the lowest id.
+    """
+
+    def __init__(self, warehouse: Store, database: str, first_game_id: int | None = None):
+        games = warehouse.games().where(lambda game: game.database_name == database)
+        if not games:
             raise ValueError(f"No game belongs to a database named {database!r}.")
+        self.games = _with_own_schemas(games, first_game_id)
         self.database = database
-        self._session = warehouse.spark.newSession()
-        fill_in_defaults(self._session)
+        self._session = session_with_own_catalog(warehouse.spark)
         self._session.conf.set("spark.sql.variable.substitute", "false")
         self._session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
         for game in self.games:
@@ -79,7 +84,7 @@ class SqlConsole:
             names = (part.key, *part.values)
             columns = ", ".join(f"{name} AS {quote(published_name(name, game.second_dim))}" for name in names)
             self._session.sql(
-                f"CREATE OR REPLACE VIEW {table_name(game, part)} AS "
+                f"CREATE VIEW {table_name(game, part)} AS "
                 f"SELECT {columns} FROM parquet.{quote(path)} WHERE game_id = {game.game_id}"
             )
 
@@ -104,6 +109,28 @@ class SqlConsole:
         return query
 
 
+def _with_own_schemas(games: Games, first_game_id: int | None) -> Games:
+    by_name = {}
+    for game in sorted(games, key=lambda game: game.game_id != first_game_id):
+        name = game.schema_name
+        while name.lower() in by_name:
+            name += f"_{abs(game.game_id)}"
+        by_name[name.lower()] = game._replace(schema_name=name)
+    return Games(games.spark, tuple(sorted(by_name.values())))
+
+
+def split_statements(lines: Iterable[str]) -> Iterator[str]:
+    """Typed statements of any number of lines. One ends with a line that ends in ';', a blank line, or the input."""
+    typed = ""
+    for line in lines:
+        typed += line
+        if typed.strip() and (not line.strip() or _STATEMENT_END.search(line)):
+            yield typed.strip()
+            typed = ""
+    if typed.strip():
+        yield typed.strip()
+
+
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -4,9 +4,9 @@ import pytest
 
 from rosterlake.plans import console_sql
 from rosterlake.plans.console import QueryError, predefined_queries, sql_console_session, sql_free_text
-from rosterlake.sources.console import SqlConsole
+from rosterlake.sources.console import SqlConsole, split_statements
 from rosterlake.sources.store import Store
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, game, run_sql
 
 
 @pytest.mark.parametrize(
@@ -69,3 +69,22 @@ def test_nothing_can_be_changed_run_or_read_from_outside(spark, odd_dir, tmp_pat
     assert [text for text in refused if console.run(text).error is None] == []
     assert not list(tmp_path.iterdir()) and spark._jvm.System.getProperty("made") is None
     assert_rows(console.run("SELECT count(*) FROM game_2.gender_dim").rows, [(5,)])
+
+
+def test_consoles_do_not_share_schemas_with_each_other_or_the_caller(spark, tables):
+    def warehouse(*databases):
+        games = [game(n, database_name=database, schema_name="s") for n, database in enumerate(databases, 1)]
+        genders = [(n, key, "Any") for n in range(1, 4) for key in range(n)]
+        return Store(spark, tables(games=games, gender_dim=genders))
+
+    schemas = spark.catalog.listDatabases()
+    first, second = warehouse("a", "b", "b"), warehouse("x", "x", "a")
+    consoles = [SqlConsole(first, "a"), SqlConsole(first, "b"), SqlConsole(first, "b", 3), SqlConsole(second, "a")]
+    assert [console.run("SELECT count(*) FROM s.gender_dim").rows.first()[0] for console in consoles] == [1, 2, 3, 3]
+    assert_rows(consoles[1].run("SELECT count(*) FROM s_3.gender_dim").rows, [(3,)])
+    assert spark.catalog.listDatabases() == schemas == spark.getActiveSession().catalog.listDatabases()
+
+
+def test_a_typed_statement_may_take_several_lines():
+    typed = "\nSELECT 1\n  FROM t; -- one\nSELECT ';'\nFROM u\n\nSELECT 3".splitlines(keepends=True)
+    assert list(split_statements(typed)) == ["SELECT 1\n  FROM t; -- one", "SELECT ';'\nFROM u", "SELECT 3"]
