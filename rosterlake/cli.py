@@ -20,7 +20,7 @@ from rosterlake.plans.publish import load_to_database_server
 from rosterlake.plans.reports import count_characters
 from rosterlake.session import build_session
 from rosterlake.sources import text_files
-from rosterlake.sources.console import SqlConsole, table_name
+from rosterlake.sources.console import SqlConsole, split_statements, table_name
 from rosterlake.sources.database import DatabaseServer
 from rosterlake.sources.store import Store
 from rosterlake.streaming import fetches, records
@@ -74,7 +74,7 @@ def import_files(spark: SparkSession, args: Namespace) -> None:
 def run_etl(spark: SparkSession, args: Namespace) -> None:
     """Extract, clean, transform and load all games. A failed task is retried twice."""
     output = Store(spark, args.output or args.data_dir)
-    etl = Etl(Store(spark, args.data_dir), output, args.from_record_files)
+    etl = Etl(Store(spark, args.data_dir), output, args.from_record_files, args.merge)
     run = ResumableRun(output, args.run_id or uuid.uuid4().hex, timedelta(seconds=args.retry_seconds))
     print(f"run id: {run.run_id}")
     run.run({name: task for name, task in etl.tasks().items() if name in args.tasks})
@@ -100,7 +100,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> int:
-    """Query a database's stars. Without a statement, list its tables and read one statement per line of input."""
+    """Query a database's stars. Without a statement, list its tables and read statements that end in ';'."""
     console = SqlConsole(Store(spark, args.data_dir), args.database)
     if args.predefined:
         statements = [predefined_queries(game)[args.predefined] for game in console.games]
@@ -109,7 +109,7 @@ def run_sql(spark: SparkSession, args: Namespace) -> int:
     else:
         for game in console.games:
             print(", ".join(table_name(game, part) for part in LOAD_ORDER))
-        statements = filter(None, map(str.strip, sys.stdin))
+        statements = split_statements(sys.stdin)
 
     failures = 0
     for statement in statements:
@@ -136,7 +136,7 @@ def publish(spark: SparkSession, args: Namespace) -> int:
 def follow_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from Parquet files that arrive in a folder, going on from where it last stopped."""
     job = STREAMS[args.name](Store(spark, args.data_dir), Store(spark, args.output))
-    job.start(args.landing, args.interval).awaitTermination()
+    job.start(args.landing, args.interval, partitions=args.partitions).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -165,6 +165,7 @@ def _parser() -> ArgumentParser:
     options = add_command("run", run_etl)
     options.add_argument("--output", help="where stages and stars are stored (default: DATA_DIR)")
     options.add_argument("--from-record-files", action="store_true", help="skip extract and clean; use the kept CSV")
+    options.add_argument("--merge", action="store_true", help="merge into the loaded stars, keeping every id")
     options.add_argument("--run-id", help="give an earlier run's id to skip the tasks that it finished")
     options.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS, help="run only these, from stored input")
     options.add_argument("--retry-seconds", type=float, default=RETRY_DELAY.total_seconds(), help="wait before a retry")
@@ -190,6 +191,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--landing", required=True, help="the folder in which files arrive")
     options.add_argument("--output", required=True, help="where the table and the stream's progress are stored")
     options.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
+    options.add_argument("--partitions", type=int, help="the partitions of the stream's state, fixed by its first run")
     return parser
 
 

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
 
 from rosterlake.functions.text import WHITE_SPACE
 
@@ -21,6 +22,9 @@ _FIELD_ATTRIBUTE = "data-source"
 # HTML's void elements, which have no end tag.
 _VOID = "area base br col embed hr img input link meta param source track wbr".split()
 
+# Rows and columns of a table are numbered by 32-bit integers.
+_LAST_POSITION = 2**31 - 1
+
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _NAME = r"[a-z][^\s/>]*+"
 _NAME_END = r"(?![^\s/>])"
@@ -36,6 +40,7 @@ _INERT = "|".join(
 )
 _MARKUP = re.compile(rf"<(?:/\w++>|{_INERT}|/?{_NAME}{_ATTRIBUTES}>?)", _FLAGS)
 _TAG = re.compile(rf"<(?:{_INERT}|(/?)({_NAME})({_ATTRIBUTES})>?)", _FLAGS)
+_BEFORE_PARAGRAPH = re.compile(rf"(?=<p{_NAME_END})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -57,17 +62,21 @@ def _next_element(name: str) -> re.Pattern:
 _NEXT_ELEMENT = {name: _next_element(name) for name in ("a", "div", "h1", "p", "span", "tbody", "td", "th", "tr")}
 
 
-def elements(html: str, name: str, mention: str = "") -> Iterator[tuple[str, str]]:
-    """The attributes and content of each element `name` whose start tag has `mention` in it, in document order."""
-    ends = None
+def elements(html: str, name: str, mention: str = "", nested: bool = True) -> Iterator[tuple[str, str]]:
+    """The attributes and content of each element `name` whose start tag has `mention` in it, in document order.
+
+    Without `nested`, those that lie inside an earlier one are passed over.
+    """
+    ends, taken_until = None, 0
     for match in _NEXT_ELEMENT[name].finditer(html):
         attributes, content = match.group(1, 2)
         if attributes is None:
             return
-        if mention in attributes.lower():
+        if mention in attributes.lower() and (nested or match.end() > taken_until):
             if content is None:
                 ends = ends or _content_ends(html)
                 content = html[match.end() : ends[match.end()]]
+            taken_until = match.end() + len(content)
             yield attributes, content
 
 
@@ -152,25 +161,36 @@ def table_rows(html: str) -> list[tuple]:
     ]
 
 
-def roster_grid(html: str) -> list[tuple]:
-    """(row, column, header, text, spanned) for every position that a cell of the second table body covers."""
-    rows = [row for body in contents(html, "tbody")[1:2] for row in contents(body, "tr")]
-    headers = dict(enumerate(map(trimmed_text, contents(rows[0], "th")), 1)) if rows else {}
-    covered = {}
-    for top, row in enumerate(rows[1:], 1):
-        left = 1
-        for attributes, cell in elements(row, "td"):
-            while (top, left) in covered:
-                left += 1
-            cell_text = trimmed_text(cell)
-            for row_no in range(top, min(top + _span(attributes, "rowspan"), len(rows))):
-                for column_no in range(left, left + _span(attributes, "colspan")):
-                    covered.setdefault((row_no, column_no), (cell_text, (row_no, column_no) != (top, left)))
-    return [(row_no, column_no, headers.get(column_no), *cell) for (row_no, column_no), cell in covered.items()]
+def roster_headers(html: str) -> list[str]:
+    return [trimmed_text(cell) for row in islice(_roster_rows(html), 1) for cell in contents(row, "th")]
+
+
+def roster_cells(html: str) -> list[tuple]:
+    """(first column, last column, top row, bottom row, text) of each cell below the second table body's header."""
+    rows = list(_roster_rows(html))[1:]
+    cells, reaching = [], []
+    for top, row in enumerate(rows, 1):
+        reaching = [cell for cell in reaching if cell[3] >= top]
+        in_the_way, first = sorted(reaching, reverse=True), 1
+        for attributes, content in elements(row, "td"):
+            while in_the_way and in_the_way[-1][0] <= first:
+                first = max(first, in_the_way.pop()[1] + 1)
+            last = min(first + _span(attributes, "colspan") - 1, _LAST_POSITION)
+            bottom = min(top + _span(attributes, "rowspan") - 1, len(rows))
+            if first <= last:
+                cells.append((first, last, top, bottom, trimmed_text(content)))
+                reaching.append(cells[-1])
+            first = last + 1
+    return cells
+
+
+def _roster_rows(html: str) -> Iterator[str]:
+    return (row for _, body in islice(elements(html, "tbody"), 1, 2) for _, row in elements(body, "tr"))
 
 
 def _span(attributes: str, name: str) -> int:
-    number = attributes and re.fullmatch(r"\s*0*([1-9][0-9]{0,17})\s*", attribute(attributes, name))
+    """Eleven digits reach beyond every position, so further ones change nothing."""
+    number = attributes and re.fullmatch(r"\s*0*([1-9][0-9]{0,10})[0-9]*\s*", attribute(attributes, name))
     return int(number[1]) if number else 1
 
 
@@ -179,7 +199,9 @@ def links(html: str) -> list[str]:
 
 
 def prose(html: str) -> str:
-    return "\n".join(map(text, contents(html, "p")))
+    """The text of all paragraphs, a line each. Text inside several unclosed paragraphs is taken once."""
+    outermost = (content for _, content in elements(html, "p", nested=False))
+    return "\n".join(text(_BEFORE_PARAGRAPH.sub("\n", content)) for content in outermost)
 
 
 # Each part that a job can ask for: how it is read, and its Spark type.
@@ -188,10 +210,8 @@ PARTS = {
     "main_title": (main_title, "string"),
     "fields": (fields, "map<string, struct<value: string, first_line: string>>"),
     "table_rows": (table_rows, "array<struct<body_no: int, row_no: int, cells: array<string>>>"),
-    "roster_grid": (
-        roster_grid,
-        "array<struct<row_no: int, column_no: int, header: string, cell_text: string, spanned: boolean>>",
-    ),
+    "roster_headers": (roster_headers, "array<string>"),
+    "roster_cells": (roster_cells, "array<struct<first: int, last: int, top: int, bottom: int, cell_text: string>>"),
     "links": (links, "array<string>"),
     "prose": (prose, "string"),
 }

@@ -1,8 +1,8 @@
 """The configured games, which drive every stage.
 
-The game is the most skewed key in the data, and its settings are a short hand-kept table. They are therefore read
-once and put into queries as constants. No job shuffles rows to meet their game, and a choice of games reaches the
-scan, where it skips whole folders.
+The game is the most skewed key in the data, and its settings are a hand-kept table with one short row per game. They
+are therefore read once. A choice of games reaches the scan, where it skips whole folders, and rows meet their settings
+without a shuffle as long as these fit a broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.model import GAMES
+from rosterlake.operators.joins import salted_join
+from rosterlake.operators.sizing import broadcast_limit
 from rosterlake.session import small_frame
 
-MAX_GAMES = 10_000
-
 
 class Game(NamedTuple):
     game_id: int
@@ -40,9 +40,7 @@ class Games:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Games":
-        rows = table.select(*Game._fields).take(MAX_GAMES + 1)
-        if len(rows) > MAX_GAMES:
-            raise ValueError(f"The settings list more than {MAX_GAMES} games; split them over several runs.")
+        rows = table.select(*Game._fields).collect()
         if len({row.game_id for row in rows} - {None}) < len(rows):
             raise ValueError("Every game in the settings needs a game_id of its own.")
         return cls(table.sparkSession, tuple(sorted(Game(*row) for row in rows)))
@@ -73,19 +71,19 @@ class Games:
 
     def own_row(self) -> Column:
         """Whether a row's `game_id` is one of these games."""
-        return F.expr(f"game_id IN ({self._id_list()})" if self.chosen else "false")
+        ids = ", ".join(f"{game.game_id}L" for game in self)
+        return F.expr(f"game_id IN ({ids})" if ids else "false")
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.own_row())
 
-    def setting(self, name: str) -> Column:
-        """A text setting of the row's game; null for a row of any other game."""
-        values = F.lit([getattr(game, name) for game in self]).cast("array<string>")
-        ids = F.expr(f"CAST(array({self._id_list()}) AS array<bigint>)")
-        return F.try_element_at(F.map_from_arrays(ids, values), "game_id")
+    def with_settings(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Add the named text settings of each row's game. They are null in a row of any other game."""
+        settings = self.to_frame().select("game_id", *names)
+        size = sum(32 + len((getattr(game, name) or "").encode()) for game in self for name in names)
+        if size <= broadcast_limit(rows):
+            return rows.join(F.broadcast(settings), "game_id", "left")
+        return salted_join(rows, settings, ["game_id"], "left")
 
     def to_frame(self) -> DataFrame:
         return small_frame(self.spark, self, GAMES.schema)
-
-    def _id_list(self) -> str:
-        return ", ".join(f"{game.game_id}L" for game in self)

@@ -1,6 +1,7 @@
 """The data model: page layouts, declared tables, and the two dimensions of a game's star."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,13 +22,34 @@ CHARACTER_KEY = ("name", "game_id")
 COLLECTION_ORDER = ("staged_at", "record_id")
 
 
+class Slices(NamedTuple):
+    """A last level of folders, named `column`, by the value of a SQL `expression`. A change rewrites only its own."""
+
+    column: str
+    expression: str
+
+
+def by_day(instant: str) -> Slices:
+    return Slices("day", f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+
+
+def by_hash(buckets: int, *columns: str) -> Slices:
+    """The folders are named after their number, so a job that is restarted with another number is refused."""
+    return Slices(f"bucket_of_{buckets}", f"pmod(xxhash64({', '.join(columns)}), {buckets})")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its columns as DDL, and the column that gets a folder per value when written."""
+    """A stored table: its name, its columns as DDL, the column that gets a folder per value, and finer `slices`."""
 
     name: str
     schema: str
     partition: str | None = None
+    slices: Slices | None = None
+
+    @property
+    def folder_columns(self) -> list[str]:
+        return [column for column in (self.partition, self.slices and self.slices.column) if column]
 
     @property
     def types(self) -> dict[str, str]:
@@ -68,10 +90,13 @@ RECORD_FILES = Table("record_files", "file_id bigint, game_id bigint, content st
 VALUES_SCHEMA = "name string, gender string, affiliation string, release_date string"
 RECORD_SCHEMA = f"record_id bigint, game_id bigint, {VALUES_SCHEMA}"
 CHARACTER_RECORDS = Table("character_records", f"{RECORD_SCHEMA}, staged_at timestamp")
-CLEANED_RECORDS = Table("cleaned_records", RECORD_SCHEMA, "game_id")
 EXTRACTED_RECORDS = Table("extracted_records", f"game_id bigint, ordinal bigint, {VALUES_SCHEMA}", "game_id")
-CLEANED_EXTRACTS = Table("cleaned_extracts", EXTRACTED_RECORDS.schema, "game_id")
-REJECTED_RECORDS = Table("quarantine_records", f"{RECORD_SCHEMA}, verdict string", "game_id")
+
+# Where cleaning has changed a record, `collected` holds its earlier values.
+COLLECTED_TYPE = "struct<name:string,gender:string,affiliation:string,release_date:string>"
+CLEANED_RECORDS = Table("cleaned_records", f"{CHARACTER_RECORDS.schema}, collected {COLLECTED_TYPE}", "game_id")
+CLEANED_EXTRACTS = Table("cleaned_extracts", f"{EXTRACTED_RECORDS.schema}, collected {COLLECTED_TYPE}", "game_id")
+REJECTED_RECORDS = Table("quarantine_records", f"{RECORD_SCHEMA}, verdict string, cleaned_date string", "game_id")
 
 # Stars waiting to be loaded.
 STAGED_GENDERS = Table("staged_genders", "row_id bigint, game_id bigint, gender_id bigint, gender string", "game_id")
@@ -92,6 +117,8 @@ CHARACTER_INFO = Table(
     "character_info",
     "game_id bigint, character_id bigint, name string, gender_id bigint, affiliation_id bigint, release_date date",
     "game_id",
+    # Runs of a million ids take turns among 256 folders: a small game has one, and new characters fall into the same.
+    Slices("id_block", "pmod(character_id DIV 1000000, 256)"),
 )
 
 

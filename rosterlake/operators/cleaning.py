@@ -1,6 +1,6 @@
 """Repair extracted records and decide which of them can become facts.
 
-Every function expects each record once, and passes on the columns that it does not work on.
+Every function treats copies of a record alike, and passes on the columns that it does not work on.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import ANNOUNCED, parse_date
 from rosterlake.functions.text import cut_after_year, drop_remark, null_if_empty
 from rosterlake.games import Games
-from rosterlake.model import LISTING_FACTION, RAGGED_LISTING
+from rosterlake.model import COLLECTED_TYPE, LISTING_FACTION, RAGGED_LISTING, RECORD_VALUES
 from rosterlake.operators.corrections import apply_corrections
+from rosterlake.operators.joins import union_all
 from rosterlake.operators.ordering import number_rows, with_greatest_mark
 
 ACCEPTED = "accepted"
@@ -18,20 +19,28 @@ UNRELEASED = "unreleased"
 
 
 def with_ordinals(records: DataFrame) -> DataFrame:
-    """Add `ordinal`, a record's place in its game counted from 1."""
-    return number_rows(records, ["game_id"], ["record_id"], "ordinal")
+    """Each record once, with `ordinal`, its place in its game counted from 1."""
+    return number_rows(records, ["game_id"], ["record_id"], "ordinal", distinct=True)
 
 
 def clean_records(records: DataFrame, games: Games, corrections: DataFrame) -> DataFrame:
-    """Apply each layout's rules to the records of `games`. Layouts without rules pass unchanged.
+    """Apply each layout's rules to the records of `games`. Where that changes one, `collected` keeps its values."""
+    return clean_and_trace(records, games, corrections).select(*records.columns, "collected")
+
+
+def clean_and_trace(records: DataFrame, games: Games, corrections: DataFrame) -> DataFrame:
+    """`clean_records`, which also tells the `source_record_id` of each date and the `rule_ids` of the corrections.
 
     Only the records of uneven rosters depend on one another, so these take a way of their own.
     """
+    values = F.struct(*RECORD_VALUES)
+    records = records.withColumn("collected", values)
     regular, ragged = games.without_layout(RAGGED_LISTING), games.with_layout(RAGGED_LISTING)
-    cleaned = cut_remarks(regular.rows_of(records), games.with_layout(LISTING_FACTION))
-    if not ragged:
-        return cleaned
-    return apply_corrections(repair_dates(ragged.rows_of(records), ragged), corrections).unionByName(cleaned)
+    cut = cut_remarks(regular.rows_of(records), games.with_layout(LISTING_FACTION))
+    cleaned = [cut.selectExpr("*", "record_id AS source_record_id", "string(NULL) AS rule_ids")]
+    if ragged:
+        cleaned.append(apply_corrections(repair_dates(ragged.rows_of(records), ragged), corrections))
+    return union_all(cleaned).withColumn("collected", F.when(F.col("collected") != values, F.col("collected")))
 
 
 def cut_remarks(records: DataFrame, games: Games) -> DataFrame:
@@ -47,8 +56,8 @@ def carry_launch_date(records: DataFrame, games: Games) -> DataFrame:
     A game's launch lasts until its first record named `stop_name`. Adds `at_launch`, and `source_record_id`, the record
     that the date now comes from.
     """
-    is_stop = F.col("name") == games.setting("stop_name")
-    is_anchor = F.col("name") == games.setting("anchor_name")
+    records = games.with_settings(records, "stop_name", "anchor_name")
+    is_stop, is_anchor = F.expr("name = stop_name"), F.expr("name = anchor_name")
     # A stop sorts after every anchor, so one running maximum yields the nearest anchor and the end of the launch.
     landmark = F.struct(is_stop.eqNullSafe(True).alias("is_stop"), "record_id", "release_date")
     walked = with_greatest_mark(records, ["game_id"], "record_id", F.when(is_stop | is_anchor, landmark), "landmark")
@@ -58,13 +67,12 @@ def carry_launch_date(records: DataFrame, games: Games) -> DataFrame:
             "release_date": F.expr("IF(at_launch, landmark.release_date, release_date)"),
         }
     )
-    return carried.drop("landmark")
+    return carried.drop("landmark", "stop_name", "anchor_name")
 
 
 def repair_dates(records: DataFrame, games: Games) -> DataFrame:
-    """Fill in the launch dates of uneven rosters, and cut the remarks off all their dates."""
-    carried = carry_launch_date(records, games)
-    return carried.withColumn("release_date", drop_remark("release_date")).select(records.columns)
+    """Fill in the launch dates of uneven rosters, and cut the remarks off all their dates. Adds `source_record_id`."""
+    return carry_launch_date(records, games).withColumn("release_date", drop_remark("release_date")).drop("at_launch")
 
 
 def judge_records(cleaned: DataFrame, games: Games) -> DataFrame:
@@ -75,9 +83,11 @@ def judge_records(cleaned: DataFrame, games: Games) -> DataFrame:
     """
     is_ragged = games.with_layout(RAGGED_LISTING).own_row()
     day_first, month_first = parse_date("release_date", "short", "day_first"), parse_date("release_date", "long")
+    emptied = F.when(F.expr("'' IN (name, gender, affiliation)"), F.struct(*RECORD_VALUES))
     typed = cleaned.withColumns(
         {
             **{name: null_if_empty(name) for name in ("name", "gender", "affiliation")},
+            "collected": F.coalesce("collected", emptied) if "collected" in cleaned.columns else emptied,
             "release_date": F.when(is_ragged, day_first).otherwise(month_first),
             "release_text": F.col("release_date"),
         }
@@ -103,6 +113,8 @@ def released(judged: DataFrame) -> DataFrame:
 
 
 def rejected(judged: DataFrame) -> DataFrame:
-    """The faulty records, with `release_date` back as the text that was collected."""
+    """The faulty records with their values as collected, and as `cleaned_date` the text that was read as a date."""
     faulty = judged.where(~F.col("verdict").isin(ACCEPTED, UNRELEASED))
-    return faulty.withColumn("release_date", F.col("release_text"))
+    unchanged = F.struct("name", "gender", "affiliation", "release_text").cast(COLLECTED_TYPE)
+    texts = {name: F.coalesce("collected", unchanged)[name] for name in RECORD_VALUES}
+    return faulty.withColumns({**texts, "cleaned_date": F.col("release_text")})

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import parse_date
+from rosterlake.functions.text import null_if_empty
 from rosterlake.operators.joins import lookup
 
 _CORRECTABLE = ("name", "gender", "affiliation")
@@ -38,9 +39,14 @@ _TAKE_TURNS = """
 
 
 def apply_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The records with their name, gender and affiliation as their game's rules leave them."""
+    """The records with their name, gender and affiliation as their game's rules leave them.
+
+    Adds `rule_ids`: the rules that have altered a value, in their order and joined by commas, or null.
+    """
     corrected = {name: F.coalesce(f"corrected.{name}", name) for name in _CORRECTABLE}
-    return _with_corrected(records, corrections).withColumns(corrected).select(records.columns)
+    altering = F.filter("corrected.hits", lambda hit: hit["changed"])["rule_id"].cast("array<string>")
+    rule_ids = null_if_empty(F.array_join(altering, ",")).alias("rule_ids")
+    return _with_corrected(records, corrections).withColumns(corrected).select(*records.columns, rule_ids)
 
 
 def correction_hits(records: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """One extractor per page layout: from usable pages and lists to records of name, gender, affiliation and date.
 
 An extractor takes the games of its layout, the list lines and the usable pages. Its records carry the columns of
-`SOURCE_ORDER`. Throughout, a value that is absent from the page is null and an empty one is not.
+`SOURCE_ORDER`, and those of `SOURCES` that apply.
+Throughout, a value that is absent from the page is null and an empty one is not.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,6 +44,9 @@ UNLISTED_GENDER = "Male"
 # A record's place in its source: a line of the name list, or a row on one of the numbered listing pages.
 SOURCE_ORDER = ("source_no", "listing_url", "row_no")
 
+# What a record was made from: its character's page, a listing page, and a line of the hand-kept list.
+SOURCES = ("page_fetch_id", "listing_fetch_id", "line_id")
+
 
 def infobox_region(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """A page per listed name. The player's character may lack a gender, and its region has no fallback."""
@@ -57,9 +61,9 @@ def infobox_region(games: Games, lines: DataFrame, pages: DataFrame) -> DataFram
         player_region=field_value(fields["affiliation"][0]),
         release_date=default_if_empty(field_first_line(*fields["release_date"]), UNKNOWN),
     )
-    is_player = F.col("line").eqNullSafe(games.setting("player_name"))
+    is_player = F.expr("line <=> player_name")
     region = F.when(is_player, F.col("player_region")).otherwise(F.col("region"))
-    return found.withColumns(
+    return games.with_settings(found, "player_name").withColumns(
         {
             "gender": F.coalesce("gender", F.when(is_player, ANY_GENDER)),
             "affiliation": default_if_empty(region, UNKNOWN),
@@ -85,10 +89,10 @@ def infobox_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFra
 def listing_region(games: Games, lines: DataFrame, pages: DataFrame) -> DataFrame:
     """One roster table that has all four values. Gender is the second word of a body type such as 'Tall Female'."""
     name, region = trim(_cell(2)), trim(_cell(-4))
-    return _roster_rows(games, pages, body_no=1).withColumns(
+    return games.with_settings(_roster_rows(games, pages, body_no=1), "player_name").withColumns(
         {
             "name": name,
-            "gender": _roster_gender(games, name, _cell(-3)),
+            "gender": _roster_gender(name, _cell(-3)),
             "affiliation": F.when(region == "None", UNKNOWN).otherwise(region),
             "release_date": trim(default_if_empty(_cell(-2), UNKNOWN)),
         }
@@ -108,17 +112,17 @@ def listing_faction(games: Games, lines: DataFrame, pages: DataFrame) -> DataFra
         release_date=field_value(*fields["release_date"]),
         page_gender=field_value("gender"),
     )
-    return roster_characters(games, pages).join(details, list(PAGE_KEY), "left")
+    return lookup(roster_characters(games, pages), details, PAGE_KEY, hot_keys=True)
 
 
 def roster_characters(games: Games, pages: DataFrame) -> DataFrame:
     """The rows of rosters that give only `name` and `gender`, each with the `url` of the character's own page."""
     name = trim(_cell(1))
-    return _roster_rows(games, pages, body_no=1).withColumns(
+    return games.with_settings(_roster_rows(games, pages, body_no=1), "player_name", "wiki_url").withColumns(
         {
             "name": name,
-            "gender": _roster_gender(games, name, _cell(3)),
-            "url": roster_page_url(games.setting("wiki_url"), name),
+            "gender": _roster_gender(name, _cell(3)),
+            "url": roster_page_url("wiki_url", name),
         }
     )
 
@@ -130,17 +134,21 @@ def ragged_listing(games: Games, lines: DataFrame, pages: DataFrame) -> DataFram
     """
     width = F.size("cells")
     region = F.when(width.isin(5, 6), _cell(-1)).when(width == 7, _cell(-2)).otherwise(_cell(-3))
-    roster = _roster_rows(games, pages, body_no=2).withColumns(
+    roster = games.with_settings(_roster_rows(games, pages, body_no=2), "male_marker").withColumns(
         {
             "name": single_line(_cell(3)),
             "affiliation": single_line(region),
             "release_date": trim(default_if_empty(_cell(-1), UNKNOWN)),
         }
     )
-    genders = gender_lookup(games.rows_of(lines)).drop("line_id")
-    decided = F.when(F.contains("name", games.setting("male_marker")), "Male").otherwise(F.col("gender"))
-    return lookup(roster, genders, ["game_id", "name"]).withColumns(
-        {"gender": F.coalesce(decided, F.lit(UNLISTED_GENDER)), "gender_defaulted": decided.isNull()}
+    is_marked = F.contains("name", "male_marker").eqNullSafe(True)
+    decided = F.when(is_marked, "Male").otherwise(F.col("gender"))
+    return lookup(roster, gender_lookup(games.rows_of(lines)), ["game_id", "name"], hot_keys=True).withColumns(
+        {
+            "gender": F.coalesce(decided, F.lit(UNLISTED_GENDER)),
+            "gender_defaulted": decided.isNull(),
+            "line_id": F.when(~is_marked, F.col("line_id")),
+        }
     )
 
 
@@ -158,9 +166,13 @@ EXTRACTORS = {
 }
 
 
-def page_parts(layouts: Sequence[str]) -> list[str]:
-    """The parts of a page that the extractors of these layouts read."""
-    return sorted({part for layout in layouts for part in EXTRACTORS[layout].page_parts})
+def page_parts(games: Games, layouts: Sequence[str]) -> dict[str, Column]:
+    """The parts of a page that the extractors of these layouts read, each with the pages on which it is needed."""
+    needed = {}
+    for part in sorted({part for layout in layouts for part in EXTRACTORS[layout].page_parts}):
+        its_games = games.with_layout(*(layout for layout in layouts if part in EXTRACTORS[layout].page_parts))
+        needed[part] = its_games.own_row() & (F.isnotnull("listing_no") | (part != "table_rows"))
+    return needed
 
 
 def extract_records(
@@ -170,26 +182,28 @@ def extract_records(
 
     def extract(layout: str) -> DataFrame:
         records = EXTRACTORS[layout].extract(games.with_layout(layout), lines, pages)
-        return records.select("game_id", *SOURCE_ORDER, *columns)
+        return records.select([name for name in records.columns if name in ("game_id", *SOURCE_ORDER, *columns)])
 
     numbered = number_rows(union_all(map(extract, layouts)), ["game_id"], SOURCE_ORDER, "ordinal")
     return numbered.select("game_id", "ordinal", *columns)
 
 
 def _page_values(games: Games, pages: DataFrame, **values: Column) -> DataFrame:
+    values["page_fetch_id"] = F.col("fetch_id")
     return games.rows_of(pages).select(*PAGE_KEY, *(value.alias(name) for name, value in values.items()))
 
 
 def _listed_pages(games: Games, lines: DataFrame, pages: DataFrame, **values: Column) -> DataFrame:
     """Each list line that names a usable page, with values read off that page."""
-    found = listed_urls(lines, games).join(_page_values(games, pages, **values), list(PAGE_KEY))
+    found = lookup(listed_urls(lines, games), _page_values(games, pages, **values), PAGE_KEY, "inner", hot_keys=True)
     return found.selectExpr("*", "line_id AS source_no", "'' AS listing_url", "0 AS row_no")
 
 
 def _roster_rows(games: Games, pages: DataFrame, body_no: int) -> DataFrame:
     """The rows of one table body on the games' listing pages."""
     listings = games.rows_of(pages).where("listing_no IS NOT NULL")
-    rows = listings.selectExpr("game_id", "listing_no AS source_no", "url AS listing_url", "inline(table_rows)")
+    page = "listing_no AS source_no", "url AS listing_url", "fetch_id AS listing_fetch_id"
+    rows = listings.selectExpr("game_id", *page, "inline(table_rows)")
     return rows.where(F.col("body_no") == body_no)
 
 
@@ -198,5 +212,5 @@ def _cell(number: int) -> Column:
     return F.try_element_at("cells", F.lit(number))
 
 
-def _roster_gender(games: Games, name: Column, cell: Column) -> Column:
-    return F.when(name == games.setting("player_name"), ANY_GENDER).otherwise(second_word(cell))
+def _roster_gender(name: Column, cell: Column) -> Column:
+    return F.when(name == F.col("player_name"), ANY_GENDER).otherwise(second_word(cell))

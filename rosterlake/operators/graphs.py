@@ -7,8 +7,8 @@ None of the loops has a step limit: each runs until its answer is complete.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import lookup
-from rosterlake.scratch import materialize, scratch_path
+from rosterlake.operators.joins import lookup, union_all
+from rosterlake.scratch import materialize
 
 _ENDS = ("source", "target")
 
@@ -22,7 +22,7 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     onward = edges.selectExpr("game_id", "source AS target", "false AS ended")
     paths = materialize(
-        edges.join(onward, ["game_id", "target"], "left").selectExpr(
+        lookup(edges, onward, ["game_id", "target"], hot_keys=True).selectExpr(
             "game_id", "source", "target", "1L AS hops", "ended IS NULL AS ended"
         )
     )
@@ -30,27 +30,33 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
     while (still_open := paths.where("NOT ended").count()) not in (0, open_before):
         open_before = still_open
         ahead = paths.selectExpr("game_id", "source AS target", "struct(target, hops, ended) AS ahead")
-        extended = paths.where("NOT ended").join(ahead, ["game_id", "target"])
+        extended = lookup(paths.where("NOT ended"), ahead, ["game_id", "target"], "inner", hot_keys=True)
         extended = extended.selectExpr("game_id", "source", "ahead.target", "hops + ahead.hops AS hops", "ahead.ended")
         paths = materialize(paths.where("ended").unionByName(extended))
     return paths.selectExpr("game_id", "source", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops")
 
 
 def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` outside `starts` that can be reached from them, with the fewest edges needed as `depth`."""
-    spark = starts.sparkSession
+    """Each `node` outside `starts` that can be reached from them, with the fewest edges needed as `depth`.
+
+    At depths 1, 2, 4, 8 ... the edges are stored anew without those into reached nodes and those of finished games. A
+    level thus reads only what is left of the graph, and only the nodes that were reached since.
+    """
     frontier = materialize(starts.select("game_id", "node"))
-    edges = materialize(edges.join(frontier.withColumnRenamed("node", "target"), ["game_id", "target"], "left_anti"))
-    folder, depth, reached = scratch_path(spark), 0, None
-    while reached is None or not frontier.isEmpty():
-        depth += 1
+    levels, recent = [], [frontier]
+    while not levels or not frontier.isEmpty():
+        depth = len(levels) + 1
+        if depth.bit_count() == 1:
+            unfinished = lookup(edges, frontier.select("game_id").distinct(), ["game_id"], "left_semi", hot_keys=True)
+            reached = union_all(recent).selectExpr("game_id", "node AS target")
+            edges = materialize(lookup(unfinished, reached, ["game_id", "target"], "left_anti", hot_keys=True))
+            recent = []
         leaving = edges.join(frontier.selectExpr("game_id", "node AS source"), ["game_id", "source"], "left_semi")
         found = leaving.selectExpr("game_id", "target AS node", f"{depth} AS depth").distinct()
-        if reached is not None:
-            found = found.join(reached, ["game_id", "node"], "left_anti")
-        frontier = materialize(found, f"{folder}/{depth}")
-        reached = spark.read.schema(frontier.schema).option("recursiveFileLookup", True).parquet(folder)
-    return reached
+        frontier = materialize(found.join(union_all(recent), ["game_id", "node"], "left_anti") if recent else found)
+        levels.append(frontier)
+        recent.append(frontier)
+    return union_all(levels)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

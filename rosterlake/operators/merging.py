@@ -1,12 +1,18 @@
-"""Pair freshly collected records with loaded facts. A character is known by its game and its exact name."""
+"""Pair freshly collected records with loaded facts, and loaded rows with their doubles.
+
+A character is known by its game and its exact name.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.model import CHARACTER_KEY, COLLECTION_ORDER, FACTS, Star
+from rosterlake.functions.text import trim
+from rosterlake.model import CHARACTER_KEY, COLLECTION_ORDER, DIMENSIONS, FACTS, Star
 from rosterlake.operators.joins import first_per_key, last_per_key, lookup
 from rosterlake.operators.ordering import number_rows
-from rosterlake.operators.star import with_labels
+from rosterlake.operators.star import DIMENSION_KEY, with_labels
 from rosterlake.scratch import materialize
 
 _COMPARED = ("gender", "affiliation", "release_date")
@@ -51,3 +57,32 @@ def characters_to_merge(records: DataFrame, star: Star) -> DataFrame:
         "coalesce(character_id, coalesce(last_id, 0) + place) AS character_id",
         "IF(change_kind = 'new', 'inserted', 'updated') AS action",
     )
+
+
+def surviving_members(members: DataFrame) -> DataFrame:
+    """Add `kept_member_id`: the lowest id in the dimension with the same trimmed label. A null label equals none."""
+    trimmed = members.withColumn("trimmed", trim("label"))
+    return _with_lowest_id(trimmed, [*DIMENSION_KEY, "trimmed"], "member_id").drop("trimmed")
+
+
+def surviving_facts(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """Point the facts at the `surviving_members`; add `action` and the lowest equal fact's `kept_character_id`."""
+    facts = facts.withColumn("repointed", F.lit(False))
+    for dimension in DIMENSIONS:
+        moves = members.where(f"dim_name = '{dimension.name}' AND member_id != kept_member_id")
+        moves = moves.selectExpr("game_id", f"member_id AS {dimension.key}", "kept_member_id AS moved_to")
+        changed = {
+            dimension.key: F.coalesce("moved_to", dimension.key),
+            "repointed": F.expr("repointed OR moved_to IS NOT NULL"),
+        }
+        facts = lookup(facts, moves, dimension.primary_key, hot_keys=True).withColumns(changed).drop("moved_to")
+    action = "IF(kept_character_id != character_id, 'removed', IF(repointed, 'repointed', 'kept'))"
+    return _with_lowest_id(facts, ["game_id", *FACTS.values], FACTS.key).withColumn("action", F.expr(action))
+
+
+def _with_lowest_id(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Add `kept_<id_column>`. Only keys that several rows share are joined back, and as a rule these are few."""
+    kept = f"kept_{id_column}"
+    groups = rows.groupBy(*keys).agg(F.min(id_column).alias(kept), F.count("*").alias("size"))
+    joined = lookup(rows, groups.where("size > 1").drop("size"), keys, hot_keys=True)
+    return joined.withColumn(kept, F.coalesce(kept, id_column))

@@ -13,7 +13,8 @@ _SEPARATOR = "-"
 
 def listed_urls(lines: DataFrame, games: Games) -> DataFrame:
     """Every line of the games' name lists, with the url that it names."""
-    return games.rows_of(lines).withColumn("url", page_url(games.setting("wiki_url"), "line"))
+    with_wiki = games.with_settings(games.rows_of(lines), "wiki_url")
+    return with_wiki.select(*lines.columns, page_url("wiki_url", "line").alias("url"))
 
 
 def listed_pages(lines: DataFrame, games: Games) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.sizing import fits_one_task, task_count
+from rosterlake.operators.sizing import fits_one_task, shuffle_partitions, task_count
 from rosterlake.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -24,16 +24,23 @@ PIECE = "_piece"
 # Comparing each row with this many others of its group still costs less than sorting the rows.
 FEW_MARKS = 64
 
+# From this many copies on, a row is worth collapsing before a shuffle.
+FLOOD_ROWS = 10_000
+_FLOOD_SAMPLE = 0.002
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1, distinct: bool = False
+) -> DataFrame:
     """Add column `name`, counting each group's rows from `start` without gaps.
 
-    A large input is shuffled once and stored in order, so the result is cheap to read again.
+    A large input is shuffled once and stored in order, so the result is cheap to read again. With `distinct`, copies
+    of a row are dropped within that shuffle; see `without_floods` for rows that have very many.
     """
     if fits_one_task(rows):
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-        return rows.withColumn(name, number + (start - 1))
-    ranged = _sort_into_ranges(rows, keys, order)
+        return (rows.distinct() if distinct else rows).withColumn(name, number + (start - 1))
+    ranged = _sort_into_ranges(rows, keys, order, distinct)
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         ranged.groupBy(*keys, "_range")
@@ -44,6 +51,21 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, s
     return lookup(ranged, shifts, [*keys, "_range"]).selectExpr(*rows.columns, f"_slot + _shift AS {name}")
 
 
+def without_floods(rows: DataFrame, id_column: str) -> DataFrame:
+    """`rows`, in which copies share `id_column`, with each row once that has copies enough to overload a task.
+
+    A sample of the ids finds these, two per shuffle partition at most. Only their rows are shuffled, and collapse
+    before. Other copies stay.
+    """
+    sampled = rows.select(id_column).sample(_FLOOD_SAMPLE, seed=0).groupBy(id_column).count()
+    floods = sampled.where(F.col("count") >= FLOOD_ROWS * _FLOOD_SAMPLE).orderBy(F.desc("count"))
+    ids = [row[0] for row in floods.take(2 * shuffle_partitions(rows))]
+    if not ids:
+        return rows
+    is_flood = F.col(id_column).isin(ids)
+    return rows.where(~is_flood).union(rows.where(is_flood).distinct())
+
+
 def cut_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add column `PIECE`, which `running_totals` and `with_neighbours` need.
 
@@ -139,13 +161,14 @@ def _left_whole(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PIECE, F.lit(None).cast("int"))
 
 
-def _sort_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _sort_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order, distinct: bool = False) -> DataFrame:
     """Add `_range`, and `_slot`, which goes up by one from row to row within a range.
 
     The result has to be stored, because Spark samples the bounds of the ranges anew on every evaluation. Their number
     is fixed, since adaptive execution would merge the ranges of a hot group, whose rows are alike and so look small.
     """
-    in_order = rows.repartitionByRange(task_count(rows), *keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = rows.repartitionByRange(task_count(rows), *keys, *order)
+    in_order = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*keys, *order)
     places = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(places))
 

@@ -1,13 +1,14 @@
 """From the crawl log to the parts of pages.
 
-Markup is by far the largest column, so it is read in the task that scans it. Repeated and outdated fetches are dropped
-afterwards, when only the few extracted values are left to shuffle.
+Markup is by far the largest column and the dearest to read. So the narrow columns first tell which fetches count, and
+only their bodies are read, each for the parts that its layout needs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from rosterlake.functions import markup
 from rosterlake.functions.web import FETCH_ORDER, MOVED, PAGE_KEY, is_blocked, is_readable, route
 from rosterlake.games import Games
 from rosterlake.operators.graphs import follow_to_end
-from rosterlake.operators.joins import last_per_key
+from rosterlake.operators.joins import last_per_key, lookup
 from rosterlake.operators.sizing import spread
 from rosterlake.scratch import materialize
 
@@ -26,8 +27,11 @@ from rosterlake.scratch import materialize
 cloudpickle.register_pickle_by_value(markup)
 
 
-def read_parts(pages: DataFrame, *parts: str) -> DataFrame:
-    """Replace column `html` with the named `markup.PARTS`. Null html gives nulls."""
+def read_parts(pages: DataFrame, *parts: str, only: Mapping[str, Column] | None = None) -> DataFrame:
+    """Replace column `html` with the named `markup.PARTS`. Null html gives nulls.
+
+    A part that has a condition in `only` is read just in the rows that meet it, and is null in the others.
+    """
     others = pages.drop("html").schema
     added = StructType.fromDDL(", ".join(f"{part} {markup.PARTS[part][1]}" for part in parts))
     readers = [(field.name, markup.PARTS[field.name][0], to_arrow_type(field.dataType)) for field in added]
@@ -37,12 +41,15 @@ def read_parts(pages: DataFrame, *parts: str) -> DataFrame:
             # A body that a batch holds many times is read only once.
             bodies = batch["html"].dictionary_encode()
             distinct = bodies.dictionary.to_numpy(zero_copy_only=False)
-            batch = batch.drop_columns("html")
+            result = batch.select(others.names)
             for name, read, kind in readers:
-                batch = batch.append_column(name, pa.array(map(read, distinct), kind).take(bodies.indices))
-            yield batch
+                wanted = pc.if_else(batch[name], bodies.indices, None).dictionary_encode()
+                values = pa.array(map(read, distinct[wanted.dictionary.to_numpy()]), kind)
+                result = result.append_column(name, values.take(wanted.indices))
+            yield result
 
-    return spread(pages).mapInArrow(read_batches, StructType(others.fields + added.fields))
+    is_wanted = {part: (only or {}).get(part, F.lit(True)) for part in parts}
+    return spread(pages).withColumns(is_wanted).mapInArrow(read_batches, StructType(others.fields + added.fields))
 
 
 def field_value(*names: str) -> Column:
@@ -60,6 +67,15 @@ def latest_fetches(fetches: DataFrame, *columns: str | Column) -> DataFrame:
     return last_per_key(fetches.select(*PAGE_KEY, *FETCH_ORDER, "status", *columns), PAGE_KEY, FETCH_ORDER)
 
 
+def with_bodies(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of `fetches` that brought a page and whose `fetch_id` is `chosen`, repeated rows included.
+
+    While the ids fit a broadcast, the others are dropped in the scan and no body is shuffled.
+    """
+    pages = fetches.where(is_readable()).select(*PAGE_KEY, *FETCH_ORDER, "listing_no", "html")
+    return lookup(pages, chosen.select("fetch_id"), "fetch_id", "left_semi")
+
+
 def redirect_ends(latest: DataFrame) -> DataFrame:
     """Each url that now redirects, as `source`, with the `target` that it ends at and the `hops`; nulls for a loop."""
     moves = latest.where(F.col("status").isin(*MOVED) & F.isnotnull("redirect_url"))
@@ -72,28 +88,24 @@ class CurrentPages(NamedTuple):
     A game is blocked while its site refuses the latest request for any of its pages: its crawl is incomplete.
     """
 
+    fetches: DataFrame
     latest: DataFrame
     open_games: Games
 
-    def usable(self) -> DataFrame:
-        """The pages that extraction may read. An older success never stands in for a later failure."""
-        return self.open_games.rows_of(self.latest).where("readable")
+    def usable(self, *parts: str, only: Mapping[str, Column] | None = None) -> DataFrame:
+        """Store the pages that extraction may read, with `parts` of their markup as in `read_parts`.
+
+        An older success never stands in for a later failure. Outdated bodies and those of blocked games are not read.
+        """
+        bodies = with_bodies(self.open_games.rows_of(self.fetches), self.latest)
+        return materialize(read_parts(bodies, *parts, only=only).dropDuplicates(["fetch_id"]))
 
     def missed(self) -> DataFrame:
         """The pages that were not served, with their `route`: 'blocked' or 'skipped'."""
         return self.latest.withColumn("route", route()).where("route != 'ok'")
 
 
-def current_pages(fetches: DataFrame, games: Games, *parts: str) -> CurrentPages:
-    """Go through the fetches of `games` once, and store each page's latest with the named parts of its markup."""
-    bodies = games.rows_of(fetches).select(
-        *PAGE_KEY,
-        *FETCH_ORDER,
-        "listing_no",
-        "status",
-        "reason",
-        is_readable().alias("readable"),
-        F.when(is_readable(), F.col("html")).alias("html"),
-    )
-    latest = materialize(last_per_key(read_parts(bodies, *parts), PAGE_KEY, FETCH_ORDER))
-    return CurrentPages(latest, games.not_found_in(latest.where(is_blocked())))
+def current_pages(fetches: DataFrame, games: Games) -> CurrentPages:
+    """Store the latest fetch of each page of `games`, without reading any body."""
+    latest = materialize(latest_fetches(games.rows_of(fetches), "reason"))
+    return CurrentPages(fetches, latest, games.not_found_in(latest.where(is_blocked())))

@@ -1,7 +1,8 @@
 """The clean stage: repair collected records and sort out those that cannot become facts.
 
 Cleaned records go to a table of their own and the collected ones are never changed, so a retry starts from the same
-input and cannot clean anything twice.
+input and cannot clean anything twice. Once `clean_all_records` has stored them beside their input, later jobs read that
+table for as long as the input stays as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import date_form, parse_date
 from rosterlake.games import Games
 from rosterlake.model import (
+    CHARACTER_RECORDS,
     CLEANED_RECORDS,
     CORRECTIONS,
+    GAMES,
     LISTING_FACTION,
     RAGGED_LISTING,
     RECORD_VALUES,
@@ -26,14 +29,18 @@ from rosterlake.operators.cleaning import (
     with_ordinals,
 )
 from rosterlake.operators.corrections import correction_hits
+from rosterlake.operators.ordering import without_floods
 from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
 
 
 def clean_all_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the records of all games by the rules of their layouts, and store them by game."""
-    source = Store(spark, data_dir)
-    return _clean_and_store(source, Store.for_output(spark, output_dir), source.games())
+    source, output = Store(spark, data_dir), Store.for_output(spark, output_dir)
+    cleaned = _clean_and_store(source, output, source.games())
+    if output == source:
+        output.mark(_cleaned_mark(source))
+    return cleaned
 
 
 def clean_faction_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +59,7 @@ def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None
     """Give every cleaned record its verdict, and quarantine those that lack a name, a label or a readable date."""
     source = Store(spark, data_dir)
     games = source.games()
-    judged = materialize(clean_and_judge(source, source.records(*RECORD_VALUES), games))
+    judged = materialize(judge_records(cleaned_records(source, games), games))
     Store.for_output(spark, output_dir).replace_games(REJECTED_RECORDS, rejected(judged), games)
     return judged.select("record_id", "game_id", *RECORD_VALUES, "verdict")
 
@@ -68,7 +75,8 @@ def carry_forward_launch_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each record of an uneven roster whether it belongs to the launch, and whose date it takes."""
     source = Store(spark, data_dir)
     games = source.games().with_layout(RAGGED_LISTING)
-    carried = carry_launch_date(with_ordinals(games.rows_of(source.records("name", "release_date"))), games)
+    records = games.rows_of(source.read(CHARACTER_RECORDS)).select("record_id", "game_id", "name", "release_date")
+    carried = carry_launch_date(with_ordinals(without_floods(records, "record_id")), games)
     return carried.select("record_id", "game_id", "ordinal", "at_launch", "source_record_id", "release_date")
 
 
@@ -89,13 +97,25 @@ def correction_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.select("rule_id", "game_id").join(effects, "rule_id", "left").fillna(0, ["matched", "changed"])
 
 
-def clean_and_judge(source: Store, records: DataFrame, games: Games) -> DataFrame:
-    """The records of `games`, cleaned with the corrections kept in `source`, and with their verdicts."""
-    return judge_records(clean_records(records, games, source.read(CORRECTIONS)), games)
+def cleaned_records(source: Store, games: Games, *columns: str, once: bool = True) -> DataFrame:
+    """The cleaned records of `games`, with any further `columns`: the stored ones if they are current, else fresh ones.
+
+    A caller that shuffles the records anyway can do without `once`, and drop the remaining copies there.
+    """
+    wanted = ("record_id", "game_id", *RECORD_VALUES, *columns)
+    if source.has_files(CLEANED_RECORDS) and source.is_marked(_cleaned_mark(source)):
+        return games.rows_of(source.read(CLEANED_RECORDS)).select(*wanted, "collected")
+    records = games.rows_of(source.read(CHARACTER_RECORDS)).select(*wanted)
+    records = records.distinct() if once else without_floods(records, "record_id")
+    return clean_records(records, games, source.read(CORRECTIONS))
+
+
+def _cleaned_mark(store: Store) -> str:
+    return f"cleaned-{store.fingerprint(CHARACTER_RECORDS, GAMES, CORRECTIONS, CLEANED_RECORDS)}"
 
 
 def _clean_and_store(source: Store, output: Store, games: Games) -> DataFrame:
     """Store the cleaned records of `games` in place of their earlier ones, and read them back."""
-    cleaned = clean_records(source.records(*RECORD_VALUES), games, source.read(CORRECTIONS))
+    cleaned = clean_records(source.records(*RECORD_VALUES, "staged_at"), games, source.read(CORRECTIONS))
     output.replace_games(CLEANED_RECORDS, cleaned, games)
-    return games.rows_of(output.read(CLEANED_RECORDS))
+    return games.rows_of(output.read(CLEANED_RECORDS)).select("record_id", "game_id", *RECORD_VALUES)

@@ -99,7 +99,7 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = materialize(latest_fetches(Store(spark, data_dir).read(PAGE_FETCHES), "redirect_url"))
     answer = F.when(is_served(), "page").otherwise("failed")
     found = latest.select("game_id", F.col("url").alias("target"), answer.alias("found"))
-    ends = redirect_ends(latest).join(found, ["game_id", "target"], "left")
+    ends = lookup(redirect_ends(latest), found, ["game_id", "target"], hot_keys=True)
     return ends.selectExpr(
         "game_id",
         "source AS url",
@@ -134,11 +134,10 @@ def refetch_worklist(spark: SparkSession, data_dir: str, output_dir: str | None
         .select(*PAGE_KEY, "first_line_id", "last_good", cause.alias("cause"))
     )
     failures = (
-        fetches.where("NOT good")
-        .join(due, list(PAGE_KEY))
+        lookup(fetches.where("NOT good").distinct(), due, PAGE_KEY, "inner", hot_keys=True)
         .where(F.isnull("last_good") | (turn > F.col("last_good")))
         .groupBy("first_line_id")
-        .agg(F.count_distinct("fetch_id").alias("failed_attempts"))
+        .agg(F.count("*").alias("failed_attempts"))
     )
     output = Store.for_output(spark, output_dir)
     return output.overwrite(WORKLIST, due.join(failures, "first_line_id", "left").fillna(0, "failed_attempts"))

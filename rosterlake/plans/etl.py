@@ -4,22 +4,38 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import CLEANED_EXTRACTS, CORRECTIONS, EXTRACTED_RECORDS, GAMES, VALUES_SCHEMA, Table
-from rosterlake.operators.cleaning import clean_records, judge_records
-from rosterlake.operators.joins import union_all
+from rosterlake.games import Games
+from rosterlake.model import (
+    CLEANED_EXTRACTS,
+    CORRECTIONS,
+    EXTRACTED_RECORDS,
+    FACTS,
+    GAMES,
+    LOADED_TABLES,
+    RECORD_VALUES,
+    REJECTED_RECORDS,
+    VALUES_SCHEMA,
+    Table,
+)
+from rosterlake.operators.cleaning import accepted, clean_and_trace, clean_records, judge_records, rejected
+from rosterlake.operators.extractors import SOURCES
+from rosterlake.operators.joins import lookup, union_all
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.star import readable_facts
-from rosterlake.plans.extract import Extraction
+from rosterlake.plans.extract import MISSED_PAGES, Extraction
 from rosterlake.plans.files import kept_records
 from rosterlake.plans.load import replace_stars
+from rosterlake.plans.refresh import merge_records
 from rosterlake.plans.transform import read_staged_stars, stage_stars
 from rosterlake.scratch import scratch_scope
+from rosterlake.session import run_together
 from rosterlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,6 +46,13 @@ REJECTED_FILE_RECORDS = Table(
     "game_id",
 )
 
+# What transform hands to a merge, and what the latest merge has done.
+ACCEPTED_RECORDS = Table(
+    "accepted_records",
+    "game_id bigint, ordinal bigint, name string, gender string, affiliation string, release_date date",
+)
+MERGE_ACTIONS = Table("merge_actions", "game_id bigint, character_id bigint, action string")
+
 # How often a scheduled task is tried again, and how long after its failure.
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=5)
@@ -41,19 +64,23 @@ Tasks = Mapping[str, Callable[[], None]]
 class Etl:
     """The tasks of a run. Each reads what the one before stored and replaces its own output, so any can be repeated.
 
-    With `from_record_files`, extract and clean are left out and transform starts from the kept CSV files.
+    With `from_record_files`, extract and clean are left out and transform starts from the kept CSV files. With `merge`,
+    characters are merged into the loaded stars and keep their ids; otherwise the stars are replaced. With `as_of`,
+    only the fetches before that time count.
     """
 
     source: Store
     output: Store
     from_record_files: bool = False
+    merge: bool = False
+    as_of: datetime | None = None
 
     def tasks(self) -> Tasks:
         collecting = {} if self.from_record_files else {"extract": self.extract, "clean": self.clean}
         return {**collecting, "transform": self.transform, "load": self.load}
 
     def extract(self) -> None:
-        Extraction(self.source).stage(self.output)
+        Extraction(self.source, as_of=self.as_of).stage(self.output)
 
     def clean(self) -> None:
         games = self.source.games()
@@ -64,10 +91,12 @@ class Etl:
         games = self.source.games()
         if self.from_record_files:
             records = games.rows_of(kept_records(self.source, self.output).where("well_formed"))
-            numbered = number_rows(records, ["game_id"], ["file_id", "record_no"], "ordinal")
-            stage_stars(self.output, judge_records(numbered, games), games, REJECTED_FILE_RECORDS)
+            records = number_rows(records, ["game_id"], ["file_id", "record_no"], "ordinal")
         else:
-            stage_stars(self.output, judge_records(games.rows_of(self._records(CLEANED_EXTRACTS)), games), games)
+            records = games.rows_of(self._records(CLEANED_EXTRACTS))
+        quarantine = REJECTED_FILE_RECORDS if self.from_record_files else REJECTED_RECORDS
+        stage = self._stage_for_merge if self.merge else partial(stage_stars, self.output)
+        stage(judge_records(records, games), games, quarantine)
 
     def load(self) -> None:
         """A game for which nothing was staged keeps its loaded star.
@@ -75,27 +104,64 @@ class Etl:
         The settings go along, so that reports and the SQL console can work from the output folder alone.
         """
         games = self.source.games()
-        star = read_staged_stars(self.output, games)
-        replace_stars(self.output, star, games.found_in(union_all(rows.select("game_id") for rows in star.values())))
+        if self.merge:
+            self.output.create(*LOADED_TABLES)
+            # All records of one run were collected together, so their order alone tells the latest.
+            facts = merge_records(self.output, self._records(ACCEPTED_RECORDS).withColumn("staged_at", F.lit(0)))
+            self.output.overwrite(MERGE_ACTIONS, facts.where("action != 'kept'"))
+        else:
+            star = read_staged_stars(self.output, games)
+            staged_games = games.found_in(union_all(rows.select("game_id") for rows in star.values()))
+            replace_stars(self.output, star, staged_games)
         if self.output != self.source:
             self.output.overwrite(GAMES, games.to_frame())
 
+    def _stage_for_merge(self, judged: DataFrame, games: Games, quarantine: Table) -> None:
+        """A blocked game still has the records of an earlier run, which must not be merged a second time."""
+        if not self.from_record_files:
+            games = games.not_found_in(self.output.read(MISSED_PAGES).where("route = 'blocked'"))
+        judged = games.rows_of(judged)
+        run_together(
+            self.output.spark,
+            partial(self.output.overwrite, ACCEPTED_RECORDS, accepted(judged)),
+            partial(self.output.replace_games, quarantine, rejected(judged), games, clustered=True),
+        )
+
     def _records(self, table: Table) -> DataFrame:
         """An extracted record's id within its game is its ordinal, so later stages need not number it again."""
         return self.output.read(table).withColumn("record_id", F.col("ordinal"))
 
 
 def etl_full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_record_files: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    from_record_files: bool = False,
+    merge: bool = False,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Take every game from fetched pages to a checked, loaded star, and return the loaded facts with their labels.
 
-    Each extracted record ends up loaded, quarantined or left out as unreleased. A failed task fails the run.
+    Each extracted record ends up loaded, quarantined or left out as unreleased. A failed task fails the run. The
+    options are those of `Etl`; after a `merge` each fact has its `action`: 'inserted', 'updated' or 'kept'.
     """
     output = Store.for_output(spark, output_dir)
-    for name, task in Etl(Store(spark, data_dir), output, from_record_files).tasks().items():
+    for name, task in Etl(Store(spark, data_dir), output, from_record_files, merge, as_of).tasks().items():
         _run_task(spark, name, task)
-    return readable_facts(output.loaded_star())
+    facts = readable_facts(output.loaded_star())
+    return lookup(facts, output.read(MERGE_ACTIONS), FACTS.primary_key).fillna("kept", "action") if merge else facts
+
+
+def etl_merge_recrawl(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    recrawl_from: datetime = datetime(2025, 1, 25, tzinfo=UTC),
+) -> DataFrame:
+    """Load the stars as the crawl stood at `recrawl_from`, then merge in the whole crawl, keeping every earlier id."""
+    output_dir = Store.for_output(spark, output_dir).root
+    etl_full_run(spark, data_dir, output_dir, as_of=recrawl_from)
+    return etl_full_run(spark, data_dir, output_dir, merge=True)
 
 
 def etl_from_record_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,6 +169,30 @@ def etl_from_record_files(spark: SparkSession, data_dir: str, output_dir: str |
     return etl_full_run(spark, data_dir, output_dir, from_record_files=True)
 
 
+def trace_record_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every record of a full run, loaded or not, which fetches, table row, list line and rules made it.
+
+    An accepted record's `ordinal` is its fact's character_id. `date_ordinal` is the record that its date came from,
+    and `line_id` the line that named it or gave its gender. A source that it does not have is null.
+    """
+    source = Store(spark, data_dir)
+    extraction = Extraction(source)
+    records = extraction.records([*RECORD_VALUES, *SOURCES, "row_no"]).withColumn("record_id", F.col("ordinal"))
+    cleaned = clean_and_trace(records, extraction.games, source.read(CORRECTIONS))
+    return judge_records(cleaned, extraction.games).selectExpr(
+        "game_id",
+        "ordinal",
+        "name",
+        "verdict",
+        "page_fetch_id",
+        "listing_fetch_id",
+        "IF(listing_fetch_id IS NULL, NULL, row_no) AS row_no",
+        "line_id",
+        "source_record_id AS date_ordinal",
+        "rule_ids",
+    )
+
+
 @dataclass(frozen=True)
 class ResumableRun:
     """A run that notes in `store` each start and success of a task, so that it can pick up where it stopped."""

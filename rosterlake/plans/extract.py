@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +34,20 @@ MALFORMED_LINES = Table("quarantine_list_lines", LIST_LINES.schema, "game_id")
 
 
 class Extraction:
-    """One pass over the pages of some games. Creating it reads their markup, once."""
+    """The current pages of some games, as they were at `as_of` if that is given, and the records on them."""
 
-    def __init__(self, source: Store, layout: str | None = None):
+    def __init__(self, source: Store, layout: str | None = None, as_of: datetime | None = None):
         self.layouts = [layout] if layout else list(EXTRACTORS)
         self.games = source.games().with_layout(layout) if layout else source.games()
         self.lines = source.read(LIST_LINES)
-        self.pages = current_pages(source.read(PAGE_FETCHES), self.games, *page_parts(self.layouts))
+        fetches = source.read(PAGE_FETCHES)
+        self.pages = current_pages(fetches.where(F.col("fetched_at") < as_of) if as_of else fetches, self.games)
 
     def records(self, columns: Sequence[str] = RECORD_VALUES) -> DataFrame:
-        return extract_records(self.pages.open_games, self.lines, self.pages.usable(), self.layouts, columns)
+        """Read the markup and number the records, at once."""
+        needed = page_parts(self.games, self.layouts)
+        pages = self.pages.usable(*needed, only=needed)
+        return extract_records(self.pages.open_games, self.lines, pages, self.layouts, columns)
 
     def stage(self, output: Store) -> DataFrame:
         """Store the records, and report blocked and skipped pages and malformed lines. Returns what was staged.
@@ -145,9 +150,9 @@ def listing_infobox_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters whose roster row and own page give different genders, case aside. The player's is left out."""
     extraction = Extraction(Store(spark, data_dir), LISTING_FACTION)
     return (
-        extraction.records(["name", "url", "gender", "page_gender"])
+        extraction.records(["name", "url", "gender", "page_gender", "player_name"])
         .where("gender != '' AND page_gender != '' AND lower(gender) != lower(page_gender)")
-        .where(~F.col("name").eqNullSafe(extraction.games.setting("player_name")))
+        .where("NOT name <=> player_name")
         .selectExpr("game_id", "ordinal", "name", "url", "gender AS listing_gender", "page_gender")
     )
 

@@ -35,8 +35,8 @@ def fetch_roster_pages(
     requests = schedule_requests(games.rows_of(source.read(ROSTER_ADDRESSES)), ["listing_no", *PAGE_KEY])
     rosters = crawl(requests, output, fetch, datetime.now(UTC))
 
-    pages = current_pages(rosters, games.with_layout(LISTING_FACTION), "table_rows")
-    characters = roster_characters(pages.open_games, pages.usable()).select(*PAGE_KEY).distinct()
+    pages = current_pages(rosters, games.with_layout(LISTING_FACTION))
+    characters = roster_characters(pages.open_games, pages.usable("table_rows")).select(*PAGE_KEY).distinct()
     refusing_sites = rosters.where(is_blocked()).select(site_of("url").alias("site"))
     requests = lookup(schedule_requests(characters, PAGE_KEY), refusing_sites, "site", "left_anti")
     return rosters.unionByName(crawl(requests, output, fetch, datetime.now(UTC)))

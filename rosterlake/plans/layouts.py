@@ -105,7 +105,7 @@ def _looks_of_places(pages: DataFrame, games: Games) -> DataFrame:
             array(('{_HEADING}' AS place, heading AS text), ('{_MAIN_TITLE}' AS place, main_title AS text))
                 || transform(map_entries(fields), field -> (field.key AS place, field.value.value AS text)),
             found -> found.text IS NOT NULL)""")
-    titled = pages.withColumn("url_title", page_name(games.setting("wiki_url"), "url"))
+    titled = games.with_settings(pages, "wiki_url").withColumn("url_title", page_name("wiki_url", "url"))
     return titled.select("fetch_id", "game_id", "fetched_at", F.transform(places, look_of).alias("looks")).distinct()
 
 

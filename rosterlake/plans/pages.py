@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.web import is_blocked, is_readable, is_served
+from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable, is_served
 from rosterlake.model import PAGE_FETCHES, RAGGED_LISTING, Table
-from rosterlake.operators.joins import lookup
-from rosterlake.operators.pages import latest_fetches, read_parts
+from rosterlake.operators.joins import first_per_key, last_per_key, lookup
+from rosterlake.operators.pages import read_parts, with_bodies
+from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
 
 USABLE_PAGES = Table(
@@ -15,6 +16,9 @@ USABLE_PAGES = Table(
     "html string",
 )
 
+# A very wide cell is spread in stretches, so that no array grows with its width.
+_COLUMNS_AT_ONCE = 10_000
+
 
 def usable_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current copy of every page that extraction may read, and list these pages.
@@ -22,9 +26,12 @@ def usable_pages(spark: SparkSession, data_dir: str, output_dir: str | None = No
     A page counts if its latest fetch brought a body. A game with a page that is currently refused gives none.
     """
     fetches = Store(spark, data_dir).read(PAGE_FETCHES)
-    blocked_games = latest_fetches(fetches).where(is_blocked()).select("game_id").distinct()
-    latest = latest_fetches(lookup(fetches, blocked_games, "game_id", "left_anti"), "listing_no", "html")
-    pages = latest.where(is_readable()).withColumn("html_length", F.length("html"))
+    copies = fetches.groupBy(*PAGE_KEY, *FETCH_ORDER, "status").count()
+    latest = materialize(last_per_key(copies, PAGE_KEY, FETCH_ORDER))
+    current = lookup(latest, latest.where(is_blocked()).select("game_id").distinct(), "game_id", "left_anti")
+    # Only the bodies of fetches that the log holds more than once have to meet.
+    repeated = with_bodies(fetches, current.where("count > 1")).distinct()
+    pages = with_bodies(fetches, current.where("count = 1")).union(repeated).withColumn("html_length", F.length("html"))
     return Store.for_output(spark, output_dir).overwrite(USABLE_PAGES, pages).drop("html")
 
 
@@ -54,7 +61,23 @@ def listing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uneven roster tables as a browser shows them: a merged cell is repeated wherever it reaches, under its header."""
     source = Store(spark, data_dir)
     rosters = source.games().with_layout(RAGGED_LISTING).rows_of(_listings(source))
-    return _parts_per_fetch(rosters, "roster_grid").select("fetch_id", F.inline("roster_grid"))
+    cells = _parts_per_fetch(rosters, "roster_headers", "roster_cells").select("*", F.inline("roster_cells"))
+    covered = (
+        cells.withColumn("row_no", F.expr("explode(sequence(top, bottom))"))
+        .withColumn("stretch", F.expr(f"explode(sequence(bigint(first), last, {_COLUMNS_AT_ONCE}))"))
+        .withColumn("column_no", F.expr(f"explode(sequence(stretch, least(last, stretch + {_COLUMNS_AT_ONCE} - 1)))"))
+        .selectExpr(
+            "fetch_id",
+            "row_no",
+            "int(column_no) AS column_no",
+            "try_element_at(roster_headers, int(column_no)) AS header",
+            "cell_text",
+            "row_no != top OR column_no != first AS spanned",
+            "top",
+        )
+    )
+    # Cells of one row never overlap, so of two that do, the one that starts higher up came first.
+    return first_per_key(covered, ["fetch_id", "row_no", "column_no"], ["top"]).drop("top")
 
 
 def _listings(source: Store) -> DataFrame:

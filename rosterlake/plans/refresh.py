@@ -17,15 +17,14 @@ from rosterlake.model import (
     GENDER_DIM,
     LOAD_ORDER,
     LOADED_TABLES,
-    RECORD_VALUES,
     REJECTED_RECORDS,
     Star,
     StarPart,
 )
-from rosterlake.operators.cleaning import accepted, rejected, released
+from rosterlake.operators.cleaning import accepted, judge_records, rejected, released
 from rosterlake.operators.constraints import require_valid
 from rosterlake.operators.joins import lookup, union_all
-from rosterlake.operators.merging import characters_to_merge, compare_rosters
+from rosterlake.operators.merging import characters_to_merge, compare_rosters, surviving_facts, surviving_members
 from rosterlake.operators.star import (
     LABEL_KEY,
     count_labels,
@@ -36,12 +35,12 @@ from rosterlake.operators.star import (
     split_into_star,
     with_member_ids,
 )
-from rosterlake.plans.clean import clean_and_judge
+from rosterlake.plans.clean import cleaned_records
 from rosterlake.plans.load import TABLE_KEY, replace_stars, tables_of
 from rosterlake.plans.transform import numbered_records
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
-from rosterlake.sources.store import Store
+from rosterlake.sources.store import Store, folders_of
 
 _MEMBER_KEY = ["game_id", "dim_name", "member_id"]
 
@@ -74,8 +73,8 @@ def dimension_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Its `fate` is 'same', 'moved' or 'dropped'; `facts` tells how many loaded characters refer to it.
     """
     source = Store(spark, data_dir)
-    star = source.loaded_star()
-    judged = clean_and_judge(source, source.records(*RECORD_VALUES), source.games())
+    star, games = source.loaded_star(), source.games()
+    judged = judge_records(cleaned_records(source, games), games)
     rebuilt = number_labels(count_labels(released(judged)))
     ids = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
     uses = star[FACTS].unpivot("game_id", ids, "dim_name", "member_id").groupBy(*_MEMBER_KEY).count()
@@ -105,45 +104,88 @@ def detect_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the labels of accepted records that the dimensions lack, changing no id. Returns all members."""
     source, warehouse = Store(spark, data_dir), Store.for_output(spark, output_dir)
-    judged, _ = run_together(
+    games = source.games()
+    cleaned, _ = run_together(
         spark,
-        partial(clean_and_judge, source, source.records(*RECORD_VALUES), source.games()),
+        partial(cleaned_records, source, games),
         partial(warehouse.copy_absent, source, GENDER_DIM, AFFILIATION_DIM),
     )
-    added = _merge_dimensions(warehouse, accepted(judged)).selectExpr(*_MEMBER_KEY, "true AS is_new")
+    added = _merge_dimensions(warehouse, accepted(judge_records(cleaned, games)))
+    added = added.selectExpr(*_MEMBER_KEY, "true AS is_new")
     return lookup(members_of(warehouse.loaded_star(DIMENSIONS)), added, _MEMBER_KEY).fillna(False, "is_new")
 
 
 def upsert_characters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and changed characters into the stars, changing no id and deleting nothing.
 
-    Returns all facts with their `action`: 'inserted', 'updated' or 'kept'. Only games with a change are rewritten,
-    and only after the changes have passed the key checks.
+    Returns all facts with their `action`: 'inserted', 'updated' or 'kept'.
     """
     source, warehouse = Store(spark, data_dir), Store.for_output(spark, output_dir)
     games = source.games()
     judged, _ = run_together(
         spark, partial(_judged_records, source, games), partial(warehouse.copy_absent, source, *LOADED_TABLES)
     )
-    # A scan keeps to the files that it was made from, so records are compared with the dimensions before the merge.
-    characters, *_ = run_together(
+    facts, _ = run_together(
         spark,
-        partial(characters_to_merge, accepted(judged), warehouse.loaded_star()),
-        partial(_merge_dimensions, warehouse, accepted(judged)),
+        partial(merge_records, warehouse, accepted(judged)),
         partial(warehouse.replace_games, REJECTED_RECORDS, rejected(judged), games),
     )
+    return facts
+
+
+def merge_records(warehouse: Store, records: DataFrame) -> DataFrame:
+    """Merge stored, accepted records into the warehouse, dimensions first, and return all facts with their `action`.
+
+    Only the folders of ids with a change are rewritten, and only after the changes have passed the key checks.
+    """
+    # A scan keeps to the files that it was made from, so records are compared with the dimensions before the merge.
+    characters, _ = run_together(
+        warehouse.spark,
+        partial(characters_to_merge, records, warehouse.loaded_star()),
+        partial(_merge_dimensions, warehouse, records),
+    )
     dimensions = warehouse.loaded_star(DIMENSIONS)
     changes = materialize(with_member_ids(characters, dimensions).select(*CHARACTER_INFO.columns, "action"))
     require_valid({FACTS: changes}, dimensions)
-    warehouse.upsert(CHARACTER_INFO, changes, FACTS.primary_key)
+    folders = folders_of(CHARACTER_INFO, changes)
+
+    def kept(inside: bool) -> DataFrame:
+        return warehouse.read_folders(CHARACTER_INFO, folders, inside).withColumn("action", F.lit("kept"))
+
+    merged = materialize(changes.unionByName(kept(inside=True).join(changes, FACTS.primary_key, "left_anti")))
+    warehouse.replace_partitions(CHARACTER_INFO, merged)
+    return merged.unionByName(kept(inside=False))
+
 
-    actions = changes.select(*FACTS.primary_key, "action")
-    return warehouse.read(CHARACTER_INFO).join(actions, FACTS.primary_key, "left").fillna("kept", "action")
+def dedupe_loaded_stars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair stars whose counts are split or inflated: merge members that share a label, and then equal facts.
+
+    Labels are compared without surrounding white space, and of members or facts that are equal the lowest id survives.
+    Returns each earlier fact with the `kept_character_id` and values of its survivor, and its `action`: 'removed',
+    'repointed' to another member, or 'kept'. Facts are stored first, so none ever refers to a removed member.
+    """
+    warehouse = Store.for_output(spark, output_dir)
+    warehouse.copy_absent(Store(spark, data_dir), *LOADED_TABLES)
+    star = warehouse.loaded_star()
+    members = materialize(surviving_members(members_of(star)))
+    facts = materialize(surviving_facts(star[FACTS], members))
+
+    repaired = [row.game_id for row in facts.where("action != 'kept'").select("game_id").distinct().collect()]
+    survivors = facts.where(F.col("game_id").isin(repaired) & (F.col("action") != "removed"))
+    warehouse.replace_folders(CHARACTER_INFO, survivors, {f"game_id={game_id}" for game_id in repaired})
+    for part, rows in dimensions_of(members.where("member_id = kept_member_id")).items():
+        warehouse.replace_partitions(part.loaded, rows)
+
+    stored = warehouse.read(CHARACTER_INFO).withColumnRenamed("character_id", "kept_character_id")
+    fates = facts.select(*FACTS.primary_key, "kept_character_id", "action")
+    return lookup(fates, stored, ["game_id", "kept_character_id"], hot_keys=True).select(
+        *FACTS.primary_key, "kept_character_id", *FACTS.values, "action"
+    )
 
 
 def _judged_records(source: Store, games: Games) -> DataFrame:
     """Stored, since a filter on the verdict would otherwise have Spark work it out a second time."""
-    return materialize(clean_and_judge(source, source.records(*RECORD_VALUES, "staged_at"), games))
+    return materialize(judge_records(cleaned_records(source, games, "staged_at"), games))
 
 
 def _merge_dimensions(warehouse: Store, records: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `refresh`, in DuckDB SQL."""
 
-from rosterlake.plans.clean_sql import RECORD_VERDICTS, RECORDS
+from rosterlake.plans.clean_sql import RECORD_VERDICTS, RECORDS, trimmed
 from rosterlake.plans.transform_sql import rebuilt_star
 
 _LOADED_MEMBERS = """(
@@ -89,3 +89,19 @@ written AS (
     FROM compared c WHERE change_kind IN ('new', 'changed'))
 SELECT * FROM written
 UNION ALL SELECT *, 'kept' FROM character_info ANTI JOIN written USING (game_id, character_id)"""
+
+DEDUPLICATED_FACTS = f"""
+WITH members AS (
+    SELECT *, if(label IS NULL, member_id, min(member_id) OVER equal_labels) AS id
+    FROM {_LOADED_MEMBERS} WINDOW equal_labels AS (PARTITION BY game_id, dim_name, {trimmed("label")})),
+repointed AS (
+    SELECT f.game_id, character_id, name, release_date,
+           coalesce(g.id, gender_id) AS new_gender_id, coalesce(a.id, affiliation_id) AS new_affiliation_id,
+           new_gender_id != gender_id OR new_affiliation_id != affiliation_id AS moved
+    FROM character_info f
+    LEFT JOIN members g ON g.game_id = f.game_id AND g.dim_name = 'gender' AND g.member_id = gender_id
+    LEFT JOIN members a ON a.game_id = f.game_id AND a.dim_name = 'affiliation' AND a.member_id = affiliation_id)
+SELECT game_id, character_id, min(character_id) OVER equal_facts AS kept_character_id,
+       name, new_gender_id AS gender_id, new_affiliation_id AS affiliation_id, release_date,
+       CASE WHEN kept_character_id != character_id THEN 'removed' WHEN moved THEN 'repointed' ELSE 'kept' END AS action
+FROM repointed WINDOW equal_facts AS (PARTITION BY game_id, name, new_gender_id, new_affiliation_id, release_date)"""

@@ -24,10 +24,12 @@ def suggest_list_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Store(spark, data_dir)
     games = source.games().with_layout(*NAME_LIST_LAYOUTS)
     latest = materialize(latest_fetches(games.rows_of(source.read(PAGE_FETCHES)), "redirect_url"))
-    served = latest.where(is_served()).select(*PAGE_KEY, page_name(games.setting("wiki_url"), "url").alias("title"))
+    served = games.with_settings(latest.where(is_served()), "wiki_url")
+    served = served.select(*PAGE_KEY, page_name("wiki_url", "url").alias("title"))
     titled = served.where(has_content("title"))
 
-    moved = redirect_ends(latest).join(titled.withColumnRenamed("url", "target"), ["game_id", "target"])
+    targets = titled.withColumnRenamed("url", "target")
+    moved = lookup(redirect_ends(latest), targets, ["game_id", "target"], "inner", hot_keys=True)
     respelled = titled.groupBy("game_id", fold_name("title").alias("folded")).agg(F.min("title").alias("respelled"))
     lines = listed_urls(source.read(LIST_LINES), games).withColumn("folded", fold_name("line"))
     dead_lines = lines.join(served, list(PAGE_KEY), "left_anti")

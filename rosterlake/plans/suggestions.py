@@ -67,7 +67,7 @@ def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir:
     """
     source, output = Store(spark, data_dir), Store.for_output(spark, output_dir)
     games = source.games().with_layout(INFOBOX_REGION)
-    pages = current_pages(source.read(PAGE_FETCHES), games, "fields", "prose").usable().where("listing_no IS NULL")
+    pages = current_pages(source.read(PAGE_FETCHES), games).usable("fields", "prose").where("listing_no IS NULL")
     examples = materialize(_page_examples(pages))
     model = output.overwrite(AFFILIATION_MODEL, token_votes.train(examples))
     scored = materialize(

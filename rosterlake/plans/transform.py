@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rosterlake.games import Games
 from rosterlake.model import DIMENSIONS, RAGGED_LISTING, RECORD_VALUES, REJECTED_RECORDS, Star, Table
-from rosterlake.operators.cleaning import rejected, with_ordinals
+from rosterlake.operators.cleaning import judge_records, rejected, with_ordinals
+from rosterlake.operators.sizing import fits_one_task
 from rosterlake.operators.star import count_labels, number_labels, readable_facts, split_into_star, with_member_ids
-from rosterlake.plans.clean import clean_and_judge
+from rosterlake.plans.clean import cleaned_records
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store
@@ -55,9 +56,10 @@ def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_records(source: Store, games: Games) -> DataFrame:
-    """The collected records of `games`, numbered, cleaned, judged and stored."""
-    records = with_ordinals(games.rows_of(source.records(*RECORD_VALUES)))
-    return materialize(clean_and_judge(source, records, games))
+    """The records of `games`, cleaned, judged and numbered. They are shuffled once and stored once."""
+    judged = judge_records(cleaned_records(source, games, once=False), games)
+    # Numbering stores a large input by itself.
+    return materialize(with_ordinals(judged)) if fits_one_task(judged) else with_ordinals(judged)
 
 
 def stage_stars(output: Store, numbered: DataFrame, games: Games, quarantine: Table = REJECTED_RECORDS) -> None:

@@ -33,11 +33,11 @@ def refresh_name_lists(spark: SparkSession, data_dir: str, output_dir: str | Non
     games = source.games().with_layout(*NAME_LIST_LAYOUTS)
     lines = games.rows_of(source.read(LIST_LINES))
     date_fields = {field for layout in NAME_LIST_LAYOUTS for field in INFOBOX_FIELDS[layout]["release_date"]}
+    pages = current_pages(source.read(PAGE_FETCHES), games).usable("fields")
     unlisted = (
-        current_pages(source.read(PAGE_FETCHES), games, "fields")
-        .usable()
+        games.with_settings(pages, "wiki_url")
         .where(F.isnull("listing_no") & field_value(*date_fields).isNotNull())
-        .select(*PAGE_KEY, page_name(games.setting("wiki_url"), "url").alias("line"))
+        .select(*PAGE_KEY, page_name("wiki_url", "url").alias("line"))
         .where("line != ''")
         .join(listed_pages(lines, games), list(PAGE_KEY), "left_anti")
     )
@@ -54,10 +54,11 @@ def discover_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = Store(spark, data_dir)
     games = source.games().with_layout(*NAME_LIST_LAYOUTS)
-    pages = current_pages(source.read(PAGE_FETCHES), games, "links").usable()
-    target = link_target(games.setting("wiki_url"), F.col("href"))
+    pages = current_pages(source.read(PAGE_FETCHES), games).usable("links")
+    target = link_target("wiki_url", F.col("href"))
     edges = (
-        pages.withColumn("href", F.explode("links"))
+        games.with_settings(pages, "wiki_url")
+        .withColumn("href", F.explode("links"))
         .select("game_id", F.col("url").alias("source"), target.alias("target"))
         .where("target IS NOT NULL")
     )

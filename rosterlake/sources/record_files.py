@@ -12,7 +12,7 @@ from rosterlake.model import RECORD_VALUES, VALUES_SCHEMA
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.sizing import spread
 from rosterlake.session import run_together
-from rosterlake.sources.store import replace_game_folders
+from rosterlake.sources.store import game_folders, swap_in_folders
 
 # The header names under which each value may stand, in order of preference.
 _HEADER_NAMES = {
@@ -86,7 +86,7 @@ def write_record_folders(indexed: DataFrame, games: Games, path: str) -> None:
             .sortWithinPartitions("game_id", "row_index")
             .withColumnsRenamed({"row_index": "", "affiliation": second_dim})
         )
-        replace_game_folders(rows, its_games, path, "csv", **_DIALECT)
+        swap_in_folders(rows, ["game_id"], game_folders(its_games), path, "csv", **_DIALECT)
 
     second_dims = {*_HEADER_NAMES["affiliation"], *(game.second_dim for game in games)}
     run_together(indexed.sparkSession, *(partial(write, second_dim) for second_dim in second_dims))

@@ -1,16 +1,17 @@
 """A folder of Parquet tables with declared schemas, on any file system that Spark can reach."""
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.games import Games
 from rosterlake.model import CHARACTER_RECORDS, GAMES, LOAD_ORDER, Star, StarPart, Table
-from rosterlake.operators.joins import lookup
 from rosterlake.operators.sizing import core_count, fits_one_file, fits_one_task
 from rosterlake.scratch import hadoop_path, shared_folder
 from rosterlake.session import fill_in_defaults, run_together
@@ -41,10 +42,23 @@ class Store:
 
     def has_files(self, table: Table) -> bool:
         """Whether any data was committed. A failed first write leaves the table's folder, but only hidden files."""
-        return self._first_entry(table) is not None
+        return self._first_entry(self.path(table)) is not None
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
+        return self._scan(table).selectExpr(*table.columns)
+
+    def read_folders(self, table: Table, folders: Collection[str], inside: bool = True) -> DataFrame:
+        """The rows `inside` folders such as 'day=2025-01-06', or the rows outside them. No other file is opened."""
+        is_inside = _folder_name(table).isin(*folders)
+        return self._scan(table).where(is_inside if inside else ~is_inside).selectExpr(*table.columns)
+
+    def fingerprint(self, *tables: Table) -> str:
+        """Tells one state of these tables from the next, by their files' names and the times of their last change."""
+        state = []
+        for table in tables:
+            file_system, location = hadoop_path(self.spark, self.path(table))
+            state += [file_system.getFileStatus(location).getModificationTime(), *sorted(self.read(table).inputFiles())]
+        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
     def games(self) -> Games:
         return Games.from_table(self.read(GAMES))
@@ -89,18 +103,23 @@ class Store:
         writer = _writer(table, rows, clustered).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path_to_add_to(table))
 
+    def replace_folders(self, table: Table, rows: DataFrame, folders: Collection[str], clustered: bool = False) -> None:
+        """Like `replace_partitions`, but whatever lies in these top-level `folders` and receives no row is emptied."""
+        path = self._path_to_add_to(table)
+        swap_in_folders(_arranged(table, rows, clustered), table.folder_columns, folders, path, "parquet")
+
     def replace_games(self, table: Table, rows: DataFrame, games: Games, clustered: bool = False) -> None:
-        """Like `replace_partitions` on a table with a folder per game, but any of `games` without rows is emptied."""
-        replace_game_folders(_arranged(table, rows, clustered), games, self._path_to_add_to(table), "parquet")
+        """Put `rows` in place of all that `games` have in a table with a folder per game."""
+        self.replace_folders(table, rows, game_folders(games), clustered)
 
     def rows_beside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of those partitions in which `rows` fall."""
-        return lookup(self.read(table), rows.select(table.partition).distinct(), table.partition, "left_semi")
+        """The stored rows of those folders in which `rows` fall."""
+        return self.read_folders(table, folders_of(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add `rows` to a partitioned table, in place of stored rows with the same keys. Safe to repeat.
+        """Add `rows` to a table with folders, in place of stored rows with the same keys. Safe to repeat.
 
-        Only partitions that receive a row are rewritten. `rows` is read three times, so it should be stored.
+        Only folders that receive a row are read and rewritten. `rows` is read three times, so it should be stored.
         """
         rows = table.conform(rows)
         if self.has_files(table):
@@ -116,50 +135,75 @@ class Store:
         file_system, location = hadoop_path(self.spark, f"{self.root}/_marks/{event}")
         return file_system.exists(location)
 
-    def _first_entry(self, table: Table) -> str | None:
-        """The name of one of the table's data files or partition folders."""
-        file_system, location = hadoop_path(self.spark, self.path(table))
+    def _scan(self, table: Table) -> DataFrame:
+        schema = f"{table.schema}, {table.slices.column} string" if table.slices else table.schema
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def _first_entry(self, folder: str) -> str | None:
+        """The name of one of the data files or partition folders in `folder`."""
+        file_system, location = hadoop_path(self.spark, folder)
         entries = file_system.listStatus(location) if file_system.exists(location) else ()
         names = (entry.getPath().getName() for entry in entries)
         return next((name for name in names if not name.startswith(("_", "."))), None)
 
     def _path_to_add_to(self, table: Table) -> str:
         """Spark would write partitions beside files that are laid out otherwise, and then silently read only some."""
-        entry = self._first_entry(table)
-        if entry is not None and (entry.rpartition("=")[0] or None) != table.partition:
-            raise ValueError(f"{self.path(table)} is not laid out as this job writes it; use another output folder.")
+        folder = self.path(table)
+        for column in (*table.folder_columns, ""):
+            if (entry := self._first_entry(folder)) is None:
+                break
+            if entry.rpartition("=")[0] != column:
+                raise ValueError(f"{self.path(table)} is not laid out as this job writes it; use another folder.")
+            folder = f"{folder}/{entry}"
         return self.path(table)
 
 
-def replace_game_folders(rows: DataFrame, games: Games, path: str, file_format: str, **options: str | bool) -> None:
-    """Swap in a new folder under `path` for each game in `rows`, and empty the folders of the rest of `games`."""
-    spark = rows.sparkSession
-    file_system, pattern = hadoop_path(spark, f"{path}/game_id=*")
-    folder_names = {f"game_id={game.game_id}" for game in games}
+def game_folders(games: Games) -> set[str]:
+    return {f"game_id={game.game_id}" for game in games}
+
+
+def folders_of(table: Table, rows: DataFrame) -> set[str]:
+    """The folders of `table` in which `rows` fall. Runs a Spark job, which returns one name per folder."""
+    return {row[0] for row in _with_slices(table, rows).select(_folder_name(table)).distinct().collect()}
+
+
+def swap_in_folders(
+    rows: DataFrame, levels: Sequence[str], folders: Collection[str], path: str, file_format: str, **options: str | bool
+) -> None:
+    """Replace the folders under `path` in which `rows` fall by `levels`, and empty the rest of top-level `folders`."""
+    file_system, pattern = hadoop_path(rows.sparkSession, "/".join([path, *(f"{level}=*" for level in levels)]))
     # Spark names the files of each write anew, so a file that survives marks a folder which received no rows.
     old_files = {}
     for folder in (status.getPath() for status in file_system.globStatus(pattern) or ()):
-        if (name := folder.getName()) in folder_names and (files := file_system.listStatus(folder)):
-            old_files[name] = files[0].getPath()
+        names = folder.toString().split("/")[-len(levels) :]
+        if names[0] in folders and (files := file_system.listStatus(folder)):
+            old_files["/".join(names)] = files[0].getPath()
 
-    rows.write.save(path, file_format, "overwrite", partitionBy="game_id", partitionOverwriteMode="dynamic", **options)
+    rows.write.save(path, file_format, "overwrite", partitionBy=levels, partitionOverwriteMode="dynamic", **options)
     for name, old_file in old_files.items():
         if file_system.exists(old_file):
-            rows.drop("game_id").limit(0).write.save(f"{path}/{name}", file_format, "overwrite", **options)
+            rows.drop(*levels).limit(0).write.save(f"{path}/{name}", file_format, "overwrite", **options)
+
+
+def _folder_name(table: Table) -> Column:
+    return F.concat_ws("/", *(F.expr(f"'{column}=' || {column}") for column in table.folder_columns))
+
+
+def _with_slices(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(table.slices.column, F.expr(table.slices.expression)) if table.slices else rows
 
 
 def _writer(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
-    writer = _arranged(table, rows, clustered).write
-    return writer.partitionBy(table.partition) if table.partition else writer
+    return _arranged(table, rows, clustered).write.partitionBy(table.folder_columns)
 
 
 def _arranged(table: Table, rows: DataFrame, clustered: bool) -> DataFrame:
     """The table's columns of `rows`, divided among tasks so that no folder gets a sliver from each of them."""
-    rows = table.conform(rows)
-    if table.partition is None or (clustered and not fits_one_task(rows)):
+    rows = _with_slices(table, table.conform(rows))
+    if not table.folder_columns or (clustered and not fits_one_task(rows)):
         return rows
     if fits_one_file(rows):
         # With few rows the time goes into making the folders, which all cores can share.
-        return rows.repartition(core_count(rows), table.partition)
+        return rows.repartition(core_count(rows), *table.folder_columns)
     # Rebalancing gives a small partition one file, and spreads a large one over as many tasks as it needs.
-    return rows.hint("rebalance", table.partition)
+    return rows.hint("rebalance", *table.folder_columns)

@@ -89,6 +89,10 @@ def read_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def files_in(folder, name):
+    return set(Path(folder, f"{name}.parquet").rglob("*.parquet"))
+
+
 def run_sql(folder, sql, **replacements):
     """Run DuckDB SQL on the tables in `folder`, or on Arrow tables given in their place."""
     with duckdb.connect() as connection:

@@ -63,6 +63,7 @@ SQL = {
     quality.record_quality_profile: quality_sql.QUALITY_PROFILE,
     quality.upcoming_characters: quality_sql.UPCOMING_CHARACTERS,
     records.stream_new_characters: records_sql.NEW_CHARACTERS,
+    refresh.dedupe_loaded_stars: refresh_sql.DEDUPLICATED_FACTS,
     refresh.detect_roster_changes: refresh_sql.ROSTER_CHANGES,
     refresh.dimension_id_drift: refresh_sql.ID_DRIFT,
     refresh.etl_drop_and_reload: refresh_sql.RELOAD_COUNTS,

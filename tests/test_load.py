@@ -11,7 +11,7 @@ from rosterlake.operators.star import readable_facts
 from rosterlake.plans import load, refresh
 from rosterlake.session import small_frame
 from rosterlake.sources.store import Store
-from tests.support import assert_rows, at, bag, game
+from tests.support import assert_rows, at, bag, files_in, game
 
 DAY = date(2021, 5, 2)
 
@@ -73,13 +73,68 @@ def test_a_strict_load_reports_the_broken_rule_and_goes_on_after_a_repair(spark,
     warehouse = Store(spark, output_dir)
     load.load_star_strict(spark, staged(affiliation_id=8), output_dir)
     assert_rows(warehouse.read(load.LOAD_FAILURES), [("studio", 1, "character_info", "unknown_affiliation", 2, 1)])
-    assert_rows(warehouse.read(load.CONSUMED_TABLES), [(1, "gender_dim"), (1, "affiliation_dim")])
+    assert_rows(warehouse.read(load.CONSUMED_TABLES).drop("delivery"), [(1, "gender_dim"), (1, "affiliation_dim")])
     assert [rows.total() for rows in contents(warehouse)] == [1, 1, 0]
 
     load.load_star_strict(spark, staged(affiliation_id=1), output_dir)
     assert [rows.total() for rows in contents(warehouse)] == [2, 1, 2]
 
 
+def test_strict_deliveries_add_up_and_a_key_clash_ends_the_load(spark, tables, output_dir):
+    def deliver(game_id, *characters):
+        data_dir = tables(
+            games=[game(1), game(2)],
+            staged_genders=[(1, game_id, 1, "Female")],
+            staged_affiliations=[(1, game_id, 1, "North")],
+            staged_facts=[(key, game_id, key, name, 1, 1, "2021-05-02") for key, name in characters],
+        )
+        report = load.load_star_strict(spark, data_dir, output_dir).where("table_name = 'character_info'")
+        return [row[3:] for row in report.orderBy("game_id").collect()]
+
+    assert deliver(1, (1, "Ada"), (2, "Bo")) == [("loaded", 2, 2), ("loaded", 0, 0)]
+    assert deliver(2, (1, "Cy")) == [("loaded", 0, 2), ("loaded", 1, 1)]
+    assert deliver(1, (2, "Bo"), (3, "Di")) == [("loaded", 2, 3), ("loaded", 0, 1)]
+    assert deliver(1, (1, "Not Ada"), (4, "Ed")) == [("failed", 2, 3), ("skipped", 0, 1)]
+    warehouse = Store(spark, output_dir)
+    assert_rows(warehouse.read(CHARACTER_INFO).select("name"), [("Ada",), ("Bo",), ("Cy",), ("Di",)])
+    assert_rows(warehouse.read(load.LOAD_FAILURES).select("broken_rule"), [("key_conflict",)])
+
+
+def test_a_merge_rewrites_only_the_block_of_ids_that_it_changes(spark, tables, output_dir):
+    data_dir = tables(
+        games=[game(1)],
+        gender_dim=[(1, 1, "Female")],
+        affiliation_dim=[(1, 1, "North")],
+        character_info=[(1, n * 10**6, name, 1, 1, DAY) for n, name in enumerate(["Ada", "Bo", "Cy"])],
+        character_records=[(1, 1, "Bo", "Female", "North", "May 3, 2021", at(0))],
+    )
+    Store(spark, output_dir).copy_absent(Store(spark, data_dir), *LOADED_TABLES)
+    before = files_in(output_dir, "character_info")
+    actions = refresh.upsert_characters(spark, data_dir, output_dir).select("name", "action")
+    assert_rows(actions, [("Ada", "kept"), ("Bo", "updated"), ("Cy", "kept")])
+    assert {file.parent.name for file in before ^ files_in(output_dir, "character_info")} == {"id_block=1"}
+
+
+def test_doubled_members_and_facts_merge_once(spark, tables, output_dir):
+    far = 2**40
+    facts = [(1, "Ada", 2, 1), (far, "Ada", 1, 1), (3, "Ada", 3, 1), (4, "Bo", 9, 2), (5, "Bo", 9, 3)]
+    data_dir = tables(
+        gender_dim=[(1, 1, "Female\u00a0"), (1, 2, "Female"), (1, 3, "female"), (2, 2, "Female")],
+        affiliation_dim=[(1, 1, "North"), (1, 2, None), (1, 3, None)],
+        character_info=[(1, *fact, DAY) for fact in facts],
+    )
+    fates = refresh.dedupe_loaded_stars(spark, data_dir, output_dir)
+    assert_rows(
+        fates.select("character_id", "kept_character_id", "gender_id", "action"),
+        [(1, 1, 1, "repointed"), (far, 1, 1, "removed"), (3, 3, 3, "kept"), (4, 4, 9, "kept"), (5, 5, 9, "kept")],
+    )
+    genders, affiliations, stored = after_first = contents(Store(spark, output_dir))
+    assert set(genders) == {(1, 1, "Female\u00a0"), (1, 3, "female"), (2, 2, "Female")}
+    assert (affiliations.total(), stored.total()) == (3, 4)
+    assert refresh.dedupe_loaded_stars(spark, data_dir, output_dir).where("action != 'kept'").isEmpty()
+    assert contents(Store(spark, output_dir)) == after_first
+
+
 def test_a_star_that_breaks_a_rule_replaces_nothing(spark, loaded_dir, output_dir):
     source, warehouse = Store(spark, loaded_dir), Store(spark, output_dir)
     warehouse.copy_absent(source, *LOADED_TABLES)

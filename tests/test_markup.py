@@ -7,7 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterlake.functions import markup
+from rosterlake.model import RAGGED_LISTING
+from rosterlake.plans.pages import listing_grid
 from tests.brute_force import Document
+from tests.support import fetch, game
 
 PIECES = [
     *['<div data-source="a">', "<DIV title='>' DATA-SOURCE='b'>", "<div data-source=a&amp;b>", "<div data-sources=c>"],
@@ -38,10 +41,16 @@ def test_a_value_includes_elements_of_any_depth():
     assert markup.fields(f"<div data-source=g><h3>G</h3><div>{value}</div>out</div>") == [("g", ("Maleinz", "Ma"))]
 
 
-def test_merged_cells_are_spread_and_the_earlier_wins():
-    rows = "<tr><td>a</td><td rowspan=99999999999>b</td></tr><tr><td colspan=3>c</td></tr>"
-    grid = markup.roster_grid(f"<tbody></tbody><tbody><tr><th>One</th><th>Two</th></tr>{rows}</tbody>")
-    assert sorted(grid) == [
+def grid_of(spark, tables, rows):
+    html = f"<tbody></tbody><tbody><tr><th>One</th><th>Two</th></tr>{rows}</tbody>"
+    data_dir = tables(games=[game(1, RAGGED_LISTING)], page_fetches=[fetch(1, 1, "All", listing_no=1, html=html)])
+    return listing_grid(spark, data_dir).drop("fetch_id")
+
+
+@pytest.mark.parametrize("digits", [11, 19, 5000])
+def test_merged_cells_are_spread_and_the_earlier_wins(spark, tables, digits):
+    rows = f"<tr><td>a</td><td rowspan={'9' * digits}>b</td></tr><tr><td colspan=3>c</td></tr>"
+    assert sorted(grid_of(spark, tables, rows).collect()) == [
         (1, 1, "One", "a", False),
         (1, 2, "Two", "b", False),
         (2, 1, "One", "c", False),
@@ -50,6 +59,17 @@ def test_merged_cells_are_spread_and_the_earlier_wins():
     ]
 
 
+def test_a_very_wide_cell_is_spread_by_spark(spark, tables):
+    rows = "<tr><td colspan=300000>wide</td><td>after</td></tr>"
+    assert len(markup.roster_cells(f"<tbody></tbody><tbody><tr></tr>{rows}")) == 2
+    covered = grid_of(spark, tables, rows).selectExpr("count(DISTINCT column_no)", "max_by(cell_text, column_no)")
+    assert covered.first() == (300_001, "after")
+
+
+def test_prose_takes_the_text_of_unclosed_paragraphs_once():
+    assert markup.prose("<div>" + "<p>word" * 4000 + "</div>no<P>last</P><p></p>").split() == ["word"] * 4000 + ["last"]
+
+
 @pytest.mark.parametrize("filler", ["<div>", "</b>", "< ", "<p>word</p>", "<div><b>", "<!-- -->"])
 def test_the_end_of_a_very_long_page_is_reached_quickly(filler):
     html = filler * 100_000 + "<h1>End</h1><div data-source=last><div>value"

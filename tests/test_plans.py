@@ -5,15 +5,21 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterlake.functions import markup
 from rosterlake.jobs import find_jobs
-from rosterlake.operators import sizing
-from rosterlake.plans import clean, pages, preload, quality, reports, transform
+from rosterlake.model import CHARACTER_RECORDS, LISTING_REGION
+from rosterlake.operators import ordering
+from rosterlake.operators.joins import lookup, salted_join
+from rosterlake.plans import clean, extract, pages, preload, quality, reports, transform
 from rosterlake.plans.preload_sql import PRIMARY_KEY_VIOLATIONS
 from rosterlake.plans.transform_sql import RELEASED_STAR_FACTS
+from rosterlake.scratch import materialize
 from rosterlake.session import using_settings
+from rosterlake.sources.store import Store
 from tests import odd_rows
-from tests.support import as_if_large, assert_rows, run_sql
+from tests.support import as_if_large, assert_rows, at, bag, character_page, fetch, game, run_sql
 
 
 @pytest.fixture
@@ -46,25 +52,74 @@ def test_top_rows_are_picked_before_the_shuffle(spark, odd_dir, plan_of, job):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(job(spark, odd_dir)))
 
 
-def test_tables_too_large_to_broadcast_are_shuffled_to_the_same_result(spark, odd_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+def test_tables_too_large_to_broadcast_are_shuffled_to_the_same_result(spark, odd_dir, plan_of):
     with as_if_large(), using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         facts = transform.star_build_released(spark, odd_dir)
         assert "Broadcast" not in plan_of(facts)
         assert_rows(facts, run_sql(odd_dir, RELEASED_STAR_FACTS))
 
 
-def test_a_small_delivery_filters_a_large_table_before_the_join(spark, tables, plan_of, monkeypatch):
+def test_a_small_delivery_filters_a_large_table_before_the_join(spark, tables, plan_of):
     data_dir = tables(
         character_info=[(1, n, f"Extra {n}", 1, 1, date(2021, 5, 2)) for n in range(20_000)],
         staged_facts=[(1, 1, 7), (2, 1, -1), (3, 1, -1), (4, 2, 7), (5, 1, None)],
     )
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 20_000)
-    violations = preload.primary_key_violations(spark, data_dir)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        violations = preload.primary_key_violations(spark, data_dir)
     assert "BroadcastHashJoin LeftSemi" in plan_of(violations)
     assert_rows(violations, run_sql(data_dir, PRIMARY_KEY_VIOLATIONS))
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 100000)", "map(1, array(struct(repeat('x', 100000))))"])
+def test_a_small_file_of_long_repeated_text_is_not_broadcast(spark, plan_of, value):
+    table = materialize(spark.range(500).selectExpr("id", f"{value} AS text"))
+    assert "Broadcast" not in plan_of(lookup(spark.range(5), table, "id"))
+    assert "Broadcast" in plan_of(lookup(spark.range(5), table.where("id < 5"), "id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, how):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 1, IF(id % 3 = 1, NULL, id % 50)) AS key", "id")
+    table = spark.range(60).selectExpr("id % 30 AS key", "id AS value")
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, table, ["key"], how)
+        assert_rows(joined, rows.join(table, "key", how))
+        assert max(bag(joined.select(F.spark_partition_id())).values()) < 0.6 * joined.count()
+
+
+def test_outdated_and_blocked_bodies_and_unneeded_parts_are_not_read(spark, tables, monkeypatch):
+    def heading(html):
+        if "unwanted" in html:
+            raise ValueError(html)
+        return "read"
+
+    monkeypatch.setitem(markup.PARTS, "heading", (heading, "string"))
+    bodies = [(1, "unwanted"), (1, character_page("Ada")), (2, "unwanted"), (3, "unwanted")]
+    fetches = [fetch(n, game_id, "Ada", html=html) for n, (game_id, html) in enumerate(bodies)]
+    data_dir = tables(
+        games=[game(1), game(2), game(3, LISTING_REGION)],
+        list_lines=[(1, 1, "Ada"), (2, 2, "Ada")],
+        page_fetches=[*fetches, fetch(9, 2, "Bo", status=403)],
+    )
+    assert_rows(extract.Extraction(Store(spark, data_dir)).records(["name"]), [(1, 1, "read")])
+
+
+def test_a_star_build_shuffles_and_stores_its_records_once(spark, odd_dir, plan_of, monkeypatch):
+    plans = []
+    for module in (ordering, transform):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    source = Store(spark, odd_dir)
+    with as_if_large():
+        transform.numbered_records(source, source.games().with_layout(LISTING_REGION))
+    assert [len(re.findall(r"\) Exchange\n", plan)) for plan in plans] == [1]
+
+
+def test_a_flood_of_copies_collapses_before_the_records_are_numbered(spark, tables):
+    records = [(n, 1, "Ada", "Female", "North", "May 2, 2021", at(0)) for n in [1, 2, 2] + [3] * 50_000]
+    rows = Store(spark, tables(character_records=records)).read(CHARACTER_RECORDS)
+    assert_rows(ordering.without_floods(rows, "record_id").select("record_id"), [(1,), (2,), (2,), (3,)])
+
+
 def test_every_job_runs_before_any_data_has_come(spark, tables):
     data_dir = tables(games=odd_rows.GAMES)
     with ThreadPoolExecutor(6) as pool:

@@ -9,7 +9,6 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rosterlake import games as games_module
 from rosterlake import scratch
 from rosterlake.model import GENDER, GENDER_DIM
 from rosterlake.session import fill_in_defaults, run_together, small_frame, using_settings
@@ -75,19 +74,17 @@ def test_layouts_are_never_mixed_in_one_table(spark, store, games, tables):
         Store(spark, tables(gender_dim=FIRST_ROWS)).replace_games(GENDER_DIM, genders(spark), games)
 
 
-def test_settings_are_looked_up_by_game(spark, games):
-    rows = genders(spark, *FIRST_ROWS[1:])
-    assert_rows(rows.select("game_id", games.setting("player_name")), [(1, "It's \\ me"), (2, None), (3, None)])
-    nobody = games.with_layout("none")
-    assert_rows(rows.select(nobody.own_row(), nobody.setting("wiki_url")).distinct(), [(False, None)])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_settings_are_looked_up_by_game(spark, games, broadcast_limit):
+    rows, nobody = genders(spark, *FIRST_ROWS[1:]).select("game_id"), games.with_layout("none")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_rows(games.with_settings(rows, "player_name"), [(1, "It's \\ me"), (2, None), (3, None)])
+        assert_rows(nobody.with_settings(rows, "wiki_url").select(nobody.own_row(), "wiki_url"), [(False, None)] * 3)
 
 
-def test_settings_that_are_too_long_or_ambiguous_are_refused(spark, tables, monkeypatch):
+def test_ambiguous_settings_are_refused(spark, tables):
     with pytest.raises(ValueError, match="of its own"):
         Store(spark, tables(games=[game(1), game(1)])).games()
-    monkeypatch.setattr(games_module, "MAX_GAMES", 1)
-    with pytest.raises(ValueError, match="more than 1 games"):
-        Store(spark, tables(games=[game(1), game(2)])).games()
 
 
 def test_a_scope_removes_its_own_intermediate_results_only(spark):
