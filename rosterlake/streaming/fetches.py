@@ -1,34 +1,38 @@
 """Tables that follow a running crawl."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import period_start, utc_day
 from rosterlake.functions.web import FETCH_ORDER, PAGE_KEY, is_blocked, is_readable, route
-from rosterlake.model import PAGE_FETCHES, Table
+from rosterlake.model import PAGE_FETCHES, Table, by_day, by_hash
 from rosterlake.operators.extractors import INFOBOX_FIELDS
 from rosterlake.operators.joins import last_per_key
 from rosterlake.operators.pages import field_first_line, field_value, read_parts
 from rosterlake.operators.spans import chain_spans, spans_per_period
+from rosterlake.scratch import materialize
 from rosterlake.sources.store import Store
 from rosterlake.streaming.copies import drop_copies
-from rosterlake.streaming.runner import StreamJob
+from rosterlake.streaming.runner import KEY_BUCKETS, StreamJob
 
 FETCH_HEALTH = Table(
     "fetch_health",
-    "game_id bigint, hour_start timestamp, ok_count bigint, blocked_count bigint, skipped_count bigint, month date",
-    "month",
+    "game_id bigint, hour_start timestamp, ok_count bigint, blocked_count bigint, skipped_count bigint",
+    slices=by_day("hour_start"),
 )
-BLOCK_ALERTS = Table(
-    "block_alerts", "game_id bigint, started_at timestamp, ended_at timestamp, blocked_count bigint", "game_id"
+_BURST_SCHEMA = "game_id bigint, started_at timestamp, ended_at timestamp, blocked_count bigint"
+BLOCK_ALERTS = Table("block_alerts", _BURST_SCHEMA, slices=by_day("started_at"))
+REFUSAL_SPANS = Table(
+    "refusal_spans", f"{_BURST_SCHEMA}, period timestamp, batch_id bigint", slices=by_day("started_at")
 )
 PAGE_FIELDS = Table(
     "current_page_fields",
     "game_id bigint, url string, fetch_id bigint, fetched_at timestamp, name string, gender string, "
     "affiliation string, release_date string",
-    "game_id",
 )
 
 # Refused requests at most this far apart form a burst, and a burst of this many raises an alert.
@@ -39,7 +43,7 @@ _STATUS_COLUMNS = ("fetch_id", "game_id", "fetched_at", "status")
 
 
 def fetch_health_job(output: Store) -> StreamJob:
-    """The table has a row per game and hour at most, so each batch simply swaps in all of it anew."""
+    """A batch emits the hours whose counts it has changed, and rewrites only their days."""
     output.create(FETCH_HEALTH)
 
     def count_hours(fetches: DataFrame) -> DataFrame:
@@ -48,32 +52,41 @@ def fetch_health_job(output: Store) -> StreamJob:
         return drop_copies(fetches, "fetch_id").groupBy("game_id", hour).agg(*counts)
 
     def store(hours: DataFrame, batch_id: int) -> None:
-        output.replace_partitions(FETCH_HEALTH, hours.withColumn("month", F.trunc(utc_day("hour_start"), "month")))
+        output.upsert(FETCH_HEALTH, hours, ["game_id", "hour_start"])
 
-    return StreamJob("fetch_health", output, PAGE_FETCHES, _STATUS_COLUMNS, count_hours, "complete", store)
+    return StreamJob("fetch_health", output, PAGE_FETCHES, _STATUS_COLUMNS, count_hours, "update", store)
 
 
 def block_alerts_job(output: Store) -> StreamJob:
     """The state counts refusals per game and ten minutes, and bursts are chained from these spans.
 
-    Spark's session window would gather all of a game's refusals in one task.
+    Spark's session window would gather all of a game's refusals in one task. A batch stores the spans that it has
+    changed, and rewrites the alerts of just those days that the bursts around them cover.
     """
-    output.create(BLOCK_ALERTS)
+    output.create(BLOCK_ALERTS, REFUSAL_SPANS)
 
     def count_refusals(fetches: DataFrame) -> DataFrame:
         refusals = drop_copies(fetches.where(is_blocked()), "fetch_id")
         return spans_per_period(refusals, "fetched_at", BURST_GAP, F.count("*").alias("blocked_count"))
 
     def store(spans: DataFrame, batch_id: int) -> None:
-        bursts = chain_spans(spans, BURST_GAP)
-        output.replace_partitions(BLOCK_ALERTS, bursts.where(F.col("blocked_count") >= BURST_SIZE))
+        changed = spans.withColumns({"period": period_start("started_at", BURST_GAP), "batch_id": F.lit(batch_id)})
+        output.upsert(REFUSAL_SPANS, changed, ["game_id", "period"])
+        bursts, days = _changed_bursts(output, _days_covered(spans), batch_id)
 
-    return StreamJob("block_alerts", output, PAGE_FETCHES, _STATUS_COLUMNS, count_refusals, "complete", store)
+        stored = output.read_folders(BLOCK_ALERTS, _day_folders(days))
+        is_absorbed = "old.game_id = new.game_id AND old.started_at BETWEEN new.started_at AND new.ended_at"
+        unchanged = stored.alias("old").join(bursts.alias("new"), F.expr(is_absorbed), "left_anti")
+        alerts = unchanged.unionByName(bursts.where(F.col("blocked_count") >= BURST_SIZE))
+        output.replace_folders(BLOCK_ALERTS, alerts, _day_folders(days))
 
+    return StreamJob("block_alerts", output, PAGE_FETCHES, _STATUS_COLUMNS, count_refusals, "update", store)
 
-def infobox_upsert_job(output: Store) -> StreamJob:
+
+def infobox_upsert_job(output: Store, buckets: int = KEY_BUCKETS) -> StreamJob:
     """The table is its own state: of a stored row and an arriving one, the newer fetch stays."""
-    output.create(PAGE_FIELDS)
+    table = replace(PAGE_FIELDS, slices=by_hash(buckets, *PAGE_KEY))
+    output.create(table)
 
     def read_values(fetches: DataFrame) -> DataFrame:
         pages = fetches.where(is_readable() & F.isnull("listing_no")).select(*PAGE_KEY, *FETCH_ORDER, "html")
@@ -88,8 +101,8 @@ def infobox_upsert_job(output: Store) -> StreamJob:
         )
 
     def store(pages: DataFrame, batch_id: int) -> None:
-        stored_and_new = output.rows_beside(PAGE_FIELDS, pages).unionByName(pages)
-        output.replace_partitions(PAGE_FIELDS, last_per_key(stored_and_new, PAGE_KEY, FETCH_ORDER))
+        stored_and_new = output.rows_beside(table, pages).unionByName(pages)
+        output.replace_partitions(table, last_per_key(stored_and_new, PAGE_KEY, FETCH_ORDER))
 
     columns = (*_STATUS_COLUMNS, "url", "listing_no", "html")
     return StreamJob("infobox_upsert", output, PAGE_FETCHES, columns, read_values, "append", store)
@@ -99,7 +112,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | No
     """Replay the crawl log into hourly counts of each game's ok, blocked and skipped requests."""
     output = Store.for_output(spark, output_dir)
     fetch_health_job(output).replay(Store(spark, data_dir))
-    return output.read(FETCH_HEALTH).drop("month")
+    return output.read(FETCH_HEALTH)
 
 
 def stream_block_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,6 +129,36 @@ def stream_infobox_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return output.read(PAGE_FIELDS)
 
 
+def _changed_bursts(output: Store, days: set[date], batch_id: int) -> tuple[DataFrame, set[date]]:
+    """The whole bursts that hold a span of this batch, and the days that they cover.
+
+    Spans are read with a margin around `days`, which doubles until no such burst reaches its edge.
+    """
+    margin = 1
+    while True:
+        days_read = _widened(days, margin)
+        spans = output.read_folders(REFUSAL_SPANS, _day_folders(days_read))
+        chained = chain_spans(spans.selectExpr(*BLOCK_ALERTS.columns, f"int(batch_id = {batch_id}) AS new"), BURST_GAP)
+        bursts = materialize(chained.where("new > 0").drop("new"))
+        days = _days_covered(bursts)
+        if _widened(days, 1) <= days_read:
+            return bursts, days
+        margin *= 2
+
+
+def _days_covered(spans: DataFrame) -> set[date]:
+    days = spans.select(F.explode(F.sequence(utc_day("started_at"), utc_day("ended_at"))).alias("day"))
+    return {row.day for row in days.distinct().collect()}
+
+
+def _widened(days: Iterable[date], margin: int) -> set[date]:
+    return {day + timedelta(shift) for day in days for shift in range(-margin, margin + 1)}
+
+
+def _day_folders(days: Iterable[date]) -> set[str]:
+    return {f"day={day}" for day in days}
+
+
 def _fields_for(value: str) -> list[str]:
     """The fields in which any layout keeps this value, in order of preference. The stream needs no game settings."""
     return list(dict.fromkeys(field for fields in INFOBOX_FIELDS.values() for field in fields.get(value, [])))

@@ -19,29 +19,37 @@ from rosterlake.model import (
     RECORD_VALUES,
     REJECTED_RECORDS,
     Table,
+    by_hash,
 )
 from rosterlake.operators.cleaning import accepted, judge_records, rejected
-from rosterlake.operators.joins import first_per_key, narrowed_to
+from rosterlake.operators.joins import first_per_key
 from rosterlake.operators.star import dimensions_of, members_of, new_members, readable_facts, with_member_ids
 from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 from rosterlake.sources.store import Store
 from rosterlake.streaming.copies import drop_copies
-from rosterlake.streaming.runner import StreamJob
+from rosterlake.streaming.runner import KEY_BUCKETS, StreamJob
 
 NEW_CHARACTERS = Table(
-    "new_characters",
-    "game_id bigint, name string, first_seen_at timestamp, first_record_id bigint, sightings bigint",
-    "game_id",
+    "new_characters", "game_id bigint, name string, first_seen_at timestamp, first_record_id bigint, sightings bigint"
 )
+KNOWN_CHARACTERS = Table("known_characters", "game_id bigint, name string")
 
 # Layouts whose records need no cleaning, so that each can be loaded without looking at another.
 STREAMED_LAYOUTS = (INFOBOX_REGION, LISTING_REGION, INFOBOX_FACTION)
 
 
-def new_characters_job(source: Store, output: Store) -> StreamJob:
-    """Names are tallied first and held against the loaded facts afterwards, so a much repeated name is one row."""
-    output.create(NEW_CHARACTERS)
+def new_characters_job(source: Store, output: Store, buckets: int = KEY_BUCKETS) -> StreamJob:
+    """Names are tallied first and held against the loaded ones afterwards, so a much repeated name is one row.
+
+    The loaded names are stored once in the same buckets as the new ones. A batch opens only the buckets of its names.
+    """
+    slices = by_hash(buckets, *CHARACTER_KEY)
+    new, known = replace(NEW_CHARACTERS, slices=slices), replace(KNOWN_CHARACTERS, slices=slices)
+    output.create(new)
+    if not output.is_marked(is_current := f"{known.name}-{source.fingerprint(CHARACTER_INFO)}"):
+        output.overwrite(known, source.read(CHARACTER_INFO).select(*CHARACTER_KEY).distinct())
+        output.mark(is_current)
 
     def tally_names(records: DataFrame) -> DataFrame:
         named = drop_copies(records.where("name != ''"), "record_id")
@@ -49,8 +57,8 @@ def new_characters_job(source: Store, output: Store) -> StreamJob:
         return first.withColumnsRenamed({"staged_at": "first_seen_at", "record_id": "first_record_id"})
 
     def store(names: DataFrame, batch_id: int) -> None:
-        known = narrowed_to(source.read(CHARACTER_INFO), names, CHARACTER_KEY).select(*CHARACTER_KEY).distinct()
-        output.upsert(NEW_CHARACTERS, materialize(names.join(known, list(CHARACTER_KEY), "left_anti")), CHARACTER_KEY)
+        unknown = names.join(output.rows_beside(known, names), list(CHARACTER_KEY), "left_anti")
+        output.upsert(new, materialize(unknown), CHARACTER_KEY)
 
     columns = (*CHARACTER_KEY, *COLLECTION_ORDER)
     return StreamJob("new_characters", output, CHARACTER_RECORDS, columns, tally_names, "update", store)

@@ -3,8 +3,9 @@
 A job's state lives in RocksDB, on disk, and is saved with its progress under its output folder.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.model import Table
-from rosterlake.operators.sizing import core_count, leaves_cores_idle
-from rosterlake.scratch import hadoop_path, scratch_path, scratch_scope
-from rosterlake.session import using_settings
+from rosterlake.scratch import scratch_path, scratch_scope
+from rosterlake.session import small_frame, using_settings
 from rosterlake.sources.store import Store
 
 _STATE_SETTINGS = {
@@ -29,6 +29,9 @@ _STATE_SETTINGS = {
 # By default Spark ignores a file that was written over a week before the newest one that it has seen.
 _MAX_FILE_AGE = "36500d"
 
+# The number of folders of a table that is kept by key. A batch rewrites those in which its keys fall.
+KEY_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -69,33 +72,35 @@ class StreamJob:
         with using_settings(spark, settings):
             return writer.start(checkpointLocation=f"{self.output.root}/_progress/{self.name}")
 
-    def replay(self, source: Store, batches: int = 3) -> None:
-        """Feed a whole stored table through the job in several batches.
+    def replay(self, source: Store, batches: int = 3, partitions: int | None = None) -> None:
+        """Feed a stored table through the job in several batches, or on a later call only its new and changed files.
 
-        A table of many files is read where it lies. A batch cannot take part of a file, so a table of fewer files
-        than batches is split into deliveries, and the job is started anew for each.
+        A batch cannot take part of a file, so the columns that the job reads are dealt out to a landing folder first.
+        To follow files where they lie, use `start`.
         """
-        rows = source.read(self.table).select(*self.columns)
-        partitions = core_count(rows) if leaves_cores_idle(rows) else None
-        files_per_batch = len(rows.inputFiles()) // batches
-        folders = [source.path(self.table)] if files_per_batch else self._deliver(rows, batches)
-        for folder in folders:
-            self.start(folder, files_per_batch=files_per_batch, partitions=partitions).awaitTermination()
-
-    def _deliver(self, rows: DataFrame, deliveries: int) -> Iterator[str]:
-        """Move one share of `rows` after another into the job's landing folder, yielding that folder each time."""
-        spark = self.output.spark
-        pending = f"{self.output.root}/_pending/{uuid.uuid4().hex}"
-        landing = f"{self.output.root}/_landing/{self.name}"
-        rows.withColumn("turn", F.monotonically_increasing_id() % deliveries).write.partitionBy("turn").parquet(pending)
-
-        file_system, landing_path = hadoop_path(spark, landing)
-        file_system.mkdirs(landing_path)
-        for delivery in file_system.globStatus(hadoop_path(spark, f"{pending}/turn=*")[1]):
-            _, destination = hadoop_path(spark, f"{landing}/delivery={uuid.uuid4()}")
-            if not file_system.rename(delivery.getPath(), destination):
-                raise OSError(f"Could not move {delivery.getPath()} to {landing}.")
-            yield landing
+        landing = Table(f"_landing/{self.name}", self.table.schema)
+        self.output.create(landing)
+        n_files = self._deliver(source.read(self.table), self.output.path(landing), batches)
+        self.start(self.output.path(landing), None, math.ceil(n_files / batches), partitions).awaitTermination()
+
+    def _deliver(self, rows: DataFrame, landing_dir: str, turns: int) -> int:
+        """Copy the rows of files that have not been taken in yet, and tell how many files that made.
+
+        After a crash just before they are noted as taken, they come a second time, and the job drops the copies.
+        """
+        spark, taken = self.output.spark, Table(f"_taken/{self.name}", "file string, size bigint, changed_at bigint")
+        self.output.create(taken)
+        file = F.col("_metadata.file_path")
+        files = rows.select(file, "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+        new_files = files.distinct().subtract(self.output.read(taken)).collect()
+        if not new_files:
+            return 0
+        delivery = f"{landing_dir}/delivery={uuid.uuid4()}"
+        turn = (F.monotonically_increasing_id() % turns).alias("turn")
+        new_rows = rows.where(file.isin([path for path, *_ in new_files])).select(*self.columns, turn)
+        new_rows.write.partitionBy("turn").parquet(delivery)
+        self.output.append(taken, small_frame(spark, new_files, taken.schema))
+        return len(spark.read.schema(new_rows.schema).parquet(delivery).inputFiles())
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Evaluate the stream's plan once, and go on in the ordinary session, which has adaptive execution."""

@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterlake.model import DIMENSIONS, PAGE_FETCHES, REJECTED_RECORDS
+from rosterlake.model import CHARACTER_RECORDS, DIMENSIONS, PAGE_FETCHES, REJECTED_RECORDS
 from rosterlake.operators.star import readable_facts
 from rosterlake.sources.store import Store
 from rosterlake.streaming import fetches, records, records_sql
-from tests.support import assert_rows, at, bag, character_page, fetch, game, run_sql, write_table
+from tests.support import assert_rows, at, bag, character_page, fetch, files_in, game, run_sql, write_table
 
 
 @pytest.fixture
@@ -39,22 +39,73 @@ def deliver_with_a_crash(job, first_rows, second_rows):
 def test_hourly_counts_take_late_rows_and_no_repeats(output):
     first = [fetch(1, 1, "A", seconds=10**7), fetch(2, 1, "A", seconds=10**7, status=None)]
     deliver_with_a_crash(fetches.fetch_health_job(output), first, [first[0], fetch(3, 1, "A", seconds=1, status=403)])
-    hours = output.read(fetches.FETCH_HEALTH).drop("month")
+    hours = output.read(fetches.FETCH_HEALTH)
     assert_rows(hours, [(1, at(0), 0, 1, 0), (1, at(10**7 // 3600 * 3600), 1, 0, 1)])
 
 
-def test_a_table_of_many_files_is_replayed_in_place_and_an_old_file_still_counts(spark, tmp_path, output_dir):
-    table = tmp_path / "page_fetches.parquet"
-    table.mkdir()
-    for number in range(3):
-        write_table(table / f"{number}.parquet", PAGE_FETCHES, [fetch(0, 1, "A"), fetch(number, 1, "A")])
-    assert_rows(fetches.stream_fetch_health(spark, str(tmp_path), output_dir), [(1, at(0), 3, 0, 0)])
-    assert len(list(Path(output_dir).glob("_progress/*/commits/[0-9]"))) == 3
-    assert not Path(output_dir, "_landing").exists()
+@pytest.mark.parametrize(
+    "job",
+    [
+        fetches.stream_fetch_health,
+        fetches.stream_block_alerts,
+        fetches.stream_infobox_upsert,
+        records.stream_new_characters,
+        records.stream_star_load,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_replay_resumes_when_its_table_grows_and_takes_no_file_twice(spark, tables, tmp_path, output_dir, job):
+    for path in Path(tables(games=[game(1)])).glob("*"):
+        if path.stem not in (PAGE_FETCHES.name, CHARACTER_RECORDS.name):
+            (tmp_path / path.name).symlink_to(path)
+
+    def add_file(n):
+        refusals = [fetch(10 * n + step, 1, "A", status=429) for step in (1, 2, 3)]
+        rows = {
+            PAGE_FETCHES: [fetch(10 * n, 1, n, html=character_page("Ada")), *refusals],
+            CHARACTER_RECORDS: [(10 * n + k, 1, "Ada", "Female", "North", "May 2, 2021", at(n)) for k in range(3)],
+        }
+        for table, its_rows in rows.items():
+            (tmp_path / f"{table.name}.parquet").mkdir(exist_ok=True)
+            write_table(path := tmp_path / f"{table.name}.parquet/{n}.parquet", table, its_rows)
+            os.utime(path, (10**9, 10**9 - n * 10**7))
+
+    def n_batches():
+        return len(list(Path(output_dir).glob("_progress/*/commits/[0-9]*")))
+
+    add_file(0)
+    first = bag(job(spark, str(tmp_path), output_dir))
+    assert n_batches() == 3
+    add_file(1)
+    add_file(2)
+    grown, batches_before = bag(job(spark, str(tmp_path), output_dir)), n_batches()
+    assert first != grown == bag(job(spark, str(tmp_path))) == bag(job(spark, str(tmp_path), output_dir))
+    assert n_batches() == batches_before
+
+
+@pytest.mark.parametrize("name", ["fetch_health", "block_alerts", "current_page_fields", "new_characters"])
+def test_a_batch_of_one_row_rewrites_one_folder(spark, tables, output, tmp_path_factory, name):
+    job = {
+        "fetch_health": fetches.fetch_health_job,
+        "block_alerts": fetches.block_alerts_job,
+        "current_page_fields": fetches.infobox_upsert_job,
+        "new_characters": lambda output: records.new_characters_job(Store(spark, tables()), output),
+    }[name](output)
+
+    def row(number, day):
+        if job.table == CHARACTER_RECORDS:
+            return number, 1, f"Name {day}", None, None, None, at(number)
+        status = 429 if name == "block_alerts" else 200
+        return fetch(number, 1, day, seconds=86_400 * day + number, status=status, html=character_page("Ada"))
 
-    write_table(table / "old.parquet", PAGE_FETCHES, [fetch(9, 1, "A")])
-    os.utime(table / "old.parquet", (10**9, 10**9))
-    assert_rows(fetches.stream_fetch_health(spark, str(tmp_path), output_dir), [(1, at(0), 4, 0, 0)])
+    landing = tmp_path_factory.mktemp("landing")
+    write_table(landing / "1.parquet", job.table, [row(number, number % 6) for number in range(18)])
+    job.start(str(landing)).awaitTermination()
+    before = files_in(output.root, name)
+    write_table(landing / "2.parquet", job.table, [row(99, 3)])
+    job.start(str(landing)).awaitTermination()
+    assert len({file.parent for file in before}) > 4
+    assert len({file.parent for file in before ^ files_in(output.root, name)}) == 1
 
 
 def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(output, tmp_path_factory):
@@ -73,6 +124,15 @@ def test_a_late_refusal_unites_two_alerts(output):
     assert_rows(output.read(fetches.BLOCK_ALERTS), [(1, at(0), at(1204), 7)])
 
 
+def test_a_late_refusal_unites_alerts_that_last_for_days(output):
+    refusals = [fetch(seconds, 1, "A", status=429) for seconds in range(0, 8 * 86_400 + 1, 600)]
+    elsewhere = [fetch(-n, 2, "A", seconds=5 * 86_400, status=403) for n in (1, 2, 3)]
+    late = refusals.pop(700)
+    deliver_with_a_crash(fetches.block_alerts_job(output), refusals + elsewhere, [late])
+    expected = [(1, at(0), at(8 * 86_400), 1153), (2, at(5 * 86_400), at(5 * 86_400), 3)]
+    assert_rows(output.read(fetches.BLOCK_ALERTS), expected)
+
+
 def test_only_a_newer_page_with_fields_replaces_a_stored_one(output):
     def page(fetch_id, name, nation):
         return fetch(fetch_id, 1, name, html=character_page(name, nation=nation))
