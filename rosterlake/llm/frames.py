@@ -29,6 +29,9 @@ WIDE_ROW_OPTIONS = {
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LAST_ID = 2**63 - 1
 
+# The most 64-bit words that a broadcast Bloom filter has.
+_FILTER_WORDS = 1 << 20
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as Python tasks get it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -90,6 +93,23 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
     return join_totals(rows, store(group_totals(rows, keys, *totals)), keys)
 
 
+def join_few(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of wide `rows` with a stored table that wants a small share of them.
+
+    A Bloom filter of bounded size drops most other rows in their scan, so that they are not shuffled. Beyond some
+    twenty million keys it lets ever more through, and this becomes an ordinary join.
+    """
+    key = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key, 12), F.lit(_FILTER_WORDS)).alias("filter_word")
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    own_bits = first.bitwiseOR(second)
+    bloom = wanted.groupBy(word).agg(F.bit_or(own_bits).alias("filter_bits"))
+    passed = rows.select("*", word).join(F.broadcast(bloom), "filter_word")
+    passed = passed.where(F.col("filter_bits").bitwiseAND(own_bits) == own_bits).select(rows.columns)
+    return passed.join(wanted.hint("merge"), list(keys))
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
     """A column of one value per text, which `compute` makes for a few megabytes of whole texts at a time."""
 
