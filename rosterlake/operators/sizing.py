@@ -5,8 +5,7 @@ Most go by compressed file sizes and start no Spark job; if they err, a task spi
 looks at a DataFrame's plan statistics.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 ONE_TASK_BYTES = 1024 * 1024
@@ -33,13 +32,7 @@ def looks_small(table: DataFrame) -> bool:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the decoded rows are within the broadcast limit. Only a table that `looks_small` is read to find out."""
-    return looks_small(table) and decoded_bytes(table) <= broadcast_limit(table)
-
-
-def decoded_bytes(rows: DataFrame) -> int:
-    """What `rows` take in memory: a slot per value, and the contents of texts and collections. Runs a Spark job."""
-    row_bytes = sum((_value_bytes(rows[field.name], field.dataType) for field in rows.schema), _slot())
-    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return looks_small(table) and _decoded_bytes(table) <= broadcast_limit(table)
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -80,20 +73,23 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).computeStats().sizeInBytes()) for index in range(scans.size()))
 
 
-def _slot() -> Column:
-    return F.expr("8L")
+def _decoded_bytes(rows: DataFrame) -> int:
+    """What the rows of a few small files take in memory. One task adds them up."""
+    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return rows.coalesce(1).selectExpr(f"sum(8 + {row_bytes})").collect()[0][0] or 0
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the size of a value: a slot of 8 bytes, and the contents of a text or a collection."""
     if isinstance(kind, StringType | BinaryType):
-        contents = F.octet_length(value)
+        contents = f"octet_length({value})"
     elif isinstance(kind, StructType):
-        contents = sum((_value_bytes(value[field.name], field.dataType) for field in kind), _slot())
+        contents = " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
-        contents = F.aggregate(value, _slot(), lambda total, item: total + _value_bytes(item, kind.elementType))
+        contents = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
     elif isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        contents = _value_bytes(F.map_entries(value), ArrayType(entry))
+        contents = _value_bytes(f"map_entries({value})", ArrayType(entry))
     else:
-        return _slot()
-    return _slot() + F.coalesce(contents, F.lit(0))
+        return "8L"
+    return f"8L + coalesce({contents}, 0)"

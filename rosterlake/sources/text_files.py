@@ -1,6 +1,6 @@
 """Hand-kept files: settings as JSON, name lists as text, earlier records as CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.games import Games
@@ -27,10 +27,16 @@ def read_roster_addresses(spark: SparkSession, path: str) -> DataFrame:
 
 def read_name_lists(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files `<path>/game_id=<id>/*.txt`, as `list_lines`, in the order of file name and position."""
-    files = _whole_files(spark, path, "txt").where("content != ''")
-    lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")
-    placed = files.select("game_id", "file", F.posexplode(lines).alias("position", "line"))
-    return LIST_LINES.conform(number_rows(placed, [], ["game_id", "file", "position"], "line_id"))
+    lines = _game_files(spark, "txt").text(path, lineSep="\n")
+    placed = lines.select(
+        "game_id",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    order = ["game_id", "file_name", "file_block_start", "position"]
+    return LIST_LINES.conform(number_rows(materialize(placed), [], order, "line_id"))
 
 
 def write_name_lists(lines: DataFrame, path: str) -> None:
@@ -42,7 +48,9 @@ def write_name_lists(lines: DataFrame, path: str) -> None:
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The files `<path>/game_id=<id>/*.csv`, as `record_files`, in the order of their names."""
-    return RECORD_FILES.conform(number_rows(_whole_files(spark, path, "csv"), [], ["game_id", "file"], "file_id"))
+    files = _game_files(spark, "csv").text(path, wholetext=True)
+    named = files.selectExpr("game_id", "_metadata.file_name", "value AS content")
+    return RECORD_FILES.conform(number_rows(named, [], ["game_id", "file_name"], "file_id"))
 
 
 def _read_json(spark: SparkSession, path: str, table: Table, required: list[str]) -> DataFrame:
@@ -53,6 +61,5 @@ def _read_json(spark: SparkSession, path: str, table: Table, required: list[str]
     return rows
 
 
-def _whole_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    reader = spark.read.schema("value string, game_id bigint").option("pathGlobFilter", f"*.{extension}")
-    return reader.text(path, wholetext=True).selectExpr("game_id", "_metadata.file_name AS file", "value AS content")
+def _game_files(spark: SparkSession, extension: str) -> DataFrameReader:
+    return spark.read.schema("value string, game_id bigint").option("pathGlobFilter", f"*.{extension}")

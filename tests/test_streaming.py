@@ -3,13 +3,16 @@
 import os
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rosterlake.jobs import find_jobs
 from rosterlake.model import CHARACTER_RECORDS, DIMENSIONS, PAGE_FETCHES, REJECTED_RECORDS
 from rosterlake.operators.star import readable_facts
+from rosterlake.session import run_together
 from rosterlake.sources.store import Store
 from rosterlake.streaming import fetches, records, records_sql
 from tests.support import assert_rows, at, bag, character_page, fetch, files_in, game, run_sql, write_table
@@ -43,18 +46,8 @@ def test_hourly_counts_take_late_rows_and_no_repeats(output):
     assert_rows(hours, [(1, at(0), 0, 1, 0), (1, at(10**7 // 3600 * 3600), 1, 0, 1)])
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        fetches.stream_fetch_health,
-        fetches.stream_block_alerts,
-        fetches.stream_infobox_upsert,
-        records.stream_new_characters,
-        records.stream_star_load,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_a_replay_resumes_when_its_table_grows_and_takes_no_file_twice(spark, tables, tmp_path, output_dir, job):
+def test_replays_resume_when_their_table_grows_and_take_no_file_twice(spark, tables, tmp_path, output_dir):
+    jobs = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
     for path in Path(tables(games=[game(1)])).glob("*"):
         if path.stem not in (PAGE_FETCHES.name, CHARACTER_RECORDS.name):
             (tmp_path / path.name).symlink_to(path)
@@ -70,17 +63,25 @@ def test_a_replay_resumes_when_its_table_grows_and_takes_no_file_twice(spark, ta
             write_table(path := tmp_path / f"{table.name}.parquet/{n}.parquet", table, its_rows)
             os.utime(path, (10**9, 10**9 - n * 10**7))
 
-    def n_batches():
-        return len(list(Path(output_dir).glob("_progress/*/commits/[0-9]*")))
+    def replay(name):
+        """The job's rows, and how many batches it has had so far."""
+        rows = sorted(jobs[name](spark, str(tmp_path), f"{output_dir}/{name}").collect())
+        return rows, len(list(Path(output_dir, name).glob("_progress/*/commits/[0-9]*")))
+
+    def replay_all():
+        return dict(zip(jobs, run_together(spark, *(partial(replay, name) for name in jobs))))
 
     add_file(0)
-    first = bag(job(spark, str(tmp_path), output_dir))
-    assert n_batches() == 3
+    assert [batches for _, batches in replay_all().values()] == [3] * 5
     add_file(1)
     add_file(2)
-    grown, batches_before = bag(job(spark, str(tmp_path), output_dir)), n_batches()
-    assert first != grown == bag(job(spark, str(tmp_path))) == bag(job(spark, str(tmp_path), output_dir))
-    assert n_batches() == batches_before
+    grown, again = replay_all(), replay_all()
+    assert grown == again
+    assert [row[2:] for row in grown["stream_fetch_health"][0]] == [(3, 9, 0)]
+    assert [row.blocked_count for row in grown["stream_block_alerts"][0]] == [9]
+    assert sorted(row.fetch_id for row in grown["stream_infobox_upsert"][0]) == [0, 10, 20]
+    assert [row.sightings for row in grown["stream_new_characters"][0]] == [9]
+    assert sorted(row.record_id for row in grown["stream_star_load"][0]) == [0, 1, 2, 10, 11, 12, 20, 21, 22]
 
 
 @pytest.mark.parametrize("name", ["fetch_health", "block_alerts", "current_page_fields", "new_characters"])
