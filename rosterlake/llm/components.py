@@ -1,6 +1,6 @@
 """Connected components, and the components of a similarity among the members of groups of any size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,9 @@ Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 PIECE_BYTES = 4 << 20
 MEMBER_BYTES = 8 << 10
 
+# So many links take 4 MB, and are settled by one task.
+LINKS_PER_TASK = 250_000
+
 # About this many members of a group join all of its pieces.
 _ANCHORS = 8
 
@@ -25,11 +28,12 @@ _ANCHORS = 8
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between `id` and a smaller `component`, the smallest id that each larger one can reach.
 
-    Each round points every node's best link at its target's own best, and moves its other links up to their ends' bests
+    Each step points every node's best link at its target's own best, and moves its other links up to their ends' bests
     (Liu and Tarjan, 2019). Links never multiply, chains halve, and the links of a hub are spread over many tasks.
+    Once no more than `LINKS_PER_TASK` are left, one task does all remaining steps.
     """
-    while True:
-        links = store(links.distinct())
+    links = store(links)
+    while links.count() > LINKS_PER_TASK:
         ends = links.selectExpr("inline(array(struct(id, component AS below), struct(component AS id, NULL AS below)))")
         nodes = group_totals(ends, ["id"], F.min("below").alias("best"))
         unsettled = store(nodes.where("n_members > 1 AND best IS NOT NULL"))
@@ -40,7 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.when(F.col("best") < F.col("component"), F.col("best")).otherwise(F.col("id")).alias("one"),
             F.coalesce("target_best", "component").alias("other"),
         )
-        links = moved.where("one != other").selectExpr("greatest(one, other) AS id", "least(one, other) AS component")
+        ordered = moved.selectExpr("greatest(one, other) AS id", "least(one, other) AS component")
+        links = store(ordered.where("id != component").distinct())
+    return store(links.coalesce(1).mapInArrow(_settle, "id long, component long"))
 
 
 def piece_count(member_bytes: Column) -> Column:
@@ -72,6 +78,18 @@ def linked_within_groups(members: DataFrame, contents: DataFrame, matcher: Match
     return components if further.isEmpty() else connected_components(components.unionByName(further))
 
 
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *([batch["id"], batch["component"]] for batch in batches)])
+    nodes, places = np.unique(ends, return_inverse=True)
+    best = np.arange(len(nodes))
+    while not np.array_equal(*best[places]):
+        np.minimum.at(best, best[places].max(axis=0), best[places].min(axis=0))
+        while not np.array_equal(best, best[best]):
+            best = best[best]
+    has_smaller = nodes != nodes[best]
+    yield pa.record_batch({"id": nodes[has_smaller], "component": nodes[best[has_smaller]]})
+
+
 def _tiles_of_outsiders(placed: DataFrame) -> DataFrame:
     """Each piece of a group's outsiders meets each piece of the whole group."""
     sizes = placed.groupBy("group", "n_members", "n_pieces", "component").count()

@@ -31,7 +31,7 @@ from rosterlake.llm.arrays import (
     split_words,
 )
 from rosterlake.llm.components import connected_components, linked_within_groups, piece_count
-from rosterlake.llm.frames import group_totals, join_totals, packed, per_text, store, unpacked, with_totals
+from rosterlake.llm.frames import group_totals, join_few, join_totals, packed, per_text, store, unpacked, with_totals
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.sizing import spread
 
@@ -59,7 +59,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words
     clusters = linked_within_groups(_buckets(sets), sketched, partial(_plausible, threshold))
 
     members = clusters.selectExpr("component AS group", "explode(array(id, component)) AS id").distinct()
-    reread = lookup(texts, members, "id", "inner").distinct()
+    reread = join_few(texts, store(members), ["id"]).distinct()
     shingled = reread.withColumn("set", _full_set(shingle_words)).select("group", "id", "set.*")
     full_sets = store(shingled).where("n_shingles > 0")
     sized = with_totals(full_sets.select("group", "id", "n_shingles"), ["group"], piece_count(8 * F.col("n_shingles")))
