@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.llm import text_measures as measure
 from rosterlake.llm.arrays import text_blocks

@@ -59,8 +59,8 @@ def test_edits_are_located_to_the_sentence(spark):
         (row.doc_id, row.side, (pairs[row.doc_id][row.side == "new"] or "")[row.start : row.start + row.n_chars])
         for row in edits.collect()
     ]
-    expected = [(1, "old", "Old 😀 words. "), (1, "new", "New words. "), (2, "new", "Added on top"), (5, "new", "twice")]
-    assert_rows(found, [*expected, (None, "old", ""), (None, "new", "from nothing")])
+    expected = [(1, "old", "Old 😀 words. "), (1, "new", "New words. "), (2, "new", "Added on top")]
+    assert_rows(found, [*expected, (5, "new", "twice"), (None, "old", ""), (None, "new", "from nothing")])
 
 
 def test_an_insertion_leaves_the_later_sections_alone(spark):

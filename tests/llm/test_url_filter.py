@@ -34,7 +34,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     ]
     verdicts = judged(spark, [(case[0], None) for case in cases], queries.URL_RULES)
     assert is_native(verdicts)
-    assert_rows(verdicts.select("url", "host", "path", "rule", "verdict", "shape"), [(*case, "theirs") for case in cases])
+    shown = verdicts.select("url", "host", "path", "rule", "verdict", "shape")
+    assert_rows(shown, [(*case, "theirs") for case in cases])
 
 
 @pytest.fixture(scope="module")
