@@ -16,7 +16,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.llm.frames import bind, document_key, group_totals, join_totals, packed, store, unpacked
+from rosterlake.llm.frames import bind, document_key, group_totals, join_few, join_totals, packed, store, unpacked
 from rosterlake.operators.joins import lookup, union_all
 from rosterlake.operators.sizing import spread, task_count
 
@@ -99,7 +99,7 @@ def _suspects(first_places: DataFrame, keyed: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("line_numbers", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
 
-    texts = lookup(keyed, wanted, _DOCUMENT, "inner").select(*_DOCUMENT, F.inline(bind(_lines(), picked))).distinct()
+    texts = join_few(keyed, wanted, _DOCUMENT).select(*_DOCUMENT, F.inline(bind(_lines(), picked))).distinct()
     in_order = texts.repartitionByRange(task_count(keyed), *_PLACE).sortWithinPartitions(_PLACE)
     return store(in_order.withColumn("line_id", F.monotonically_increasing_id()))
 
