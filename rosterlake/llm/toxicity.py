@@ -124,8 +124,8 @@ def _word_and_stems(word: Column) -> Column:
 
 def _least_shingle(words: Column) -> Column:
     """A hash on which near copies mostly agree."""
-    shingles = F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, 5)))
-    return F.coalesce(F.array_min(shingles), F.lit(0))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+    return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5))))
 
 
 def _cues(sample: DataFrame, min_purity: float, min_evidence: float) -> DataFrame:

@@ -67,7 +67,7 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark, tagger):
 def test_token_labels_are_derived_from_document_labels(spark):
     rng, texts = random.Random(3), []
     for number in range(400):
-        words = [f"w{word}x" for word in rng.choices(range(300), k=40)]
+        words = made_up_words(rng, 40, vocabulary=300)
         if number % 4 == 0:
             words[rng.randrange(40)] = rng.choice(INSULTS)
         texts.append(" ".join(words))
