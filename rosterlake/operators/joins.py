@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.sizing import estimated_bytes, fits_broadcast, looks_small, shuffle_partitions
+from rosterlake.operators.sizing import estimated_bytes, fits_broadcast, is_plain_scan, looks_small, shuffle_partitions
 from rosterlake.scratch import materialize
 
 # A key is split into one more part for every so many of its rows.
@@ -22,7 +22,7 @@ def lookup(
     the session's broadcast threshold, it is broadcast and `rows` is not shuffled. Otherwise both sides are shuffled:
     with `hot_keys` in a `salted_join`, which reads `rows` twice, and else with adaptive execution splitting them.
     """
-    if not looks_small(table):
+    if not looks_small(table) and not is_plain_scan(table):
         table = materialize(table)
     on = list(on) if isinstance(on, tuple) else on
     if fits_broadcast(table):

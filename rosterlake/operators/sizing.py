@@ -30,6 +30,12 @@ def looks_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` is just columns of a stored table, so that storing it again would tell nothing new."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the decoded rows are within the broadcast limit. Only a table that `looks_small` is read to find out."""
     return looks_small(table) and _decoded_bytes(table) <= broadcast_limit(table)
