@@ -94,7 +94,7 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
 
 
 def join_few(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join of wide `rows` with a stored table that wants a small share of them.
+    """The inner join of wide `rows` with a table that wants a small share of them, and is read twice.
 
     A Bloom filter of bounded size drops most other rows in their scan, so that they are not shuffled. Beyond some
     twenty million keys it lets ever more through, and this becomes an ordinary join.

@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, by the Jaccard similarity of their sets of word shingles.
 
 1. Each text gets a `setsketch`, and equal sets collapse to one representative.
-2. Representatives that agree on a band of registers share a bucket.
+2. Representatives that agree on a band of registers share a bucket. From large buckets, which a common passage makes,
+   those are taken out that have too many shingles of their own to be linked with anything there.
 3. Within buckets, the joint likelihood estimate tells which may be similar. These form clusters.
 4. Within clusters, links are verified on the full sets. Only the texts in a cluster are read a second time.
 
@@ -55,16 +56,8 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     of_any_copy = (F.first(name).alias(name) for name in ("n_shingles", "registers", "bands"))
     sets = store(group_totals(linkable, ["digest"], F.min("id").alias("id"), *of_any_copy))
-    sketched = sets.select("id", "n_shingles", "registers")
-    clusters = linked_within_groups(_buckets(sets), sketched, partial(_plausible, threshold))
-
-    members = clusters.selectExpr("component AS group", "explode(array(id, component)) AS id").distinct()
-    reread = join_few(texts, store(members), ["id"]).distinct()
-    shingled = reread.withColumn("set", _full_set(shingle_words)).select("group", "id", "set.*")
-    full_sets = store(shingled).where("n_shingles > 0")
-    sized = with_totals(full_sets.select("group", "id", "n_shingles"), ["group"], piece_count(8 * F.col("n_shingles")))
-    components = linked_within_groups(sized, full_sets.drop("group"), partial(_verified, threshold))
-    return _per_document(sketches, sets, components)
+    clusters = _clusters(sets, texts, shingle_words, threshold)
+    return _per_document(sketches, sets, _components(clusters, texts, shingle_words, threshold))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -73,13 +66,47 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return unpacked(lookup(packed(docs, F.col("doc_id")), store(dropped), "doc_id", "left_anti"))
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
+def _clusters(sets: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The components of the pairs that share a bucket and may be similar by their sketches."""
+    buckets = _buckets(sets.select(F.explode("bands").alias("group"), "id"))
+    crowded = buckets.where("n_pieces > 1").select("group", "id")
+    if not crowded.isEmpty():
+        loners = _loners(join_few(texts, crowded.select("id").distinct(), ["id"]), shingle_words, threshold)
+        if not loners.isEmpty():
+            buckets = buckets.where("n_pieces = 1").unionByName(_buckets(lookup(crowded, loners, "id", "left_anti")))
+    return linked_within_groups(buckets, sets.select("id", "n_shingles", "registers"), partial(_plausible, threshold))
+
+
+def _components(clusters: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The components of the pairs that share a cluster and are similar by their full sets."""
+    members = clusters.selectExpr("component AS group", "explode(array(id, component)) AS id").distinct()
+    shingled = join_few(texts, members, ["id"]).distinct().withColumn("set", _full_set(shingle_words))
+    full_sets = store(shingled.select("group", "id", "set.*")).where("n_shingles > 0")
+    sized = with_totals(full_sets.select("group", "id", "n_shingles"), ["group"], piece_count(8 * F.col("n_shingles")))
+    return linked_within_groups(store(sized), full_sets.drop("group"), partial(_verified, threshold))
+
+
+def _buckets(entries: DataFrame) -> DataFrame:
     """The members of all buckets with more than one. Of buckets with the very same members, one is enough."""
-    entries = sets.select(F.explode("bands").alias("group"), "id")
     totals = F.bit_xor(F.xxhash64("id")).alias("roster"), piece_count(F.lit(2 * setsketch.REGISTERS))
     shared = group_totals(entries, ["group"], *totals).where("n_members > 1")
     distinct = shared.groupBy("roster", "n_members", "n_pieces").agg(F.min("group").alias("group")).drop("roster")
-    return join_totals(entries, store(distinct), ["group"])
+    return store(join_totals(entries, store(distinct), ["group"]))
+
+
+def _loners(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The ids of which each text shares less than `threshold` of its shingles with all the other texts together."""
+
+    def shingle_lists(block: pa.Array) -> pa.Array:
+        hashes, offsets = shingle_sets(block, shingle_words)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+
+    sets = store(texts.select("id", per_text(shingle_lists, "array<long>").alias("shingles")))
+    owners = group_totals(sets.selectExpr("id", "explode(shingles) AS shingle"), ["shingle"], F.min("id").alias("id"))
+    unique = owners.where("n_members = 1").selectExpr("id", "1 AS n_unique", "int(NULL) AS size")
+    sizes = sets.selectExpr("id", "0 AS n_unique", "size(shingles) AS size")
+    is_loner = F.sum("size") - F.sum("n_unique") < (threshold - 1e-9) * F.min("size")
+    return store(unique.unionByName(sizes).groupBy("id").agg(is_loner.alias("is_loner")).where("is_loner").select("id"))
 
 
 def _per_document(sketches: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
