@@ -1,11 +1,12 @@
 """One extractor per page layout: from usable pages and lists to records of name, gender, affiliation and date.
 
 An extractor takes the games of its layout, the list lines and the usable pages. Its records carry the columns of
-`SOURCE_ORDER`, and those of `SOURCES` that apply.
-Throughout, a value that is absent from the page is null and an empty one is not.
+`SOURCE_ORDER`, and those of `SOURCES` that apply. Throughout, a value that is absent from the page is null and an empty
+one is not.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from rosterlake.operators.joins import lookup, union_all
 from rosterlake.operators.name_lists import gender_lookup, listed_urls
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.pages import field_first_line, field_value
+from rosterlake.session import run_together
 
 # The infobox fields in which each layout's wikis keep a value. Later names are fallbacks, so when a wiki renames a
 # field, its new name is added here.
@@ -184,7 +186,8 @@ def extract_records(
         records = EXTRACTORS[layout].extract(games.with_layout(layout), lines, pages)
         return records.select([name for name in records.columns if name in ("game_id", *SOURCE_ORDER, *columns)])
 
-    numbered = number_rows(union_all(map(extract, layouts)), ["game_id"], SOURCE_ORDER, "ordinal")
+    by_layout = run_together(games.spark, *(partial(extract, layout) for layout in layouts))
+    numbered = number_rows(union_all(by_layout), ["game_id"], SOURCE_ORDER, "ordinal")
     return numbered.select("game_id", "ordinal", *columns)
 
 

@@ -90,14 +90,15 @@ class StreamJob:
         """
         spark, taken = self.output.spark, Table(f"_taken/{self.name}", "file string, size bigint, changed_at bigint")
         self.output.create(taken)
-        file = F.col("_metadata.file_path")
-        files = rows.select(file, "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
-        new_files = files.distinct().subtract(self.output.read(taken)).collect()
+        file, changed_at = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+        files = rows.select(file, "_metadata.file_size", changed_at).toDF(*taken.columns).groupBy(taken.columns).count()
+        new_files = files.join(self.output.read(taken), taken.columns, "left_anti").collect()
         if not new_files:
             return 0
-        delivery = f"{landing_dir}/delivery={uuid.uuid4()}"
-        turn = (F.monotonically_increasing_id() % turns).alias("turn")
+        # A turn is a stretch of each file, so that rows keep their order of arrival.
+        turn = F.expr(f"_metadata.row_index * {turns} DIV {max(n_rows for *_, n_rows in new_files)} AS turn")
         new_rows = rows.where(file.isin([path for path, *_ in new_files])).select(*self.columns, turn)
+        delivery = f"{landing_dir}/delivery={uuid.uuid4()}"
         new_rows.write.partitionBy("turn").parquet(delivery)
         self.output.append(taken, small_frame(spark, new_files, taken.schema))
         return len(spark.read.schema(new_rows.schema).parquet(delivery).inputFiles())

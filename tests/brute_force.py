@@ -12,6 +12,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 
 from rosterlake.plans.clean_sql import RECORD_VERDICTS, with_verdicts
+from rosterlake.plans.refresh_sql import MERGED_FACTS
 from rosterlake.plans.transform_sql import rebuilt_star
 from tests.support import read_table, run_sql
 
@@ -379,10 +380,22 @@ def facts_from_files(folder):
     return _facts(folder, records, with_verdicts("FROM character_records"))
 
 
-def _facts(folder, records, verdicts):
-    names = ["record_id", "game_id", "name", "gender", "affiliation", "release_date"]
-    table = pa.Table.from_pylist([dict(zip(names, (number, *record))) for number, record in enumerate(records)])
-    return run_sql(folder, f"{rebuilt_star(verdicts)} SELECT * FROM facts", character_records=table)
+def facts_after_merge(earlier_folder, folder):
+    """The facts, with their actions, once the pages in `folder` are merged into the stars of those before."""
+    earlier, later = ([(row[0], *row[2:]) for row in extracted_records(own)] for own in (earlier_folder, folder))
+    built = {"gender_dim": "genders", "affiliation_dim": "affiliations", "character_info": "facts"}
+    star = {table: _facts(folder, earlier, RECORD_VERDICTS, part) for table, part in built.items()}
+    star["character_info"] = star["character_info"].drop_columns(["gender", "affiliation"])
+    return run_sql(folder, MERGED_FACTS, character_records=_as_collected(later), **star)
+
+
+def _facts(folder, records, verdicts, part="facts"):
+    return run_sql(folder, f"{rebuilt_star(verdicts)} SELECT * FROM {part}", character_records=_as_collected(records))
+
+
+def _as_collected(records):
+    names = ["record_id", "game_id", "name", "gender", "affiliation", "release_date", "staged_at"]
+    return pa.Table.from_pylist([dict(zip(names, (number, *record, 0))) for number, record in enumerate(records)])
 
 
 def task_deliveries(folder):
