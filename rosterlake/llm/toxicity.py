@@ -27,6 +27,8 @@ STEM_SIZES = (3, 4, 5)
 _FEATURE_SLICES = ((0, 0), (0, None), *((0, size) for size in STEM_SIZES), (-3, None))
 # A document's score rests on this many tokens, so that faint suspicions cannot add up in a long text.
 _DECIDING_TOKENS = 3
+# One toxic word alone counts fully in a text of up to this many words, and ever less in a longer one.
+_SHORT_TEXT_WORDS = 50
 _SPAN_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}))
 
 
@@ -95,7 +97,10 @@ def fit_tagger(
 
 
 def tag_documents(docs: DataFrame, tagger: Tagger, span_threshold: float = 0.3) -> DataFrame:
-    """Add `toxicity`, the chance that any of the three likeliest tokens of `text` is toxic, and `toxic_spans`.
+    """Add `toxicity`, from 0 to 1, and the `toxic_spans` of each `text`.
+
+    Toxicity is the chance that two of the three likeliest tokens are toxic, plus the chance that just one is, weighed
+    down by the length of the text.
 
     A span is a run of tokens that each have at least the probability `span_threshold`. It has its `start` and `end` in
     code points, as in a Python slice, and the highest `probability` in it.
@@ -181,12 +186,18 @@ def _tag(texts: pa.Array, tagger: Tagger, span_threshold: float) -> pa.Array:
     scores, spans = [], []
     for text, (first, last) in zip(texts, pairwise(words.offsets)):
         own = marginals[first:last]
-        likeliest = np.partition(own, -_DECIDING_TOKENS)[-_DECIDING_TOKENS:] if len(own) > _DECIDING_TOKENS else own
-        scores.append(1 - (1 - likeliest).prod())
-        spans.append(_spans(text.as_py(), own, span_threshold) if (likeliest >= span_threshold).any() else [])
+        scores.append(_toxicity(own))
+        spans.append(_spans(text.as_py(), own, span_threshold) if (own >= span_threshold).any() else [])
     return pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, _SPAN_TYPE)], ["toxicity", "toxic_spans"])
 
 
+def _toxicity(marginals: np.ndarray) -> float:
+    none, one, several = 1.0, 0.0, 0.0
+    for chance in np.sort(marginals)[-_DECIDING_TOKENS:].tolist():
+        none, one, several = none * (1 - chance), none * chance + one * (1 - chance), several + one * chance
+    return min(1.0, several + one * _SHORT_TEXT_WORDS / max(len(marginals), _SHORT_TEXT_WORDS))
+
+
 def _spans(text: str, marginals: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
     edges = np.flatnonzero(np.diff(marginals >= threshold, prepend=False, append=False)).tolist()
     matches, passed, spans = re.finditer(WORD, text), 0, []

@@ -55,6 +55,13 @@ def test_spans_give_the_offending_offsets(spark, tagger):
     assert toxic.toxicity > 0.9 and clean.toxicity < 0.3 and not clean.toxic_spans
 
 
+def test_one_stray_word_is_marked_but_condemns_only_a_short_text(spark, tagger):
+    filler = " w1x" * 1000
+    texts = ["snarl w1x", f"snarl{filler}", f"snarl{filler} blort"]
+    tagged = toxicity.tag_documents(documents(spark, texts), tagger).collect()
+    assert [(row.toxicity > 0.3, len(row.toxic_spans)) for row in tagged] == [(True, 1), (False, 1), (True, 2)]
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, tagger):
     long_text = " ".join(made_up_words(random.Random(2), 300_000))
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, long_text, (None, f"{long_text} blort fool")]))
