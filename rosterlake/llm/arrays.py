@@ -65,6 +65,33 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def to_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of `numbers` between `offsets` as binary values: seven bits a byte, and one for 'more follow'."""
+    large = np.flatnonzero(numbers >> 7)
+    sizes = np.ones(len(numbers), np.int64)
+    sizes[large] = np.searchsorted(1 << np.arange(0, 63, 7), numbers[large], "right")
+    bounds = offsets_of(sizes)
+    data = np.empty(bounds[-1], np.uint8)
+    data[bounds[1:] - 1] = numbers & 127
+    rest, places = numbers[large] >> 7, bounds[large + 1] - 2
+    while len(rest):
+        data[places] = rest & 127 | 128
+        rest, places = rest[rest > 127] >> 7, places[rest > 127] - 1
+    return cut_bytes(data, bounds[offsets])
+
+
+def from_varints(runs: pa.Array) -> np.ndarray:
+    """The numbers of all runs in a row."""
+    data, _ = flat_bytes(runs)
+    places = np.flatnonzero(data < 128)
+    numbers, longer, back = data[places].astype(np.int64), np.flatnonzero(data[places - 1] >= 128), 1
+    while len(longer):
+        numbers[longer] |= (data[places[longer] - back] & 127).astype(np.int64) << 7 * back
+        back += 1
+        longer = longer[data[places[longer] - back] >= 128]
+    return numbers
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte whether it is one of `members`."""
     return np.isin(np.arange(256), list(members))

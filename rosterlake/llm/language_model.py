@@ -12,7 +12,6 @@ costs one entry per block, and shards and blocks keep their size as the corpus g
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,19 +22,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import (
+    cut_bytes,
     factorize,
+    flat_bytes,
+    from_varints,
     hash_strings,
     hash_windows,
     offsets_of,
     owners_of,
     split_words,
     text_blocks,
+    to_varints,
 )
 from rosterlake.llm.frames import store, whole_text
 from rosterlake.operators.joins import union_all
 from rosterlake.operators.sizing import spread, task_count
 
-TOKENS_PER_SHARD = 500_000
+TOKENS_PER_SHARD = 1_000_000
+
+# Up to this order, the key of a cell of held-out counts fits 64 bits.
+MAX_ORDER = 8
 
 _END_HASH = np.uint64(0xE17D0F7E47E17D0F)
 _COUNT_CLASSES = 64
@@ -75,6 +81,8 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3) -> Sco
     on its own, even if repeated or without an id. Where `is_training` is null the row is not learned from; without any
     training row, every score is 0. Other columns are ignored, and no rows give no rows.
     """
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be between 1 and {MAX_ORDER}.")
     texts = docs.select(
         F.col("doc_id").cast("long"), is_training.eqNullSafe(True).alias("is_training"), whole_text().alias("text")
     )
@@ -139,9 +147,9 @@ class _Block:
     def with_totals(self, totals: pa.Table, corpus: _Corpus) -> "_Block":
         """Note for each order which n-gram ends at each token, and how often the training texts have it."""
         for width in range(1, corpus.order + 1):
-            answers = totals.filter(pc.field("width") == width).sort_by("shard")["counts"].to_pylist()
+            answers = totals.filter(pc.field("width") == width).sort_by("shard")["counts"].combine_chunks()
             self.ngrams.append(self.distinct_ngrams(width, corpus.n_shards)[2])
-            self.counts.append(np.concatenate([_unpack(answer) for answer in answers])[self.ngrams[-1]])
+            self.counts.append(from_varints(answers)[self.ngrams[-1]])
         return self
 
     def estimates(self, corpus: _Corpus, without_own_text: bool) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -196,24 +204,22 @@ def _total_counts(blocks: DataFrame, width: int, n_shards: int, n_tasks: int) ->
             hashes, shards, ngrams = block.distinct_ngrams(width, n_shards)
             counts = np.bincount(ngrams[block.is_training], minlength=len(hashes))
             firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-            runs = [slice(*bounds) for bounds in pairwise([*firsts, len(hashes)])]
+            runs = np.append(firsts, len(hashes))
             yield pa.record_batch(
                 {
                     "shard": shards[firsts].astype(np.int64),
-                    "block": np.full(len(runs), block.row["block"]),
-                    "hashes": [hashes[run].tobytes() for run in runs],
-                    "counts": [_pack(counts[run]) for run in runs],
+                    "block": np.full(len(firsts), block.row["block"]),
+                    "hashes": cut_bytes(hashes, runs),
+                    "counts": to_varints(counts, runs),
                 }
             )
 
     def answer(questions: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(value, np.uint64) for value in questions["hashes"].to_pylist()]
-        counts = np.concatenate([_unpack(value) for value in questions["counts"].to_pylist()])
-        _, places = factorize(np.concatenate(hashes))
-        totals = np.bincount(places, counts).astype(np.int64)
-        answers = np.split(totals[places], np.cumsum(list(map(len, hashes)))[:-1])
-        n_types = [np.count_nonzero(totals)] + [0] * (len(answers) - 1)
-        columns = {"counts": list(map(_pack, answers)), "n_types": n_types}
+        hashes, runs = flat_bytes(questions["hashes"].combine_chunks())
+        _, places = factorize(hashes.view(np.uint64))
+        totals = np.bincount(places, from_varints(questions["counts"].combine_chunks())).astype(np.int64)
+        n_types = np.pad([np.count_nonzero(totals)], (0, len(questions) - 1))
+        columns = {"counts": to_varints(totals[places], runs // 8), "n_types": n_types}
         return pa.table({"shard": questions["shard"], "block": questions["block"]} | columns)
 
     return (
@@ -295,7 +301,7 @@ def _bit_length(counts: np.ndarray) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Small numbers that are not negative: the width of the largest, then all first bytes, all second bytes ..."""
+    """The numbers of a block's words: the width of the largest, then all first bytes, all second bytes ..."""
     narrow = numbers.astype(np.min_scalar_type(numbers.max()))
     planes = narrow.view(np.uint8).reshape(len(narrow), -1).T
     return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)

@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rosterlake.llm import language_model, queries
+from rosterlake.llm.arrays import from_varints, to_varints
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -103,6 +106,13 @@ def test_context_helps_on_held_out_texts(scored):
     assert held_out and all(row.score > 0.75 * row.base_score for row in held_out)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(120, 130)), st.lists(st.integers(0, 2**15)))
+def test_counts_of_any_size_survive_their_packing(first, second):
+    runs = to_varints(np.array(first + second, np.int64), np.cumsum([0, len(first), len(second)]))
+    assert from_varints(runs.take([1, 0])).tolist() == second + first
+
+
 def test_a_known_mixture_is_recovered():
     estimates = np.array([[0.9, 0.1], [0.1, 0.9]])
     weights = language_model.fit_mixture(estimates, 10**6 * estimates @ [0.25, 0.75])
