@@ -34,8 +34,12 @@ _SINGLE_PROCESS_STARTUP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# Split a hot join key even where the next step would have reused the join's partitioning.
-_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_DEFAULTS = {
+    # Split a hot join key even where the next step would have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of long texts lies outside the JVM's heap, and once more in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7800k",
+}
 
 _SINGLE_PROCESS_DEFAULTS = {
     # A task is cheap to start here, so a shuffle of a few megabytes is still worth all cores.
