@@ -1,13 +1,14 @@
 """Joins and per-key picks that hold up when one key has a large share of all rows."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.sizing import estimated_bytes, fits_broadcast, is_plain_scan, looks_small, shuffle_partitions
 from rosterlake.scratch import materialize
+from rosterlake.session import run_together
 
 # A key is split into one more part for every so many of its rows.
 ROWS_PER_SALT = 64
@@ -22,12 +23,19 @@ def lookup(
     the session's broadcast threshold, it is broadcast and `rows` is not shuffled. Otherwise both sides are shuffled:
     with `hot_keys` in a `salted_join`, which reads `rows` twice, and else with adaptive execution splitting them.
     """
-    if not looks_small(table) and not is_plain_scan(table):
-        table = materialize(table)
+    table, fits = _measured(table)
     on = list(on) if isinstance(on, tuple) else on
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    return salted_join(rows, table, on, how) if hot_keys else rows.join(table.hint("merge"), on, how)
+    if hot_keys and not fits:
+        return salted_join(rows, table, on, how)
+    return rows.join(table.hint("broadcast" if fits else "merge"), on, how)
+
+
+def lookup_each(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """A left `lookup` in each table by its keys. The tables are measured side by side."""
+    measured = run_together(rows.sparkSession, *(partial(_measured, table) for table, _ in tables))
+    for (table, fits), (_, keys) in zip(measured, tables):
+        rows = rows.join(table.hint("broadcast" if fits else "merge"), keys, "left")
+    return rows
 
 
 def salted_join(
@@ -88,6 +96,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     return _one_per_key(F.min_by, rows, keys, order, totals)
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    if not looks_small(table) and not is_plain_scan(table):
+        table = materialize(table)
+    return table, fits_broadcast(table)
+
+
 def _one_per_key(
     pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[Column]
 ) -> DataFrame:

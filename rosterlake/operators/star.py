@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import CHARACTER_INFO, DIMENSIONS, FACTS, Star, StarPart
 from rosterlake.operators.cleaning import accepted, released
-from rosterlake.operators.joins import lookup, union_all
+from rosterlake.operators.joins import lookup, lookup_each, union_all
 from rosterlake.operators.ordering import number_rows
 from rosterlake.scratch import materialize
 
@@ -60,17 +60,16 @@ def dimensions_of(members: DataFrame) -> Star:
 
 def with_member_ids(records: DataFrame, star: Star) -> DataFrame:
     """Add the ids of each record's labels: the lowest where a label has several, null where it has none."""
+    tables = []
     for dimension in DIMENSIONS:
-        ids = star[dimension].groupBy("game_id", dimension.name).agg(F.min(dimension.key).alias(dimension.key))
-        records = lookup(records, ids, ["game_id", dimension.name])
-    return records
+        label = ["game_id", dimension.name]
+        tables.append((star[dimension].groupBy(label).agg(F.min(dimension.key).alias(dimension.key)), label))
+    return lookup_each(records, tables)
 
 
 def with_labels(facts: DataFrame, star: Star, dimensions: Sequence[StarPart] = DIMENSIONS) -> DataFrame:
     """Add the labels of each fact's ids. A missing member gives null and never drops the fact."""
-    for dimension in dimensions:
-        facts = lookup(facts, star[dimension], dimension.primary_key)
-    return facts
+    return lookup_each(facts, [(star[dimension], dimension.primary_key) for dimension in dimensions])
 
 
 def readable_facts(star: Star) -> DataFrame:
