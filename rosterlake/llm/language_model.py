@@ -4,12 +4,10 @@ A token's probability is a mixture of the uniform distribution and of its relati
 length. The weights depend on a bucket: the longest context that was seen, and the binary logarithm of how often. They
 are learned by expectation-maximisation from every training token, with its own document deleted from the counts.
 
-The counts are never gathered in one place. A block of texts sends the 64-bit hash of each of its distinct n-grams, with
-its own count, to the shard that adds up that hash, and gets the totals back in the same order. A frequent n-gram thus
-costs one entry per block, and shards and blocks keep their size as the corpus grows.
+The counts are never gathered in one place. Blocks of texts exchange the 64-bit hashes of their distinct n-grams for the
+corpus's totals (see `counting`), so a frequent n-gram costs one entry per block.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,25 +19,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import (
-    cut_bytes,
-    factorize,
-    flat_bytes,
-    from_varints,
-    hash_strings,
-    hash_windows,
-    offsets_of,
-    owners_of,
-    split_words,
-    text_blocks,
-    to_varints,
-)
+from rosterlake.llm.arrays import factorize, hash_strings, hash_windows, offsets_of, owners_of, split_words, text_blocks
+from rosterlake.llm.counting import QUESTION_SCHEMA, Layout, Tally, answer
 from rosterlake.llm.frames import store, whole_text
 from rosterlake.operators.joins import union_all
 from rosterlake.operators.sizing import spread, task_count
 
-TOKENS_PER_SHARD = 1_000_000
-
 # Up to this order, the key of a cell of held-out counts fits 64 bits.
 MAX_ORDER = 8
 
@@ -64,7 +49,7 @@ class ScoredCorpus(NamedTuple):
 @dataclass(frozen=True)
 class _Corpus:
     order: int
-    n_shards: int
+    layout: Layout
     train_tokens: int
     train_texts: int
     n_types: int
@@ -89,18 +74,17 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3) -> Sco
     numbered = spread(texts).mapInArrow(_to_blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
     blocks = store(numbered)
     n_tokens, train_tokens, train_texts = _sums(blocks, "n_tokens", "train_tokens", "train_texts")
-    n_tasks = task_count(texts)
-    n_shards = max(4 * n_tasks, math.ceil(n_tokens / TOKENS_PER_SHARD))
+    layout = Layout.for_corpus(n_tokens, task_count(texts))
 
     # One order at a time, so that only one of the large shuffles is on disk.
-    answers = [store(_total_counts(blocks, width, n_shards, n_tasks)) for width in range(1, order + 1)]
-    corpus = _Corpus(order, n_shards, train_tokens, train_texts, *_sums(answers[0], "n_types"))
+    answers = [store(_total_counts(blocks, width, layout)) for width in range(1, order + 1)]
+    corpus = _Corpus(order, layout, train_tokens, train_texts, *_sums(answers[0], "n_types"))
 
     def per_block(compute: Callable[["_Block"], dict], schema: str) -> DataFrame:
         def on_block(block: pa.Table, totals: pa.Table) -> pa.Table:
             return pa.table(compute(_Block(block.to_pylist()[0]).with_totals(totals, corpus)))
 
-        left, right = (rows.repartition(n_tasks, "block").groupBy("block") for rows in (blocks, union_all(answers)))
+        left, right = (layout.grouped(rows, "block") for rows in (blocks, union_all(answers)))
         return left.cogroup(right).applyInArrow(on_block, schema)
 
     cell_schema = "bucket long, cell long, n long, " + ", ".join(f"{name} double" for name in _estimate_names(order))
@@ -135,21 +119,16 @@ class _Block:
         self.ngrams: list[np.ndarray] = []
         self.counts: list[np.ndarray] = []
 
-    def distinct_ngrams(self, width: int, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams' hashes, sorted by shard; their shards; and which of them ends at each token."""
-        hashes, places = factorize(hash_windows(self.hashes, self.lengths, width))
-        shards = ((hashes >> np.uint64(32)).astype(np.uint32) % n_shards).astype(np.min_scalar_type(n_shards))
-        by_shard = np.argsort(shards, kind="stable")
-        new_places = np.empty(len(hashes), np.int32)
-        new_places[by_shard] = np.arange(len(hashes))
-        return hashes[by_shard], shards[by_shard], new_places[places]
+    def tally(self, width: int, layout: Layout) -> Tally:
+        """Of the n-grams that end at each token."""
+        return Tally(hash_windows(self.hashes, self.lengths, width), layout.n_ranges)
 
     def with_totals(self, totals: pa.Table, corpus: _Corpus) -> "_Block":
         """Note for each order which n-gram ends at each token, and how often the training texts have it."""
         for width in range(1, corpus.order + 1):
-            answers = totals.filter(pc.field("width") == width).sort_by("shard")["counts"].combine_chunks()
-            self.ngrams.append(self.distinct_ngrams(width, corpus.n_shards)[2])
-            self.counts.append(from_varints(answers)[self.ngrams[-1]])
+            tally = self.tally(width, corpus.layout)
+            self.ngrams.append(tally.places)
+            self.counts.append(tally.totals(totals.filter(pc.field("width") == width)))
         return self
 
     def estimates(self, corpus: _Corpus, without_own_text: bool) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -196,39 +175,16 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _total_counts(blocks: DataFrame, width: int, n_shards: int, n_tasks: int) -> DataFrame:
-    """For each block and shard, the corpus's counts of the block's n-grams. `n_types` adds up to the distinct ones."""
+def _total_counts(blocks: DataFrame, width: int, layout: Layout) -> DataFrame:
+    """The answers to every block's question how often the training texts have its n-grams of this `width`."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_Block(batch.slice(row, 1).to_pylist()[0]) for batch in batches for row in range(len(batch))):
-            hashes, shards, ngrams = block.distinct_ngrams(width, n_shards)
-            counts = np.bincount(ngrams[block.is_training], minlength=len(hashes))
-            firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-            runs = np.append(firsts, len(hashes))
-            yield pa.record_batch(
-                {
-                    "shard": shards[firsts].astype(np.int64),
-                    "block": np.full(len(firsts), block.row["block"]),
-                    "hashes": cut_bytes(hashes, runs),
-                    "counts": to_varints(counts, runs),
-                }
-            )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        hashes, runs = flat_bytes(questions["hashes"].combine_chunks())
-        _, places = factorize(hashes.view(np.uint64))
-        totals = np.bincount(places, from_varints(questions["counts"].combine_chunks())).astype(np.int64)
-        n_types = np.pad([np.count_nonzero(totals)], (0, len(questions) - 1))
-        columns = {"counts": to_varints(totals[places], runs // 8), "n_types": n_types}
-        return pa.table({"shard": questions["shard"], "block": questions["block"]} | columns)
-
-    return (
-        blocks.mapInArrow(ask, "shard long, block long, hashes binary, counts binary")
-        .repartition(n_tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(answer, "shard long, block long, counts binary, n_types long")
-        .withColumn("width", F.lit(width))
-    )
+            tally = block.tally(width, layout)
+            counts = np.bincount(tally.places[block.is_training], minlength=len(tally.hashes))
+            yield tally.questions(block.row["block"], counts)
+
+    return answer(blocks.mapInArrow(ask, QUESTION_SCHEMA), layout).withColumn("width", F.lit(width))
 
 
 def _deleted_cells(block: _Block, corpus: _Corpus) -> dict:

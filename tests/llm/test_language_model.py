@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rosterlake.llm import language_model, queries
+from rosterlake.llm import counting, language_model, queries
 from rosterlake.llm.arrays import from_varints, to_varints
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -101,6 +101,19 @@ def test_weights_are_those_of_expectation_maximisation_token_by_token(scored):
         assert np.log(np.dot(estimates, weights[bucket])).mean() > np.log(np.dot(estimates, best)).mean() - 0.01
 
 
+def test_scores_are_the_same_through_relays(spark, monkeypatch):
+    rng = random.Random(2)
+    docs = documents(spark, [*ODD_TEXTS, *(phrase_text(rng, 25) for _ in range(40))])
+
+    def scores():
+        result = language_model.score_documents(docs, F.col("doc_id") % 7 != 0, order=2)
+        return np.array(sorted(result.scores.collect()))
+
+    direct = scores()
+    monkeypatch.setattr(counting, "MAX_DIRECT_SHARDS", 1)
+    assert scores() == pytest.approx(direct)
+
+
 def test_context_helps_on_held_out_texts(scored):
     held_out = [row for row in scored[2] if not row.is_training and row.n_tokens > 50]
     assert held_out and all(row.score > 0.75 * row.base_score for row in held_out)
