@@ -57,13 +57,15 @@ def piece_count(member_bytes: Column) -> Column:
 def linked_within_groups(members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
     """The `connected_components` that all matching pairs within any group would give, without making these pairs.
 
-    `members` has `group`, `id`, `n_members` and `n_pieces`; `contents` has `id` and what `matcher` looks at. Both are
-    read several times. A task returns only a spanning forest, and skips rows that are connected already.
+    `members` has `group`, `id`, `n_members`, `n_pieces` and `hub`, the member likeliest to match the others; `contents`
+    has `id` and what `matcher` looks at. Both are read several times. A task returns only a spanning forest, and skips
+    rows that are connected already.
 
-    A large group is cut into pieces that share a few anchors, which connects a family of copies in linear time. Members
-    that remain outside the group's largest component are then compared with the whole group, in bounded tiles.
+    A large group is cut into pieces that share the hub and a few more anchors, which connects a family of copies in
+    linear time. Members that remain outside the group's largest component are then compared with the whole group, in
+    bounded tiles.
     """
-    is_anchor = _lot("anchor", "n_members") < _ANCHORS
+    is_anchor = (_lot("anchor", "n_members") < _ANCHORS) | (F.col("id") == F.col("hub"))
     pieces = F.when(is_anchor, _all_below("n_pieces")).otherwise(F.array(_lot("piece", "n_pieces")))
     in_pieces = members.select("group", F.explode(pieces).alias("tile"), "id", F.col("id").alias("component"))
     everyone = {"probes": F.lit(True), "answers": F.lit(True)}

@@ -1,9 +1,10 @@
 """Groups of near-duplicate documents, by the Jaccard similarity of their sets of word shingles.
 
 1. Each text gets a `setsketch`, and equal sets collapse to one representative.
-2. Representatives that agree on a band of registers share a bucket. From large buckets, which a common passage makes,
-   those are taken out that have too many shingles of their own to be linked with anything there.
-3. Within buckets, the joint likelihood estimate tells which may be similar. These form clusters.
+2. Representatives that agree on a band of registers share a bucket.
+3. Within buckets, the joint likelihood estimate tells which may be similar. These form clusters. Small buckets come
+   first. From the large ones, which a common passage or template makes, every cluster found so far is taken out if it
+   has too many shingles of its own to be linked with anything there.
 4. Within clusters, links are verified on the full sets. Only the texts in a cluster are read a second time.
 
 No step lists all pairs of a group or holds a large group in one task; see `components.linked_within_groups`.
@@ -33,7 +34,7 @@ from rosterlake.llm.arrays import (
 )
 from rosterlake.llm.components import connected_components, linked_within_groups, piece_count
 from rosterlake.llm.frames import group_totals, join_few, join_totals, packed, per_text, store, unpacked, with_totals
-from rosterlake.operators.joins import lookup
+from rosterlake.operators.joins import lookup, union_all
 from rosterlake.operators.sizing import spread
 
 
@@ -68,13 +69,15 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
 def _clusters(sets: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """The components of the pairs that share a bucket and may be similar by their sketches."""
-    buckets = _buckets(sets.select(F.explode("bands").alias("group"), "id"))
-    crowded = buckets.where("n_pieces > 1").select("group", "id")
-    if not crowded.isEmpty():
-        loners = _loners(join_few(texts, crowded.select("id").distinct(), ["id"]), shingle_words, threshold)
-        if not loners.isEmpty():
-            buckets = buckets.where("n_pieces = 1").unionByName(_buckets(lookup(crowded, loners, "id", "left_anti")))
-    return linked_within_groups(buckets, sets.select("id", "n_shingles", "registers"), partial(_plausible, threshold))
+    comparison = sets.select("id", "n_shingles", "registers"), partial(_plausible, threshold)
+    buckets = _buckets(sets.select(F.explode("bands").alias("group"), "id", "n_shingles"))
+    families = linked_within_groups(buckets.where("n_pieces = 1"), *comparison)
+    crowded = buckets.where("n_pieces > 1").select("group", "id", "n_shingles")
+    if crowded.isEmpty():
+        return families
+    bounds = _overlap_bounds(crowded.select("id").distinct(), families, texts, shingle_words)
+    further = linked_within_groups(_buckets(_with_a_chance(crowded, bounds, threshold)), *comparison)
+    return connected_components(families.unionByName(further))
 
 
 def _components(clusters: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -82,31 +85,66 @@ def _components(clusters: DataFrame, texts: DataFrame, shingle_words: int, thres
     members = clusters.selectExpr("component AS group", "explode(array(id, component)) AS id").distinct()
     shingled = join_few(texts, members, ["id"]).distinct().withColumn("set", _full_set(shingle_words))
     full_sets = store(shingled.select("group", "id", "set.*")).where("n_shingles > 0")
-    sized = with_totals(full_sets.select("group", "id", "n_shingles"), ["group"], piece_count(8 * F.col("n_shingles")))
+    totals = piece_count(8 * F.col("n_shingles")), _hub()
+    sized = with_totals(full_sets.select("group", "id", "n_shingles"), ["group"], *totals)
     return linked_within_groups(store(sized), full_sets.drop("group"), partial(_verified, threshold))
 
 
 def _buckets(entries: DataFrame) -> DataFrame:
     """The members of all buckets with more than one. Of buckets with the very same members, one is enough."""
-    totals = F.bit_xor(F.xxhash64("id")).alias("roster"), piece_count(F.lit(2 * setsketch.REGISTERS))
+    totals = F.bit_xor(F.xxhash64("id")).alias("roster"), piece_count(F.lit(2 * setsketch.REGISTERS)), _hub()
     shared = group_totals(entries, ["group"], *totals).where("n_members > 1")
-    distinct = shared.groupBy("roster", "n_members", "n_pieces").agg(F.min("group").alias("group")).drop("roster")
+    of_any_bucket = (F.min(name).alias(name) for name in ("group", "hub"))
+    distinct = shared.groupBy("roster", "n_members", "n_pieces").agg(*of_any_bucket).drop("roster")
     return store(join_totals(entries, store(distinct), ["group"]))
 
 
-def _loners(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The ids of which each text shares less than `threshold` of its shingles with all the other texts together."""
+def _hub() -> Column:
+    """Of texts that fill in one template, the smallest is the most similar to every other."""
+    return F.min_by("id", "n_shingles").alias("hub")
+
+
+def _overlap_bounds(ids: DataFrame, families: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each of `ids`, how its texts can meet those of the others that are not in its family.
+
+    Each has at least `least_size` shingles, and at most `n_shared` that these have too. The numbers are those of the
+    whole family, so no shingle has to be brought back to its texts.
+    """
 
     def shingle_lists(block: pa.Array) -> pa.Array:
         hashes, offsets = shingle_sets(block, shingle_words)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
 
-    sets = store(texts.select("id", per_text(shingle_lists, "array<long>").alias("shingles")))
-    owners = group_totals(sets.selectExpr("id", "explode(shingles) AS shingle"), ["shingle"], F.min("id").alias("id"))
-    unique = owners.where("n_members = 1").selectExpr("id", "1 AS n_unique", "int(NULL) AS size")
-    sizes = sets.selectExpr("id", "0 AS n_unique", "size(shingles) AS size")
-    is_loner = F.sum("size") - F.sum("n_unique") < (threshold - 1e-9) * F.min("size")
-    return store(unique.unionByName(sizes).groupBy("id").agg(is_loner.alias("is_loner")).where("is_loner").select("id"))
+    relatives = families.selectExpr("explode(array(id, component)) AS id", "component").distinct()
+    places = "id", "coalesce(component, id) AS family", "component IS NULL AS is_alone"
+    members = store(ids.join(relatives.hint("merge"), "id", "left").selectExpr(*places))
+    shingles = per_text(shingle_lists, "array<long>").alias("shingles")
+    sets = store(join_few(texts, members, ["id"]).select("family", "is_alone", shingles))
+
+    def held_by(owners: str) -> DataFrame:
+        return sets.where(owners).selectExpr("family", "explode(shingles) AS shingle")
+
+    by_relatives = held_by("NOT is_alone").distinct()
+    owners = group_totals(held_by("is_alone").unionByName(by_relatives), ["shingle"], F.min("family").alias("family"))
+    terms = [
+        sets.selectExpr("family", "if(is_alone, size(shingles), 0) AS n_shared", "size(shingles) AS size"),
+        by_relatives.selectExpr("family", "1 AS n_shared"),
+        owners.where("n_members = 1").selectExpr("family", "-1 AS n_shared"),
+    ]
+    totals = F.sum("n_shared").alias("n_shared"), F.min("size").alias("least_size"), F.count("size").alias("n_members")
+    bounds = store(union_all(terms).groupBy("family").agg(*totals))
+    return store(join_totals(members, bounds, ["family"]).select("id", "n_shared", "least_size"))
+
+
+def _with_a_chance(entries: DataFrame, bounds: DataFrame, threshold: float) -> DataFrame:
+    """The members that could reach `threshold` with one of another family in their bucket.
+
+    Their intersection is within `n_shared`, and their union holds the whole member and the other's own shingles.
+    """
+    least_own = F.greatest(F.min(F.col("least_size") - F.col("n_shared")), F.lit(0)).alias("least_own")
+    rivalled = with_totals(lookup(entries, bounds, "id", "inner"), ["group"], least_own)
+    has_chance = F.col("n_shared") >= (threshold - 1e-9) * (F.col("least_size") + F.col("least_own"))
+    return store(rivalled.where(has_chance).select(entries.columns))
 
 
 def _per_document(sketches: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
