@@ -10,17 +10,26 @@ Examples have the columns `scope`, `example` (unique in its scope), `tokens` and
 repeats; `labels` is empty for an example that has none.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import lookup
-from rosterlake.operators.sizing import spread
+from rosterlake.functions import tally
+from rosterlake.operators.joins import lookup, union_all
+from rosterlake.operators.sizing import task_count
+from rosterlake.scratch import materialize
+
+# Send the helper along with the tasks, so that executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(tally)
 
 # A model tells how many examples have a token and a label, and how many have the token and any label.
 MODEL_SCHEMA = "scope bigint, token string, label string, with_label bigint, with_token bigint"
 
 # Votes are whole billionths, rounded up, so that the order of addition cannot change a prediction.
-_VOTES = "ceil(pow(1000 * with_label / (with_token + 1), 3))"
+_VOTES = "ceil(pow(1000 * (with_label - {own}) / (with_token - {labelled} + 1), 3))"
+
+# The examples of a scope are scored in blocks of about this many tokens.
+BLOCK_TOKENS = 1_000_000
 
 # Under this token a model counts all labelled examples.
 _ANY_TOKEN = ""
@@ -41,38 +50,51 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """The `predicted` label of each example and its share of the votes as `confidence`, ignoring the example's own.
+    """The `predicted` label of each example and its share of the votes as `confidence`, ignoring its own `labels`.
 
     An example whose tokens no other labelled one has gets its scope's commonest label, and that label's share. Both
     are null if no other example in its scope has a label.
     """
-    tokens = spread(examples, "example").select("scope", "example", "labels", F.explode("tokens").alias("token"))
-    tallies = (
-        lookup(tokens, model, ["scope", "token"], "inner", hot_keys=True)
-        .withColumn("with_label", F.expr("with_label - int(array_contains(labels, label))"))
-        .withColumn("with_token", F.expr("with_token - int(size(labels) > 0)"))
-        .where("with_label > 0")
-        .groupBy("example", "scope", "label")
-        .agg(F.expr(f"sum({_VOTES}) AS votes"))
-        .groupBy("example", "scope")
-        .agg(F.expr("max(struct(votes, label)) AS winner"), F.expr("sum(votes) AS all_votes"))
-    )
     label_counts = (
         model.where(F.col("token") == _ANY_TOKEN)
         .groupBy("scope")
         .agg(F.expr("collect_list(struct(with_label, label)) AS counts"))
     )
     others = "transform(counts, n -> (n.with_label - int(array_contains(labels, n.label)) AS votes, n.label AS label))"
-    everyone = lookup(examples.select("scope", "example", "labels"), label_counts, ["scope"], hot_keys=True)
-    commonest = everyone.withColumn("others", F.expr(f"filter({others}, other -> other.votes > 0)")).selectExpr(
-        "scope",
-        "example",
-        "array_max(others) AS commonest",
-        "aggregate(others, 0L, (total, other) -> total + other.votes) AS all_others",
+    all_others = "aggregate(others, 0L, (total, other) -> total + other.votes)"
+    return (
+        lookup(materialize(_tallies(examples, model)), label_counts, ["scope"], hot_keys=True)
+        .withColumn("others", F.expr(f"IF(winner IS NULL, filter({others}, other -> other.votes > 0), NULL)"))
+        .selectExpr(
+            "example",
+            "scope",
+            "labels",
+            "coalesce(winner, array_max(others).label) AS predicted",
+            f"coalesce(try_divide(votes, all_votes), try_divide(array_max(others).votes, {all_others})) AS confidence",
+        )
+    )
+
+
+def _tallies(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Each example's `winner`, that label's `votes`, and `all_votes`.
+
+    A common token has been seen with nearly every label, so a row per example, token and label would be many times
+    the input. Instead a block of examples is sent the model's rows for its distinct tokens, and adds them up in place.
+    """
+    tasks = task_count(examples)
+    sizes = examples.groupBy("scope").agg(F.expr(f"ceil(sum(greatest(size(tokens), 1)) / {BLOCK_TOKENS}) AS blocks"))
+    blocks = lookup(examples, sizes, ["scope"], hot_keys=True).selectExpr(
+        "scope", "pmod(xxhash64(example), blocks) AS block", "example", "labels", "tokens"
     )
-    return commonest.join(tallies, ["example", "scope"], "left").selectExpr(
-        "example",
-        "scope",
-        "coalesce(winner.label, commonest.label) AS predicted",
-        "coalesce(winner.votes / all_votes, try_divide(commonest.votes, all_others)) AS confidence",
+    wanted = blocks.repartition(tasks, "scope", "block").selectExpr("scope", "block", "explode(tokens) AS token")
+    kinds = zip(tally.VOTE_KINDS, [(0, 0), (1, 0), (1, 1)])
+    votes = lookup(wanted.distinct(), model, ["scope", "token"], "inner").selectExpr(
+        *tally.ORDER,
+        "token",
+        *(f"{_VOTES.format(labelled=labelled, own=own)} AS {kind}" for kind, (labelled, own) in kinds),
+        # Empty rather than null: Spark takes quadratic time to put a run of null arrays into an Arrow batch.
+        "CAST(array() AS array<string>) AS labels",
+        "CAST(array() AS array<string>) AS tokens",
     )
+    in_order = union_all([blocks, votes]).repartition(tasks, "scope", "block").sortWithinPartitions(*tally.ORDER)
+    return in_order.mapInArrow(tally.tally_blocks, tally.SCHEMA)

@@ -71,7 +71,7 @@ def predict_missing_affiliation(spark: SparkSession, data_dir: str, output_dir:
     examples = materialize(_page_examples(pages))
     model = output.overwrite(AFFILIATION_MODEL, token_votes.train(examples))
     scored = materialize(
-        examples.join(token_votes.predict(examples, model), ["scope", "example"], "left").selectExpr(
+        token_votes.predict(examples, model).selectExpr(
             "scope AS game_id",
             "example AS url",
             "get(labels, 0) AS known_affiliation",
