@@ -27,6 +27,8 @@ from rosterlake.operators.joins import lookup, union_all
 from rosterlake.operators.name_lists import gender_lookup, listed_urls
 from rosterlake.operators.ordering import number_rows
 from rosterlake.operators.pages import field_first_line, field_value
+from rosterlake.operators.sizing import fits_one_task
+from rosterlake.scratch import materialize
 from rosterlake.session import run_together
 
 # The infobox fields in which each layout's wikis keep a value. Later names are fallbacks, so when a wiki renames a
@@ -184,7 +186,9 @@ def extract_records(
 
     def extract(layout: str) -> DataFrame:
         records = EXTRACTORS[layout].extract(games.with_layout(layout), lines, pages)
-        return records.select([name for name in records.columns if name in ("game_id", *SOURCE_ORDER, *columns)])
+        records = records.select([name for name in records.columns if name in ("game_id", *SOURCE_ORDER, *columns)])
+        # Numbering reads a large input twice, which would run the extractor's joins twice.
+        return records if fits_one_task(records) else materialize(records)
 
     by_layout = run_together(games.spark, *(partial(extract, layout) for layout in layouts))
     numbered = number_rows(union_all(by_layout), ["game_id"], SOURCE_ORDER, "ordinal")

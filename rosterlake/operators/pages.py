@@ -20,7 +20,7 @@ from rosterlake.functions.web import FETCH_ORDER, MOVED, PAGE_KEY, is_blocked, i
 from rosterlake.games import Games
 from rosterlake.operators.graphs import follow_to_end
 from rosterlake.operators.joins import last_per_key, lookup
-from rosterlake.operators.sizing import spread
+from rosterlake.operators.sizing import looks_small, spread
 from rosterlake.scratch import materialize
 
 # Send the helper along with the tasks, so that executors need no installed copy of this package.
@@ -98,7 +98,10 @@ class CurrentPages(NamedTuple):
         An older success never stands in for a later failure. Outdated bodies and those of blocked games are not read.
         """
         bodies = with_bodies(self.open_games.rows_of(self.fetches), self.latest)
-        return materialize(read_parts(bodies, *parts, only=only).dropDuplicates(["fetch_id"]))
+        if looks_small(self.latest.select("fetch_id")):
+            return materialize(read_parts(bodies, *parts, only=only).dropDuplicates(["fetch_id"]))
+        # The join has brought the copies of a fetch together, so dropping them here takes no further shuffle.
+        return materialize(read_parts(bodies.dropDuplicates(["fetch_id"]), *parts, only=only))
 
     def missed(self) -> DataFrame:
         """The pages that were not served, with their `route`: 'blocked' or 'skipped'."""

@@ -31,6 +31,25 @@ def test_any_tag_soup_is_read_as_a_tree_would_be(html):
     assert markup.table_rows(html) == document.table_rows()
 
 
+SIMPLE_BOXES = [
+    '<div class="item" data-source="a"><h3>A</h3>\n<div class="value"><b>x &amp; y</b><br/><small>z</small></div>',
+    *['<div data-source="c"><div></div></div>', '<div data-source="d" data-source="e"><div>twice</div></div>'],
+    *['<a title="<div data-source=f>">', "</a>", "İİİİİİİİİİİİ"],
+]
+
+
+@settings(max_examples=1500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(SIMPLE_BOXES) | st.sampled_from(PIECES), max_size=20).map("".join))
+def test_simple_boxes_among_tag_soup_are_read_as_a_tree_would_be(html):
+    assert dict(markup.fields(html)) == Document(html).fields()
+
+
+def test_simple_boxes_need_no_search_element_by_element(monkeypatch):
+    monkeypatch.setattr(markup, "elements", None)
+    html = f"<h1>Ada</h1>{SIMPLE_BOXES[0]}</div>{SIMPLE_BOXES[1]}<div><p>The rest of the article</p></div>"
+    assert markup.fields(html) == [("a", ("x & yz", "x & y")), ("c", ("", ""))]
+
+
 def test_absent_and_empty_fields_differ():
     html = '<div data-source="empty"><div></div></div><div data-source="bare">no inner div</div>'
     assert markup.fields(html) == [("empty", ("", ""))]
