@@ -65,6 +65,8 @@ class ChunkedEncoder:
         """The ids of all texts in a row, and the offsets of the texts in them."""
         data, text_offsets = flat_bytes(texts)
         is_cut = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        # White space that ends a text is not before a word, whatever the next text begins with.
+        is_cut[text_offsets[1:] - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut_bytes(data, cuts).dictionary_encode()

@@ -55,6 +55,12 @@ def test_cutting_texts_into_chunks_changes_no_id(texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [LIBRARY.encode(text).ids for text in texts]
 
 
+def test_white_space_at_the_end_of_a_text_does_not_depend_on_the_next_text():
+    texts = ["", "\n\n", "1", "a  ", "", "b.", ""]
+    ids, offsets = ENCODER(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [LIBRARY.encode(text).ids for text in texts]
+
+
 def test_the_memo_is_bounded(monkeypatch):
     monkeypatch.setattr(chunks, "MEMO_ENTRIES", 100)
     for seed in range(10):
